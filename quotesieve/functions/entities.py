@@ -1,5 +1,6 @@
 """HTML entities, in both directions."""
 
+import re
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -15,6 +16,8 @@ _NAMED = {f"&{name}": text for name, text in sorted(html5.items(), key=lambda en
 
 # The old names that browsers accept without a semicolon, longest first.
 _BARE_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
+# The names that begin with one of those and must not be mistaken for it.
+_LONGER_NAMES = "|".join(name for name in html5 if re.match(f"(?>{_BARE_NAMES})[^;]", name))
 
 # Browsers read the numbers 128 to 159 as Windows-1252.
 _WINDOWS_RANGE = "".join(bytes([number]).decode("cp1252", "ignore") or chr(number) for number in range(128, 160))
@@ -33,8 +36,8 @@ def unescaped(text: Column, in_attribute: bool = False) -> Column:
     In an attribute, a name without a semicolon stays as it is before a letter, a digit or ``=``,
     so the ``&region=`` of a URL survives. ``text`` is used several times and should be cheap.
     """
-    bare_end = "(?![A-Za-z0-9=;])" if in_attribute else "(?![A-Za-z0-9]*;)"
-    terminated = F.regexp_replace(text, f"&(?>{_BARE_NAMES}){bare_end}", "$0;")
+    bare_end = "(?![A-Za-z0-9=;])" if in_attribute else "(?!;)"
+    terminated = F.regexp_replace(text, f"&(?!{_LONGER_NAMES})(?>{_BARE_NAMES}){bare_end}", "$0;")
     pieces = F.regexp_extract_all(terminated, F.lit(r"&#[0-9]+;?|&#[xX]\p{XDigit}+;?|&\p{Alnum}+;|&|[^&]+"), 0)
     return F.when(text.contains("&"), F.array_join(F.transform(pieces, _decoded_piece), "")).otherwise(text)
 

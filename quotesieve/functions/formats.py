@@ -26,6 +26,9 @@ _LINK_ATTRIBUTES = (
 
 MARKET_TIME_ZONE = "+09:00"
 
+# From where a double's shortest form can lack hundredths, up to what a Spark decimal holds.
+_HUGE = (2.0**46, 2.0**124)
+
 
 def grouped_digits(digits: Column) -> Column:
     """A string of digits of any length without leading zeros and with thousands commas."""
@@ -44,7 +47,16 @@ def two_decimals(value: Column) -> Column:
 
     Spark's ``round``, ``bround`` and ``format_string`` go by the shortest decimal form and give 2.68.
     """
-    return F.call_function("format_number", finite(value), F.lit("0.00"))
+    # Java prints only the leading digits of a huge double, so its whole part is rebuilt as an exact decimal.
+    size, unit = F.abs(value), 2**62
+    whole = F.floor(size / unit).cast("decimal(19, 0)") * unit + F.floor(size % unit)
+    in_full = F.concat(F.when(value < 0, "-").otherwise(""), whole, _in_pattern(size % 1, ".00"))
+    return F.when(size.between(*_HUGE), in_full).otherwise(_in_pattern(finite(value), "0.00"))
+
+
+def as_shown(value: Column) -> Column:
+    """The number that :func:`two_decimals` prints."""
+    return _in_pattern(finite(value), "0.00").cast("double")
 
 
 def rate(value: Column, markup: bool = True) -> Column:
@@ -83,6 +95,10 @@ def time_stamp(utc_time: Column | str, zone: str = MARKET_TIME_ZONE) -> Column:
     return F.substring(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time).cast("string"), 1, 16)
 
 
+def _in_pattern(value: Column, pattern: str) -> Column:
+    return F.call_function("format_number", value, F.lit(pattern))
+
+
 def _directed(size: Column, direction: Column, up_sign: str, down_sign: str, markup: bool) -> Column:
     """Put the direction's sign before a size and, with markup, its colour around both."""
 

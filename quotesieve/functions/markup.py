@@ -27,7 +27,7 @@ _DECLARATION = r"[!?/][^>]*>?"
 _ANY_MARKUP = f"{_COMMENT}|{_UNSHOWN}|{_TAG}|{_DECLARATION}"
 
 _TABLE_PARTS = "t[dhr]|table|tbody|thead|tfoot|caption|colgroup|col"
-_KEPT_TAG = rf"(?<=(<))((?:table|a){_NAME_END}{_ATTRIBUTES}|/?(?:{_TABLE_PARTS}|a){_NAME_END}){_ATTRIBUTES}(>)"
+_KEPT_TAG = rf"(<(?:table|a){_NAME_END}{_ATTRIBUTES}|</?(?:{_TABLE_PARTS}|a){_NAME_END}){_ATTRIBUTES}(>)"
 
 _ANCHOR_TAG = rf"</?a{_NAME_END}{_ATTRIBUTES}>"
 _TABLE_TAG = rf"</?table{_ATTRIBUTES}>"
@@ -98,7 +98,7 @@ def visible_text(fragment: Column) -> Column:
 
 def _outline(html: Column) -> Column:
     without_strays = F.regexp_replace(html, "<(?![A-Za-z/!?])", "&lt;")
-    return F.regexp_replace(without_strays, f"(?is)<(?:{_KEPT_TAG}|{_ANY_MARKUP})", "$1$2$3")
+    return F.regexp_replace(without_strays, f"(?is){_KEPT_TAG}|<(?:{_ANY_MARKUP})", "$1$2")
 
 
 def _encoded_attribute(element: Column, name: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.columns import AMOUNT_COLUMNS, NET_FLOW_COLUMNS
-from quotesieve.functions.formats import two_decimals
-from quotesieve.functions.numbers import finite, truncated
+from quotesieve.functions.formats import as_shown
+from quotesieve.functions.numbers import finite
 from quotesieve.functions.text import squeezed
 from quotesieve.operators.criteria import CELL_BREAK, Screen, keyword_terms, mentions
 from quotesieve.operators.display import PLAIN, display_cells
@@ -79,11 +79,10 @@ def sort_value(column: str) -> Column:
     value = F.col(column)
     if column == "name":
         return F.lower(squeezed(value))
+    if column not in ("change_abs", *AMOUNT_COLUMNS, *NET_FLOW_COLUMNS):
+        return as_shown(value)
+
+    whole = F.when(F.isnotnull(finite(value)), value - value % 1)
     if column == "change_abs":
-        size = F.abs(truncated(value))
-        return F.when(finite(F.col("change_pct")) < 0, -size).otherwise(size)
-    if column in AMOUNT_COLUMNS:
-        return F.nullif(truncated(value), F.lit(0))
-    if column in NET_FLOW_COLUMNS:
-        return truncated(value)
-    return two_decimals(value).cast("double")
+        return F.when(finite(F.col("change_pct")) < 0, -F.abs(whole)).otherwise(F.abs(whole))
+    return F.when(whole != 0, whole) if column in AMOUNT_COLUMNS else whole
