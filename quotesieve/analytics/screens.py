@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotesieve.functions.numbers import finite
-from quotesieve.operators.criteria import FLAGSHIP, Screen, all_of
+from quotesieve.operators.criteria import FLAGSHIP, Screen
 from quotesieve.operators.measures import with_ratios
 from quotesieve.operators.quotes import join_daily, standing_quotes, trading_days, with_adjacent_prices
 from quotesieve.operators.relational import top_per_key
@@ -21,7 +21,7 @@ PLAUSIBLE_GROWTH = (0.5, 2.0)
 
 def funnel(quotes: DataFrame, screen: Screen = FLAGSHIP) -> DataFrame:
     """Per day and bound: how many rows pass it, pass it and all earlier ones, or fail nothing but it."""
-    tests = {f"passes{step}": all_of([bound.holds_as_displayed()]) for step, bound in enumerate(screen.bounds)}
+    tests = {f"passes{step}": Screen([bound]).in_range().eqNullSafe(True) for step, bound in enumerate(screen.bounds)}
     passes = [F.col(name) for name in tests]
     all_but_one = F.expr(" + ".join(f"int({name})" for name in tests) + f" = {len(tests) - 1}")
     steps = [

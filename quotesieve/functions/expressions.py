@@ -2,16 +2,32 @@
 
 import json
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing ``value`` once however often ``body`` refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def bind(value: Column | str, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once however often ``body`` refers to it.
+
+    Spark interprets the body and compiles the projection around it on its own, in many small methods. That
+    also suits the rare branch of a large expression: fused into one stage, a dozen of those would make a
+    method too long for the JVM's just-in-time compiler.
+    """
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested Python value as one literal, rather than as one expression per element."""
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type)
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that a function builds, for as long as the same JVM is in use.
+
+    Each step of building one is a call into the JVM, and a stream would repeat thousands with every batch.
+    """
+    remembered = lru_cache(maxsize=256)(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

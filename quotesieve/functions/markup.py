@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.functions.entities import unescaped
 from quotesieve.functions.expressions import bind
-from quotesieve.functions.text import squeezed
+from quotesieve.functions.text import SPACE_PATTERN, squeezed
 
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*"?|'[^']*'?|[^\s>]*)"""
@@ -93,7 +93,8 @@ def has_class(element: Column, css_class: str) -> Column:
 
 def visible_text(fragment: Column) -> Column:
     """What a reader sees of a piece of markup: no tags, entities decoded, white space squeezed."""
-    return bind(F.regexp_replace(fragment, f"(?is)<(?:{_ANY_MARKUP})", ""), cell_text)
+    untagged = F.regexp_replace(fragment, f"(?is)<(?:{_ANY_MARKUP})", "")
+    return F.when(fragment.rlike(f"[<&{SPACE_PATTERN}]"), bind(untagged, cell_text)).otherwise(fragment)
 
 
 def _outline(html: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotesieve.columns import PERCENT_MEASURES
+from quotesieve.functions.expressions import bind, built_once
 from quotesieve.functions.text import SPACE_PATTERN
 
 _UNSIGNED = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -46,23 +47,28 @@ def digits(text: Column | str) -> Column:
     return F.when(F.regexp(text, F.lit("[0-9]")), F.regexp_replace(text, "[^0-9]+", ""))
 
 
-def measure_value(measure: str, text: Column | str) -> Column:
-    """Read a cell in the way its measure is written. The daily change stands among words, without a sign."""
+@built_once
+def measure_value(measure: str) -> Column:
+    """Read a measure's cell in the way it is written. The daily change stands among words, without a sign."""
     if measure == "change_abs":
-        return finite(digits(text).cast("double"))
-    return percent_number(text) if measure in PERCENT_MEASURES else number(text)
+        return finite(digits(measure).cast("double"))
+    return percent_number(measure) if measure in PERCENT_MEASURES else number(measure)
 
 
 def displayed_number(text: Column | str) -> Column:
     """The number that a report cell's text starts with once commas, arrows, ``%`` and ``+`` are gone."""
-    return _matched(F.regexp_replace(text, "[,%▲▼+]", ""), rf"\A{SPACE_PATTERN}*(-?{_UNSIGNED})")
+    return _matched(F.replace(text, F.lit(",")), rf"\A{SPACE_PATTERN}*(-?{_UNSIGNED})", ignored="%▲▼+")
 
 
-def truncated(value: Column) -> Column:
-    """The value cut toward zero, as a long; null if it is not finite or does not fit."""
-    return value.try_cast("long")
+def _matched(text: Column, pattern: str, ignored: str = "") -> Column:
+    """The pattern's first group in the text without the ignored characters, as a double, or null.
 
+    Nearly all cells are short plain numbers, which can be cast as they are.
+    """
 
-def _matched(text: Column, pattern: str) -> Column:
-    """The pattern's first group as a double; null without a match, so no cast has to fail."""
-    return finite(F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0).cast("double"))
+    def extracted(odd_text: Column) -> Column:
+        groups = F.regexp_extract_all(F.translate(odd_text, ignored, ""), F.lit(pattern), 1)
+        return finite(F.get(groups, 0).cast("double"))
+
+    is_plain = text.rlike(r"\A[+-]?[0-9]{1,20}+\.?[0-9]{0,20}\z")
+    return F.when(is_plain, text.cast("double")).otherwise(bind(text, extracted))

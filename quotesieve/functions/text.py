@@ -15,8 +15,11 @@ CODE_WIDTH = 6
 
 
 def trimmed(text: Column | str) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without Unicode white space at either end. ``text`` is used several times and should be cheap."""
+    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
+    # Trimming by a set of characters is slow, and most cells begin and end with a visible ASCII character.
+    may_be_padded = (F.least(first, last) <= ord(" ")) | (F.greatest(first, last) > ord("~"))
+    return F.coalesce(F.when(may_be_padded, F.btrim(text, F.lit(WHITE_SPACE))), text)
 
 
 def squeezed(text: Column | str) -> Column:
@@ -26,7 +29,7 @@ def squeezed(text: Column | str) -> Column:
 
 def has_text(text: Column | str) -> Column:
     """True if the text holds anything but white space; null for null, which a filter drops too."""
-    return trimmed(text) != ""
+    return F.regexp(text, F.lit(f"[^{SPACE_PATTERN}]"))
 
 
 def padded_code(code: Column, width: int = CODE_WIDTH) -> Column:

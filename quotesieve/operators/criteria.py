@@ -3,15 +3,16 @@
 import math
 import re
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotesieve.columns import AMOUNT_COLUMNS, DISPLAY_COLUMNS, RANGE_METRICS
+from quotesieve.functions.expressions import bind
 from quotesieve.operators.ranking import SortKey
 
 DEFAULT_ORDER = (SortKey("market_cap", descending=True),)
@@ -19,7 +20,6 @@ DEFAULT_ORDER = (SortKey("market_cap", descending=True),)
 # Cell texts are joined with a line break for searching. No cell's text has one, so no term spans two cells.
 CELL_BREAK = "\n"
 
-_LARGEST = sys.float_info.max
 _ALL_WHOLE_FROM = 2.0**52
 
 
@@ -27,6 +27,13 @@ class UnknownColumnError(ValueError):
     """A screen names a column that cannot be bounded or sorted by."""
 
 
+class Range(NamedTuple):
+    """The least and the greatest exact value that pass. Both are finite if any does, which keeps out NaN too."""
+
+    low: float = -sys.float_info.max
+    high: float = sys.float_info.max
+
+
 @dataclass(frozen=True)
 class Bound:
     """An inclusive range on a metric. An end that is ``None`` or NaN is open; a missing value is in no range."""
@@ -39,34 +46,6 @@ class Bound:
         if self.metric not in RANGE_METRICS:
             raise UnknownColumnError(f"cannot bound {self.metric!r}; choose from {', '.join(RANGE_METRICS)}")
 
-    @property
-    def is_set(self) -> bool:
-        """Whether either end is given. A screen ignores a bound without ends, even for missing values."""
-        return _is_given(self.low) or _is_given(self.high)
-
-    def holds_exactly(self) -> Column:
-        """Test the metric's own value."""
-        return F.col(self.metric).between(*self._ends())
-
-    def holds_as_displayed(self) -> Column:
-        """Test the value that the report shows: a PER of 10.004 is at most 10, and a profit of 0 is missing.
-
-        Rounding never reverses an order, so the ends are moved instead of rounding every value. That leaves
-        plain comparisons, which Parquet can answer from its statistics.
-        """
-        value = F.col(self.metric)
-        low, high = self._ends()
-        if self.metric not in AMOUNT_COLUMNS:
-            return value.between(_least_rounding_to(low), -_least_rounding_to(-high))
-        low, high = _whole(math.ceil, low), _whole(math.floor, high)
-        return ((value >= max(low, 1)) & (value < high + 1)) | ((value > low - 1) & (value <= min(high, -1)))
-
-    def _ends(self) -> tuple[float, float]:
-        """Open ends become the largest doubles, which keeps out NaN and the infinities."""
-        low = max(self.low, -_LARGEST) if _is_given(self.low) else -_LARGEST
-        high = min(self.high, _LARGEST) if _is_given(self.high) else _LARGEST
-        return float(low), float(high)
-
 
 @dataclass(frozen=True)
 class Screen:
@@ -81,10 +60,32 @@ class Screen:
             if key.column not in DISPLAY_COLUMNS:
                 raise UnknownColumnError(f"cannot sort by {key.column!r}; choose from {', '.join(DISPLAY_COLUMNS)}")
 
-    def in_range(self, as_displayed: bool) -> Column:
-        """True if every bound holds, else false."""
-        active = [bound for bound in self.bounds if bound.is_set]
-        return all_of(bound.holds_as_displayed() if as_displayed else bound.holds_exactly() for bound in active)
+    def ranges(self, as_displayed: bool) -> dict[str, Range]:
+        """What the bounds leave of each metric. A bound without ends is ignored, even for missing values.
+
+        With ``as_displayed`` the bounds apply to the values that the report shows, so a PER of 10.004 is at
+        most 10. Rounding never reverses an order, so the ends are moved instead of rounding every value.
+        That leaves plain comparisons, which Parquet can answer from its statistics.
+        """
+        ranges = {}
+        for bound in self.bounds:
+            shown = math.trunc if bound.metric in AMOUNT_COLUMNS else partial(round, ndigits=2)
+            least = partial(_least_shown_as, shown) if as_displayed else float
+            low, high = ranges.get(bound.metric, Range())
+            if _is_given(bound.low):
+                ranges[bound.metric] = Range(low := max(low, least(bound.low)), high)
+            if _is_given(bound.high):
+                ranges[bound.metric] = Range(low, min(high, -least(-bound.high)))
+        return ranges
+
+    def in_range(self, as_displayed: bool = True) -> Column:
+        """True if every bound holds, else false or null. As displayed, an amount of 0 is a dash and so is missing."""
+        tests = []
+        for metric, (low, high) in self.ranges(as_displayed).items():
+            tests += [f"{metric} >= double('{low!r}')", f"{metric} <= double('{high!r}')"]
+            if as_displayed and metric in AMOUNT_COLUMNS:
+                tests.append(f"({metric} >= 1 or {metric} <= -1)")
+        return F.expr(" and ".join(tests) or "true")
 
 
 # Low-debt dividend payers with a modest PER, foreign holders and treasury shares.
@@ -99,40 +100,35 @@ FLAGSHIP = Screen(
 )
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True if all conditions are true, and false rather than null otherwise."""
-    return reduce(and_, conditions, F.lit(True)).eqNullSafe(True)
-
-
 def keyword_terms(keyword: str) -> list[str]:
-    """Split a keyword at spaces, keeping a phrase in double quotes together."""
+    """Split a keyword at spaces into lower-case terms, keeping a phrase in double quotes together."""
     terms = (term.replace('"', "") for term in re.findall(r'"[^"]+"|[^ ]+', keyword))
-    return [term for term in terms if term]
+    # No cell shows a tab either, and unlike the break between cells it cannot match by accident.
+    return [term.lower().replace(CELL_BREAK, "\t") for term in terms if term]
+
+
+def holds_terms(lower_text: Column | str, terms: Column | str) -> Column:
+    """True if lower-case text holds every one of an array of :func:`keyword_terms`, literally and in any order."""
+    return F.forall(terms, lambda term: F.contains(lower_text, term))
 
 
 def mentions(lower_text: Column | str, keyword: str) -> Column:
-    """True if lower-case text holds every term of the keyword literally, in any order and any case."""
+    """True if lower-case text holds every term of the keyword."""
     terms = keyword_terms(keyword)
-    if any(CELL_BREAK in term for term in terms):
-        return F.lit(False)
-    return all_of(F.contains(lower_text, F.lower(F.lit(term))) for term in terms)
+    return bind(lower_text, lambda text: holds_terms(text, F.lit(terms))) if terms else F.lit(True)
 
 
 def _is_given(end: float | None) -> bool:
     return end is not None and not math.isnan(end)
 
 
-def _whole(to_integer, end: float) -> float:
-    return to_integer(end) if abs(end) < 2.0**62 else end
-
-
-def _least_rounding_to(target: float) -> float:
-    """The smallest double that is at least ``target`` once rounded to two decimals, found by bisection."""
+def _least_shown_as(shown: Callable[[float], float], target: float) -> float:
+    """The smallest double that is shown as ``target`` or more, found by bisection."""
     if abs(target) >= _ALL_WHOLE_FROM:
-        return target
-    fails, passes = target - 1, target + 1
+        return float(target)
+    fails, passes = target - 2.0, target + 2.0
     while fails < (middle := (fails + passes) / 2) < passes:
-        if round(middle, 2) >= target:
+        if shown(middle) >= target:
             passes = middle
         else:
             fails = middle

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotesieve.columns import AMOUNT_COLUMNS, DISPLAY_COLUMNS, NET_FLOW_COLUMNS
 from quotesieve.functions import formats
 from quotesieve.functions.entities import escaped
-from quotesieve.functions.numbers import digits, truncated
+from quotesieve.functions.numbers import digits
 from quotesieve.functions.text import squeezed
 from quotesieve.operators.measures import text_column
 from quotesieve.operators.relational import select_present
@@ -44,20 +44,19 @@ def display_cells(columns: Collection[str], style: Style = HTML) -> dict[str, Co
 
 
 def _cell(name: str, columns: Collection[str], style: Style) -> Column:
-    value = F.col(name)
     if name == "name":
         return _name_cell(columns, style)
     if name in AMOUNT_COLUMNS:
-        return formats.amount(value)
+        return formats.amount(name)
     if name not in TEXT_BACKED_COLUMNS:
-        return formats.two_decimals(value)
+        return formats.two_decimals(name)
 
     if name == "change_abs":
         formatted = _change_cell(columns, style)
     elif name == "change_pct":
-        formatted = formats.rate(value, style.markup)
+        formatted = formats.rate(name, style.markup)
     else:
-        formatted = formats.net_flow(value, style.markup)
+        formatted = formats.net_flow(name, style.markup)
     if text_column(name) not in columns:
         return formatted
     text = F.col(text_column(name))
@@ -75,14 +74,13 @@ def _name_cell(columns: Collection[str], style: Style) -> Column:
 
 def _change_cell(columns: Collection[str], style: Style) -> Column:
     """The change has no sign of its own and takes its direction from the rate."""
-    rate = F.col("change_pct") if "change_pct" in columns else F.lit(None).cast("double")
-    if text_column("change_abs") not in columns:
-        return formats.change(formats.unsigned_amount(truncated(F.col("change_abs"))), rate, style.markup)
-
-    size = formats.grouped_digits(digits(text_column("change_abs")))
-    formatted = formats.change(size, rate, style.markup)
-    if text_column("change_pct") not in columns:
+    has_text = text_column("change_abs") in columns
+    size = formats.grouped_digits(digits(text_column("change_abs"))) if has_text else formats.whole_size("change_abs")
+    if "change_pct" not in columns:
+        return size
+    formatted = formats.change(size, "change_pct", style.markup)
+    if not has_text or text_column("change_pct") not in columns:
         return formatted
     # A garbled rate hides the direction, and then the scraped wording tells more than a bare number.
-    garbled_rate = rate.isNull() & (F.col(text_column("change_pct")) != "")
+    garbled_rate = F.isnull("change_pct") & (F.col(text_column("change_pct")) != "")
     return F.when(garbled_rate & (size != "0"), None).otherwise(formatted)

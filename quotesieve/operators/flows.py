@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from quotesieve.columns import FLOW_CELLS, FLOW_MEASURES
 from quotesieve.functions import markup
-from quotesieve.functions.expressions import bind
+from quotesieve.functions.expressions import bind, built_once
 from quotesieve.functions.text import dotted_date, looks_like_date, trimmed
+from quotesieve.operators.html_tables import page_tables
 from quotesieve.operators.listings import DAY_KEYS, RUN_KEYS
 from quotesieve.operators.measures import parse_measures
 from quotesieve.operators.pages import DEFAULT_SITE, HTTP_OK, SiteLayout, flow_pages
@@ -26,9 +27,8 @@ def dated_rows(rows: DataFrame) -> DataFrame:
     A data row has enough cells and starts with something shaped like a date. ``trade_date`` is null
     unless that is a real day.
     """
-    fields = {name: trimmed(F.get("cells", position)) for name, position in FLOW_CELLS.items()}
-    dated = rows.where((F.size("cells") >= MIN_CELLS) & looks_like_date(fields["date_text"]))
-    return dated.withColumns(fields).withColumn("trade_date", dotted_date(F.col("date_text"))).drop("cells")
+    is_dated, fields, trade_date = _scraped_fields()
+    return rows.where(is_dated).withColumns(fields).withColumn("trade_date", trade_date).drop("cells")
 
 
 def freshest_rows(dated: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame:
@@ -48,14 +48,8 @@ def daily_flows(rows: DataFrame) -> DataFrame:
 
 def read_flow_pages(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
     """One row per fetch of a flow page with the texts of its first data row, null if it failed or has none."""
-
-    def is_dated(cells: Column) -> Column:
-        return F.when(F.size(cells) >= MIN_CELLS, bind(markup.cell_text(F.get(cells, 0)), looks_like_date))
-
-    rows = F.flatten(F.transform(markup.tables_of_class(F.col("html"), site.flow_table_class), markup.rows))
-    dated = F.filter(F.transform(rows, lambda row: markup.cells(row, with_headers=False)), is_dated)
-    fetches = flow_pages(pages, site).withColumn("answered", F.col("status").eqNullSafe(HTTP_OK))
-    top_row = F.when(F.col("answered"), F.transform(F.get(dated, 0), markup.cell_text))
+    fetches = flow_pages(pages, site).selectExpr("*", f"status <=> {HTTP_OK} as answered")
+    top_row = F.when(F.col("answered"), _top_dated_row(site.flow_table_class))
     return with_columns_once(fetches, {"top_row": top_row}).selectExpr(
         "run_id",
         "code",
@@ -81,6 +75,23 @@ def join_flows(listed: DataFrame, records: DataFrame, keys: Sequence[str] = DAY_
     return _with_fallback(listed.join(records.select(*keys, *FLOW_CELLS), list(keys), "left")).drop("date_text")
 
 
+@built_once
+def _scraped_fields() -> tuple[Column, dict[str, Column], Column]:
+    fields = {name: trimmed(F.get("cells", position)) for name, position in FLOW_CELLS.items()}
+    is_dated = (F.size("cells") >= MIN_CELLS) & looks_like_date(fields["date_text"])
+    return is_dated, fields, dotted_date(F.col("date_text"))
+
+
+@built_once
+def _top_dated_row(table_class: str) -> Column:
+    def is_dated(cells: Column) -> Column:
+        return F.when(F.size(cells) >= MIN_CELLS, bind(markup.cell_text(F.get(cells, 0)), looks_like_date))
+
+    rows = F.flatten(F.transform(page_tables(table_class), markup.rows))
+    dated = F.filter(F.transform(rows, lambda row: markup.cells(row, with_headers=False)), is_dated)
+    return F.transform(F.get(dated, 0), markup.cell_text)
+
+
 def _with_fallback(rows: DataFrame) -> DataFrame:
     missing = F.isnull("date_text")
     filled = {name: F.nvl2("date_text", name, F.lit(text)) for name, text in _NO_FLOW.items()}

@@ -10,23 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.functions import markup
-from quotesieve.functions.expressions import bind
+from quotesieve.functions.expressions import bind, built_once
 from quotesieve.operators.relational import with_columns_once
 
+# SQL for a :func:`text_grid` named ``grid`` in which no cell has any text.
+IS_TEXTLESS = "not exists(grid, cells -> exists(cells, text -> text != ''))"
 
-def first_table(html: Column, css_class: str) -> Column:
-    """The content of a page's first table of a class, or null."""
-    return F.get(markup.tables_of_class(html, css_class), 0)
 
+@built_once
+def page_tables(css_class: str) -> Column:
+    """The contents of the tables of a class in the column ``html``."""
+    return markup.tables_of_class(F.col("html"), css_class)
 
-def text_grid(content: Column) -> Column:
-    """A table's content as an array of rows, each an array of cell texts."""
-    return F.transform(markup.rows(content), lambda row: F.transform(markup.cells(row), markup.cell_text))
 
+def first_table(css_class: str) -> Column:
+    """The first of :func:`page_tables`, or null."""
+    return F.get(page_tables(css_class), 0)
 
-def is_textless(grid: Column) -> Column:
-    """True if no cell of the grid has any text."""
-    return ~F.exists(grid, lambda row: F.exists(row, lambda text: text != ""))
+
+@built_once
+def text_grid(content: str) -> Column:
+    """The table content in the named column as an array of rows, each an array of cell texts."""
+    return F.transform(markup.rows(F.col(content)), lambda row: F.transform(markup.cells(row), markup.cell_text))
 
 
 def text_at(texts: Column | str, position: Column) -> Column:
@@ -46,10 +51,10 @@ def extract_cells(pages: DataFrame, css_class: str) -> DataFrame:
     Every page appears. One without such cells has a single row at position 0, and its ``page_status`` tells
     a missing table (``no_table``) from one without any text (``unparseable``) and a header-only one (``ok``).
     """
-    tables = pages.select("page_id", first_table(F.col("html"), css_class).alias("content")).distinct()
+    tables = pages.select("page_id", first_table(css_class).alias("content")).distinct()
     grid = F.col("grid")
-    status = F.when(grid.isNull(), "no_table").when(is_textless(grid), "unparseable").otherwise("ok")
-    gridded = with_columns_once(tables, {"grid": text_grid(F.col("content"))}).withColumn("page_status", status)
+    status = F.when(grid.isNull(), "no_table").when(F.expr(IS_TEXTLESS), "unparseable").otherwise("ok")
+    gridded = with_columns_once(tables, {"grid": text_grid("content")}).withColumn("page_status", status)
 
     def row_cells(row: Column, row_index: Column) -> Column:
         return F.transform(
@@ -70,7 +75,7 @@ def extract_cells(pages: DataFrame, css_class: str) -> DataFrame:
 
 def extract_links(pages: DataFrame, table_class: str, link_class: str, marker: str = "code=") -> DataFrame:
     """One row per anchor of a class in each page's first table of a class, with the key that its href ends in."""
-    anchors = markup.anchors(first_table(F.col("html"), table_class), link_class)
+    anchors = markup.anchors(first_table(table_class), link_class)
     links = F.transform(
         anchors,
         lambda anchor: F.struct(
@@ -93,16 +98,14 @@ def extract_rows(pages: DataFrame, css_class: str, fields: Mapping[str, int], ke
     ``fields`` maps output columns to cell positions that count from 0; an absent cell is null.
     ``keep`` names page columns to carry along.
     """
-    tables = pages.select(
-        "page_id", *keep, F.posexplode(markup.tables_of_class(F.col("html"), css_class)).alias("table_index", "content")
-    ).distinct()
+    tables = pages.select("page_id", *keep, F.posexplode(page_tables(css_class)).alias("table_index", "content"))
 
     def chosen(cells: Column) -> Column:
         texts = F.transform(F.array(*[F.get(cells, position) for position in fields.values()]), markup.cell_text)
         return F.struct(F.size(cells).alias("n_cells"), texts.alias("texts"))
 
     rows = F.transform(markup.rows(F.col("content")), lambda row: bind(markup.cells(row, with_headers=False), chosen))
-    return tables.select("*", F.posexplode(rows).alias("row_index", "cut")).selectExpr(
+    return tables.distinct().select("*", F.posexplode(rows).alias("row_index", "cut")).selectExpr(
         "page_id",
         "table_index + 1 as table_pos",
         "row_index + 1 as row_pos",
@@ -115,7 +118,7 @@ def extract_rows(pages: DataFrame, css_class: str, fields: Mapping[str, int], ke
 def extract_all_tables(pages: DataFrame, separator: str = "|") -> DataFrame:
     """One row per row of every table, nested and unclosed ones included, with its cell texts joined."""
     tables = pages.select("page_id", F.inline(markup.tables(F.col("html")))).drop("start_tag").distinct()
-    return tables.select("*", F.posexplode(text_grid(F.col("content"))).alias("row_index", "texts")).select(
+    return tables.select("*", F.posexplode(text_grid("content")).alias("row_index", "texts")).select(
         "page_id",
         "table_pos",
         (F.col("row_index") + 1).alias("row_pos"),

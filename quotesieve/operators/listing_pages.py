@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from quotesieve.columns import EXACT_HEADERS, LISTING_MEASURES
 from quotesieve.functions import markup
+from quotesieve.functions.expressions import built_once
 from quotesieve.functions.numbers import or_zero
-from quotesieve.operators.headers import header_bindings
-from quotesieve.operators.html_tables import first_table, is_textless, link_key, text_at, text_grid
+from quotesieve.operators.headers import header_bindings, leftmost_positions
+from quotesieve.operators.html_tables import IS_TEXTLESS, first_table, link_key, text_at, text_grid
 from quotesieve.operators.pages import DEFAULT_SITE, LISTING_PAGE_KEYS, SiteLayout, latest_fetch, listing_pages
 from quotesieve.operators.relational import first_per_key, with_columns_once
 
@@ -40,33 +41,34 @@ PARSED_PAGE_SCHEMA = (
 
 def parse_listing_pages(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
     """One row per fetch of a listing page, as in ``PARSED_PAGE_SCHEMA``. No page, however broken, fails."""
-    content, grid = F.col("content"), F.col("grid")
-    codes = F.transform(
-        markup.anchors(content, site.name_link_class),
-        lambda anchor: link_key(markup.attribute(anchor, "href"), f"{site.code_parameter}="),
-    )
-    tables = listing_pages(pages, site).withColumn("content", first_table(F.col("html"), site.listing_table_class))
-    parsed = with_columns_once(tables, {"grid": text_grid(content), "codes": codes})
-
-    name_position = F.array_position(F.get(grid, 0), EXACT_HEADERS["name"]).cast("int")
-    has_names = name_position > 0
-    named_rows = F.filter(grid, lambda row, index: (index > 0) & F.isnotnull(text_at(row, name_position)))
-    counted = parsed.withColumns({"headers": F.get(grid, 0), "named_rows": named_rows}).withColumns(
-        {"n_named": F.when(has_names, F.size("named_rows")), "n_links": F.when(has_names, F.size("codes"))}
-    )
-    status = (
-        F.when(grid.isNull(), "no_table")
-        .when(is_textless(grid), "unparseable")
-        .when(~has_names, "no_name_header")
-        .when(F.col("n_named") != F.col("n_links"), "count_mismatch")
-        .when(F.col("n_named") < site.full_page_rows, "short")
-        .otherwise("full")
-    )
-    verdicts = counted.withColumn("page_status", status).selectExpr(
-        "*", "page_status in ('short', 'full') as accepted", "page_status in ('unparseable', 'short') as ends_market"
-    )
-    return verdicts.select(
-        "page_id", "fetched_at", *LISTING_PAGE_KEYS, *VERDICT_COLUMNS, "headers", "named_rows", "codes"
+    tables = listing_pages(pages, site).withColumn("content", first_table(site.listing_table_class))
+    parsed = with_columns_once(tables, {"grid": text_grid("content"), "codes": _link_codes(site)})
+    name_position = f"int(nullif(array_position(get(grid, 0), '{EXACT_HEADERS['name']}'), 0))"
+    named_rows = f"filter(grid, (cells, index) -> index > 0 and try_element_at(cells, {name_position}) != '')"
+    status = f"""
+        case when grid is null then 'no_table'
+             when {IS_TEXTLESS} then 'unparseable'
+             when n_named is null then 'no_name_header'
+             when n_named != n_links then 'count_mismatch'
+             when n_named < {site.full_page_rows} then 'short'
+             else 'full' end"""
+    return (
+        parsed.selectExpr("*", f"{named_rows} as named_rows", f"{name_position} is not null as has_names")
+        .selectExpr("*", "if(has_names, size(named_rows), null) as n_named", "if(has_names, size(codes), null) as n_links")
+        .selectExpr("*", f"{status} as page_status")
+        .selectExpr(
+            "page_id",
+            "fetched_at",
+            *LISTING_PAGE_KEYS,
+            "page_status",
+            "n_named",
+            "n_links",
+            "page_status in ('short', 'full') as accepted",
+            "page_status in ('unparseable', 'short') as ends_market",
+            "get(grid, 0) as headers",
+            "named_rows",
+            "codes",
+        )
     )
 
 
@@ -90,9 +92,7 @@ def listed_securities(paginated: DataFrame) -> DataFrame:
 
     The i-th named row takes the i-th link's code, and a code that comes again keeps its first place.
     """
-    bindings = header_bindings(F.col("headers"), F.col("field_group"))
-    leftmost = F.transform(bindings, lambda bound: F.struct(bound["measure"], F.get(bound["positions"], 0)))
-    pages = paginated.where("accepted and not beyond").withColumn("position_of", F.map_from_entries(leftmost))
+    pages = paginated.where("accepted and not beyond").withColumn("position_of", leftmost_positions())
     rows = pages.select("*", F.posexplode(F.arrays_zip("codes", "named_rows")).alias("row_index", "pair")).selectExpr(
         "run_id",
         "field_group",
@@ -139,7 +139,7 @@ def header_usage(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame
 
     A measure without a header has position 0. ``n_ambiguous`` counts pages where a further header matches.
     """
-    header_row = F.get(markup.rows(first_table(F.col("html"), site.listing_table_class)), 0)
+    header_row = F.get(markup.rows(first_table(site.listing_table_class)), 0)
     headed = with_columns_once(
         listing_pages(pages, site), {"headers": F.transform(markup.cells(header_row), markup.cell_text)}
     )
@@ -148,16 +148,23 @@ def header_usage(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame
         .groupBy("run_id", "field_group", "headers")
         .agg(F.count_distinct("page_id").alias("n_pages"))
     )
-    bound = layouts.select("*", F.inline(header_bindings(F.col("headers"), F.col("field_group"))))
     position = or_zero(F.get("positions", 0))
-    return bound.groupBy(
-        "run_id",
-        "field_group",
-        "measure",
-        F.coalesce(text_at("headers", position), F.lit("")).alias("source_header"),
-        position.alias("col_pos"),
-        (position == 0).alias("is_absent"),
-    ).agg(
-        F.sum("n_pages").alias("n_pages"),
-        or_zero(F.sum(F.when(F.size("positions") > 1, F.col("n_pages")))).alias("n_ambiguous"),
-    ).where("measure != 'name'")
+    return (
+        layouts.select("*", F.inline(header_bindings()))
+        .where("measure != 'name'")
+        .groupBy(
+            "run_id",
+            "field_group",
+            "measure",
+            F.coalesce(text_at("headers", position), F.lit("")).alias("source_header"),
+            position.alias("col_pos"),
+            (position == 0).alias("is_absent"),
+        )
+        .agg(F.sum("n_pages").alias("n_pages"), F.expr("sum(if(size(positions) > 1, n_pages, 0)) as n_ambiguous"))
+    )
+
+
+@built_once
+def _link_codes(site: SiteLayout) -> Column:
+    anchors = markup.anchors(F.col("content"), site.name_link_class)
+    return F.transform(anchors, lambda anchor: link_key(markup.attribute(anchor, "href"), f"{site.code_parameter}="))

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.functions import ratios
+from quotesieve.functions.expressions import built_once
 from quotesieve.functions.numbers import measure_value, or_zero
 
 # Each ratio's formula and the columns that it takes, in order.
@@ -28,12 +29,12 @@ def parse_measures(df: DataFrame, measures: Sequence[str], keep_text: Sequence[s
     The measures in ``keep_text`` also keep their cells, under :func:`text_column`, for the report to fall back on.
     """
     texts = {text_column(name): F.col(name) for name in keep_text}
-    return df.withColumns(texts | {name: measure_value(name, name) for name in measures})
+    return df.withColumns(texts | {name: measure_value(name) for name in measures})
 
 
 def parse_amounts(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Like :func:`parse_measures`, but a cell without a number counts as 0."""
-    return df.withColumns({name: or_zero(measure_value(name, name)) for name in measures})
+    return df.withColumns({name: or_zero(measure_value(name)) for name in measures})
 
 
 def with_ratios(df: DataFrame, names: Sequence[str] = tuple(RATIO_FORMULAS)) -> DataFrame:
@@ -43,11 +44,13 @@ def with_ratios(df: DataFrame, names: Sequence[str] = tuple(RATIO_FORMULAS)) ->
     line can have matched.
     """
     present = set(df.columns)
-    added = {}
-    for name in (name for name in names if name not in present):
-        formula, inputs = RATIO_FORMULAS[name]
-        if present.issuperset(inputs):
-            added[name] = formula(*map(F.col, inputs))
-        else:
-            added[name] = F.lit(None if name == "treasury_ratio" else 0).cast("double")
-    return df.withColumns(added)
+    absent = {name: present.issuperset(RATIO_FORMULAS[name][1]) for name in names if name not in present}
+    return df.withColumns({name: _ratio(name, has_inputs) for name, has_inputs in absent.items()})
+
+
+@built_once
+def _ratio(name: str, has_inputs: bool) -> Column:
+    formula, inputs = RATIO_FORMULAS[name]
+    if has_inputs:
+        return formula(*map(F.col, inputs))
+    return F.lit(None if name == "treasury_ratio" else 0).cast("double")

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.columns import FIELD_GROUPS
+from quotesieve.functions.expressions import built_once
 from quotesieve.functions.text import query_parameter
 from quotesieve.operators.relational import first_per_key
 
@@ -39,24 +40,7 @@ def classify_pages(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFra
     A ``flow`` page has no field group and names a ``code``. The rest are ``other``; keys that do not
     belong to a page's kind are null.
     """
-    market = query_parameter("url", site.market_parameter)
-    page = query_parameter("url", site.page_parameter)
-    code = query_parameter("url", site.code_parameter)
-    page_no = F.when(page.rlike(r"\A[0-9]+\z"), page.try_cast("int"))
-    is_listing = (
-        F.col("field_group").isin(*FIELD_GROUPS)
-        & market.isin(*map(str, site.markets))
-        & page_no.between(1, site.max_page)
-    )
-    is_flow = F.isnull("field_group") & (code != "")
-    return pages.withColumns(
-        {
-            "kind": F.when(is_listing, "listing").when(is_flow, "flow").otherwise("other"),
-            "market_id": F.when(is_listing, market.cast("int")),
-            "page_no": F.when(is_listing, page_no),
-            "code": F.when(is_flow, code),
-        }
-    )
+    return pages.withColumns(_url_keys(site))
 
 
 def listing_pages(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
@@ -84,3 +68,23 @@ def scan_pages(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
     counted = classify_pages(pages, site).where(f"kind = 'listing' or kind = 'flow' and status = {HTTP_OK}")
     latest = latest_fetch(counted.withColumn("html_chars", F.length("html")), [*LISTING_PAGE_KEYS, "code"])
     return latest.select("page_id", "run_id", "kind", "field_group", "market_id", "page_no", "code", "html_chars")
+
+
+@built_once
+def _url_keys(site: SiteLayout) -> dict[str, Column]:
+    market = query_parameter("url", site.market_parameter)
+    page = query_parameter("url", site.page_parameter)
+    code = query_parameter("url", site.code_parameter)
+    page_no = F.when(page.rlike(r"\A[0-9]+\z"), page.try_cast("int"))
+    is_listing = (
+        F.col("field_group").isin(*FIELD_GROUPS)
+        & market.isin(*map(str, site.markets))
+        & page_no.between(1, site.max_page)
+    )
+    is_flow = F.isnull("field_group") & (code != "")
+    return {
+        "kind": F.when(is_listing, "listing").when(is_flow, "flow").otherwise("other"),
+        "market_id": F.when(is_listing, market.cast("int")),
+        "page_no": F.when(is_listing, page_no),
+        "code": F.when(is_flow, code),
+    }

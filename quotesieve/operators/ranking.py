@@ -7,6 +7,8 @@ on its own and shifted by the number of rows before it. The sample only balances
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,25 +76,28 @@ def _slice_number(sample: DataFrame, keys: Sequence[SortKey]) -> Column:
     cuts = [row[0] for row in in_order.select(F.to_json(F.struct("*"))).collect()[::_SAMPLES_PER_SLICE]]
     if not cuts:
         return F.lit(0)
-    table = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sampled_keys.schema))
+    columns = [F.col(key.column) for key in keys]
 
-    def against_cut(cut_no: Column, holds) -> Column:
-        def compare(cut: Column) -> Column:
-            # Structs compare ascending only, so descending keys change sides.
-            pairs = [(cut[key.column], F.col(key.column))[:: -1 if key.descending else 1] for key in keys]
-            sides = (F.struct(*[value.alias(f"key{i}") for i, value in enumerate(side)]) for side in zip(*pairs))
-            return cut.isNotNull() & holds(*sides)
+    def is_reached(cut: Column) -> Column:
+        reached = F.lit(True)
+        for key, own in reversed(list(zip(keys, columns))):
+            lower, higher = (own, cut[key.column]) if key.descending else (cut[key.column], own)
+            reached = F.when(lower.eqNullSafe(higher), reached).otherwise(F.coalesce(lower < higher, lower.isNull()))
+        return reached
 
-        return bind(F.get(table, cut_no - 1), compare)
+    def binary_search(table: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            further = passed + step
+            return F.when((further <= len(cuts)) & is_reached(F.get(table, further - 1)), further).otherwise(passed)
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(against_cut(passed + step, lambda cut, row: cut <= row), passed + step).otherwise(passed)
+        def finish(passed: Column) -> Column:
+            same = (F.get(table, passed - 1)[key.column].eqNullSafe(own) for key, own in zip(keys, columns))
+            return 2 * passed - reduce(and_, same, passed > 0).cast("int")
 
-    def finish(passed: Column) -> Column:
-        return 2 * passed - against_cut(passed, lambda cut, row: cut == row).cast("int")
+        steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance, finish)
 
-    binary_search_steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(F.lit(binary_search_steps), F.lit(0), advance, finish)
+    return bind(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sampled_keys.schema)), binary_search)
 
 
 def _with_rows_before(rows: DataFrame, sliced: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -1,25 +1,34 @@
 """Run many users' saved screens at once.
 
-Screens are settings rather than data. They are fetched a batch at a time and compiled into column
-expressions, so one pass over the rows answers a whole batch and nothing is joined.
+Screens are settings rather than data. They are fetched a batch at a time and become one array literal that
+every row is tested against where it is read, so nothing is joined or shuffled, and the generated code has the
+same size for any number of screens.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quotesieve.columns import DISPLAY_COLUMNS, DISPLAY_MEASURES, RANGE_METRICS
+from quotesieve.columns import AMOUNT_COLUMNS, DISPLAY_COLUMNS, DISPLAY_MEASURES, RANGE_METRICS
+from quotesieve.functions.expressions import constant
 from quotesieve.operators import published
-from quotesieve.operators.criteria import DEFAULT_ORDER, Bound, Screen, mentions
+from quotesieve.operators.criteria import DEFAULT_ORDER, Bound, Screen, holds_terms, keyword_terms
 from quotesieve.operators.measures import with_ratios
 from quotesieve.operators.ranking import SortKey, with_ranks
-from quotesieve.operators.relational import union_by_name, with_columns_once
+from quotesieve.operators.relational import union_by_name
 from quotesieve.operators.skew import largest_group
 from quotesieve.session import materialized
 
-SCREENS_PER_PASS = 64
+SCREENS_PER_PASS = 2000
+
+# A screen as data. A metric's ends are null if the screen does not bound it.
+_RANGES = "struct<{}>".format(", ".join(f"{metric}: struct<low: double, high: double>" for metric in RANGE_METRICS))
+_SCREENS = (
+    f"array<struct<screen_id: bigint, exact: {_RANGES}, displayed: {_RANGES}, keyword: string, terms: array<string>, "
+    "sort_index: int, sort_desc: boolean>>"
+)
 
 
 def invalid_screens(saved: DataFrame) -> DataFrame:
@@ -29,83 +38,73 @@ def invalid_screens(saved: DataFrame) -> DataFrame:
 
 def range_matches(quotes: DataFrame, saved: DataFrame) -> DataFrame:
     """The pairs of bounded screen and typed quote that match on displayed values, on exact values, or both."""
-    verdicts = (
-        [F.lit(screen_id), screen.in_range(as_displayed=True), screen.in_range(as_displayed=False)]
-        for screen_id, screen in _valid_screens(saved)
-        if any(bound.is_set for bound in screen.bounds)
-    )
-    fields = {"screen_id": "bigint", "passes_displayed": "boolean", "passes_exact": "boolean"}
 
-    def matches(tested: DataFrame) -> DataFrame:
-        passing = tested.where("passes_displayed or passes_exact")
-        return passing.select("screen_id", "quote_id", "passes_displayed", "passes_exact")
+    def matches(rows: DataFrame, screens: Column) -> DataFrame:
+        return (
+            rows.withColumn("screen", F.explode(screens))
+            .selectExpr(
+                "screen.screen_id",
+                "quote_id",
+                f"{_in_range(as_displayed=True)} as passes_displayed",
+                f"{_in_range(as_displayed=False)} as passes_exact",
+            )
+            .where("passes_displayed or passes_exact")
+        )
 
-    return _test_all(with_ratios(quotes).select("quote_id", *RANGE_METRICS), verdicts, fields, matches)
+    bounded = (screen for screen in _valid_screens(saved) if screen["exact"])
+    return _in_passes(with_ratios(quotes).select("quote_id", *RANGE_METRICS), bounded, matches)
 
 
 def keyword_matches(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
     """The report rows that each distinct saved keyword finds; ``in_name`` if the name alone would do."""
-    keywords = saved.select(F.coalesce("keyword", F.lit(""))).distinct()
-    verdicts = (
-        [F.lit(keyword), mentions("search_text", keyword), mentions("search_name", keyword)]
-        for (keyword,) in keywords.toLocalIterator()
-    )
-    fields = {"keyword": "string", "found": "boolean", "in_name": "boolean"}
-    cells = with_columns_once(published.read_cells(report_rows, measures=()), {"search_name": F.lower("name")})
-    return _test_all(cells, verdicts, fields, lambda tested: tested.where("found").select("keyword", "row_id", "in_name"))
+
+    def matches(rows: DataFrame, searches: Column) -> DataFrame:
+        finding = F.filter(searches, lambda search: holds_terms("search_text", search["terms"]))
+        in_name = holds_terms(F.lower("name"), "search.terms").alias("in_name")
+        return rows.withColumn("search", F.explode(finding)).select("search.keyword", "row_id", in_name)
+
+    keywords = saved.select(F.coalesce("keyword", F.lit(""))).distinct().toLocalIterator()
+    searches = ({"keyword": keyword, "terms": keyword_terms(keyword)} for (keyword,) in keywords)
+    return _in_passes(published.read_cells(report_rows, measures=()), searches, matches)
 
 
 def match_counts(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
     """Per valid screen and report, how many rows pass its bounds, its keyword and both, out of how many."""
-    verdicts = (
-        [F.lit(screen_id), screen.in_range(as_displayed=False), mentions("search_text", screen.keyword)]
-        for screen_id, screen in _valid_screens(saved)
-    )
-    fields = {"screen_id": "bigint", "in_range": "boolean", "with_keyword": "boolean"}
-
-    def counts(tested: DataFrame) -> DataFrame:
-        return tested.groupBy("screen_id", "report_date").agg(
-            F.count_if(F.col("in_range") & F.col("with_keyword")).alias("matched"),
-            F.count_if("in_range").alias("in_range"),
-            F.count_if("with_keyword").alias("with_keyword"),
-            F.count("*").alias("total"),
+
+    def counts(rows: DataFrame, screens: Column) -> DataFrame:
+        return (
+            _with_verdicts(rows, screens)
+            .groupBy("screen.screen_id", "report_date")
+            .agg(
+                F.expr("count_if(in_range and with_keyword) as matched"),
+                F.count_if("in_range").alias("in_range"),
+                F.count_if("with_keyword").alias("with_keyword"),
+                F.count("*").alias("total"),
+            )
         )
 
-    return _test_all(published.read_cells(report_rows, RANGE_METRICS), verdicts, fields, counts)
+    return _in_passes(published.read_cells(report_rows, RANGE_METRICS), _valid_screens(saved), counts)
 
 
 def screen_results(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
     """Every valid screen's rows in every report, numbered in ``row_no`` in the screen's own order."""
-    verdicts = (
-        [
-            F.lit(screen_id),
-            screen.in_range(as_displayed=False) & mentions("search_text", screen.keyword),
-            F.lit(DISPLAY_COLUMNS.index(screen.order[0].column)),
-            F.lit(screen.order[0].descending),
-        ]
-        for screen_id, screen in _valid_screens(saved)
-    )
-    fields = {"screen_id": "bigint", "passes": "boolean", "sort_index": "int", "sort_desc": "boolean"}
-
     # One order serves all screens: each fills in just the key for its own type and direction.
-    descending = F.col("sort_desc")
-    value = F.get("sort_values", F.col("sort_index") - 1)
-    name = F.when(F.col("sort_index") == 0, published.sort_value("name"))
+    value, name = "get(sort_values, screen.sort_index - 1)", "if(screen.sort_index = 0, lower(name), null)"
     keys = {
-        SortKey("value_up"): F.when(~descending, value),
-        SortKey("value_down", descending=True): F.when(descending, value),
-        SortKey("name_up"): F.when(~descending, name),
-        SortKey("name_down", descending=True): F.when(descending, name),
+        SortKey(f"{label}_{'down' if descending else 'up'}", descending): f"if(screen.sort_desc = {descending}, {key}, null)"
+        for label, key in (("value", value), ("name", name))
+        for descending in (False, True)
     }
 
-    def keyed(tested: DataFrame) -> DataFrame:
-        columns = [column.alias(key.column) for key, column in keys.items()]
-        return tested.where("passes").select("screen_id", "row_id", "report_date", "name", *columns)
+    def keyed(rows: DataFrame, screens: Column) -> DataFrame:
+        passing = _with_verdicts(rows, screens).where("in_range and with_keyword")
+        sort_keys = [f"{expression} as {key.column}" for key, expression in keys.items()]
+        return passing.selectExpr("screen.screen_id", "row_id", "report_date", "name", *sort_keys)
 
     sort_values = F.array(*map(published.sort_value, DISPLAY_MEASURES))
     cells = materialized(published.read_cells(report_rows)).withColumn("sort_values", sort_values)
     results = with_ranks(
-        _test_all(cells, verdicts, fields, keyed),
+        _in_passes(cells, _valid_screens(saved), keyed),
         ["screen_id", "report_date"],
         {"row_no": [*keys, SortKey("row_id")]},
         most_rows=largest_group(report_rows, ["report_date"]),
@@ -114,40 +113,57 @@ def screen_results(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
 
 
 def _with_unknown_names(saved: DataFrame) -> DataFrame:
-    metrics = F.array_except(F.coalesce("bounds.metric", F.array()), F.lit(list(RANGE_METRICS)))
-    sort_columns = F.array_except(F.array_compact(F.array("sort_column")), F.lit(list(DISPLAY_COLUMNS)))
-    return saved.withColumn("unknown_names", F.concat(metrics, sort_columns))
+    metrics = f"array_except(coalesce(bounds.metric, array()), array{RANGE_METRICS})"
+    sort_columns = f"array_except(array_compact(array(sort_column)), array{DISPLAY_COLUMNS})"
+    return saved.selectExpr("*", f"concat({metrics}, {sort_columns}) as unknown_names")
 
 
-def _valid_screens(saved: DataFrame) -> Iterator[tuple[int, Screen]]:
-    valid = _with_unknown_names(saved).where("size(unknown_names) = 0")
-    return ((row.screen_id, _as_screen(row)) for row in valid.toLocalIterator())
+def _valid_screens(saved: DataFrame) -> Iterator[dict]:
+    return map(_as_data, _with_unknown_names(saved).where("size(unknown_names) = 0").toLocalIterator())
 
 
-def _as_screen(row: Row) -> Screen:
-    order = DEFAULT_ORDER if row.sort_column is None else [SortKey(row.sort_column, bool(row.sort_desc))]
-    return Screen([Bound(**bound.asDict()) for bound in row.bounds or []], row.keyword or "", order)
+def _as_data(saved: Row) -> dict:
+    screen = Screen([Bound(**bound.asDict()) for bound in saved.bounds or []])
+    key = DEFAULT_ORDER[0] if saved.sort_column is None else SortKey(saved.sort_column, bool(saved.sort_desc))
+    return {
+        "screen_id": saved.screen_id,
+        "exact": {metric: ends._asdict() for metric, ends in screen.ranges(as_displayed=False).items()},
+        "displayed": {metric: ends._asdict() for metric, ends in screen.ranges(as_displayed=True).items()},
+        "terms": keyword_terms(saved.keyword or ""),
+        "sort_index": DISPLAY_COLUMNS.index(key.column),
+        "sort_desc": key.descending,
+    }
 
 
-def _test_all(
-    rows: DataFrame,
-    verdicts: Iterator[Sequence[Column]],
-    fields: Mapping[str, str],
-    summarize: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Give each row one verdict per screen, made of ``fields``, and reduce them at once with ``summarize``.
+def _in_range(as_displayed: bool) -> str:
+    """SQL for whether a row lies within the ranges of its ``screen``."""
+    ranges = "screen.displayed" if as_displayed else "screen.exact"
+
+    def holds(metric: str) -> str:
+        shown = f"({metric} >= 1 or {metric} <= -1)" if as_displayed and metric in AMOUNT_COLUMNS else "true"
+        within = f"{metric} >= {ranges}.{metric}.low and {metric} <= {ranges}.{metric}.high"
+        return f"({ranges}.{metric} is null or ({within} and {shown}) <=> true)"
+
+    return " and ".join(map(holds, RANGE_METRICS))
 
-    With more screens than one pass takes, the rows are prepared once and each pass stores its result.
-    """
-    verdict_type = "array<struct<{}>>".format(", ".join(f"{name}: {kind}" for name, kind in fields.items()))
-    batches = iter(lambda: list(islice(verdicts, SCREENS_PER_PASS)), [])
 
-    def one_pass(source: DataFrame, batch: list[Sequence[Column]]) -> DataFrame:
-        tests = F.array(*[F.struct(*verdict) for verdict in batch]).cast(verdict_type)
-        return summarize(source.select("*", F.inline(tests)))
+def _with_verdicts(cells: DataFrame, screens: Column) -> DataFrame:
+    """Each report row once per ``screen``, with ``in_range`` and ``with_keyword``."""
+    found = F.transform(screens["terms"], lambda terms: holds_terms("search_text", terms))
+    tested = cells.withColumn("found", found).select("*", F.posexplode(screens).alias("index", "screen"))
+    return tested.selectExpr("*", f"{_in_range(as_displayed=False)} as in_range", "found[index] as with_keyword")
 
+
+def _in_passes(rows: DataFrame, screens: Iterable[dict], answer: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+    """Call ``answer`` with the rows and each batch of screens, and stack the results.
+
+    With more screens than one pass takes, the rows are prepared once and each pass stores its result.
+    """
+    remaining = iter(screens)
+    batches = iter(lambda: list(islice(remaining, SCREENS_PER_PASS)), [])
     first, second = next(batches, []), next(batches, [])
     if not second:
-        return one_pass(rows, first)
+        return answer(rows, constant(first, _SCREENS))
     prepared = materialized(rows)
-    return union_by_name(materialized(one_pass(prepared, batch)) for batch in chain([first, second], batches))
+    passes = (answer(prepared, constant(batch, _SCREENS)) for batch in chain([first, second], batches))
+    return union_by_name(map(materialized, passes))

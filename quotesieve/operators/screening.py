@@ -34,17 +34,14 @@ def apply_screen(
 
 def passing_rows(quotes: DataFrame, screen: Screen, as_displayed: bool = True) -> DataFrame:
     """The rows that pass a screen, with the ratios, in no order."""
-    return with_verdict(quotes, screen, as_displayed).where("passes").drop("passes")
+    rated = with_ratios(quotes)
+    return rated.where(_passes(screen, rated.columns, as_displayed))
 
 
 def with_verdict(quotes: DataFrame, screen: Screen, as_displayed: bool = True) -> DataFrame:
     """All rows, with the ratios and with ``passes``, which is never null."""
     rated = with_ratios(quotes)
-    passes = screen.in_range(as_displayed)
-    if keyword_terms(screen.keyword):
-        shown = F.lower(F.concat_ws(CELL_BREAK, *display_cells(rated.columns, PLAIN).values()))
-        passes &= mentions(shown, screen.keyword)
-    return rated.withColumn("passes", passes)
+    return rated.withColumn("passes", _passes(screen, rated.columns, as_displayed).eqNullSafe(True))
 
 
 def count_matches(quotes: DataFrame, screen: Screen, groups: Sequence[str] = QUOTE_GROUPS) -> DataFrame:
@@ -80,9 +77,16 @@ def sort_value(column: str) -> Column:
     if column == "name":
         return F.lower(squeezed(value))
     if column not in ("change_abs", *AMOUNT_COLUMNS, *NET_FLOW_COLUMNS):
-        return as_shown(value)
+        return as_shown(column)
 
     whole = F.when(F.isnotnull(finite(value)), value - value % 1)
     if column == "change_abs":
         return F.when(finite(F.col("change_pct")) < 0, -F.abs(whole)).otherwise(F.abs(whole))
     return F.when(whole != 0, whole) if column in AMOUNT_COLUMNS else whole
+
+
+def _passes(screen: Screen, columns: Sequence[str], as_displayed: bool) -> Column:
+    if not keyword_terms(screen.keyword):
+        return screen.in_range(as_displayed)
+    shown = F.lower(F.concat_ws(CELL_BREAK, *display_cells(columns, PLAIN).values()))
+    return screen.in_range(as_displayed) & mentions(shown, screen.keyword)

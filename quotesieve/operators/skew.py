@@ -5,6 +5,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotesieve.session import materialized, rows_per_task
+
+Aggregate = Callable[[Column | str], Column]
+
 _SALTS = 1024
 
 
@@ -19,7 +23,7 @@ def salt(*columns: Column | str) -> Column:
 
 
 def with_group_totals(
-    df: DataFrame, keys: Sequence[str], totals: Mapping[str, tuple[Callable[[Column | str], Column], Column | str]]
+    df: DataFrame, keys: Sequence[str], totals: Mapping[str, tuple[Aggregate, Column | str]]
 ) -> DataFrame:
     """Give every row aggregates of its group without bringing the group together, as a window would.
 
@@ -33,3 +37,30 @@ def with_group_totals(
     group = Window.partitionBy(*keys)
     combined = partial.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
     return salted.join(combined, shares).drop("_salt")
+
+
+def with_running_total(
+    df: DataFrame, keys: Sequence[str], serial: str, name: str, aggregate: Aggregate, value: Column, most_rows: int
+) -> DataFrame:
+    """Add ``name``: ``F.max`` or ``F.sum`` of a value over the group's earlier rows, null for the first.
+
+    ``serial`` is a unique integer column that gives the order, and ``most_rows`` the size of the largest
+    group. If that is too much for a task, groups are cut into ranges of ``serial``, and only one total per
+    range has to meet the rest of its group.
+    """
+
+    def over_earlier(column: Column | str, partition: Sequence[str], order: str) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return aggregate(column).over(earlier)
+
+    limit = rows_per_task(df.sparkSession)
+    if most_rows <= limit:
+        return df.withColumn(name, over_earlier(value, keys, serial))
+
+    ranges = [*keys, "_range"]
+    ranged = materialized(df).withColumn("_range", F.expr(f"{serial} div {limit}"))
+    totals = ranged.groupBy(*ranges).agg(aggregate(value).alias("_before"))
+    joined = ranged.join(totals.withColumn("_before", over_earlier("_before", keys, "_range")), ranges)
+    within = joined.withColumn("_within", over_earlier(value, ranges, serial))
+    both = {F.max: "greatest(_before, _within)", F.sum: "coalesce(_before + _within, _before, _within)"}[aggregate]
+    return within.select(*df.columns, F.expr(both).alias(name))

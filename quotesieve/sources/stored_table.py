@@ -71,7 +71,9 @@ class StoredTable:
             return
         written = f"data/{uuid.uuid4().hex}"
         parted = rows.select(*self._no_rows.columns).withColumn(_PART, F.expr(self._part))
-        parted.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self._folder}/{written}")
+        if self._is_divided:
+            parted = parted.hint("rebalance", _PART)
+        parted.write.partitionBy(_PART).parquet(f"{self._folder}/{written}")
 
         live = {} if parts is None else {part: names for part, names in last.folders.items() if part not in parts}
         for name in filesystem.list_names(self._spark, f"{self._folder}/{written}"):

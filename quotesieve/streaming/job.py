@@ -21,7 +21,6 @@ class StreamingJob(ABC):
 
     # The input tables, each with the column that tells in which order its rows were stored.
     inputs: ClassVar[Mapping[str, str]]
-    output_mode: ClassVar[str] = "append"
 
     table: StoredTable
 
@@ -45,7 +44,7 @@ class StreamingJob(ABC):
             for name in self.inputs
         ]
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
         return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def replay(self, archive: Mapping[str, DataFrame], n_deliveries: int = 3) -> DataFrame:

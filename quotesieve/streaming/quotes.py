@@ -1,118 +1,82 @@
 """Jobs on the stream of typed quotes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesieve.columns import RATIOS
-from quotesieve.functions.numbers import or_zero
 from quotesieve.operators.criteria import FLAGSHIP, Screen
 from quotesieve.operators.measures import with_ratios
-from quotesieve.operators.ranking import SortKey, with_ranks
-from quotesieve.operators.relational import first_per_key
+from quotesieve.operators.quotes import latest_quotes
 from quotesieve.operators.screening import with_verdict
-from quotesieve.session import materialized, rows_per_task
+from quotesieve.operators.skew import Aggregate, largest_group, with_running_total
+from quotesieve.session import materialized
 from quotesieve.sources.stored_table import StoredTable
 from quotesieve.sources.tables import SCHEMAS
 from quotesieve.streaming.job import StreamingJob
 
 
 class LatestQuotes(StreamingJob):
-    """Keeps each security's latest quote with its ratios, ready to screen, and counts its loads.
-
-    The state is one row per code, so it lives in a streaming aggregation.
-    """
+    """Keeps each security's latest quote with its ratios, ready to screen, and counts its loads."""
 
     inputs = {"daily_quotes": "quote_id"}
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        ratios = ", ".join(f"{name} double" for name in RATIOS)
-        self.table = StoredTable(spark, f"{folder}/latest_quotes", f"{SCHEMAS['daily_quotes']}, {ratios}, n_loads bigint")
+        schema = ", ".join([SCHEMAS["daily_quotes"], *(f"{name} double" for name in RATIOS), "n_loads bigint"])
+        self.table = StoredTable(spark, f"{folder}/latest_quotes", schema)
 
     def prepare(self, quotes: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*quotes.columns), F.struct("snapshot_date", "quote_id")).alias("latest")
-        return with_ratios(quotes.groupBy("code").agg(latest, F.count("*").alias("n_loads")).select("latest.*", "n_loads"))
+        return with_ratios(quotes).withColumn("n_loads", F.lit(1))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The state is saved only if the batch is computed, which the table would skip for a replayed one.
-        updated = materialized(batch)
-        self.table.upsert(updated, lambda rows: first_per_key(rows, ["code"], [F.desc("n_loads")]), batch_id)
+        def latest(rows: DataFrame) -> DataFrame:
+            loads = rows.groupBy("code").agg(F.sum("n_loads").alias("n_loads"))
+            return latest_quotes(rows.drop("n_loads")).join(loads, "code")
+
+        self.table.upsert(batch, latest, batch_id)
 
 
 class ScreenAlerts(StreamingJob):
     """Logs an alert whenever a quote takes a security into or out of a screen.
 
     Batches must come in ``quote_id`` order. A quote for a day before the code's latest one is ignored.
-    A code's state is that latest day and its number of alerts, which is odd while it is inside.
+    A code's state is its last counted quote and its number of alerts, which is odd while it is inside.
     """
 
     inputs = {"daily_quotes": "quote_id"}
 
     def __init__(self, spark: SparkSession, folder: str, screen: Screen = FLAGSHIP) -> None:
         super().__init__(spark, folder)
+        quote = "quote_id bigint, code string, snapshot_date date"
         self._screen = screen
-        self._states = StoredTable(spark, f"{folder}/states", "code string, latest_date date, n_alerts bigint")
-        self.table = StoredTable(
-            spark, f"{folder}/alerts", "quote_id bigint, code string, snapshot_date date, alert string, alert_no int"
-        )
+        self._states = StoredTable(spark, f"{folder}/states", f"{quote}, n_alerts bigint")
+        self.table = StoredTable(spark, f"{folder}/alerts", f"{quote}, alert string, alert_no int")
 
     def prepare(self, quotes: DataFrame) -> DataFrame:
         return with_verdict(quotes, self._screen).select("quote_id", "code", "snapshot_date", "passes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        states = self._states.read()
-        turns = materialized(_turns(batch))
-        stints = materialized(_stints(turns, states))
-
-        alerts = turns.join(stints, _STINT).where("turn_no > 0 or opens_with_alert")
-        # The log goes first: were the states stored and the job then lost, the batch would raise nothing.
-        self.table.append(
-            alerts.selectExpr("*", "if(passes, 'enter', 'exit') as alert", "int(n_alerts - n_turns + turn_no) as alert_no"),
-            batch_id,
+        most_rows = largest_group(batch, ["code"])
+
+        def with_earlier(rows: DataFrame, name: str, aggregate: Aggregate, value: str) -> DataFrame:
+            return with_running_total(rows, ["code"], "quote_id", name, aggregate, F.expr(value), most_rows)
+
+        # A code's state stands before its new quotes as one more row, which brings its earlier alerts along.
+        carried = self._states.read().selectExpr("*", "n_alerts % 2 = 1 as passes")
+        quotes = with_earlier(batch.unionByName(carried, allowMissingColumns=True), "latest_day", F.max, "snapshot_date")
+        counted = quotes.where("latest_day is null or snapshot_date >= latest_day")
+        marked = materialized(
+            with_earlier(counted, "previous", F.max, "struct(quote_id, passes)").selectExpr(
+                *batch.columns,
+                "n_alerts is null as is_new",
+                "coalesce(n_alerts, int(passes != coalesce(previous.passes, false))) as n_alerts",
+            )
         )
-        self._states.upsert(
-            stints.withColumnRenamed("snapshot_date", "latest_date"),
-            lambda rows: first_per_key(rows, ["code"], [F.desc("latest_date"), F.desc("n_alerts")]),
-            batch_id,
+        alerts = with_earlier(marked.where("n_alerts > 0"), "n_before", F.sum, "n_alerts").where("is_new")
+        numbered = alerts.selectExpr("*", "if(passes, 'enter', 'exit') as alert", "int(coalesce(n_before, 0) + 1) as alert_no")
+        states = marked.groupBy("code").agg(
+            *[F.max(name).alias(name) for name in ("quote_id", "snapshot_date")], F.sum("n_alerts").alias("n_alerts")
         )
-
-
-# A code's quotes are cut into blocks that fit a task, and a stint is what a block holds for one day. Only one
-# summary row per stint has to meet the code's other stints, so a code that floods the stream is shared out.
-_STINT = ["code", "block", "snapshot_date"]
-
-
-def _turns(quotes: DataFrame) -> DataFrame:
-    """Each stint's first quote, with ``turn_no`` 0, and those that reverse the verdict, from 1."""
-    placed = with_ranks(quotes, ["code"], {"place": [SortKey("quote_id")]})
-    blocks = placed.withColumn("block", F.expr(f"place div {rows_per_task(quotes.sparkSession)}"))
-    in_block = Window.partitionBy("code", "block").orderBy("quote_id")
-    in_stint = Window.partitionBy(*_STINT).orderBy("quote_id")
-    return (
-        blocks.withColumn("latest_in_block", F.max("snapshot_date").over(in_block))
-        .where("snapshot_date = latest_in_block")
-        .withColumn("passed", F.lag("passes").over(in_stint))
-        .where("passes is distinct from passed")
-        .select(*_STINT, "quote_id", "passes", (F.row_number().over(in_stint) - 1).alias("turn_no"))
-    )
-
-
-def _stints(turns: DataFrame, states: DataFrame) -> DataFrame:
-    """The stints that count: whether each ``opens_with_alert``, its ``n_turns``, and ``n_alerts`` at its end."""
-    in_code = Window.partitionBy("code").orderBy("block", "snapshot_date")
-    summaries = turns.groupBy(*_STINT).agg(
-        F.min_by("passes", "turn_no").alias("opens_inside"),
-        F.max_by("passes", "turn_no").alias("ends_inside"),
-        F.max("turn_no").alias("n_turns"),
-    )
-    alerts_before = or_zero("n_alerts")
-    was_inside = F.coalesce(F.lag("ends_inside").over(in_code), alerts_before % 2 == 1)
-    return (
-        summaries.join(states, "code", "left")
-        .withColumn("latest_date", F.greatest("latest_date", F.max("snapshot_date").over(in_code)))
-        .where("snapshot_date = latest_date")
-        .withColumn("opens_with_alert", F.col("opens_inside") != was_inside)
-        .withColumn("n_alerts", alerts_before + F.expr("sum(int(opens_with_alert) + n_turns)").over(in_code))
-        .select(*_STINT, "opens_with_alert", "n_turns", "n_alerts")
-    )
+        # The log goes first: were the states stored and the job then lost, the batch would raise nothing.
+        self.table.append(numbered, batch_id)
+        self._states.replace(states, batch_id=batch_id)

@@ -37,7 +37,7 @@ def test_moving_the_ends_equals_testing_the_shown_value(spark, metric, shown, lo
             return True
         return seen is not None and (low is None or seen >= low) and (high is None or seen <= high)
 
-    test = Screen([Bound(metric, low, high)]).in_range(as_displayed=True)
+    test = Screen([Bound(metric, low, high)]).in_range(as_displayed=True).eqNullSafe(True)
     assert evaluate(spark, test, f"{metric} double", [(value,) for value in VALUES]) == [*map(passes, VALUES)]
 
 
