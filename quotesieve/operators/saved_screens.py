@@ -5,6 +5,7 @@ every row is tested against where it is read, so nothing is joined or shuffled,
 same size for any number of screens.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
@@ -14,22 +15,25 @@ from pyspark.sql import functions as F
 from quotesieve.columns import AMOUNT_COLUMNS, DISPLAY_COLUMNS, DISPLAY_MEASURES, RANGE_METRICS
 from quotesieve.functions.expressions import constant
 from quotesieve.operators import published
-from quotesieve.operators.criteria import DEFAULT_ORDER, Bound, Screen, holds_terms, keyword_terms
+from quotesieve.operators.criteria import DEFAULT_ORDER, Bound, Range, Screen, holds_terms, keyword_terms
 from quotesieve.operators.measures import with_ratios
 from quotesieve.operators.ranking import SortKey, with_ranks
-from quotesieve.operators.relational import union_by_name
+from quotesieve.operators.relational import union_by_name, with_columns_once
 from quotesieve.operators.skew import largest_group
 from quotesieve.session import materialized
 
 SCREENS_PER_PASS = 2000
 
-# A screen as data. A metric's ends are null if the screen does not bound it.
-_RANGES = "struct<{}>".format(", ".join(f"{metric}: struct<low: double, high: double>" for metric in RANGE_METRICS))
+# A screen as data. Its ranges hold a low and a high for each range metric in turn.
 _SCREENS = (
-    f"array<struct<screen_id: bigint, exact: {_RANGES}, displayed: {_RANGES}, keyword: string, terms: array<string>, "
-    "sort_index: int, sort_desc: boolean>>"
+    "array<struct<screen_id: bigint, exact: array<double>, displayed: array<double>, keyword: string, "
+    "terms: array<string>, sort_index: int, sort_desc: boolean>>"
 )
 
+# Spark orders NaN above all numbers and equal to itself. With NaN for a missing value, this range lets
+# everything pass and any other lets no missing value pass, so each test is just two comparisons.
+_UNBOUNDED = Range(-math.inf, math.nan)
+
 
 def invalid_screens(saved: DataFrame) -> DataFrame:
     """The screens that cannot run, each with the ``unknown_names`` among its metrics and its sort column."""
@@ -40,18 +44,12 @@ def range_matches(quotes: DataFrame, saved: DataFrame) -> DataFrame:
     """The pairs of bounded screen and typed quote that match on displayed values, on exact values, or both."""
 
     def matches(rows: DataFrame, screens: Column) -> DataFrame:
-        return (
-            rows.withColumn("screen", F.explode(screens))
-            .selectExpr(
-                "screen.screen_id",
-                "quote_id",
-                f"{_in_range(as_displayed=True)} as passes_displayed",
-                f"{_in_range(as_displayed=False)} as passes_exact",
-            )
-            .where("passes_displayed or passes_exact")
-        )
+        values = _with_values(_with_values(rows, "displayed"), "exact")
+        verdicts = {f"passes_{ranges}": _in_range(ranges) for ranges in ("displayed", "exact")}
+        tested = with_columns_once(values.select("*", F.inline(screens)), verdicts)
+        return tested.where("passes_displayed or passes_exact").select("screen_id", "quote_id", *verdicts)
 
-    bounded = (screen for screen in _valid_screens(saved) if screen["exact"])
+    bounded = (screen for screen in _valid_screens(saved) if screen["is_bounded"])
     return _in_passes(with_ratios(quotes).select("quote_id", *RANGE_METRICS), bounded, matches)
 
 
@@ -74,7 +72,7 @@ def match_counts(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
     def counts(rows: DataFrame, screens: Column) -> DataFrame:
         return (
             _with_verdicts(rows, screens)
-            .groupBy("screen.screen_id", "report_date")
+            .groupBy("screen_id", "report_date")
             .agg(
                 F.expr("count_if(in_range and with_keyword) as matched"),
                 F.count_if("in_range").alias("in_range"),
@@ -89,9 +87,9 @@ def match_counts(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
 def screen_results(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
     """Every valid screen's rows in every report, numbered in ``row_no`` in the screen's own order."""
     # One order serves all screens: each fills in just the key for its own type and direction.
-    value, name = "get(sort_values, screen.sort_index - 1)", "if(screen.sort_index = 0, lower(name), null)"
+    value, name = "get(sort_values, sort_index - 1)", "if(sort_index = 0, lower(name), null)"
     keys = {
-        SortKey(f"{label}_{'down' if descending else 'up'}", descending): f"if(screen.sort_desc = {descending}, {key}, null)"
+        SortKey(f"{label}_{'down' if descending else 'up'}", descending): f"if(sort_desc = {descending}, {key}, null)"
         for label, key in (("value", value), ("name", name))
         for descending in (False, True)
     }
@@ -99,7 +97,7 @@ def screen_results(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
     def keyed(rows: DataFrame, screens: Column) -> DataFrame:
         passing = _with_verdicts(rows, screens).where("in_range and with_keyword")
         sort_keys = [f"{expression} as {key.column}" for key, expression in keys.items()]
-        return passing.selectExpr("screen.screen_id", "row_id", "report_date", "name", *sort_keys)
+        return passing.selectExpr("screen_id", "row_id", "report_date", "name", *sort_keys)
 
     sort_values = F.array(*map(published.sort_value, DISPLAY_MEASURES))
     cells = materialized(published.read_cells(report_rows)).withColumn("sort_values", sort_values)
@@ -127,31 +125,42 @@ def _as_data(saved: Row) -> dict:
     key = DEFAULT_ORDER[0] if saved.sort_column is None else SortKey(saved.sort_column, bool(saved.sort_desc))
     return {
         "screen_id": saved.screen_id,
-        "exact": {metric: ends._asdict() for metric, ends in screen.ranges(as_displayed=False).items()},
-        "displayed": {metric: ends._asdict() for metric, ends in screen.ranges(as_displayed=True).items()},
+        "is_bounded": bool(screen.ranges(as_displayed=False)),
+        "exact": _flattened(screen.ranges(as_displayed=False)),
+        "displayed": _flattened(screen.ranges(as_displayed=True)),
         "terms": keyword_terms(saved.keyword or ""),
         "sort_index": DISPLAY_COLUMNS.index(key.column),
         "sort_desc": key.descending,
     }
 
 
-def _in_range(as_displayed: bool) -> str:
-    """SQL for whether a row lies within the ranges of its ``screen``."""
-    ranges = "screen.displayed" if as_displayed else "screen.exact"
+def _flattened(ranges: dict[str, Range]) -> list[float]:
+    return [end for metric in RANGE_METRICS for end in ranges.get(metric, _UNBOUNDED)]
+
 
-    def holds(metric: str) -> str:
-        shown = f"({metric} >= 1 or {metric} <= -1)" if as_displayed and metric in AMOUNT_COLUMNS else "true"
-        within = f"{metric} >= {ranges}.{metric}.low and {metric} <= {ranges}.{metric}.high"
-        return f"({ranges}.{metric} is null or ({within} and {shown}) <=> true)"
+def _with_values(rows: DataFrame, ranges: str) -> DataFrame:
+    """Add what the ``exact`` or the ``displayed`` ranges are tested against, NaN standing for missing."""
 
-    return " and ".join(map(holds, RANGE_METRICS))
+    def value(metric: str) -> str:
+        is_shown = f"{metric} >= 1 or {metric} <= -1" if ranges == "displayed" and metric in AMOUNT_COLUMNS else "true"
+        return f"coalesce(if({is_shown}, {metric}, null), double('nan')) as {ranges}_{metric}"
+
+    return rows.selectExpr("*", *map(value, RANGE_METRICS))
+
+
+def _in_range(ranges: str) -> Column:
+    tests = (
+        f"{ranges}_{metric} >= get({ranges}, {2 * index}) and {ranges}_{metric} <= get({ranges}, {2 * index + 1})"
+        for index, metric in enumerate(RANGE_METRICS)
+    )
+    return F.expr(" and ".join(tests))
 
 
 def _with_verdicts(cells: DataFrame, screens: Column) -> DataFrame:
-    """Each report row once per ``screen``, with ``in_range`` and ``with_keyword``."""
+    """Each report row once per screen, with the screen's fields, ``in_range`` and ``with_keyword``."""
     found = F.transform(screens["terms"], lambda terms: holds_terms("search_text", terms))
-    tested = cells.withColumn("found", found).select("*", F.posexplode(screens).alias("index", "screen"))
-    return tested.selectExpr("*", f"{_in_range(as_displayed=False)} as in_range", "found[index] as with_keyword")
+    tested = _with_values(cells, "exact").withColumn("found", found).select("*", F.posexplode(screens))
+    return tested.selectExpr("*", "col.*", "found[pos] as with_keyword").withColumn("in_range", _in_range("exact"))
 
 
 def _in_passes(rows: DataFrame, screens: Iterable[dict], answer: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:

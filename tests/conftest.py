@@ -6,6 +6,7 @@ import pytest
 
 from quotesieve.session import ROWS_PER_TASK, session_builder
 from tests.support import awkward
+from tests.support.sessions import settings
 from tests.support.tables import load_tables, save_tables
 
 # Tests run many tiny jobs, for which the optimising compiler costs more than it saves.
@@ -67,6 +68,5 @@ def run_sql(data_dir):
 @pytest.fixture
 def small_tasks(spark):
     """Make groups of a few dozen rows count as too large for one task."""
-    spark.conf.set(ROWS_PER_TASK, "12")
-    yield 12
-    spark.conf.unset(ROWS_PER_TASK)
+    with settings(spark, {ROWS_PER_TASK: "12"}):
+        yield

@@ -17,6 +17,7 @@ from quotesieve.operators.regression import fit_least_squares
 from quotesieve.operators.relational import split_by_range
 from quotesieve.operators.skew import with_group_totals
 from quotesieve.operators.skyline import skyline
+from tests.support.sessions import settings
 from tests.support.tables import assert_same_rows, frame, rows_of, tuples_of
 
 
@@ -44,12 +45,9 @@ def test_split_ranks_equal_window_ranks(lopsided, small_tasks):
 
 def test_ranking_shares_out_a_group_even_if_all_its_rows_tie(spark, small_tasks):
     tied = spark.range(4000).selectExpr("id", "id div 4000 as part", "id div 4000 as value")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_ranks(tied, ["part"], {"rank": [SortKey("value")]})
         tasks = Counter(tuples_of(ranked, "rank", F.spark_partition_id()))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert {rank for rank, _ in tasks} == {1}
     assert max(tasks.values()) < 4000 / 5
 
