@@ -73,7 +73,8 @@ def _habits(levels: DataFrame, days_around: int) -> DataFrame:
         f"if(2 * size({values}) > n_nearby, {values}[size({values}) div 2], null) as {name}_normal"
         for name, values in zip(WATCHED_MEASURES, nearby)
     ]
-    levelled = levels.withColumns({**nearby, "n_nearby": F.count("*").over(around)}).selectExpr(*levels.columns, *normals)
+    surrounded = levels.withColumns({**nearby, "n_nearby": F.count("*").over(around)})
+    levelled = surrounded.selectExpr(*levels.columns, *normals)
     spreads = [
         f"percentile(abs({name} - {name}_normal), 0.75) over (partition by code) as {name}_spread"
         for name in WATCHED_MEASURES

@@ -36,7 +36,7 @@ def treasury_file_findings(runs: DataFrame, files: DataFrame) -> DataFrame:
     outcomes = runs.select("run_id").join(encoded_csv.file_outcomes(decoded), "run_id", "full")
     return outcomes.join(counts, "run_id", "left").selectExpr(
         "run_id",
-        "case when file_name is null then 'absent' when encoding is null then 'unreadable' else 'ok' end as file_status",
+        "if(file_name is null, 'absent', if(encoding is null, 'unreadable', 'ok')) as file_status",
         "if(encoding = 'euc-kr', 'cp949', encoding) as charset",
         *[f"coalesce({name}, 0) as {name}" for name in (*line_counts, "n_repeated_codes")],
     )
@@ -95,8 +95,8 @@ def listing_changes(runs: DataFrame, listings: DataFrame) -> DataFrame:
     steps = numbered.join(previous, ["collector", "run_no"]).select("run_id", "previous_run_id")
 
     def side(age: str, run_column: str) -> DataFrame:
-        rows = listed.selectExpr(f"run_id as {run_column}", "code", f"name as {age}_name", f"market_id as {age}_market_id")
-        return rows.join(steps, run_column)
+        names = {"run_id": run_column, "name": f"{age}_name", "market_id": f"{age}_market_id"}
+        return listed.withColumnsRenamed(names).join(steps, run_column)
 
     compared = side("new", "run_id").join(side("old", "previous_run_id"), [*RUN_KEYS, "previous_run_id"], "full")
     return compared.selectExpr(

@@ -34,9 +34,9 @@ def top_movers(quotes: DataFrame, count: int = 20) -> DataFrame:
 
 def breadth(quotes: DataFrame) -> DataFrame:
     """Per day, for each market and for ``all``: risers, fallers, size, net flows, foreign share and median PER."""
-    keys = ["snapshot_date", "market"]
+    keys, summed = ["snapshot_date", "market"], ["market_cap", "inst_net", "foreign_net"]
     doubles = [finite(F.col(name)).alias(name) for name in ("change_pct", "foreign_ratio", "per")]
-    standing = standing_quotes(quotes).select(*_MARKET_DAY, "quote_id", "market_cap", "inst_net", "foreign_net", *doubles)
+    standing = standing_quotes(quotes).select(*_MARKET_DAY, "quote_id", *summed, *doubles)
     scoped = materialized(standing).selectExpr("*", "explode(array(string(market_id), 'all')) as market")
 
     change = F.col("change_pct")
@@ -46,7 +46,7 @@ def breadth(quotes: DataFrame) -> DataFrame:
         F.count_if(change > 0).alias("n_up"),
         F.count_if(change < 0).alias("n_down"),
         F.count_if(change == 0).alias("n_flat"),
-        *[or_zero(F.sum(name)).alias(f"total_{name}") for name in ("market_cap", "inst_net", "foreign_net")],
+        *[or_zero(F.sum(name)).alias(f"total_{name}") for name in summed],
         (F.sum(weight * F.col("foreign_ratio")) / F.sum(weight)).alias("foreign_share"),
     )
 

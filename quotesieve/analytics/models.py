@@ -68,7 +68,8 @@ def _chance_of_rise(training: DataFrame, features: list[str]) -> Column:
     """The fitted model as an expression; an even chance if there is not both a rise and a fall to learn from."""
     if not training.selectExpr("min(went_up) != max(went_up)").first()[0]:
         return F.lit(0.5)
-    labelled = training.select(F.expr("double(went_up) as label"), array_to_vector(F.array(*features)).alias("features"))
+    vector = array_to_vector(F.array(*features)).alias("features")
+    labelled = training.select(F.expr("double(went_up) as label"), vector)
     model = LogisticRegression(family="binomial", regParam=0.0).fit(labelled)
     log_odds = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), model.intercept)
     return F.greatest(F.lit(_LEAST_CHANCE), F.least(F.lit(1 - _LEAST_CHANCE), 1 / (1 + F.exp(-log_odds))))

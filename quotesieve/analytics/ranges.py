@@ -60,9 +60,8 @@ def clipped_ranges(quotes: DataFrame, deviations: float = 3.0, most_passes: int
                 known.update(row.asDict(), n_rounds=n_passes)
                 low, high = _within_reach(row, deviations)
                 if (low, high) != (row.low, row.high):
-                    narrowed.append(
-                        f"market_id = {row.market_id} and metric = '{row.metric}' and value between {low!r}D and {high!r}D"
-                    )
+                    group = f"market_id = {row.market_id} and metric = '{row.metric}'"
+                    narrowed.append(f"{group} and value between {low!r}D and {high!r}D")
             if not narrowed:
                 break
             remaining = values.where(" or ".join(narrowed))

@@ -91,8 +91,10 @@ def backtest(quotes: DataFrame, screen: Screen = FLAGSHIP) -> DataFrame:
         mean(held).alias("screen_growth"),
         mean(market).alias("market_growth"),
     )
+    # This window needs no partitions, as only one row per day is left.
     so_far = Window.orderBy("snapshot_date")
-    return days.withColumns({f"{side}_value": F.product(f"{side}_growth").over(so_far) for side in ("screen", "market")})
+    compounded = {f"{side}_value": F.product(f"{side}_growth").over(so_far) for side in ("screen", "market")}
+    return days.withColumns(compounded)
 
 
 def capped_weights(quotes: DataFrame, screen: Screen = FLAGSHIP, cap: float = 0.05) -> DataFrame:

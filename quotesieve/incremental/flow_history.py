@@ -1,12 +1,16 @@
 """One daily history of investor flows, merged from crawls whose pages overlap."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotesieve.operators.flows import daily_flows, dated_rows, freshest_rows
+from quotesieve.columns import FLOW_MEASURES
+from quotesieve.operators.flows import dated_rows, freshest_rows
+from quotesieve.operators.measures import parse_measures
 from quotesieve.session import materialized
-from quotesieve.sources.stored_table import StoredTable
+from quotesieve.sources.stored_table import StoredTable, by_month
 
 _ORIGIN = "fetch_id bigint, fetched_at timestamp_ntz, table_pos int, row_pos int"
+_DAY = ["code", "trade_date"]
 
 
 class FlowHistory:
@@ -21,18 +25,23 @@ class FlowHistory:
             spark,
             f"{folder}/flow_days",
             f"code string, trade_date date, inst_net double, foreign_net double, foreign_ratio double, {_ORIGIN}",
-            part="year(trade_date) * 100 + month(trade_date)",
+            by_month("trade_date"),
         )
         self.quarantine = StoredTable(
             spark,
             f"{folder}/impossible_dates",
             "snapshot_date date, code string, date_text string, inst_net string, foreign_net string, "
             f"foreign_ratio string, {_ORIGIN}",
-            part="unix_date(snapshot_date)",
+            by_month("snapshot_date"),
         )
 
     def merge(self, flow_rows: DataFrame) -> None:
         """Merge scraped flow rows in. A later fetch corrects a day whole, even with a blank cell."""
-        impossible = dated_rows(flow_rows).where("trade_date is null")
-        self.quarantine.upsert(materialized(impossible), lambda rows: rows.distinct())
-        self.days.upsert(materialized(daily_flows(flow_rows)), lambda rows: freshest_rows(rows, ["code", "trade_date"]))
+        # A row without a real date competes only with its own copies, so one pass serves both tables.
+        own_place = F.when(F.isnull("trade_date"), F.struct("fetch_id", "table_pos", "row_pos"))
+        dated = dated_rows(flow_rows).withColumn("own_place", own_place)
+        arrived = materialized(freshest_rows(dated, [*_DAY, "own_place"]))
+
+        self.quarantine.upsert(arrived.where("trade_date is null"), lambda rows: rows.distinct())
+        real_days = parse_measures(arrived.where("trade_date is not null"), FLOW_MEASURES)
+        self.days.upsert(real_days, lambda rows: freshest_rows(rows, _DAY))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotesieve.operators.quotes import standing_quotes
-from quotesieve.sources.stored_table import StoredTable
+from quotesieve.sources.stored_table import StoredTable, by_hash, by_month
 
 
 class SecurityMaster:
@@ -14,17 +14,18 @@ class SecurityMaster:
     standing name is kept too, by month, and the versions of the codes in a load are rebuilt from those.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 4) -> None:
         self._names = StoredTable(
             spark,
             f"{folder}/daily_names",
             "code string, snapshot_date date, quote_id bigint, name string, market_id int",
-            part="year(snapshot_date) * 100 + month(snapshot_date)",
+            by_month("snapshot_date"),
         )
         self.versions = StoredTable(
             spark,
             f"{folder}/versions",
             "code string, version_no int, name string, market_id int, valid_from date, valid_to date, n_days bigint",
+            by_hash("code", n_buckets),
         )
 
     def merge(self, quotes: DataFrame) -> None:
@@ -32,7 +33,9 @@ class SecurityMaster:
         self._names.upsert(quotes, standing_quotes)
         loaded_codes = quotes.select("code").distinct()
         rebuilt = name_versions(self._names.read().join(loaded_codes, "code", "left_semi"))
-        self.versions.replace(self.versions.read().join(loaded_codes, "code", "left_anti").unionByName(rebuilt))
+        buckets = self.versions.parts_of(quotes)
+        untouched = self.versions.read(buckets).join(loaded_codes, "code", "left_anti")
+        self.versions.replace(untouched.unionByName(rebuilt), buckets)
 
 
 def name_versions(standing: DataFrame) -> DataFrame:

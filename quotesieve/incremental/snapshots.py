@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from quotesieve.operators.relational import first_per_key
 from quotesieve.operators.snapshot import SNAPSHOT_TYPES, snapshot_of_runs
 from quotesieve.session import materialized
-from quotesieve.sources.stored_table import StoredTable
+from quotesieve.sources import filesystem
+from quotesieve.sources.stored_table import StoredTable, by_hash, by_week
 from quotesieve.sources.tables import SCHEMAS
 
 _SNAPSHOT_SCHEMA = ", ".join([SCHEMAS["crawl_runs"], *(f"{name} {kind}" for name, kind in SNAPSHOT_TYPES.items())])
@@ -20,26 +21,28 @@ class SnapshotHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        week = "unix_date(date(started_at)) div 7"
-        self.snapshots = StoredTable(spark, f"{folder}/snapshots", _SNAPSHOT_SCHEMA, part=week)
-        self.finished_runs = StoredTable(spark, f"{folder}/finished_runs", "run_id bigint, attempt int")
+        self._spark = spark
+        self._attempts_folder = f"{folder}/attempts"
+        self.snapshots = StoredTable(spark, f"{folder}/snapshots", _SNAPSHOT_SCHEMA, by_week("started_at"))
+        self.finished_runs = StoredTable(spark, f"{folder}/finished_runs", "run_id bigint, attempt int", "attempt")
 
     def load(self, runs: DataFrame, pages: DataFrame, files: DataFrame) -> None:
         """Load those of the runs that are not finished yet, as the next attempt."""
-        finished = self.finished_runs.read()
-        pending = materialized(runs.join(finished, "run_id", "left_anti"))
+        attempt = len(filesystem.list_names(self._spark, self._attempts_folder)) + 1
+        filesystem.create_text(self._spark, f"{self._attempts_folder}/{attempt}", "")
+
+        pending = materialized(runs.join(self.finished_runs.read(), "run_id", "left_anti"))
         weeks = self.snapshots.parts_of(pending)
         if not weeks:
             return
         other_runs = self.snapshots.read(weeks).join(pending, "run_id", "left_anti")
         self.snapshots.replace(other_runs.unionByName(snapshot_of_runs(pending, pages, files)), weeks)
-
-        attempt = finished.selectExpr("coalesce(max(attempt), 0) + 1").scalar()
-        self.finished_runs.append(pending.withColumn("attempt", attempt))
+        self.finished_runs.append(pending.withColumn("attempt", F.lit(attempt)))
 
     def run_totals(self) -> DataFrame:
         """One row per finished run: the attempt that finished it and totals of its stored rows."""
-        totals = self.snapshots.read().groupBy("run_id").agg(
+        stored = self.snapshots.read()
+        totals = stored.groupBy("run_id").agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("code").alias("n_codes"),
             F.count_if("flow_missing").alias("n_flow_missing"),
@@ -55,8 +58,8 @@ class CurrentSnapshots:
     Collectors are hashed into ``n_buckets`` parts, and a refresh rewrites only those with a newer run.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 8) -> None:
-        bucket = f"pmod(xxhash64(collector), {n_buckets})"
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 4) -> None:
+        bucket = by_hash("collector", n_buckets)
         self.snapshots = StoredTable(spark, f"{folder}/current_snapshots", _SNAPSHOT_SCHEMA, part=bucket)
 
     def refresh(self, runs: DataFrame, pages: DataFrame, files: DataFrame) -> None:

@@ -1,14 +1,14 @@
 """K-means whose result does not depend on how the input is partitioned.
 
 Spark ML seeds its k-means per partition, so its groups change with the size of the cluster. Here the seeds
-come from a sample of fixed size that is chosen by hash, and Lloyd's algorithm then runs over all points as
+come from samples of fixed size that are chosen by hash, and Lloyd's algorithm then runs over all points as
 Spark aggregations with exact decimal sums.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotesieve.session import materialized
@@ -30,7 +30,7 @@ def with_clusters(
     """
     points = materialized(points)
     centres = _seeds(points, axes, n_clusters, sample_points)
-    if not len(centres):
+    if len(centres) == 0:
         return points.selectExpr("*", "int(null) as cluster_no", "double(null) as distance")
 
     fitted = _cluster_summary(points, key, axes, centres, centres)
@@ -66,7 +66,7 @@ def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
 
 def _cluster_summary(
     points: DataFrame, key: str, axes: Sequence[str], centres: np.ndarray, earlier_centres: np.ndarray
-) -> list:
+) -> list[Row]:
     """One pass: per non-empty cluster, its mean, size and least key, and how many points it has newly won."""
     assigned = points.withColumns({"centre": _nearest(axes, centres), "earlier": _nearest(axes, earlier_centres)})
     mean = ", ".join(f"double(sum(cast({axis} as decimal(28, 18)))) / count(*)" for axis in axes)
@@ -85,17 +85,38 @@ def _farthest_point(points: DataFrame, axes: Sequence[str], centres: np.ndarray)
 
 
 def _seeds(points: DataFrame, axes: Sequence[str], n_clusters: int, sample_points: int) -> np.ndarray:
-    """The best of several k-means++ starts on a priority sample of the distinct points."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(*axes), 11) + 1) / 2**53
-    weighted = points.groupBy(*axes).count().withColumn("priority", F.col("count") / uniform)
-    size = max(sample_points, n_clusters)
-    drawn = np.array(weighted.orderBy(F.desc("priority"), *axes).take(size + 1)).reshape(-1, len(axes) + 2)
-    sample, counts, threshold = drawn[:size, :-2], drawn[:size, -2], drawn[size:, -1].sum()
+    """The best of several k-means++ starts on a sample of the distinct points.
+
+    A plain sample would miss a small, distant group. So unless it already holds every point, its seeds only
+    serve to draw a second one that favours the points far from them.
+    """
+    distinct = materialized(points.groupBy(*axes).count())
+    size, random = max(sample_points, n_clusters + 1), np.random.default_rng(0)
+
+    def best_start(sample: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        starts = (_seeding(sample, weights, n_clusters, random) for _ in range(_SEEDINGS))
+        return min(starts, key=lambda start: start[0])
+
+    sample, weights = _priority_sample(distinct, axes, F.lit(1.0), size)
     if len(sample) <= n_clusters:
         return sample
-    random = np.random.default_rng(0)
-    starts = (_seeding(sample, np.maximum(counts, threshold), n_clusters, random) for _ in range(_SEEDINGS))
-    return min(starts, key=lambda start: start[0])[1]
+    cost, centres = best_start(sample, weights)
+    if len(sample) < size:
+        return centres
+    importance = F.array_min(_squared_distances(axes, centres)) + float(cost / weights.sum())
+    return best_start(*_priority_sample(distinct, axes, importance, size))[1]
+
+
+def _priority_sample(
+    distinct: DataFrame, axes: Sequence[str], importance: Column, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``size`` points, each with the number of points that it stands for (Duffield et al., 2007)."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(*axes), 11) + 1) / 2**53
+    priority = (F.col("count") * importance / uniform).alias("priority")
+    ranked = distinct.select(priority, importance, "count", *axes).orderBy(F.desc("priority"), *axes)
+    drawn = np.array(ranked.take(size + 1)).reshape(-1, 3 + len(axes))
+    first_left_out = drawn[size, 0] if len(drawn) > size else 0.0
+    return drawn[:size, 3:], np.maximum(drawn[:size, 2], first_left_out / drawn[:size, 1])
 
 
 def _seeding(

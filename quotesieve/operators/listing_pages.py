@@ -37,6 +37,10 @@ PARSED_PAGE_SCHEMA = (
     "page_status string, n_named int, n_links int, accepted boolean, ends_market boolean, "
     "headers array<string>, named_rows array<array<string>>, codes array<string>"
 )
+LISTED_SECURITY_SCHEMA = (
+    "run_id bigint, field_group int, code string, page_id bigint, market_id int, page_no int, row_pos int, "
+    + ", ".join(f"{name} string" for name in ("name", *LISTING_MEASURES))
+)
 
 
 def parse_listing_pages(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
@@ -54,7 +58,8 @@ def parse_listing_pages(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> Da
              else 'full' end"""
     return (
         parsed.selectExpr("*", f"{named_rows} as named_rows", f"{name_position} is not null as has_names")
-        .selectExpr("*", "if(has_names, size(named_rows), null) as n_named", "if(has_names, size(codes), null) as n_links")
+        .selectExpr("*", "if(has_names, size(named_rows), null) as n_named")
+        .selectExpr("*", "if(has_names, size(codes), null) as n_links")
         .selectExpr("*", f"{status} as page_status")
         .selectExpr(
             "page_id",

@@ -26,7 +26,8 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_shape_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the dated data rows of flow pages from headings, spacers and notices."""
     dated = dated_rows(read_table(spark, data_dir, "flow_rows"))
-    return dated.select("fetch_id", "table_pos", "row_pos", "code", "date_text", "trade_date", *FLOW_MEASURES).distinct()
+    place = ["fetch_id", "table_pos", "row_pos"]
+    return dated.select(*place, "code", "date_text", "trade_date", *FLOW_MEASURES).distinct()
 
 
 def first_valid_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the two listings, which have different columns, into one table with a ``field_group``."""
     tables = {FUNDAMENTALS: "fundamental_rows", VALUATIONS: "valuation_rows"}
     return relational.union_by_name(
-        read_table(spark, data_dir, name).select(F.lit(group).alias("field_group"), "*") for group, name in tables.items()
+        read_table(spark, data_dir, name).select(F.lit(group).alias("field_group"), "*")
+        for group, name in tables.items()
     )
 
 

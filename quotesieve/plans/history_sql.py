@@ -13,6 +13,7 @@ WITH starts AS (
     QUALIFY name IS DISTINCT FROM lag(name) OVER days OR market_id <> lag(market_id) OVER days
 )
 SELECT code, (row_number() OVER versions)::INT AS version_no, name, market_id, snapshot_date AS valid_from,
-       lead(snapshot_date) OVER versions AS valid_to, coalesce(lead(place) OVER versions, n_quotes + 1) - place AS n_days
+       lead(snapshot_date) OVER versions AS valid_to,
+       coalesce(lead(place) OVER versions, n_quotes + 1) - place AS n_days
 FROM starts WINDOW versions AS (PARTITION BY code ORDER BY snapshot_date)
 """

@@ -1,6 +1,7 @@
 """DuckDB SQL for the jobs of :mod:`quotesieve.plans.screens`."""
 
 from quotesieve.columns import DISPLAY_COLUMNS, DISPLAY_MEASURES, RANGE_METRICS
+from quotesieve.plans.reports_sql import DISPLAY_TABLE
 from quotesieve.plans.shared_sql import DECIMAL, QUOTES, SPACE, each, finite, rounded
 
 # DuckDB cannot decode entities in general; these are the ones that reports are written with.
@@ -67,6 +68,18 @@ SELECT quote_id, snapshot_date,
 FROM {QUOTES} WHERE passes
 """
 
+QUOTE_SEARCH = f"""
+SELECT quote_id, snapshot_date,
+       row_number() OVER (
+           PARTITION BY snapshot_date ORDER BY {rounded("dividend_yield")} DESC, code, quote_id) AS row_no,
+       code, name, price, market_cap, operating_profit, pbr, dividend_yield
+FROM {QUOTES}
+JOIN (SELECT quote_id, [{each(f"lower({_text('@')})", DISPLAY_COLUMNS)}] AS texts FROM ({DISPLAY_TABLE}))
+USING (quote_id)
+WHERE price BETWEEN 1000 AND 200000 AND operating_profit > 0 AND {rounded("pbr")} <= 3
+  AND {_holds_all("texts", "['tech', '▲']")}
+"""
+
 SORT_ROWS = f"""
 SELECT quote_id, snapshot_date, code,
        row_number() OVER (day ORDER BY nullif(market_cap, 0) DESC NULLS LAST, code, quote_id) AS default_pos,
@@ -102,7 +115,8 @@ WHERE len(set_bounds) > 0 AND (passes_displayed OR passes_exact)
 
 KEYWORD_SEARCH = f"""
 SELECT keyword, row_id, {_holds_all("texts[:1]", "terms")} AS in_name
-FROM (SELECT *, {_terms("keyword")} AS terms FROM (SELECT DISTINCT coalesce(keyword, '') AS keyword FROM saved_screens)),
+FROM (SELECT *, {_terms("keyword")} AS terms
+      FROM (SELECT DISTINCT coalesce(keyword, '') AS keyword FROM saved_screens)),
      {_REPORT_CELLS}
 WHERE {_holds_all("texts", "terms")}
 """

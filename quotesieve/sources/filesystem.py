@@ -1,6 +1,7 @@
 """Small-file access through Hadoop, so that every path Spark can reach works with the same credentials."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -13,11 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder without the hidden ones; none if there is no such folder."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder))
+
+
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`list_names` would find anything, without listing all of a large folder."""
+    return any(_visible_names(spark, folder))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -30,17 +32,27 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, content: str) -> None:
+def create_text(spark: SparkSession, path: str, content: str) -> None:
     """Create a small file that appears whole or not at all. Raise ``FileExistsError`` if the name is taken."""
-    system, draft = _locate(spark, f"{folder}/_{uuid.uuid4().hex}")
-    _, target = _locate(spark, f"{folder}/{name}")
+    system, draft = _locate(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+    _, target = _locate(spark, path)
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(content.encode()))
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name}")
+        raise FileExistsError(path)
+
+
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
 
 def _locate(spark: SparkSession, path: str):

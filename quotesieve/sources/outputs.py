@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 
-def save_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write the table ``<output_dir>/<name>`` in place of an earlier one, and return it as stored."""
+def save_table(df: DataFrame, output_dir: str, name: str, replace: bool = False) -> DataFrame:
+    """Write the table ``<output_dir>/<name>`` and return it as stored. Unless told to replace it, it must be new."""
     path = f"{output_dir}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

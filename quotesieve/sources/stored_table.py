@@ -17,13 +17,26 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotesieve.sources import filesystem
 from quotesieve.sources.tables import empty_table
 
-_PART = "part"
-_ONLY_PART = "0"
+MOST_FOLDERS_PER_PART = 32
+
+
+def by_week(column: str) -> str:
+    """Divide a table by the week of a date or timestamp."""
+    return f"unix_date(date({column})) div 7"
+
+
+def by_month(column: str) -> str:
+    """Divide a table by the month of a date or timestamp."""
+    return f"year({column}) * 100 + month({column})"
+
+
+def by_hash(column: str, n_buckets: int) -> str:
+    """Divide a table by the hash of a key."""
+    return f"pmod(xxhash64({column}), {n_buckets})"
 
 
 @dataclass(frozen=True)
@@ -39,49 +52,47 @@ class StoredTable:
 
     ``part`` is a SQL expression over the columns that gives each row's part as an integer, never null.
     Writing methods take the ``batch_id`` of a stream and ignore a batch that is already in the table,
-    which makes a replay after a crash harmless.
+    which makes a replay after a crash harmless. They drop any columns that the schema lacks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, part: str = _ONLY_PART) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, part: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = schema
-        self._part = f"cast({part} as bigint)"
-        self._is_divided = part != _ONLY_PART
+        self._part = part
         self._no_rows = empty_table(spark, schema)
+        self._commit = _Commit(part)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its parts, as of the last commit. Later commits do not change the result."""
         live = self._last_commit().folders
         paths = [f"{self._folder}/{name}" for part in (live if parts is None else parts) for name in live.get(part, [])]
-        return self._spark.read.schema(self._schema).parquet(*paths) if paths else self._no_rows
+        return self._spark.read.schema(self._no_rows.schema).parquet(*paths) if paths else self._no_rows
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that the rows fall into."""
         return {str(row[0]) for row in rows.selectExpr(self._part).distinct().collect()}
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows without touching the stored ones."""
-        self.replace(rows, parts=(), batch_id=batch_id)
-
-    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, batch_id: int | None = None) -> None:
-        """Put rows in place of the given parts, or of the whole table."""
+    def replace(self, rows: DataFrame, parts: Collection[str], batch_id: int | None = None) -> None:
+        """Take the given parts out and put the rows in, as one commit."""
         last = self._last_commit()
         if batch_id is not None and last.batch_id is not None and batch_id <= last.batch_id:
             return
         written = f"data/{uuid.uuid4().hex}"
-        parted = rows.select(*self._no_rows.columns).withColumn(_PART, F.expr(self._part))
-        if self._is_divided:
-            parted = parted.hint("rebalance", _PART)
-        parted.write.partitionBy(_PART).parquet(f"{self._folder}/{written}")
+        parted = rows.selectExpr(*self._no_rows.columns, f"{self._part} as part")
+        parted.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._folder}/{written}")
 
-        live = {} if parts is None else {part: names for part, names in last.folders.items() if part not in parts}
+        live = {part: list(names) for part, names in last.folders.items() if part not in parts}
         for name in filesystem.list_names(self._spark, f"{self._folder}/{written}"):
-            live.setdefault(name.removeprefix(f"{_PART}="), []).append(f"{written}/{name}")
+            live.setdefault(name.removeprefix("part="), []).append(f"{written}/{name}")
         commit = _Commit(self._part, last.version + 1, last.batch_id if batch_id is None else batch_id, live)
-        filesystem.create_text(
-            self._spark, f"{self._folder}/commits", f"{commit.version:010d}.json", json.dumps(asdict(commit))
-        )
+        filesystem.create_text(self._spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
+        self._commit = commit
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows. A part that many appends have scattered over small files is rewritten along the way."""
+        live = self._last_commit().folders
+        scattered = {part for part, names in live.items() if len(names) >= MOST_FOLDERS_PER_PART}
+        self.replace(self._with_stored(rows, scattered), scattered, batch_id)
 
     def upsert(
         self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -90,10 +101,9 @@ class StoredTable:
 
         Returns those parts. Finding them reads ``changes`` a second time, so materialize it if it is costly.
         """
-        parts = self.parts_of(changes) if self._is_divided else {_ONLY_PART}
+        parts = self.parts_of(changes)
         if parts:
-            together = self.read(parts).unionByName(changes.select(*self._no_rows.columns))
-            self.replace(resolve(together), parts, batch_id)
+            self.replace(resolve(self._with_stored(changes, parts)), parts, batch_id)
         return parts
 
     def superseded_folders(self) -> list[str]:
@@ -106,11 +116,16 @@ class StoredTable:
         )
         return [f"{self._folder}/{name}" for name in stored if name not in live]
 
+    def _with_stored(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+        return self.read(parts).union(rows.select(*self._no_rows.columns))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self._folder}/commits/{version:010d}.json"
+
     def _last_commit(self) -> _Commit:
-        names = filesystem.list_names(self._spark, f"{self._folder}/commits")
-        if not names:
-            return _Commit(self._part)
-        commit = _Commit(**json.loads(filesystem.read_text(self._spark, f"{self._folder}/commits/{names[-1]}")))
-        if commit.part != self._part:
-            raise ValueError(f"{self._folder} is divided by {commit.part}, not by {self._part}")
-        return commit
+        if filesystem.exists(self._spark, self._commit_path(self._commit.version + 1)):
+            name = filesystem.list_names(self._spark, f"{self._folder}/commits")[-1]
+            self._commit = _Commit(**json.loads(filesystem.read_text(self._spark, f"{self._folder}/commits/{name}")))
+        if self._commit.part != self._part:
+            raise ValueError(f"{self._folder} is divided by {self._commit.part}, not by {self._part}")
+        return self._commit

@@ -1,5 +1,7 @@
 """Pair the rows of the two field groups while both arrive."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,33 +10,30 @@ from quotesieve.operators.listings import drop_blank_rows
 from quotesieve.operators.measures import parse_measures
 from quotesieve.operators.relational import union_by_name
 from quotesieve.session import materialized
-from quotesieve.sources.stored_table import StoredTable
+from quotesieve.sources.stored_table import StoredTable, by_week
 from quotesieve.streaming.job import StreamingJob
 
 _SECURITY = ["snapshot_date", "code", "name"]
 _MEASURES = {FUNDAMENTALS: ["price", "net_income"], VALUATIONS: ["market_cap", "per"]}
-_COLUMNS = "snapshot_date date, code string, name string, price double, net_income double, market_cap double, per double"
+_FIELDS = "snapshot_date date, code string, name string, price double, net_income double, market_cap double, per double"
+_ROW = f"field_group int, row_id bigint, fetched_at timestamp_ntz, {_FIELDS}"
+_PAIR = f"fundamental_id bigint, valuation_id bigint, {_FIELDS}"
 
 
 class ListingPairs(StreamingJob):
-    """Logs each pair of a fundamental and a valuation row of one security that were fetched close together.
+    """Logs each pair of a fundamental and a valuation row of one security that were fetched within ``reach``.
 
     A stream-stream join would have to keep every row in its state for ever to lose no late partner. Here the
-    rows seen so far are stored by day, and a batch is joined with its own days only.
+    rows seen so far are stored by the week of their crawl, and a batch is joined with its own weeks only.
     """
 
     inputs = {"fundamental_rows": "row_id", "valuation_rows": "row_id"}
 
-    def __init__(self, spark: SparkSession, folder: str, most_minutes_apart: int = 60) -> None:
+    def __init__(self, spark: SparkSession, folder: str, reach: timedelta = timedelta(minutes=60)) -> None:
         super().__init__(spark, folder)
-        self._reach = most_minutes_apart * 60_000_000
-        self._seen = StoredTable(
-            spark,
-            f"{folder}/seen_rows",
-            f"field_group int, row_id bigint, fetched_at timestamp_ntz, {_COLUMNS}",
-            part="unix_date(snapshot_date)",
-        )
-        self.table = StoredTable(spark, f"{folder}/pairs", f"fundamental_id bigint, valuation_id bigint, {_COLUMNS}")
+        self._reach = reach // timedelta(microseconds=1)
+        self._seen = StoredTable(spark, f"{folder}/seen_rows", _ROW, by_week("snapshot_date"))
+        self.table = StoredTable(spark, f"{folder}/pairs", _PAIR, by_week("snapshot_date"))
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return union_by_name(
@@ -55,15 +54,18 @@ class ListingPairs(StreamingJob):
     def _pairs(self, fundamentals_from: DataFrame, valuations_from: DataFrame) -> DataFrame:
         """Time is cut into slots as long as the reach, so a row meets only those of its own and adjacent slots."""
 
-        def side(rows: DataFrame, group: int, label: str, slots: str) -> DataFrame:
-            microseconds = "timestampdiff(microsecond, timestamp_ntz '0001-01-01', fetched_at)"
+        def side(rows: DataFrame, group: int, label: str, adjacent: int) -> DataFrame:
+            time = "timestampdiff(microsecond, timestamp_ntz '0001-01-01', fetched_at)"
+            slot = f"{time} div {self._reach + 1}"
             return rows.where(f"field_group = {group}").selectExpr(
-                f"row_id as {label}_id", *_SECURITY, *_MEASURES[group], f"{microseconds} as {label}_time"
-            ).selectExpr("*", f"explode(array({slots})) as shift").selectExpr(
-                "* except (shift)", f"{label}_time div {self._reach + 1} + shift as slot"
+                f"row_id as {label}_id",
+                *_SECURITY,
+                *_MEASURES[group],
+                f"{time} as {label}_time",
+                f"explode(sequence({slot} - {adjacent}, {slot} + {adjacent})) as slot",
             )
 
-        fundamentals = side(fundamentals_from, FUNDAMENTALS, "fundamental", "-1, 0, 1")
-        valuations = side(valuations_from, VALUATIONS, "valuation", "0")
+        fundamentals = side(fundamentals_from, FUNDAMENTALS, "fundamental", adjacent=1)
+        valuations = side(valuations_from, VALUATIONS, "valuation", adjacent=0)
         near = fundamentals.join(valuations, [*_SECURITY, "slot"])
         return near.where(f"abs(fundamental_time - valuation_time) <= {self._reach}")

@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesieve.columns import FLOW_MEASURES, LISTING_MEASURES
+from quotesieve.columns import FLOW_MEASURES
 from quotesieve.operators.flows import read_flow_pages
-from quotesieve.operators.listing_pages import PARSED_PAGE_SCHEMA, listed_securities, paginate, parse_listing_pages
+from quotesieve.operators.listing_pages import (
+    LISTED_SECURITY_SCHEMA,
+    PARSED_PAGE_SCHEMA,
+    listed_securities,
+    paginate,
+    parse_listing_pages,
+)
 from quotesieve.operators.measures import parse_measures
 from quotesieve.operators.pages import HTTP_OK, LISTING_PAGE_KEYS, classify_pages, latest_fetch
 from quotesieve.operators.relational import spread
 from quotesieve.session import materialized
-from quotesieve.sources.stored_table import StoredTable
+from quotesieve.sources.stored_table import StoredTable, by_hash, by_week
 from quotesieve.streaming.job import StreamingJob
 
 
@@ -27,14 +33,8 @@ class ListingIngest(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, runs_per_part: int = 1000) -> None:
         super().__init__(spark, folder)
         part = f"run_id div {runs_per_part}"
-        cells = ", ".join(f"{name} string" for name in ("name", *LISTING_MEASURES))
         self._pages = StoredTable(spark, f"{folder}/parsed_pages", PARSED_PAGE_SCHEMA, part)
-        self.table = StoredTable(
-            spark,
-            f"{folder}/listings",
-            f"run_id bigint, field_group int, code string, page_id bigint, market_id int, page_no int, row_pos int, {cells}",
-            part,
-        )
+        self.table = StoredTable(spark, f"{folder}/listings", LISTED_SECURITY_SCHEMA, part)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialized(parse_listing_pages(spread(batch, "page_id")))
@@ -51,18 +51,20 @@ class FlowIngest(StreamingJob):
 
     inputs = {"crawl_pages": "page_id"}
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 4) -> None:
         super().__init__(spark, folder)
         self.table = StoredTable(
             spark,
             f"{folder}/last_flows",
             "code string, page_id bigint, fetched_at timestamp_ntz, date_text string, inst_net double, "
             "foreign_net double, foreign_ratio double",
+            by_hash("code", n_buckets),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         good = read_flow_pages(spread(batch, "page_id")).where("date_text is not null")
-        self.table.upsert(parse_measures(good, FLOW_MEASURES), lambda pages: latest_fetch(pages, ["code"]), batch_id)
+        records = materialized(parse_measures(good, FLOW_MEASURES))
+        self.table.upsert(records, lambda pages: latest_fetch(pages, ["code"]), batch_id)
 
 
 class CrawlHealth(StreamingJob):
@@ -86,14 +88,15 @@ class CrawlHealth(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        week = "unix_date(date(window_start)) div 7"
+        window, week = "window_start timestamp_ntz", by_week("window_start")
         tallies = ", ".join(f"{name} bigint" for name in self._TALLIES)
-        self._counted = StoredTable(spark, f"{folder}/counted_pages", "page_id bigint, window_start timestamp_ntz", week)
-        self.table = StoredTable(spark, f"{folder}/health", f"window_start timestamp_ntz, kind string, {tallies}", week)
+        self._counted = StoredTable(spark, f"{folder}/counted_pages", f"page_id bigint, {window}", week)
+        self.table = StoredTable(spark, f"{folder}/health", f"{window}, kind string, {tallies}", week)
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         window_start = F.window("fetched_at", "10 minutes")["start"].alias("window_start")
-        return classify_pages(pages).select("page_id", window_start, "kind", "status", F.length("html").alias("html_chars"))
+        html_chars = F.length("html").alias("html_chars")
+        return classify_pages(pages).select("page_id", window_start, "kind", "status", html_chars)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialized(batch.distinct())

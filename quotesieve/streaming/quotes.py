@@ -10,20 +10,23 @@ from quotesieve.operators.quotes import latest_quotes
 from quotesieve.operators.screening import with_verdict
 from quotesieve.operators.skew import Aggregate, largest_group, with_running_total
 from quotesieve.session import materialized
-from quotesieve.sources.stored_table import StoredTable
+from quotesieve.sources.stored_table import StoredTable, by_hash, by_month
 from quotesieve.sources.tables import SCHEMAS
 from quotesieve.streaming.job import StreamingJob
 
 
 class LatestQuotes(StreamingJob):
-    """Keeps each security's latest quote with its ratios, ready to screen, and counts its loads."""
+    """Keeps each security's latest quote with its ratios, ready to screen, and counts its loads.
+
+    Codes are hashed into ``n_buckets`` parts, and a batch rewrites those that it has quotes for.
+    """
 
     inputs = {"daily_quotes": "quote_id"}
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 4) -> None:
         super().__init__(spark, folder)
         schema = ", ".join([SCHEMAS["daily_quotes"], *(f"{name} double" for name in RATIOS), "n_loads bigint"])
-        self.table = StoredTable(spark, f"{folder}/latest_quotes", schema)
+        self.table = StoredTable(spark, f"{folder}/latest_quotes", schema, by_hash("code", n_buckets))
 
     def prepare(self, quotes: DataFrame) -> DataFrame:
         return with_ratios(quotes).withColumn("n_loads", F.lit(1))
@@ -45,26 +48,28 @@ class ScreenAlerts(StreamingJob):
 
     inputs = {"daily_quotes": "quote_id"}
 
-    def __init__(self, spark: SparkSession, folder: str, screen: Screen = FLAGSHIP) -> None:
+    def __init__(self, spark: SparkSession, folder: str, screen: Screen = FLAGSHIP, n_buckets: int = 4) -> None:
         super().__init__(spark, folder)
         quote = "quote_id bigint, code string, snapshot_date date"
+        alert = f"{quote}, alert string, alert_no int"
         self._screen = screen
-        self._states = StoredTable(spark, f"{folder}/states", f"{quote}, n_alerts bigint")
-        self.table = StoredTable(spark, f"{folder}/alerts", f"{quote}, alert string, alert_no int")
+        self._states = StoredTable(spark, f"{folder}/states", f"{quote}, n_alerts bigint", by_hash("code", n_buckets))
+        self.table = StoredTable(spark, f"{folder}/alerts", alert, by_month("snapshot_date"))
 
     def prepare(self, quotes: DataFrame) -> DataFrame:
         return with_verdict(quotes, self._screen).select("quote_id", "code", "snapshot_date", "passes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        most_rows = largest_group(batch, ["code"])
+        buckets, most_rows = self._states.parts_of(batch), largest_group(batch, ["code"])
 
         def with_earlier(rows: DataFrame, name: str, aggregate: Aggregate, value: str) -> DataFrame:
             return with_running_total(rows, ["code"], "quote_id", name, aggregate, F.expr(value), most_rows)
 
         # A code's state stands before its new quotes as one more row, which brings its earlier alerts along.
-        carried = self._states.read().selectExpr("*", "n_alerts % 2 = 1 as passes")
-        quotes = with_earlier(batch.unionByName(carried, allowMissingColumns=True), "latest_day", F.max, "snapshot_date")
-        counted = quotes.where("latest_day is null or snapshot_date >= latest_day")
+        carried = self._states.read(buckets).selectExpr("*", "n_alerts % 2 = 1 as passes")
+        quotes = batch.unionByName(carried, allowMissingColumns=True)
+        dated = with_earlier(quotes, "latest_day", F.max, "snapshot_date")
+        counted = dated.where("latest_day is null or snapshot_date >= latest_day")
         marked = materialized(
             with_earlier(counted, "previous", F.max, "struct(quote_id, passes)").selectExpr(
                 *batch.columns,
@@ -72,11 +77,14 @@ class ScreenAlerts(StreamingJob):
                 "coalesce(n_alerts, int(passes != coalesce(previous.passes, false))) as n_alerts",
             )
         )
-        alerts = with_earlier(marked.where("n_alerts > 0"), "n_before", F.sum, "n_alerts").where("is_new")
-        numbered = alerts.selectExpr("*", "if(passes, 'enter', 'exit') as alert", "int(coalesce(n_before, 0) + 1) as alert_no")
+        alerts = (
+            with_earlier(marked.where("n_alerts > 0"), "n_before", F.sum, "n_alerts")
+            .where("is_new")
+            .selectExpr("*", "if(passes, 'enter', 'exit') as alert", "int(coalesce(n_before, 0) + 1) as alert_no")
+        )
         states = marked.groupBy("code").agg(
             *[F.max(name).alias(name) for name in ("quote_id", "snapshot_date")], F.sum("n_alerts").alias("n_alerts")
         )
         # The log goes first: were the states stored and the job then lost, the batch would raise nothing.
-        self.table.append(numbered, batch_id)
-        self._states.replace(states, batch_id=batch_id)
+        self.table.append(alerts, batch_id)
+        self._states.replace(states, buckets, batch_id)

@@ -42,8 +42,10 @@ MARKUP = [
     "<TABLE CLASS='wide type_2 type2'><TR title='a > b'><TH>종목명<TH>현재가<TR><TD><A CLASS=tltle HREF=?code=1>One<TD>5",
     '<table title="<td>" class=type_2><tr data-x="</table>"><th>종목명</th></tr><td><a title="<tr>" class="tltle">x</a>',
     '<table data-class="type_2" title="class=type_2"><tr><td>decoy</table><table class="type_2"><tr><td>real</table>',
-    '<!-- <table class="type_2"> --><script>"<table class=type_2><!--"</script><table class="type_2"><tr><td>a<!--<td>-->b',
-    '<table class="type_2"><tr><th>종목명<tr><td>out<table class="type2"><tr><td>in<table><td>deep</table></table>side<td>z',
+    '<!-- <table class="type_2"> --><script>"<table class=type_2><!--"</script>'
+    '<table class="type_2"><tr><td>a<!--<td>-->b',
+    '<table class="type_2"><tr><th>종목명<tr><td>out'
+    '<table class="type2"><tr><td>in<table><td>deep</table></table>side<td>z',
     '<table class="type_2"><thead><tr><th>종목명</thead><tbody><td>a < b &lt; c &amp;lt; R&D &#x1F600;&#150;&nbsp;&apos;',
     '</table><table class="type_2"><tr></tr><tr><td></td></tr></table></table><table><tr><td>after<td class="cut',
     '<table class="type_2"><tr><th>종목명<tr><td><a class="tltle" href="?barcode=1&amp;code=000123&amp;x=1">A</a> <td><',

@@ -14,10 +14,10 @@ class SimulatedCrash(Exception):
 def crash_on_commit(table_name):
     create_text = filesystem.create_text
 
-    def failing(spark, folder, name, content):
-        if folder.endswith(f"/{table_name}/commits"):
+    def failing(spark, path, content):
+        if f"/{table_name}/commits/" in path:
             raise SimulatedCrash(table_name)
-        create_text(spark, folder, name, content)
+        create_text(spark, path, content)
 
     with patch.object(filesystem, "create_text", failing):
         yield

@@ -310,6 +310,20 @@ def market_snapshot(tables):
     return [row for texts in _securities(tables) for row in _snapshot_rows(texts)]
 
 
+def _largest_first(row):
+    return -(int(row["market_cap"] or 0) or -math.inf), row["code"], row["match_no"]
+
+
+def snapshot_screen(tables):
+    def passes(row):
+        shown = defaultdict(lambda: math.nan, {key: round(row[key], 2) for key in row if isinstance(row[key], float)})
+        lows = {"per": 0, "dividend_yield": 2, "foreign_ratio": 5, "treasury_ratio": 1}
+        return shown["per"] <= 20 and shown["debt_ratio"] <= 100 and all(shown[name] >= lows[name] for name in lows)
+
+    for rows in grouped(filter(passes, market_snapshot(tables)), "run_id").values():
+        yield from (row | {"row_no": row_no} for row_no, row in enumerate(sorted(rows, key=_largest_first), 1))
+
+
 def _escaped(text):
     return html.escape(text or "-").replace("&#x27;", "'")
 
@@ -352,7 +366,7 @@ def publish_market_report(tables):
     securities = grouped(_securities(tables), "run_id")
     for run in tables["crawl_runs"]:
         rows = [row | {"texts": texts} for texts in securities[run["run_id"],] for row in _snapshot_rows(texts)]
-        rows.sort(key=lambda row: (-(int(row["market_cap"] or 0) or -math.inf), row["code"], row["match_no"]))
+        rows.sort(key=_largest_first)
         as_of = f"{run['started_at'] + timedelta(hours=9):%Y-%m-%d %H:%M}"
         for row_no, row in enumerate(rows, 1):
             cells = {name: _report_cell(name, row, row["texts"]) for name in columns.split()}
@@ -418,5 +432,6 @@ def listing_run_changes(tables):
                 }
                 if kind := next(filter(differences.get, differences), None):
                     change = {"run_id": run_id, "code": code, "previous_run_id": previous_id, "change_kind": kind}
-                    sides = (("old", old), ("new", new))
-                    yield change | {f"{age}_{name}": row.get(name) for name in ("name", "market_id") for age, row in sides}
+                    for name in ("name", "market_id"):
+                        change |= {f"old_{name}": old.get(name), f"new_{name}": new.get(name)}
+                    yield change

@@ -15,7 +15,8 @@ from quotesieve.sources.tables import SCHEMAS
 def arrow_table(schema, rows):
     """Dictionaries or tuples as a table with an input table's schema or a DDL one. Absent fields are null."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark, schema, rows):

@@ -49,16 +49,17 @@ def profiles(standing):
 
 
 def test_capped_weights_equal_repeated_redistribution(spark, data_dir, standing):
+    screened = (row for row in standing if row["passes"] and known(row["market_cap"]) > 0)
     expected = []
-    for members in grouped((q for q in standing if q["passes"] and known(q["market_cap"]) > 0), "snapshot_date").values():
+    for members in grouped(screened, "snapshot_date").values():
         sizes = np.array([member["market_cap"] for member in members], dtype=float)
         raw, cap = sizes / sizes.sum(), max(0.05, 1 / len(members))
         weights = raw.copy()
         while (weights > cap + 1e-15).any():
             excess, below = (weights - cap).clip(0).sum(), weights < cap
             weights = np.where(below, weights + excess * weights / weights[below].sum(), cap)
-        for member, raw_weight, weight in zip(members, raw, weights):
-            expected.append(pick(member, "snapshot_date code market_cap") | {"raw_weight": raw_weight, "weight": weight})
+        for member, share, weight in zip(members, raw, weights):
+            expected.append(pick(member, "snapshot_date code market_cap") | {"raw_weight": share, "weight": weight})
     assert_same_rows(market.capped_screen_weights(spark, data_dir), expected)
 
 
@@ -71,7 +72,8 @@ def test_clipped_ranges_equal_repeated_discarding(spark, data_dir, run_sql):
             while n_passes < 10 and (far := abs(kept - kept.mean()) > 3 * kept.std()).any():
                 kept, n_passes = kept[~far], n_passes + 1
             counts = {"market_id": market_id, "metric": metric, "n_values": len(values), "n_kept": len(kept)}
-            expected.append(counts | {"low": kept.min(), "high": kept.max(), "mean_value": kept.mean(), "n_rounds": n_passes})
+            left = {"low": kept.min(), "high": kept.max(), "mean_value": kept.mean()}
+            expected.append(counts | left | {"n_rounds": n_passes})
     assert_same_rows(market.clipped_ratio_ranges(spark, data_dir), expected)
 
 
@@ -122,7 +124,8 @@ def test_lineages_equal_a_flood_fill(spark, data_dir, tables):
             members |= found
             names = {row["name"] for code in found for row in by_code[code,] if row["name"].strip()}
             found = {row["code"] for name in names for row in by_name[name,]} - members
-        rows = sorted((row for code in members for row in by_code[code,]), key=lambda q: (q["snapshot_date"], q["quote_id"]))
+        rows = [row for code in members for row in by_code[code,]]
+        rows.sort(key=lambda row: (row["snapshot_date"], row["quote_id"]))
         for code in members:
             expected[code] = (code, first, len(members), rows[-1]["code"], rows[-1]["name"], rows[0]["snapshot_date"])
     assert tuples_of(market.security_lineage(spark, data_dir)) == sorted(expected.values())
@@ -160,7 +163,7 @@ def test_similar_securities_are_the_true_nearest(spark, data_dir, profiles):
 
 
 def test_peer_clusters_are_settled_and_tight(spark, data_dir, profiles):
-    members, numbers, distances = zip(*tuples_of(models.peer_clusters(spark, data_dir), "code", "cluster_no", "distance"))
+    members, numbers, distances = zip(*tuples_of(models.peer_clusters(spark, data_dir).drop("quote_id")))
     points, own = np.array(list(profiles.values())), np.array(numbers) - 1
 
     def distances_to_means(assignment):
@@ -181,14 +184,16 @@ def test_peer_clusters_are_settled_and_tight(spark, data_dir, profiles):
 
 
 def test_fair_values_equal_numpy_least_squares(spark, data_dir, standing):
-    sound = (row for row in standing if min(known(row[name]) for name in ("pbr", "revenue", "total_assets", "equity")) > 0)
+    sound = (row for row in standing if min(map(known, pick(row, "pbr revenue total_assets equity").values())) > 0)
     shares = {"net_income": "equity", "operating_profit": "revenue", "total_debt": "total_assets"}
     expected = []
     for firms in grouped(sound, "snapshot_date").values():
-        design = np.clip([[1, *(known(row[part]) / row[whole] for part, whole in shares.items())] for row in firms], -1, 1)
+        features = [[1, *(known(row[part]) / row[whole] for part, whole in shares.items())] for row in firms]
+        design = np.clip(features, -1, 1)
         fair = np.exp(design @ np.linalg.lstsq(design, np.log([row["pbr"] for row in firms]))[0])
         for row, fair_pbr in zip(firms, fair):
-            expected.append(pick(row, "snapshot_date code pbr") | {"fair_pbr": fair_pbr, "relative_price": row["pbr"] / fair_pbr})
+            valued = {"fair_pbr": fair_pbr, "relative_price": row["pbr"] / fair_pbr}
+            expected.append(pick(row, "snapshot_date code pbr") | valued)
     assert_same_rows(models.valuation_model(spark, data_dir), expected)
 
 
@@ -199,11 +204,9 @@ def test_direction_model_matches_logistic_regression_on_held_out_days(spark, dat
         for row in sorted(standing, key=lambda row: (row["snapshot_date"], row["code"]))
         if min(known(row["price"]), known(row["volume"]), next_price := prices.get((row["code"], row["day_no"]), 0)) > 0
     ]
-    features = [
-        [1, known(row["inst_net"]) / row["volume"], known(row["foreign_net"]) / row["volume"], known(row["change_pct"]) / 100]
-        for row in examples
-    ]
-    design, went_up = np.clip(features, -1, 1), np.array([row["went_up"] for row in examples])
+    figures = [[1, *map(known, pick(row, "inst_net foreign_net change_pct").values())] for row in examples]
+    design = np.divide(figures, [[1, row["volume"], row["volume"], 100] for row in examples]).clip(-1, 1)
+    went_up = np.array([row["went_up"] for row in examples])
     seen = np.array([row["day_no"] <= standing[-1]["day_no"] * 3 // 4 for row in examples])
     weights = np.zeros(4)
     for _ in range(25):
@@ -215,7 +218,7 @@ def test_direction_model_matches_logistic_regression_on_held_out_days(spark, dat
         return -np.log(np.where(went_up[~seen], p_up, 1 - p_up)).mean()
 
     scored = tuples_of(models.flow_direction_model(spark, data_dir))
-    held_out = [tuple(pick(row, "snapshot_date code went_up").values()) for row, used in zip(examples, seen) if not used]
+    held_out = [(row["snapshot_date"], row["code"], row["went_up"]) for row, used in zip(examples, seen) if not used]
     assert [row[:3] for row in scored] == held_out
     assert log_loss(np.array([row[3] for row in scored])) <= log_loss(chances[~seen]) + 0.001
 

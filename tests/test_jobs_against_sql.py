@@ -46,6 +46,7 @@ SQL_OF = {
     reports.format_numbers: reports_sql.FORMAT_NUMBERS,
     reports.link_column: reports_sql.LINK_COLUMN,
     screens.flagship_screen: screens_sql.FLAGSHIP_SCREEN,
+    screens.quote_search: screens_sql.QUOTE_SEARCH,
     screens.sort_rows: screens_sql.SORT_ROWS,
     screens.parse_display_numbers: screens_sql.PARSE_DISPLAY_NUMBERS,
     screens.report_screen: screens_sql.REPORT_SCREEN,

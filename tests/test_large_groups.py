@@ -27,7 +27,7 @@ def lopsided(spark):
     chance = random.Random(5)
     values = [0.0] * 10 + [-0.0, None, math.nan, math.inf, *(chance.random() for _ in range(7))]
     texts = [None, "", "a", 'b"\n', "가", "😀"]
-    rows = [(key, chance.choice([1] * 8 + [2, None]), chance.choice(values), chance.choice(texts)) for key in range(900)]
+    rows = [(key, *map(chance.choice, ([1] * 8 + [2, None], values, texts))) for key in range(900)]
     return frame(spark, "key long, part int, value double, text string", rows)
 
 
@@ -67,7 +67,8 @@ def test_range_shares_hold_every_row_once_and_in_order(lopsided):
 
 def test_skyline_of_conflicting_costs(spark, small_tasks):
     chance = random.Random(2)
-    points = [(x, y, 24.0 - x - y + chance.randrange(4)) for x, y in (chance.choices(range(12), k=2) for _ in range(400))]
+    pairs = (chance.choices(range(12), k=2) for _ in range(400))
+    points = [(x, y, 24.0 - x - y + chance.randrange(4)) for x, y in pairs]
     rows = [(key % 2, key, *map(float, point)) for key, point in enumerate(points + [(5, 5, 14)] * 200)]
 
     def beats(rival, row):
@@ -89,7 +90,8 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 def test_neighbours_are_exact_across_tiles(spark, n_points, tile_rows):
     points = np.random.default_rng(0).normal(size=(n_points, 3)) ** 3
     points[: n_points // 3] = points[0]
-    table = frame(spark, "id string, x double, y double, z double", [(str(i), *point) for i, point in enumerate(points)])
+    rows = [(str(key), *point) for key, point in enumerate(points)]
+    table = frame(spark, "id string, x double, y double, z double", rows)
     found = rows_of(nearest_neighbours(table, "id", ["x", "y", "z"], 5, tile_rows))
 
     distances = np.linalg.norm(points[:, None] - points, axis=2) + np.diag([np.inf] * n_points)
@@ -107,7 +109,7 @@ def test_kmeans_finds_planted_groups_however_the_input_is_partitioned(spark):
     points = np.array([(0, 0), (0, 5), (5, 0), (5, 5)])[planted] + chance.normal(scale=0.4, size=(1500, 2))
     table = frame(spark, "id long, x double, y double", [(key, *point) for key, point in enumerate(points)])
     whole, scattered = (
-        tuples_of(with_clusters(table.repartition(n), "id", ["x", "y"], 4, sample_points=40), "id", "cluster_no", "distance")
+        tuples_of(with_clusters(table.repartition(n), "id", ["x", "y"], 4, sample_points=40).drop("x", "y"))
         for n in (1, 7)
     )
     assert whole == scattered
@@ -115,9 +117,16 @@ def test_kmeans_finds_planted_groups_however_the_input_is_partitioned(spark):
     assert [cluster_no for _, cluster_no, _ in whole] == [numbers[group] for group in planted]
 
 
+def test_kmeans_gives_a_tiny_distant_group_its_own_cluster(spark):
+    crowds = [(key, key % 2 + key / 1e7) for key in range(3000)]
+    table = frame(spark, "id long, x double", [*crowds, (3000, -1.0), (3001, -1.01)])
+    sizes = with_clusters(table, "id", ["x"], 3, sample_points=20).groupBy("cluster_no").count()
+    assert tuples_of(sizes) == [(1, 1500), (2, 1500), (3, 2)]
+
+
 def test_kmeans_with_fewer_distinct_points_than_clusters(spark):
     table = frame(spark, "id long, x double", [(1, 0.5), (2, -1.0), (3, 0.5)])
-    assert tuples_of(with_clusters(table, "id", ["x"], 8), "id", "cluster_no", "distance") == [(1, 1, 0), (2, 2, 0), (3, 1, 0)]
+    assert tuples_of(with_clusters(table, "id", ["x"], 8).drop("x")) == [(1, 1, 0), (2, 2, 0), (3, 1, 0)]
 
 
 def test_least_squares_copes_with_degenerate_groups(spark):
@@ -127,6 +136,7 @@ def test_least_squares_copes_with_degenerate_groups(spark):
     groups[2][:, 2] = groups[2][:, 0] / 3 - groups[2][:, 1]
     rows = [(part, *row) for part, group in enumerate(groups) for row in group]
     table = frame(spark, "part int, a double, b double, c double, y double", rows).repartition(3)
-    for (_, *fit), group in zip(tuples_of(fit_least_squares(table, ["part"], ["a", "b", "c"], "y")), groups, strict=True):
+    fits = tuples_of(fit_least_squares(table, ["part"], ["a", "b", "c"], "y"))
+    for (_, *fit), group in zip(fits, groups, strict=True):
         design = np.column_stack([np.ones(len(group)), group[:, :3]])
         assert design @ fit == pytest.approx(design @ np.linalg.lstsq(design, group[:, 3])[0])

@@ -45,7 +45,8 @@ def test_what_a_middle_page_does_to_its_market(spark):
 
 def test_the_main_market_wins_a_repeated_code(spark):
     pages = [listing_page(listing_html(["1"]), 1, market_id=1), listing_page(listing_html(["2", "1"]), 2, market_id=0)]
-    assert tuples_of(listed(spark, pages), "code", "market_id", "page_no", "row_pos") == [("1", 0, 2, 2), ("2", 0, 2, 1)]
+    places = tuples_of(listed(spark, pages), "code", "market_id", "page_no", "row_pos")
+    assert places == [("1", 0, 2, 2), ("2", 0, 2, 1)]
 
 
 def test_another_site_needs_only_another_layout(spark):
@@ -77,12 +78,13 @@ def test_site_headers_are_renamed_leftmost_first(spark):
 
 
 def test_an_absent_column_gives_a_ratio_of_zero(spark):
-    (row,) = rows_of(with_ratios(frame(spark, "price long, operating_profit long, revenue long", [(10, 1, 4)])))
-    assert [row[name] for name in ("dividend_yield", "operating_margin", "debt_ratio", "treasury_ratio")] == [0, 25, 0, None]
+    rated = with_ratios(frame(spark, "price long, operating_profit long, revenue long", [(10, 1, 4)]))
+    assert tuples_of(rated, "dividend_yield", "operating_margin", "debt_ratio", "treasury_ratio") == [(0, 25, 0, None)]
 
 
 def test_display_keeps_its_order_and_skips_absent_columns(spark):
-    partial = frame(spark, "per double, code string, change_abs long, name string, extra int", [(None, "1", 1200, "A&B", 0)])
+    schema = "per double, code string, change_abs long, name string, extra int"
+    partial = frame(spark, schema, [(None, "1", 1200, "A&B", 0)])
     assert [list(row.items()) for row in rows_of(display_table(partial, style=PLAIN))] == [
         [("name", "A&B"), ("change_abs", "1,200"), ("per", "-")]
     ]

@@ -12,9 +12,11 @@ from tests.support.tables import assert_same_rows, evaluate, frame, tuples_of
 
 PIECES = [
     *("<td><table>", "<td><table class=type_2>", '<TH><TABLE title="a>b" CLASS="x type_2">', "</table>", "</TABLE >"),
-    *("<tr>", "<TR title='<td>'>", "</tr>", "<td>", '<td colspan = "2">', "<th\nscope=col>", "</td>", "<tbody>", "</thead>"),
-    *('<a class="tltle" href="?code=1&amp;x">', "<A HREF='a b' CLASS=tltle>", "<a class=title>", "</a>", "<abbr>", "<track>"),
-    *("<b>", "</b>", "<br>", "<!-- <td>no -->", "<script>'<tr><td>no'</script>", "<style>td>a{}</style>", "<!DOCTYPE x>"),
+    *("<tr>", "<TR title='<td>'>", "</tr>", "<td>", '<td colspan = "2">', "<th\nscope=col>", "</td>"),
+    *("<tbody>", "</thead>"),
+    *('<a class="tltle" href="?code=1&amp;x">', "<A HREF='a b' CLASS=tltle>", "<a class=title>", "</a>"),
+    *("<abbr>", "<track>", "<b>", "</b>", "<br>"),
+    *("<!-- <td>no -->", "<script>'<tr><td>no'</script>", "<style>td>a{}</style>", "<!DOCTYPE x>"),
     *("one", "둘", " ", "\n", "\xa0", "1 < 2", "3 > 2", "&lt;td&gt;", "&amp;", "R&D ", '"', "'", "=", "😀"),
 ]
 
@@ -29,7 +31,8 @@ def test_tag_soup_is_read_like_the_standard_parser_reads_it(spark):
 
 
 def test_a_page_may_be_cut_off_anywhere(spark):
-    whole = '<table class="a>b"><tr><td>one<!-- x --><td title=\'t\'>two<table><tr><th>in</table>out<script>"<td>"</script>'
+    whole = '<table class="a>b"><tr><td>one<!-- x --><td title=\'t\'>two'
+    whole += '<table><tr><th>in</table>out<script>"<td>"</script>'
     pages = [listing_page(whole[:length]) for length in range(len(whole) + 1)]
     expected = plain_crawl.irregular_table_extract({"crawl_pages": pages})
     assert_same_rows(html_tables.extract_all_tables(frame(spark, "crawl_pages", pages)), expected)

@@ -76,11 +76,14 @@ def test_a_table_over_many_files_reads_in_name_order(spark, tmp_path, small_task
 
 
 def test_a_snapshot_without_treasury_source_is_saved_and_can_be_screened(spark, tmp_path, capsys):
-    pages = [listing_page(listing_html([code], {"현재가": price}), market_id=market) for market, code, price in ((0, "A", "5"), (1, "B", "7"))]
+    pages = [
+        listing_page(listing_html(["A"], {"현재가": "5"}), market_id=0),
+        listing_page(listing_html(["B"], {"현재가": "7"}), market_id=1),
+    ]
     snapshot = snapshots.market_snapshot(spark, save_tables(tmp_path / "data", crawl_pages=pages), str(tmp_path))
     assert tuples_of(snapshot, "code", "treasury_ratio", "flow_missing") == [("A", None, True), ("B", None, True)]
 
-    cli.main(["screen", str(tmp_path / "snapshot"), "--bound", "price=6:", "--sort", "per:desc", "--output-dir", str(tmp_path)])
+    cli.main(["screen", f"{tmp_path}/snapshot", "--bound=price=6:", "--sort=per:desc", f"--output-dir={tmp_path}"])
     assert "1 of 2 rows match" in capsys.readouterr().out
     assert column(tmp_path / "screen", "code") == ["B"]
 
@@ -88,7 +91,8 @@ def test_a_snapshot_without_treasury_source_is_saved_and_can_be_screened(spark,
 def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path):
     def build(price, listed_days, days):
         rows = [listing_row("A", snapshot_date=day(number), price=price) for number in listed_days]
-        data_dir = save_tables(tmp_path / price, fundamental_rows=rows, valuation_rows=[], flow_rows=[], treasury_rows=[])
+        others = dict.fromkeys(["valuation_rows", "flow_rows", "treasury_rows"], ())
+        data_dir = save_tables(tmp_path / price, fundamental_rows=rows, **others)
         return tuples_of(snapshots.snapshot_from_cells(spark, data_dir, str(tmp_path), days), "snapshot_date", "price")
 
     assert build("1", [0, 7], None) == [(day(0), 1), (day(7), 1)]
@@ -105,7 +109,8 @@ def test_treasury_files_in_a_folder_give_the_same_rows_in_every_encoding(spark,
     def content(note):
         return f'비고,{TREASURY_HEADER}\r\n"{note},\r\n",123,"1,000",4000\r\n'
 
-    readable = [content("똠").encode("cp949"), content("가").encode("euc-kr"), *(content("😀").encode(c) for c in ("utf-8", "utf-8-sig"))]
+    notes = {"cp949": "똠", "euc-kr": "가", "utf-8": "😀", "utf-8-sig": "😀"}
+    readable = [content(note).encode(encoding) for encoding, note in notes.items()]
     unreadable = [b"", content("가").encode("utf-16"), b"code,shares\n1,2\n"]
     for run_id, file_bytes in enumerate(readable + unreadable):
         (tmp_path / "csv" / f"run_id={run_id}").mkdir(parents=True)
@@ -124,7 +129,10 @@ def test_any_job_runs_from_the_command_line(spark, tmp_path):
     assert column(tmp_path / "rejected_pages", "page_status") == ["no_table"]
 
 
-@pytest.mark.parametrize(("argument", "complaint"), [("--bound=roe=1:2", "cannot bound"), ("--bound=per", "not like"), ("--sort=x", "cannot sort")])
+@pytest.mark.parametrize(
+    ("argument", "complaint"),
+    [("--bound=roe=1:2", "cannot bound"), ("--bound=per", "not like"), ("--sort=x", "cannot sort")],
+)
 def test_the_command_line_explains_a_wrong_criterion(capsys, argument, complaint):
     with pytest.raises(SystemExit):
         cli.main(["screen", "table", argument])

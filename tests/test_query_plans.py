@@ -46,7 +46,9 @@ def test_a_page_is_parsed_once_in_the_jvm_and_never_shuffled(plan_of, large_inpu
     assert not re.search("Python|InArrow|InPandas", plan)
 
 
-@pytest.mark.parametrize("job", [extraction.page_scan, cells.first_valid_row, cells.field_group_join, market.top_movers])
+@pytest.mark.parametrize(
+    "job", [extraction.page_scan, cells.first_valid_row, cells.field_group_join, market.top_movers]
+)
 def test_first_rows_are_picked_before_the_shuffle_too(plan_of, job):
     plan = plan_of(job, "simple")
     assert len(re.findall("WindowGroupLimit .* Partial", plan)) == plan.count("Exchange hashpartitioning") > 0
@@ -63,7 +65,9 @@ def test_row_wise_screens_neither_join_nor_shuffle(plan_of, large_input, job):
     assert not re.search("Exchange|Join|Cartesian|Python", plan_of(job))
 
 
-@pytest.mark.parametrize("job", [reports.display_table, cells.clean_numbers, screens.range_screen, screens.match_counts])
+@pytest.mark.parametrize(
+    "job", [reports.display_table, cells.clean_numbers, screens.range_screen, screens.match_counts]
+)
 def test_generated_methods_are_short_enough_to_be_compiled(spark, plan_of, job):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job, "codegen"))

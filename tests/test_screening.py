@@ -22,7 +22,8 @@ VALUES = [step / 1000 for step in range(-3100, 3100, 5)] + [-1e300, 1e15, math.n
 
 
 def passing_codes(spark, quotes, **criteria):
-    return [code for (code,) in tuples_of(passing_rows(frame(spark, "daily_quotes", quotes), Screen(**criteria)), "code")]
+    passing = passing_rows(frame(spark, "daily_quotes", quotes), Screen(**criteria))
+    return [code for (code,) in tuples_of(passing, "code")]
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
@@ -50,13 +51,26 @@ def test_bounds_see_what_the_report_shows(spark):
         quote("no dividend", dividend=None),
         quote("negative equity", total_debt=400),
     ]
-    bounds = [Bound("per", 10, 10), Bound("operating_profit", 0), Bound("dividend_yield", 0), Bound("debt_ratio", high=100)]
+    bounds = [
+        Bound("per", 10, 10),
+        Bound("operating_profit", low=0),
+        Bound("dividend_yield", low=0),
+        Bound("debt_ratio", high=100),
+    ]
     assert passing_codes(spark, quotes, bounds=bounds) == ["negative equity", "no dividend", "rounds down"]
 
 
 @pytest.mark.parametrize(
     ("keyword", "found"),
-    [("WIDGET red", ["A1"]), ('"widget red"', []), ('"red widget"', ["A1"]), ("1,234", ["B2"]), ("1234", []), ("A1", []), ("href", [])],
+    [
+        ("WIDGET red", ["A1"]),
+        ('"widget red"', []),
+        ('"red widget"', ["A1"]),
+        ("1,234", ["B2"]),
+        ("1234", []),
+        ("A1", []),
+        ("href", []),
+    ],
 )
 def test_keywords_search_the_shown_text(spark, keyword, found):
     quotes = [quote("A1", name="Red  widget"), quote("B2", name="Other", price=1234)]
@@ -98,7 +112,7 @@ def test_tightening_a_bound_never_adds_rows(spark, data_dir):
     "screen",
     [
         Screen(FLAGSHIP.bounds, order=[SortKey("change_abs"), SortKey("name", descending=True)]),
-        Screen([Bound("operating_profit", low=0)], "tech ▲", [SortKey("change_pct", descending=True), SortKey("volume")]),
+        Screen([Bound("operating_profit", low=0)], "tech ▲", [SortKey("change_pct", True), SortKey("volume")]),
     ],
 )
 def test_screening_quotes_equals_screening_their_report(spark, data_dir, screen):

@@ -41,6 +41,14 @@ def test_a_replayed_batch_is_ignored(spark, table):
     assert tuples_of(table.read()) == [(-11, 1), (1, 1), (1, 6), (2, 1)]
 
 
+def test_many_appends_do_not_pile_up_files(spark, table, monkeypatch):
+    monkeypatch.setattr("quotesieve.sources.stored_table.MOST_FOLDERS_PER_PART", 2)
+    for key in (3, 4, 5):
+        table.append(frame(spark, SCHEMA, [(key, 1)]))
+    assert tuples_of(table.read(["0"])) == [(key, 1) for key in range(1, 6)]
+    assert len(table.read(["0"]).inputFiles()) == 2
+
+
 def test_a_part_can_be_emptied(spark, table):
     table.replace(frame(spark, SCHEMA, []), parts=["0"])
     assert tuples_of(table.read()) == [(-11, 1)]
@@ -49,7 +57,7 @@ def test_a_part_can_be_emptied(spark, table):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     failing = spark.range(20).selectExpr("int(id) as key", "if(id < 19, 7, raise_error('lost')) as value")
     with pytest.raises(Exception, match="lost"):
-        table.replace(failing)
+        table.replace(failing, parts=["0"])
     assert tuples_of(table.read()) == [(-11, 1), (1, 1), (2, 1)]
 
 
@@ -69,12 +77,12 @@ def test_backfill_replaces_a_half_written_run(spark, tmp_path):
 
     for _ in range(2):
         SnapshotHistory(spark, str(tmp_path)).load(runs, pages, files)
-        assert tuples_of(history.run_totals(), "run_id", "attempt", "n_rows") == [(1, 1, 2), (2, 1, 0)]
+        assert tuples_of(history.run_totals(), "run_id", "attempt", "n_rows") == [(1, 2, 2), (2, 2, 0)]
 
 
 def test_only_a_newer_run_with_rows_replaces_the_current_snapshot(spark, tmp_path):
     listed = {1: ["A", "B"], 2: ["late"], 4: ["B", "C"]}
-    pages = frame(spark, "crawl_pages", [listing_page(listing_html(codes), run_id=key) for key, codes in listed.items()])
+    pages = frame(spark, "crawl_pages", [listing_page(listing_html(listed[key]), run_id=key) for key in listed])
     current = CurrentSnapshots(spark, str(tmp_path))
 
     def refresh(*runs):

@@ -43,7 +43,7 @@ def by_sql(sql):
 
 
 @pytest.mark.parametrize(
-    ("job_type", "arrival_order", "last_table_written", "batch_result"),
+    ("job_type", "arrival_order", "crashing_table", "batch_result"),
     [
         (ListingIngest, shuffled_with_repeats, "listings", plain_crawl.stream_listing_ingest),
         (FlowIngest, shuffled_with_repeats, "last_flows", plain_crawl.stream_flow_ingest),
@@ -53,7 +53,7 @@ def by_sql(sql):
         (ScreenAlerts, list, "states", by_sql(streams_sql.SCREEN_ALERTS)),
     ],
 )
-def test_stream_survives_disorder_and_a_crash(spark, tmp_path, job_type, arrival_order, last_table_written, batch_result):
+def test_stream_survives_disorder_and_a_crash(spark, tmp_path, job_type, arrival_order, crashing_table, batch_result):
     tables, inbox = awkward.tables(), tmp_path / "inbox"
 
     def deliver_third(index):
@@ -69,7 +69,7 @@ def test_stream_survives_disorder_and_a_crash(spark, tmp_path, job_type, arrival
     deliver_third(0)
     drain()
     deliver_third(1)
-    with crash_on_commit(last_table_written), pytest.raises(StreamingQueryException, match="SimulatedCrash"):
+    with crash_on_commit(crashing_table), pytest.raises(StreamingQueryException, match="SimulatedCrash"):
         drain()
     drain()
     deliver_third(2)
