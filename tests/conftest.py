@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -7,11 +8,14 @@ import pytest
 from quotesieve.session import ROWS_PER_TASK, session_builder
 from tests.support import awkward
 from tests.support.sessions import settings
-from tests.support.tables import load_tables, save_tables
+from tests.support.tables import load_tables, rows_of, save_tables
 
 # Tests run many tiny jobs, for which the optimising compiler costs more than it saves.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
 
+# Makes groups of a few dozen rows count as too large for one task.
+SMALL_TASKS = {ROWS_PER_TASK: "12"}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="compare the jobs on this folder of input tables instead of the usual one")
@@ -65,8 +69,29 @@ def run_sql(data_dir):
     return lambda sql: connection.sql(sql).to_arrow_table().to_pylist()
 
 
+@pytest.fixture(scope="session")
+def job_runs(request, spark, data_dir):
+    """Run the ``job`` of every selected test that asks for a ``result``, several at a time.
+
+    On small tables a job mostly waits for planning and scheduling, so one alone leaves the cores idle.
+    """
+
+    def run(test):
+        session = spark.newSession()
+        with settings(session, SMALL_TASKS if "small_tasks" in test.fixturenames else {}):
+            return rows_of(test.callspec.params["job"](session, data_dir))
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {test: pool.submit(run, test) for test in request.session.items if "result" in test.fixturenames}
+
+
+@pytest.fixture
+def result(request, job_runs, job):
+    """The rows that the test's ``job`` parameter gives on ``data_dir``."""
+    return job_runs[request.node].result()
+
+
 @pytest.fixture
 def small_tasks(spark):
-    """Make groups of a few dozen rows count as too large for one task."""
-    with settings(spark, {ROWS_PER_TASK: "12"}):
+    with settings(spark, SMALL_TASKS):
         yield

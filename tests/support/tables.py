@@ -39,7 +39,11 @@ def rows_of(df):
 
 
 def tuples_of(df, *columns):
-    return sorted((tuple(row.values()) for row in rows_of(df.select(*columns or df.columns))), key=_sort_key)
+    return as_tuples(rows_of(df.select(*columns or df.columns)))
+
+
+def as_tuples(rows):
+    return sorted((tuple(row.values()) for row in rows), key=_sort_key)
 
 
 def evaluate(spark, expression, schema, rows):

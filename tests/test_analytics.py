@@ -17,7 +17,7 @@ from quotesieve.plans import audits, flows, market, models
 from quotesieve.plans.shared_sql import DATED_ROWS, QUOTES, STANDING_QUOTES, first_rows
 from tests.support.builders import codes, quote
 from tests.support.plain_crawl import grouped, number, pick
-from tests.support.tables import assert_same_rows, frame, rows_of, tuples_of
+from tests.support.tables import as_tuples, assert_same_rows, frame, rows_of, tuples_of
 
 
 def known(value):
@@ -48,7 +48,8 @@ def profiles(standing):
     }
 
 
-def test_capped_weights_equal_repeated_redistribution(spark, data_dir, standing):
+@pytest.mark.parametrize("job", [market.capped_screen_weights])
+def test_capped_weights_equal_repeated_redistribution(result, standing):
     screened = (row for row in standing if row["passes"] and known(row["market_cap"]) > 0)
     expected = []
     for members in grouped(screened, "snapshot_date").values():
@@ -60,10 +61,11 @@ def test_capped_weights_equal_repeated_redistribution(spark, data_dir, standing)
             weights = np.where(below, weights + excess * weights / weights[below].sum(), cap)
         for member, share, weight in zip(members, raw, weights):
             expected.append(pick(member, "snapshot_date code market_cap") | {"raw_weight": share, "weight": weight})
-    assert_same_rows(market.capped_screen_weights(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_clipped_ranges_equal_repeated_discarding(spark, data_dir, run_sql):
+@pytest.mark.parametrize("job", [market.clipped_ratio_ranges])
+def test_clipped_ranges_equal_repeated_discarding(result, run_sql):
     expected = []
     for (market_id,), quotes in grouped(run_sql(f"SELECT * FROM {QUOTES}"), "market_id").items():
         for metric in ("per", "pbr", "dividend_yield", "operating_margin", "debt_ratio"):
@@ -74,7 +76,7 @@ def test_clipped_ranges_equal_repeated_discarding(spark, data_dir, run_sql):
             counts = {"market_id": market_id, "metric": metric, "n_values": len(values), "n_kept": len(kept)}
             left = {"low": kept.min(), "high": kept.max(), "mean_value": kept.mean()}
             expected.append(counts | left | {"n_rounds": n_passes})
-    assert_same_rows(market.clipped_ratio_ranges(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_clipping_keeps_equal_values_and_one_exactly_on_the_limit(spark):
@@ -82,13 +84,14 @@ def test_clipping_keeps_equal_values_and_one_exactly_on_the_limit(spark):
     assert set(tuples_of(clipped_ranges(frame(spark, "daily_quotes", quotes)), "n_kept", "n_rounds")) == {(10, 0)}
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir, run_sql):
+@pytest.mark.parametrize("job", [market.ratio_quantiles_approx])
+def test_quantiles_are_values_of_nearly_the_right_rank(result, run_sql):
     values = {
         (day, metric): sorted(row[metric] for row in quotes if row[metric] is not None and math.isfinite(row[metric]))
         for (day,), quotes in grouped(run_sql(f"SELECT * FROM {QUOTES}"), "snapshot_date").items()
         for metric in RANGE_METRICS
     }
-    estimates = tuples_of(market.ratio_quantiles_approx(spark, data_dir))
+    estimates = as_tuples(result)
     assert [row[:3] for row in estimates] == sorted((*key, len(found)) for key, found in values.items() if found)
     for day, metric, n, *quantiles in estimates:
         assert quantiles == sorted(quantiles)
@@ -97,10 +100,11 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir, run_sql)
             assert min(abs(place - share * n) for place in places) <= 0.005 * n + 1
 
 
-def test_coverage_estimates_are_close(spark, data_dir, run_sql):
+@pytest.mark.parametrize("job", [flows.flow_coverage_approx])
+def test_coverage_estimates_are_close(result, run_sql):
     crawls = sorted(grouped(run_sql(f"SELECT * FROM {DATED_ROWS}"), "snapshot_date").items())
     so_far = set()
-    for ((day,), rows), result in zip(crawls, tuples_of(flows.flow_coverage_approx(spark, data_dir)), strict=True):
+    for ((day,), rows), result in zip(crawls, as_tuples(result), strict=True):
         own = {(row["code"], row["date_text"]) for row in rows}
         so_far |= own
         assert result[:2] == (day, len(rows))
@@ -115,7 +119,8 @@ def test_large_coverage_estimates_ignore_repeats_and_partitioning(spark):
     assert once == twice == pytest.approx([60_000] * 4, rel=0.05)
 
 
-def test_lineages_equal_a_flood_fill(spark, data_dir, tables):
+@pytest.mark.parametrize("job", [market.security_lineage])
+def test_lineages_equal_a_flood_fill(result, tables):
     by_code, by_name = (grouped(tables["daily_quotes"], key) for key in ("code", "name"))
     expected = {}
     for (first,) in sorted(by_code):
@@ -128,10 +133,11 @@ def test_lineages_equal_a_flood_fill(spark, data_dir, tables):
         rows.sort(key=lambda row: (row["snapshot_date"], row["quote_id"]))
         for code in members:
             expected[code] = (code, first, len(members), rows[-1]["code"], rows[-1]["name"], rows[0]["snapshot_date"])
-    assert tuples_of(market.security_lineage(spark, data_dir)) == sorted(expected.values())
+    assert as_tuples(result) == sorted(expected.values())
 
 
-def test_reconciliation_equals_a_plain_comparison(spark, data_dir, run_sql):
+@pytest.mark.parametrize("job", [audits.listing_reconcile])
+def test_reconciliation_equals_a_plain_comparison(result, run_sql):
     sides = [
         {(row["snapshot_date"], row["code"]): (row["name"], number(row["price"])) for row in run_sql(first_rows(table))}
         for table in ("fundamental_rows", "valuation_rows")
@@ -148,11 +154,12 @@ def test_reconciliation_equals_a_plain_comparison(spark, data_dir, run_sql):
             "price_differs": None not in prices and prices[0] != prices[1],
         }
         expected += [(*key, finding, *names, *prices) for finding in filter(findings.get, findings)][:1]
-    assert tuples_of(audits.listing_reconcile(spark, data_dir)) == expected
+    assert as_tuples(result) == expected
 
 
-def test_similar_securities_are_the_true_nearest(spark, data_dir, profiles):
-    peers = grouped(rows_of(models.similar_securities(spark, data_dir).orderBy("place")), "code")
+@pytest.mark.parametrize("job", [models.similar_securities])
+def test_similar_securities_are_the_true_nearest(result, profiles):
+    peers = grouped(sorted(result, key=lambda row: row["place"]), "code")
     points = np.array(list(profiles.values()))
     assert sorted(peers) == [(code,) for code in profiles]
     for (code,), rows in peers.items():
@@ -162,8 +169,9 @@ def test_similar_securities_are_the_true_nearest(spark, data_dir, profiles):
         assert distances == pytest.approx(np.sort(np.linalg.norm(points - profiles[code], axis=1))[1:6])
 
 
-def test_peer_clusters_are_settled_and_tight(spark, data_dir, profiles):
-    members, numbers, distances = zip(*tuples_of(models.peer_clusters(spark, data_dir).drop("quote_id")))
+@pytest.mark.parametrize("job", [models.peer_clusters])
+def test_peer_clusters_are_settled_and_tight(result, profiles):
+    members, _, numbers, distances = zip(*as_tuples(result))
     points, own = np.array(list(profiles.values())), np.array(numbers) - 1
 
     def distances_to_means(assignment):
@@ -183,7 +191,8 @@ def test_peer_clusters_are_settled_and_tight(spark, data_dir, profiles):
     assert np.square(distances).sum() <= 1.1 * min(map(cost_from_random_start, range(30)))
 
 
-def test_fair_values_equal_numpy_least_squares(spark, data_dir, standing):
+@pytest.mark.parametrize("job", [models.valuation_model])
+def test_fair_values_equal_numpy_least_squares(result, standing):
     sound = (row for row in standing if min(map(known, pick(row, "pbr revenue total_assets equity").values())) > 0)
     shares = {"net_income": "equity", "operating_profit": "revenue", "total_debt": "total_assets"}
     expected = []
@@ -194,10 +203,11 @@ def test_fair_values_equal_numpy_least_squares(spark, data_dir, standing):
         for row, fair_pbr in zip(firms, fair):
             valued = {"fair_pbr": fair_pbr, "relative_price": row["pbr"] / fair_pbr}
             expected.append(pick(row, "snapshot_date code pbr") | valued)
-    assert_same_rows(models.valuation_model(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_direction_model_matches_logistic_regression_on_held_out_days(spark, data_dir, standing):
+@pytest.mark.parametrize("job", [models.flow_direction_model])
+def test_direction_model_matches_logistic_regression_on_held_out_days(result, standing):
     prices = {(row["code"], row["day_no"] - 1): known(row["price"]) for row in standing}
     examples = [
         row | {"went_up": next_price > row["price"]}
@@ -217,7 +227,7 @@ def test_direction_model_matches_logistic_regression_on_held_out_days(spark, dat
     def log_loss(p_up):
         return -np.log(np.where(went_up[~seen], p_up, 1 - p_up)).mean()
 
-    scored = tuples_of(models.flow_direction_model(spark, data_dir))
+    scored = as_tuples(result)
     held_out = [(row["snapshot_date"], row["code"], row["went_up"]) for row, used in zip(examples, seen) if not used]
     assert [row[:3] for row in scored] == held_out
     assert log_loss(np.array([row[3] for row in scored])) <= log_loss(chances[~seen]) + 0.001

@@ -91,12 +91,12 @@ JOBS_THAT_SPLIT_GROUPS = [
 
 
 @pytest.mark.parametrize("job", SQL_OF)
-def test_job_matches_sql(spark, data_dir, run_sql, job):
+def test_job_matches_sql(job, result, run_sql):
     expected = run_sql(SQL_OF[job])
     assert expected
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("job", JOBS_THAT_SPLIT_GROUPS)
-def test_job_matches_sql_when_groups_outgrow_a_task(spark, data_dir, run_sql, small_tasks, job):
-    assert_same_rows(job(spark, data_dir), run_sql(SQL_OF[job]))
+def test_job_matches_sql_when_groups_outgrow_a_task(job, result, run_sql, small_tasks):
+    assert_same_rows(result, run_sql(SQL_OF[job]))
