@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.functions.text import has_text
 from quotesieve.operators.components import component_roots
-from quotesieve.operators.skew import with_group_totals
+from quotesieve.operators.skew import largest_group, with_group_totals
 from quotesieve.session import materialized
 
 
@@ -22,7 +22,7 @@ def lineages(quotes: DataFrame) -> DataFrame:
     )
     # Linking a name's codes to the smallest of them connects as much as linking them all pairwise.
     named = namings.where(has_text("name")).select("code", "name")
-    links = with_group_totals(named, ["name"], {"namesake": (F.min, "code")})
+    links = with_group_totals(named, ["name"], {"namesake": (F.min, "code")}, largest_group(named, ["name"]))
     roots = component_roots(links, "code", "namesake").withColumnRenamed("node", "code")
 
     codes = (
@@ -32,6 +32,6 @@ def lineages(quotes: DataFrame) -> DataFrame:
         .withColumn("lineage_code", F.coalesce("root", "code"))
     )
     totals = {"n_codes": (F.sum, F.lit(1)), "first_date": (F.min, "since"), "current": (F.max, "last_quote")}
-    return with_group_totals(codes, ["lineage_code"], totals).selectExpr(
+    return with_group_totals(codes, ["lineage_code"], totals, largest_group(roots, ["root"]) + 1).selectExpr(
         "code", "lineage_code", "n_codes", "current.code as current_code", "current.name as current_name", "first_date"
     )

@@ -65,7 +65,7 @@ class CurrentSnapshots:
     def refresh(self, runs: DataFrame, pages: DataFrame, files: DataFrame) -> None:
         """Apply a batch of runs in one commit. A newer run replaces all of its collector's rows."""
         arrived = materialized(snapshot_of_runs(runs, pages, files))
-        stored_runs = _runs_in(self.snapshots.read())
+        stored_runs = _runs_in(self.snapshots.read(self.snapshots.parts_of(runs)))
         newest = first_per_key(
             stored_runs.union(_runs_in(arrived)), ["collector"], [F.desc("started_at"), F.desc("run_id")]
         )

@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotesieve.columns import AMOUNT_COLUMNS, DISPLAY_COLUMNS, RANGE_METRICS
-from quotesieve.functions.expressions import bind
 from quotesieve.operators.ranking import SortKey
 
 DEFAULT_ORDER = (SortKey("market_cap", descending=True),)
@@ -115,7 +114,7 @@ def holds_terms(lower_text: Column | str, terms: Column | str) -> Column:
 def mentions(lower_text: Column | str, keyword: str) -> Column:
     """True if lower-case text holds every term of the keyword."""
     terms = keyword_terms(keyword)
-    return bind(lower_text, lambda text: holds_terms(text, F.lit(terms))) if terms else F.lit(True)
+    return holds_terms(lower_text, F.lit(terms)) if terms else F.lit(True)
 
 
 def _is_given(end: float | None) -> bool:

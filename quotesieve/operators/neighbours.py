@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.operators.ranking import SortKey, with_ranks
@@ -74,28 +74,23 @@ def _visits(
 ) -> DataFrame:
     """One row per point and foreign tile that could hold a nearer neighbour, found by descending the slabs."""
     corners = [f"min({axis}) as low_{axis}" for axis in axes] + [f"max({axis}) as high_{axis}" for axis in axes]
-    tile_boxes = materialized(members.groupBy("tile").agg(*map(F.expr, corners)))
-    outer_corners = [
-        combine(f"{side}_{axis}").alias(f"{side}_{axis}")
-        for side, combine in (("low", F.min), ("high", F.max))
-        for axis in axes
-    ]
-
-    def within_radius(box: Column) -> Column:
-        gaps = [F.greatest(box[f"low_{a}"] - F.col(a), F.col(a) - box[f"high_{a}"], F.lit(0.0)) for a in axes]
-        return F.sqrt(sum(gap * gap for gap in gaps)) < F.col("radius")
-
-    radius = F.coalesce(F.get("distance", count - 1), F.lit(math.inf)).alias("radius")
-    visits = at_home.select("key", *axes, F.col("tile").alias("home"), radius, F.lit(0).cast("long").alias("slab"))
+    gaps = (f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in axes)
+    within_radius = f"sqrt({' + '.join(gaps)}) < radius"
+
+    visits = at_home.selectExpr(
+        "key",
+        *axes,
+        "tile as home",
+        f"coalesce(get(distance, {count - 1}), double('infinity')) as radius",
+        f"tile div {math.prod(fan_outs)} as slab",
+    )
     for level, fan_out in enumerate(fan_outs, start=1):
-        boxes = tile_boxes.groupBy(F.expr(f"tile div {math.prod(fan_outs[level:])} as part")).agg(*outer_corners)
-        slabs = boxes.groupBy(F.expr(f"part div {fan_out} as slab")).agg(
-            F.collect_list(F.struct(*boxes.columns)).alias("boxes")
-        )
+        part = F.expr(f"tile div {math.prod(fan_outs[level:])} as part")
+        boxes = members.groupBy(part).agg(*map(F.expr, corners)).selectExpr("*", f"part div {fan_out} as slab")
         if math.prod(fan_outs[:level]) <= _MOST_BROADCAST_BOXES:
-            slabs = F.broadcast(slabs)
-        reached = F.explode(F.filter("boxes", within_radius)["part"]).alias("slab")
-        visits = visits.join(slabs, "slab").select("key", *axes, "home", "radius", reached)
+            boxes = F.broadcast(boxes)
+        reached = visits.join(boxes, "slab").where(within_radius)
+        visits = reached.selectExpr("key", *axes, "home", "radius", "part as slab")
     return visits.where("slab != home").selectExpr("key", *axes, "slab as tile")
 
 

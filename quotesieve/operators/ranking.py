@@ -17,8 +17,8 @@ from pyspark.sql.types import ArrayType
 
 from quotesieve.functions.expressions import bind
 from quotesieve.functions.numbers import or_zero
-from quotesieve.operators.skew import largest_group, salt
-from quotesieve.session import rows_per_task
+from quotesieve.operators.skew import group_sizes, salt
+from quotesieve.session import materialized, rows_per_task
 
 _MOST_SLICES = 20_000
 _SAMPLES_PER_SLICE = 10
@@ -40,17 +40,23 @@ def with_ranks(
 ) -> DataFrame:
     """Add a bigint column per order: 1 plus the number of the group's rows that sort strictly before.
 
-    An order that ends in a unique key gives row numbers. ``most_rows`` is an upper bound on the size of a
-    group if the caller has one; otherwise it is counted. ``df`` is read several times, mostly for its keys
-    alone, so it has to be deterministic and should be materialized if it is costly.
+    An order that ends in a unique key gives row numbers. ``most_rows``, an upper bound on the size of a group,
+    can spare the count. ``df`` is read several times, mostly for its keys alone, so it has to be
+    deterministic and should be materialized if it is costly.
     """
     limit = rows_per_task(df.sparkSession)
-    if (largest_group(df, groups) if most_rows is None else most_rows) <= limit:
-        return df.withColumns({name: _rank(groups, order) for name, order in orders.items()})
+    if most_rows is None or most_rows > limit:
+        most_rows, n_rows = group_sizes(df, groups)
+        if most_rows > limit:
+            return _with_sliced_ranks(df, groups, orders, n_rows, min(math.ceil(n_rows / limit), _MOST_SLICES))
+    return df.withColumns({name: _rank(groups, order) for name, order in orders.items()})
 
-    n_rows = df.count()
-    n_slices = min(math.ceil(n_rows / limit), _MOST_SLICES)
-    sample = df.sample(fraction=min(1.0, _SAMPLES_PER_SLICE * n_slices / max(n_rows, 1)), seed=0)
+
+def _with_sliced_ranks(
+    df: DataFrame, groups: Sequence[str], orders: Mapping[str, Sequence[SortKey]], n_rows: int, n_slices: int
+) -> DataFrame:
+    keys = df.select(*dict.fromkeys([*groups, *(key.column for order in orders.values() for key in order)]))
+    sample = materialized(keys.sample(fraction=min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0).repartition(1))
     ranked = df
     for name, order in orders.items():
         slice_no = _slice_number(sample, [*map(SortKey, groups), *order])
@@ -72,7 +78,7 @@ def _slice_number(sample: DataFrame, keys: Sequence[SortKey]) -> Column:
     A value that many rows share is all but certain to be sampled as a cut, and so gets a slice to itself.
     """
     sampled_keys = sample.select(*dict.fromkeys(key.column for key in keys))
-    in_order = sampled_keys.repartition(1).sortWithinPartitions(*[key.expression() for key in keys])
+    in_order = sampled_keys.orderBy(*[key.expression() for key in keys])
     cuts = [row[0] for row in in_order.select(F.to_json(F.struct("*"))).collect()[::_SAMPLES_PER_SLICE]]
     if not cuts:
         return F.lit(0)

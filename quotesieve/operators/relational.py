@@ -58,7 +58,7 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     parse a page once per mention. It cannot push a filter through the generator used here.
     """
     row = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return df.select("*", F.inline_outer(F.array(row)))
+    return df.withColumn("_once", F.array(row)).select("*", F.inline_outer("_once")).drop("_once")
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

@@ -13,6 +13,8 @@ from quotesieve.operators.criteria import CELL_BREAK, Screen, keyword_terms, men
 from quotesieve.operators.display import PLAIN, display_cells
 from quotesieve.operators.measures import with_ratios
 from quotesieve.operators.ranking import SortKey, with_ranks
+from quotesieve.operators.relational import with_columns_once
+from quotesieve.session import materialized
 
 QUOTE_GROUPS = ("snapshot_date",)
 QUOTE_TIES = ("code", "quote_id")
@@ -29,19 +31,23 @@ def apply_screen(
 
     ``ties`` are columns that make the order unique. With ``as_displayed=False`` bounds test exact values.
     """
-    return with_positions(passing_rows(quotes, screen, as_displayed), {"row_no": screen.order}, groups, ties)
+    kept = passing_rows(quotes, screen, as_displayed)
+    if keyword_terms(screen.keyword):
+        # Searching formats every cell, which ranking must not repeat.
+        kept = materialized(kept)
+    return with_positions(kept, {"row_no": screen.order}, groups, ties)
 
 
 def passing_rows(quotes: DataFrame, screen: Screen, as_displayed: bool = True) -> DataFrame:
     """The rows that pass a screen, with the ratios, in no order."""
-    rated = with_ratios(quotes)
-    return rated.where(_passes(screen, rated.columns, as_displayed))
+    in_range = with_ratios(quotes).where(screen.in_range(as_displayed))
+    return _with_keyword_test(in_range, screen.keyword).where("_found").drop("_found")
 
 
 def with_verdict(quotes: DataFrame, screen: Screen, as_displayed: bool = True) -> DataFrame:
     """All rows, with the ratios and with ``passes``, which is never null."""
-    rated = with_ratios(quotes)
-    return rated.withColumn("passes", _passes(screen, rated.columns, as_displayed).eqNullSafe(True))
+    passes = screen.in_range(as_displayed).eqNullSafe(True) & F.col("_found")
+    return _with_keyword_test(with_ratios(quotes), screen.keyword).withColumn("passes", passes).drop("_found")
 
 
 def count_matches(quotes: DataFrame, screen: Screen, groups: Sequence[str] = QUOTE_GROUPS) -> DataFrame:
@@ -85,8 +91,9 @@ def sort_value(column: str) -> Column:
     return F.when(whole != 0, whole) if column in AMOUNT_COLUMNS else whole
 
 
-def _passes(screen: Screen, columns: Sequence[str], as_displayed: bool) -> Column:
-    if not keyword_terms(screen.keyword):
-        return screen.in_range(as_displayed)
-    shown = F.lower(F.concat_ws(CELL_BREAK, *display_cells(columns, PLAIN).values()))
-    return screen.in_range(as_displayed) & mentions(shown, screen.keyword)
+def _with_keyword_test(rated: DataFrame, keyword: str) -> DataFrame:
+    """Add ``_found``: whether the text that the report would show for a row holds the keyword."""
+    if not keyword_terms(keyword):
+        return rated.withColumn("_found", F.lit(True))
+    shown = F.lower(F.concat_ws(CELL_BREAK, *display_cells(rated.columns, PLAIN).values()))
+    return with_columns_once(rated, {"_shown": shown}).withColumn("_found", mentions("_shown", keyword)).drop("_shown")

@@ -1,4 +1,8 @@
-"""Help for groups that may be too large for one task."""
+"""Window aggregates for groups that may be too large for one task.
+
+Each operator uses a plain window if the largest group fits a task, and splits the groups otherwise.
+``most_rows`` is an upper bound on the size of a group, usually from :func:`largest_group`.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -12,9 +16,15 @@ Aggregate = Callable[[Column | str], Column]
 _SALTS = 1024
 
 
+def group_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The number of rows of the most frequent key and of all keys, counted with partial aggregation."""
+    largest, total = df.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    return largest or 0, total or 0
+
+
 def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows of the most frequent key, counted with partial aggregation; 0 without rows."""
-    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    """The number of rows of the most frequent key; 0 without rows."""
+    return group_sizes(df, keys)[0]
 
 
 def salt(*columns: Column | str) -> Column:
@@ -23,20 +33,23 @@ def salt(*columns: Column | str) -> Column:
 
 
 def with_group_totals(
-    df: DataFrame, keys: Sequence[str], totals: Mapping[str, tuple[Aggregate, Column | str]]
+    df: DataFrame, keys: Sequence[str], totals: Mapping[str, tuple[Aggregate, Column | str]], most_rows: int
 ) -> DataFrame:
-    """Give every row aggregates of its group without bringing the group together, as a window would.
+    """Give every row aggregates of its group. Keys must not be null.
 
     ``totals`` maps new columns to ``(aggregate, input)``, where the aggregate can combine its own partial
-    results: ``F.min``, ``F.max`` or ``F.sum``. Each salted share of a group is aggregated, the shares are
-    combined, and rows join their own share. Keys must not be null, and ``df`` is read twice.
+    results: ``F.min``, ``F.max`` or ``F.sum``. Large groups are aggregated in salted shares, the shares are
+    combined, and rows join their own share.
     """
+    group = Window.partitionBy(*keys)
+    if most_rows <= rows_per_task(df.sparkSession):
+        return df.withColumns({name: combine(value).over(group) for name, (combine, value) in totals.items()})
+
     shares = [*keys, "_salt"]
     salted = df.withColumn("_salt", salt(*df.columns))
     partial = salted.groupBy(*shares).agg(*[combine(value).alias(name) for name, (combine, value) in totals.items()])
-    group = Window.partitionBy(*keys)
     combined = partial.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
-    return salted.join(combined, shares).drop("_salt")
+    return salted.join(combined, shares).select(*df.columns, *totals)
 
 
 def with_running_total(
@@ -44,9 +57,8 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``name``: ``F.max`` or ``F.sum`` of a value over the group's earlier rows, null for the first.
 
-    ``serial`` is a unique integer column that gives the order, and ``most_rows`` the size of the largest
-    group. If that is too much for a task, groups are cut into ranges of ``serial``, and only one total per
-    range has to meet the rest of its group.
+    ``serial`` is a unique integer column that gives the order, and keys must not be null. Large groups are
+    cut into ranges of ``serial``, and only one total per range has to meet the rest of its group.
     """
 
     def over_earlier(column: Column | str, partition: Sequence[str], order: str) -> Column:

@@ -17,6 +17,8 @@ def session_builder(app_name: str = "quotesieve") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         # Recording the Python call site of every column operation makes plans ten times slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Scraped text compresses tenfold, so even a file of a few megabytes is worth several tasks.
+        .config("spark.sql.files.openCostInBytes", "1m")
         # The JVM never compiles a longer method, so a stage that would fuse into one is better left unfused.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         # Spark clears a checkpoint once no DataFrame uses it, which long-running streams rely on.

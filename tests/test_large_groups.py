@@ -15,7 +15,7 @@ from quotesieve.operators.neighbours import nearest_neighbours
 from quotesieve.operators.ranking import SortKey, with_ranks
 from quotesieve.operators.regression import fit_least_squares
 from quotesieve.operators.relational import split_by_range
-from quotesieve.operators.skew import with_group_totals
+from quotesieve.operators.skew import with_group_totals, with_running_total
 from quotesieve.operators.skyline import skyline
 from tests.support.sessions import settings
 from tests.support.tables import assert_same_rows, frame, rows_of, tuples_of
@@ -52,11 +52,19 @@ def test_ranking_shares_out_a_group_even_if_all_its_rows_tie(spark, small_tasks)
     assert max(tasks.values()) < 4000 / 5
 
 
-def test_group_totals_equal_window_totals(lopsided):
+def test_split_group_totals_equal_window_totals(lopsided, small_tasks):
     keyed, group = lopsided.where("part is not null"), Window.partitionBy("part")
-    totalled = with_group_totals(keyed, ["part"], {"n": (F.sum, F.lit(1)), "last": (F.max, "text")})
+    totalled = with_group_totals(keyed, ["part"], {"n": (F.sum, F.lit(1)), "last": (F.max, "text")}, most_rows=900)
     by_window = keyed.withColumns({"n": F.count("*").over(group), "last": F.max("text").over(group)})
-    assert_same_rows(totalled.select(*by_window.columns), by_window)
+    assert_same_rows(totalled, by_window)
+
+
+@pytest.mark.parametrize("aggregate", [F.max, F.sum])
+def test_split_running_totals_equal_window_totals(lopsided, small_tasks, aggregate):
+    keyed, value = lopsided.where("part is not null"), F.length("text") * F.col("key")
+    earlier = Window.partitionBy("part").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    running = with_running_total(keyed, ["part"], "key", "total", aggregate, value, most_rows=900)
+    assert_same_rows(running, keyed.withColumn("total", aggregate(value).over(earlier)))
 
 
 def test_range_shares_hold_every_row_once_and_in_order(lopsided):
@@ -79,7 +87,7 @@ def test_skyline_of_conflicting_costs(spark, small_tasks):
     assert tuples_of(skyline(table, "part", "key", ("x", "y", "z"))) == unbeaten
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+def test_components_of_a_long_chain_and_a_hub(spark, small_tasks):
     chain = random.Random(4).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 300)), (700, 700), (800, 801), (801, 800)]
     roots = dict(tuples_of(component_roots(frame(spark, "a long, b long", edges), "a", "b")))
