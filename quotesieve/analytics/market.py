@@ -70,9 +70,9 @@ def ratio_ranks(quotes: DataFrame) -> DataFrame:
     valued = materialized(valued.select(*_MARKET_DAY, "code", *[order[0].column for order in orders.values()]))
     most_rows = largest_group(valued, _MARKET_DAY)
 
-    ranked = with_ranks(valued, _MARKET_DAY, orders, most_rows).select(*_MARKET_DAY, "code", *orders)
-    summed = materialized(ranked).selectExpr("*", f"{' + '.join(orders)} as rank_sum")
-    overall = with_ranks(summed, _MARKET_DAY, {"overall_rank": [SortKey("rank_sum")]}, most_rows)
+    ranked = with_ranks(valued, _MARKET_DAY, orders, most_rows, scatter_ties_by="code")
+    summed = materialized(ranked.selectExpr(*_MARKET_DAY, "code", *orders, f"{' + '.join(orders)} as total"))
+    overall = with_ranks(summed, _MARKET_DAY, {"overall_rank": [SortKey("total")]}, most_rows, scatter_ties_by="code")
     sizes = valued.groupBy(*_MARKET_DAY).agg(F.count("*").alias("n"))
     return overall.join(F.broadcast(sizes), list(_MARKET_DAY)).selectExpr(
         "snapshot_date",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.functions.entities import unescaped
 from quotesieve.functions.expressions import bind
+from quotesieve.functions.nesting import gather_tables
 from quotesieve.functions.text import SPACE_PATTERN, squeezed
 
 _NAME_END = r"(?=[\s/>])"
@@ -31,8 +32,10 @@ _KEPT_TAG = rf"(<(?:table|a){_NAME_END}{_ATTRIBUTES}|</?(?:{_TABLE_PARTS}|a){_NA
 
 _ANCHOR_TAG = rf"</?a{_NAME_END}{_ATTRIBUTES}>"
 _TABLE_TAG = rf"</?table{_ATTRIBUTES}>"
-
-_TABLE = "struct<table_pos: int, depth: int, start_tag: string, content: string>"
+# A table's start or end tag and the outline after it, up to the next such tag. Each match begins where the
+# last one ended, so none can begin inside an attribute value.
+_BETWEEN_TABLE_TAGS = rf"(?:[^<]+|<(?!/?table){_ATTRIBUTES}>)*+"
+_STRETCH = rf"(?i)\G{_BETWEEN_TABLE_TAGS}({_TABLE_TAG}{_BETWEEN_TABLE_TAGS})"
 
 
 def tables(html: Column) -> Column:
@@ -41,14 +44,14 @@ def tables(html: Column) -> Column:
     ``depth`` counts the tables around one. ``content`` is the table's own part of the outline,
     without the tables nested in it; pass it to :func:`rows` or :func:`anchors`.
     """
-    stretch = rf"(?i)(?:{_TABLE_TAG}|\A)(?:[^<]+|<(?!/?table){_ATTRIBUTES}>)*+"
-    none = F.array().cast(f"array<{_TABLE}>")
-    return F.aggregate(
-        F.regexp_extract_all(_outline(html), F.lit(stretch), 0),
-        _nesting(none, none),
-        _after_stretch,
-        lambda nesting: F.sort_array(F.concat(nesting["closed"], nesting["open"])),
-    )
+
+    def described(stretch: Column, place: Column) -> Column:
+        tag = F.regexp_extract(stretch, rf"(?i)\A{_TABLE_TAG}", 0)
+        is_start, content = ~stretch.startswith("</"), F.substr(stretch, F.length(tag) + 1)
+        return F.struct(place.alias("place"), is_start.alias("is_start"), tag.alias("tag"), content.alias("content"))
+
+    stretches = F.regexp_extract_all(_outline(html), F.lit(_STRETCH), 1)
+    return gather_tables(F.transform(stretches, described))
 
 
 def tables_of_class(html: Column, css_class: str) -> Column:
@@ -108,31 +111,3 @@ def _encoded_attribute(element: Column, name: str) -> Column:
     others = rf"(?:[\s/]+|(?!{wanted})[^\s/>=]+(?:\s*=\s*{_VALUE})?)*+"
     value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
     return F.regexp_extract(element, rf"(?i)\A<[a-z]++{others}{wanted}\s*=\s*+{value}", 1)
-
-
-def _nesting(open_tables: Column, closed_tables: Column) -> Column:
-    """The tables that are open, innermost first, and those that have ended."""
-    return F.struct(open_tables.alias("open"), closed_tables.alias("closed"))
-
-
-def _after_stretch(nesting: Column, stretch: Column) -> Column:
-    """Take in one table tag and the outline that follows it up to the next one."""
-    open_tables, closed_tables = nesting["open"], nesting["closed"]
-    depth = F.size(open_tables)
-    tag = F.regexp_extract(stretch, rf"(?i)\A{_TABLE_TAG}", 0)
-    content = F.substr(stretch, F.length(tag) + 1)
-
-    begun = F.struct(depth + F.size(closed_tables) + 1, depth, tag, content).cast(_TABLE)
-    resumed = F.transform(
-        F.slice(open_tables, 2, 1), lambda outer: outer.withField("content", F.concat(outer["content"], content))
-    )
-    after_start = _nesting(F.array_prepend(open_tables, begun), closed_tables)
-    after_end = _nesting(
-        F.concat(resumed, F.slice(open_tables, 3, depth)), F.concat(closed_tables, F.slice(open_tables, 1, 1))
-    )
-    opening = F.substring(stretch, 1, len("</table"))
-    return (
-        F.when(opening.rlike(r"(?i)\A<table"), after_start)
-        .when(opening.rlike(r"(?i)\A</table"), after_end)
-        .otherwise(nesting)
-    )

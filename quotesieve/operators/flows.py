@@ -12,7 +12,7 @@ from quotesieve.functions.text import dotted_date, looks_like_date, trimmed
 from quotesieve.operators.html_tables import page_tables
 from quotesieve.operators.listings import DAY_KEYS, RUN_KEYS
 from quotesieve.operators.measures import parse_measures
-from quotesieve.operators.pages import DEFAULT_SITE, HTTP_OK, SiteLayout, flow_pages
+from quotesieve.operators.pages import DEFAULT_SITE, HTTP_OK, SiteLayout
 from quotesieve.operators.relational import first_per_key, with_columns_once
 
 MIN_CELLS = 9
@@ -46,25 +46,20 @@ def daily_flows(rows: DataFrame) -> DataFrame:
     return parse_measures(freshest_rows(real_days, ["code", "trade_date"]), FLOW_MEASURES)
 
 
-def read_flow_pages(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
-    """One row per fetch of a flow page with the texts of its first data row, null if it failed or has none."""
-    fetches = flow_pages(pages, site).selectExpr("*", f"status <=> {HTTP_OK} as answered")
-    top_row = F.when(F.col("answered"), _top_dated_row(site.flow_table_class))
-    return with_columns_once(fetches, {"top_row": top_row}).selectExpr(
-        "run_id",
-        "code",
-        "page_id",
-        "fetched_at",
-        "answered",
-        *[f"top_row[{position}] as {name}" for name, position in FLOW_CELLS.items()],
-    )
-
-
-def run_flows(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
-    """One flow record per run and requested code, from the latest fetch that was answered with success."""
-    best_first = [F.desc("answered"), F.desc("fetched_at"), F.desc("page_id")]
-    latest = first_per_key(read_flow_pages(pages, site), RUN_KEYS, best_first)
-    return _with_fallback(latest.select(*RUN_KEYS, *FLOW_CELLS))
+def with_flow_record(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
+    """Add the texts of a flow page's first data row; null if the fetch failed, has none, or has a field group."""
+    is_answered = F.expr(f"field_group is null and status = {HTTP_OK}")
+    extracted = with_columns_once(pages, {"top_row": F.when(is_answered, _top_dated_row(site.flow_table_class))})
+    return extracted.selectExpr(*pages.columns, *[f"top_row[{place}] as {name}" for name, place in FLOW_CELLS.items()])
+
+
+def run_flows(fetches: DataFrame) -> DataFrame:
+    """Of flow pages that went through :func:`with_flow_record`, each run's and code's latest successful fetch.
+
+    A code without one, or whose page has no data row, gets zeros and ``flow_missing``.
+    """
+    best_first = [F.desc(F.expr(f"status <=> {HTTP_OK}")), F.desc("fetched_at"), F.desc("page_id")]
+    return _with_fallback(first_per_key(fetches, RUN_KEYS, best_first).select(*RUN_KEYS, *FLOW_CELLS))
 
 
 def join_flows(listed: DataFrame, records: DataFrame, keys: Sequence[str] = DAY_KEYS) -> DataFrame:

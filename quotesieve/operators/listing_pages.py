@@ -45,8 +45,18 @@ LISTED_SECURITY_SCHEMA = (
 
 def parse_listing_pages(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
     """One row per fetch of a listing page, as in ``PARSED_PAGE_SCHEMA``. No page, however broken, fails."""
-    tables = listing_pages(pages, site).withColumn("content", first_table(site.listing_table_class))
-    parsed = with_columns_once(tables, {"grid": text_grid("content"), "codes": _link_codes(site)})
+    return check_listing_pages(with_listing_table(listing_pages(pages, site), site), site)
+
+
+def with_listing_table(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
+    """Add the listing table's ``grid`` of texts and its links' ``codes``; null for pages without a field group."""
+    content = F.when(F.isnotnull("field_group"), first_table(site.listing_table_class))
+    extracted = {"grid": text_grid("content"), "codes": _link_codes(site)}
+    return with_columns_once(pages.withColumn("content", content), extracted).drop("content")
+
+
+def check_listing_pages(extracted: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
+    """Pick the named rows of listing pages that went through :func:`with_listing_table`, and give each its status."""
     name_position = f"int(nullif(array_position(get(grid, 0), '{EXACT_HEADERS['name']}'), 0))"
     named_rows = f"filter(grid, (cells, index) -> index > 0 and try_element_at(cells, {name_position}) != '')"
     status = f"""
@@ -57,7 +67,7 @@ def parse_listing_pages(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> Da
              when n_named < {site.full_page_rows} then 'short'
              else 'full' end"""
     return (
-        parsed.selectExpr("*", f"{named_rows} as named_rows", f"{name_position} is not null as has_names")
+        extracted.selectExpr("*", f"{named_rows} as named_rows", f"{name_position} is not null as has_names")
         .selectExpr("*", "if(has_names, size(named_rows), null) as n_named")
         .selectExpr("*", "if(has_names, size(codes), null) as n_links")
         .selectExpr("*", f"{status} as page_status")

@@ -20,7 +20,7 @@ from quotesieve.session import materialized
 
 TILE_ROWS = 1024
 
-_QUERIES_PER_BLOCK = 128
+_QUERIES_PER_BLOCK = 64
 _MOST_BROADCAST_BOXES = 200_000
 
 

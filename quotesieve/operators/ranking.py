@@ -36,34 +36,36 @@ class SortKey(NamedTuple):
 
 
 def with_ranks(
-    df: DataFrame, groups: Sequence[str], orders: Mapping[str, Sequence[SortKey]], most_rows: int | None = None
+    df: DataFrame,
+    groups: Sequence[str],
+    orders: Mapping[str, Sequence[SortKey]],
+    most_rows: int | None = None,
+    scatter_ties_by: str | None = None,
 ) -> DataFrame:
     """Add a bigint column per order: 1 plus the number of the group's rows that sort strictly before.
 
-    An order that ends in a unique key gives row numbers. ``most_rows``, an upper bound on the size of a group,
-    can spare the count. ``df`` is read several times, mostly for its keys alone, so it has to be
-    deterministic and should be materialized if it is costly.
+    An order that ends in a unique key gives row numbers. For any other, name in ``scatter_ties_by`` a column
+    that tells tied rows apart, so that a very common value is shared out too. ``most_rows``, an upper bound
+    on the size of a group, can spare the count. ``df`` is read several times, mostly for its keys alone, so
+    it has to be deterministic and should be materialized if it is costly.
     """
     limit = rows_per_task(df.sparkSession)
-    if most_rows is None or most_rows > limit:
-        most_rows, n_rows = group_sizes(df, groups)
-        if most_rows > limit:
-            return _with_sliced_ranks(df, groups, orders, n_rows, min(math.ceil(n_rows / limit), _MOST_SLICES))
-    return df.withColumns({name: _rank(groups, order) for name, order in orders.items()})
+    is_known_small = most_rows is not None and most_rows <= limit
+    largest, n_rows = (most_rows, None) if is_known_small else group_sizes(df, groups)
+    if largest <= limit:
+        return df.withColumns({name: _rank(groups, order) for name, order in orders.items()})
 
-
-def _with_sliced_ranks(
-    df: DataFrame, groups: Sequence[str], orders: Mapping[str, Sequence[SortKey]], n_rows: int, n_slices: int
-) -> DataFrame:
+    n_samples = _SAMPLES_PER_SLICE * min(math.ceil(n_rows / limit), _MOST_SLICES)
     keys = df.select(*dict.fromkeys([*groups, *(key.column for order in orders.values() for key in order)]))
-    sample = materialized(keys.sample(fraction=min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0).repartition(1))
+    sample = materialized(keys.sample(fraction=min(1.0, n_samples / n_rows), seed=0).repartition(1))
+
+    # The rows of an odd slice all tie, so they need not meet to be ranked.
+    scatter = [F.when(F.col("_slice") % 2 == 1, salt(scatter_ties_by))] if scatter_ties_by else []
     ranked = df
     for name, order in orders.items():
         slice_no = _slice_number(sample, [*map(SortKey, groups), *order])
         ranked = _with_rows_before(ranked.withColumn("_slice", slice_no), df.withColumn("_slice", slice_no), groups)
-        # The rows of an odd slice all tie, so they need not meet to be ranked.
-        scatter = F.when(F.col("_slice") % 2 == 1, salt(*df.columns))
-        rank = _rank([*groups, "_slice", scatter], order) + or_zero("_rows_before")
+        rank = _rank([*groups, "_slice", *scatter], order) + or_zero("_rows_before")
         ranked = ranked.withColumn(name, rank).drop("_slice", "_rows_before")
     return ranked
 

@@ -43,9 +43,10 @@ def join_treasury(listed: DataFrame, lines: DataFrame, keys: Sequence[str], line
         joined = listed.join(numbered, list(keys), "left")
     else:
         # Spark cannot split the right side of a left join, so a security meets its lines block by block.
-        blocks = numbered.withColumn("_block", F.expr(f"match_no div {block_size}"))
-        per_block = listed.join(blocks.select(*keys, "_block").distinct(), list(keys), "left")
-        joined = per_block.join(blocks, [*keys, "_block"], "left")
+        blocks = F.expr(f"explode(sequence(0L, (count - 1) div {block_size})) as _block")
+        per_block = listed.join(keyed.groupBy(*keys).count().select(*keys, blocks), list(keys), "left")
+        in_blocks = numbered.selectExpr("*", f"(match_no - 1) div {block_size} as _block")
+        joined = per_block.join(in_blocks, [*keys, "_block"], "left")
     return joined.selectExpr(*listed.columns, "int(coalesce(match_no, 1)) as match_no", *SHARE_COUNTS, "treasury_ratio")
 
 

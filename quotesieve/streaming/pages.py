@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesieve.columns import FLOW_MEASURES
-from quotesieve.operators.flows import read_flow_pages
+from quotesieve.operators.flows import with_flow_record
 from quotesieve.operators.listing_pages import (
     LISTED_SECURITY_SCHEMA,
     PARSED_PAGE_SCHEMA,
@@ -13,7 +13,7 @@ from quotesieve.operators.listing_pages import (
     parse_listing_pages,
 )
 from quotesieve.operators.measures import parse_measures
-from quotesieve.operators.pages import HTTP_OK, LISTING_PAGE_KEYS, classify_pages, latest_fetch
+from quotesieve.operators.pages import HTTP_OK, LISTING_PAGE_KEYS, classify_pages, flow_pages, latest_fetch
 from quotesieve.operators.relational import spread
 from quotesieve.session import materialized
 from quotesieve.sources.stored_table import StoredTable, by_hash, by_week
@@ -62,7 +62,7 @@ class FlowIngest(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        good = read_flow_pages(spread(batch, "page_id")).where("date_text is not null")
+        good = with_flow_record(flow_pages(spread(batch, "page_id"))).where("date_text is not null")
         records = materialized(parse_measures(good, FLOW_MEASURES))
         self.table.upsert(records, lambda pages: latest_fetch(pages, ["code"]), batch_id)
 

@@ -40,13 +40,13 @@ def test_split_ranks_equal_window_ranks(lopsided, small_tasks):
         name: F.rank().over(Window.partitionBy("part").orderBy(*[key.expression() for key in order]))
         for name, order in orders.items()
     }
-    assert_same_rows(with_ranks(lopsided, ["part"], orders), lopsided.withColumns(by_window))
+    assert_same_rows(with_ranks(lopsided, ["part"], orders, scatter_ties_by="key"), lopsided.withColumns(by_window))
 
 
 def test_ranking_shares_out_a_group_even_if_all_its_rows_tie(spark, small_tasks):
     tied = spark.range(4000).selectExpr("id", "id div 4000 as part", "id div 4000 as value")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranked = with_ranks(tied, ["part"], {"rank": [SortKey("value")]})
+        ranked = with_ranks(tied, ["part"], {"rank": [SortKey("value")]}, scatter_ties_by="id")
         tasks = Counter(tuples_of(ranked, "rank", F.spark_partition_id()))
     assert {rank for rank, _ in tasks} == {1}
     assert max(tasks.values()) < 4000 / 5

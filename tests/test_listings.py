@@ -3,11 +3,11 @@
 from pyspark.sql import functions as F
 
 from quotesieve.operators.display import PLAIN, display_table
-from quotesieve.operators.flows import run_flows
+from quotesieve.operators.flows import run_flows, with_flow_record
 from quotesieve.operators.headers import rename_headers
 from quotesieve.operators.listing_pages import listed_securities, paginate, parse_listing_pages
 from quotesieve.operators.measures import with_ratios
-from quotesieve.operators.pages import DEFAULT_SITE, SiteLayout
+from quotesieve.operators.pages import DEFAULT_SITE, SiteLayout, flow_pages
 from tests.support.builders import (
     codes,
     flow_cells,
@@ -64,7 +64,8 @@ def test_flow_record_is_the_first_dated_row_of_the_latest_answer(spark):
         flow_page("wiped", oldest_first),
         flow_page("wiped", flow_html(flow_cells("2024.01.06")[:8]), minute=1),
     ]
-    assert tuples_of(run_flows(frame(spark, "crawl_pages", pages)).drop("run_id")) == [
+    fetches = with_flow_record(flow_pages(frame(spark, "crawl_pages", pages)))
+    assert tuples_of(run_flows(fetches).drop("run_id")) == [
         ("kept", "2024.01.04", "+10", "-20", "", False),
         ("wiped", None, "0", "0", "0.00", True),
     ]

@@ -46,6 +46,13 @@ def test_a_long_page_is_read_whole(spark):
     assert extracted == [(n + 1, f"{n}|xxx") for n in range(30_000)] + [(30_001, "|".join(["y"] * 20_000))]
 
 
+def test_a_page_may_hold_very_many_tables(spark):
+    html = "<table><tr><td>out" + "<table><tr><td>in</table>" * 20_000 + "side" + "<table><tr><td>deep" * 5_000
+    extracted = html_tables.extract_all_tables(frame(spark, "crawl_pages", [listing_page(html)]))
+    expected = [(0, "outside"), *[(1, "in")] * 20_000, *((depth, "deep") for depth in range(1, 5_001))]
+    assert [row[1:] for row in tuples_of(extracted, "table_pos", "depth", "row_text")] == expected
+
+
 def test_visible_text_is_what_a_reader_sees(spark):
     cases = {
         '<a href="x>y">R&amp;D <b>Labs</b></a>': "R&D Labs",
