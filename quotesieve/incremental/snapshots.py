@@ -26,18 +26,22 @@ class SnapshotHistory:
         self.snapshots = StoredTable(spark, f"{folder}/snapshots", _SNAPSHOT_SCHEMA, by_week("started_at"))
         self.finished_runs = StoredTable(spark, f"{folder}/finished_runs", "run_id bigint, attempt int", "attempt")
 
-    def load(self, runs: DataFrame, pages: DataFrame, files: DataFrame) -> None:
-        """Load those of the runs that are not finished yet, as the next attempt."""
+    def load(self, runs: DataFrame, pages: DataFrame, files: DataFrame, weeks_per_commit: int = 8) -> None:
+        """Load those of the runs that are not finished yet, as the next attempt.
+
+        The oldest weeks go first, a few at a time, so a stop costs no more than the work on those.
+        """
         attempt = len(filesystem.list_names(self._spark, self._attempts_folder)) + 1
         filesystem.create_text(self._spark, f"{self._attempts_folder}/{attempt}", "")
 
         pending = materialized(runs.join(self.finished_runs.read(), "run_id", "left_anti"))
-        weeks = self.snapshots.parts_of(pending)
-        if not weeks:
-            return
-        other_runs = self.snapshots.read(weeks).join(pending, "run_id", "left_anti")
-        self.snapshots.replace(other_runs.unionByName(snapshot_of_runs(pending, pages, files)), weeks)
-        self.finished_runs.append(pending.withColumn("attempt", F.lit(attempt)))
+        pending_weeks = sorted(self.snapshots.parts_of(pending), key=int)
+        for first in range(0, len(pending_weeks), weeks_per_commit):
+            weeks = pending_weeks[first : first + weeks_per_commit]
+            due = self.snapshots.falling_into(pending, weeks)
+            other_runs = self.snapshots.read(weeks).join(due, "run_id", "left_anti")
+            self.snapshots.replace(other_runs.unionByName(snapshot_of_runs(due, pages, files)), weeks)
+            self.finished_runs.append(due.withColumn("attempt", F.lit(attempt)))
 
     def run_totals(self) -> DataFrame:
         """One row per finished run: the attempt that finished it and totals of its stored rows."""

@@ -44,8 +44,8 @@ def with_ratios(df: DataFrame, names: Sequence[str] = tuple(RATIO_FORMULAS)) ->
     line can have matched.
     """
     present = set(df.columns)
-    absent = {name: present.issuperset(RATIO_FORMULAS[name][1]) for name in names if name not in present}
-    return df.withColumns({name: _ratio(name, has_inputs) for name, has_inputs in absent.items()})
+    wanted = [name for name in names if name not in present]
+    return df.withColumns({name: _ratio(name, present.issuperset(RATIO_FORMULAS[name][1])) for name in wanted})
 
 
 @built_once

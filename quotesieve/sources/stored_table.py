@@ -72,6 +72,10 @@ class StoredTable:
         """The parts that the rows fall into."""
         return {str(row[0]) for row in rows.selectExpr(self._part).distinct().collect()}
 
+    def falling_into(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+        """Those of the rows that fall into the given parts."""
+        return rows.where(f"{self._part} in ({', '.join(parts)})")
+
     def replace(self, rows: DataFrame, parts: Collection[str], batch_id: int | None = None) -> None:
         """Take the given parts out and put the rows in, as one commit."""
         last = self._last_commit()

@@ -67,7 +67,7 @@ def test_a_table_refuses_another_division(spark, table, tmp_path):
 
 
 def test_backfill_replaces_a_half_written_run(spark, tmp_path):
-    runs = frame(spark, "crawl_runs", [run(1), run(2)])
+    runs = frame(spark, "crawl_runs", [run(1), run(2, hour=24 * 7)])
     pages = frame(spark, "crawl_pages", [listing_page(listing_html(["A", "B"]), run_id=run_id) for run_id in (1, 7)])
     files = frame(spark, "treasury_files", [])
     history = SnapshotHistory(spark, str(tmp_path))
@@ -76,7 +76,7 @@ def test_backfill_replaces_a_half_written_run(spark, tmp_path):
     assert (history.snapshots.read().count(), history.finished_runs.read().count()) == (2, 0)
 
     for _ in range(2):
-        SnapshotHistory(spark, str(tmp_path)).load(runs, pages, files)
+        SnapshotHistory(spark, str(tmp_path)).load(runs, pages, files, weeks_per_commit=1)
         assert tuples_of(history.run_totals(), "run_id", "attempt", "n_rows") == [(1, 2, 2), (2, 2, 0)]
 
 
