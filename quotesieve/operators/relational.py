@@ -61,12 +61,10 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     return df.withColumn("_once", F.array(row)).select("*", F.inline_outer("_once")).drop("_once")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Share a scan out among all cores before costly per-row work, if it has too few splits to occupy them.
 
     Markup compresses so well that a file of one split can mean much parsing. Large inputs are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or 2 * df.rdd.getNumPartitions() > cores:
-        return df
-    return df.repartition(cores, key)
+    return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores)

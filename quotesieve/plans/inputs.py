@@ -9,12 +9,12 @@ from quotesieve.sources.tables import read_optional_table, read_table
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pages, shared out among all cores."""
-    return spread(read_table(spark, data_dir, "crawl_pages"), "page_id")
+    return spread(read_table(spark, data_dir, "crawl_pages"))
 
 
 def read_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of published reports, shared out among all cores."""
-    return spread(read_table(spark, data_dir, "report_rows"), "row_id")
+    return spread(read_table(spark, data_dir, "report_rows"))
 
 
 def read_treasury_files(spark: SparkSession, data_dir: str, treasury_dir: str | None = None) -> DataFrame:

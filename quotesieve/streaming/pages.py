@@ -37,7 +37,7 @@ class ListingIngest(StreamingJob):
         self.table = StoredTable(spark, f"{folder}/listings", LISTED_SECURITY_SCHEMA, part)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialized(parse_listing_pages(spread(batch, "page_id")))
+        arrived = materialized(parse_listing_pages(spread(batch)))
         parts = self._pages.upsert(arrived, lambda pages: latest_fetch(pages, LISTING_PAGE_KEYS), batch_id)
         if parts:
             runs = arrived.select("run_id").distinct()
@@ -62,7 +62,7 @@ class FlowIngest(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        good = with_flow_record(flow_pages(spread(batch, "page_id"))).where("date_text is not null")
+        good = with_flow_record(flow_pages(spread(batch))).where("date_text is not null")
         records = materialized(parse_measures(good, FLOW_MEASURES))
         self.table.upsert(records, lambda pages: latest_fetch(pages, ["code"]), batch_id)
 

@@ -1,12 +1,15 @@
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
 
 from quotesieve.session import ROWS_PER_TASK, session_builder
 from tests.support import awkward
+from tests.support.crashes import create_text_or_crash
 from tests.support.sessions import settings
 from tests.support.tables import load_tables, rows_of, save_tables
 
@@ -69,26 +72,48 @@ def run_sql(data_dir):
     return lambda sql: connection.sql(sql).to_arrow_table().to_pylist()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def crashable_commits():
+    with patch("quotesieve.sources.filesystem.create_text", create_text_or_crash):
+        yield
+
+
 @pytest.fixture(scope="session")
-def job_runs(request, spark, data_dir):
-    """Run the ``job`` of every selected test that asks for a ``result``, several at a time.
+def side_by_side(request, spark, data_dir, tmp_path_factory):
+    """Do the Spark work of all selected tests that use this fixture, several at a time, each in its own session.
 
     On small tables a job mostly waits for planning and scheduling, so one alone leaves the cores idle.
+    For a test that asks for a ``result`` the work is its ``job``. For any other it is the whole test, which
+    may take ``spark``, ``tmp_path``, ``small_tasks`` and its parameters.
     """
 
-    def run(test):
+    def work(test, folder):
         session = spark.newSession()
+        given = test.callspec.params if hasattr(test, "callspec") else {}
         with settings(session, SMALL_TASKS if "small_tasks" in test.fixturenames else {}):
-            return rows_of(test.callspec.params["job"](session, data_dir))
+            if "result" in test.fixturenames:
+                return rows_of(given["job"](session, data_dir))
+            given = given | {"spark": session, "tmp_path": folder, "small_tasks": None}
+            return test.function(**{name: given[name] for name in inspect.signature(test.function).parameters})
 
+    tests = [test for test in reversed(request.session.items) if "side_by_side" in test.fixturenames]
     with ThreadPoolExecutor(max_workers=6) as pool:
-        return {test: pool.submit(run, test) for test in request.session.items if "result" in test.fixturenames}
+        return {test: pool.submit(work, test, tmp_path_factory.mktemp("work")) for test in tests}
 
 
 @pytest.fixture
-def result(request, job_runs, job):
+def result(request, side_by_side, job):
     """The rows that the test's ``job`` parameter gives on ``data_dir``."""
-    return job_runs[request.node].result()
+    return side_by_side[request.node].result()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has already run side by side with others."""
+    if "side_by_side" in pyfuncitem.fixturenames and "result" not in pyfuncitem.fixturenames:
+        pyfuncitem.funcargs["side_by_side"][pyfuncitem].result()
+        return True
+    return None
 
 
 @pytest.fixture

@@ -1,23 +1,27 @@
 """Make a job die at the worst moment: after a stored table's files are written, before they are committed."""
 
 from contextlib import contextmanager
-from unittest.mock import patch
 
-from quotesieve.sources import filesystem
+from quotesieve.sources.filesystem import create_text
+
+_doomed_folders = set()
 
 
 class SimulatedCrash(Exception):
     pass
 
 
-@contextmanager
-def crash_on_commit(table_name):
-    create_text = filesystem.create_text
+def create_text_or_crash(spark, path, content):
+    """Stands in for ``filesystem.create_text`` throughout the tests."""
+    if path.rpartition("/commits/")[0] in _doomed_folders:
+        raise SimulatedCrash(path)
+    create_text(spark, path, content)
 
-    def failing(spark, path, content):
-        if f"/{table_name}/commits/" in path:
-            raise SimulatedCrash(table_name)
-        create_text(spark, path, content)
 
-    with patch.object(filesystem, "create_text", failing):
+@contextmanager
+def crash_on_commit(table_folder):
+    _doomed_folders.add(str(table_folder))
+    try:
         yield
+    finally:
+        _doomed_folders.remove(str(table_folder))

@@ -73,6 +73,7 @@ def test_range_shares_hold_every_row_once_and_in_order(lopsided):
     assert [key for share in shares for (key,) in share] == list(range(900))
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_skyline_of_conflicting_costs(spark, small_tasks):
     chance = random.Random(2)
     pairs = (chance.choices(range(12), k=2) for _ in range(400))
@@ -87,6 +88,7 @@ def test_skyline_of_conflicting_costs(spark, small_tasks):
     assert tuples_of(skyline(table, "part", "key", ("x", "y", "z"))) == unbeaten
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_components_of_a_long_chain_and_a_hub(spark, small_tasks):
     chain = random.Random(4).sample(range(60), 60)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 300)), (700, 700), (800, 801), (801, 800)]
@@ -95,6 +97,7 @@ def test_components_of_a_long_chain_and_a_hub(spark, small_tasks):
 
 
 @pytest.mark.parametrize(("n_points", "tile_rows"), [(600, 20), (4, 2), (1, 20)])
+@pytest.mark.usefixtures("side_by_side")
 def test_neighbours_are_exact_across_tiles(spark, n_points, tile_rows):
     points = np.random.default_rng(0).normal(size=(n_points, 3)) ** 3
     points[: n_points // 3] = points[0]
@@ -111,6 +114,7 @@ def test_neighbours_are_exact_across_tiles(spark, n_points, tile_rows):
         assert row["distance"] == pytest.approx(nearest[own, row["place"] - 1])
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_kmeans_finds_planted_groups_however_the_input_is_partitioned(spark):
     chance = np.random.default_rng(1)
     planted = chance.integers(4, size=1500)
@@ -125,6 +129,7 @@ def test_kmeans_finds_planted_groups_however_the_input_is_partitioned(spark):
     assert [cluster_no for _, cluster_no, _ in whole] == [numbers[group] for group in planted]
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_kmeans_gives_a_tiny_distant_group_its_own_cluster(spark):
     crowds = [(key, key % 2 + key / 1e7) for key in range(3000)]
     table = frame(spark, "id long, x double", [*crowds, (3000, -1.0), (3001, -1.01)])

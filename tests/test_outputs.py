@@ -34,6 +34,7 @@ def column(path, name):
     return sorted(pq.read_table(path)[name].to_pylist())
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_publishing_writes_reports_and_logs_and_a_rerun_replaces_them(spark, tmp_path):
     output = tmp_path / "output"
 
@@ -88,6 +89,7 @@ def test_a_snapshot_without_treasury_source_is_saved_and_can_be_screened(spark,
     assert column(tmp_path / "screen", "code") == ["B"]
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path):
     def build(price, listed_days, days):
         rows = [listing_row("A", snapshot_date=day(number), price=price) for number in listed_days]
@@ -105,6 +107,7 @@ def test_a_changed_schema_is_reported(spark, tmp_path):
         read_checked_table(spark, str(tmp_path), "crawl_runs")
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_treasury_files_in_a_folder_give_the_same_rows_in_every_encoding(spark, tmp_path):
     def content(note):
         return f'비고,{TREASURY_HEADER}\r\n"{note},\r\n",123,"1,000",4000\r\n'
@@ -122,6 +125,7 @@ def test_treasury_files_in_a_folder_give_the_same_rows_in_every_encoding(spark,
     assert read_csv_folder(spark, str(tmp_path / "nowhere")).isEmpty()
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_any_job_runs_from_the_command_line(spark, tmp_path):
     data_dir = save_tables(tmp_path / "data", crawl_pages=[listing_page("<p>busy"), listing_page(listing_html(["A"]))])
     cli.main(["run", "page_count_gate", data_dir, "--output-dir", str(tmp_path)])

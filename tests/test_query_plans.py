@@ -24,7 +24,7 @@ def plan_of(spark, sample_dir, capsys):
 @pytest.fixture
 def large_input(monkeypatch):
     """Plan as for an input with enough splits, which is not shared out first."""
-    monkeypatch.setattr("quotesieve.plans.inputs.spread", lambda table, key: table)
+    monkeypatch.setattr("quotesieve.plans.inputs.spread", lambda table: table)
 
 
 @pytest.mark.parametrize(

@@ -66,12 +66,13 @@ def test_a_table_refuses_another_division(spark, table, tmp_path):
         StoredTable(spark, str(tmp_path), SCHEMA, part="key div 2").read()
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_backfill_replaces_a_half_written_run(spark, tmp_path):
     runs = frame(spark, "crawl_runs", [run(1), run(2, hour=24 * 7)])
     pages = frame(spark, "crawl_pages", [listing_page(listing_html(["A", "B"]), run_id=run_id) for run_id in (1, 7)])
     files = frame(spark, "treasury_files", [])
     history = SnapshotHistory(spark, str(tmp_path))
-    with crash_on_commit("finished_runs"), pytest.raises(SimulatedCrash):
+    with crash_on_commit(tmp_path / "finished_runs"), pytest.raises(SimulatedCrash):
         history.load(runs, pages, files)
     assert (history.snapshots.read().count(), history.finished_runs.read().count()) == (2, 0)
 
@@ -80,6 +81,7 @@ def test_backfill_replaces_a_half_written_run(spark, tmp_path):
         assert tuples_of(history.run_totals(), "run_id", "attempt", "n_rows") == [(1, 2, 2), (2, 2, 0)]
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_only_a_newer_run_with_rows_replaces_the_current_snapshot(spark, tmp_path):
     listed = {1: ["A", "B"], 2: ["late"], 4: ["B", "C"]}
     pages = frame(spark, "crawl_pages", [listing_page(listing_html(listed[key]), run_id=key) for key in listed])
@@ -90,7 +92,7 @@ def test_only_a_newer_run_with_rows_replaces_the_current_snapshot(spark, tmp_pat
 
     refresh(run(1, hour=5))
     refresh(run(1, hour=5), run(2, hour=1), run(3, hour=9))
-    with crash_on_commit("current_snapshots"), pytest.raises(SimulatedCrash):
+    with crash_on_commit(tmp_path / "current_snapshots"), pytest.raises(SimulatedCrash):
         refresh(run(4, hour=6))
     assert tuples_of(current.snapshots.read(), "run_id", "code") == [(1, "A"), (1, "B")]
 
@@ -98,6 +100,7 @@ def test_only_a_newer_run_with_rows_replaces_the_current_snapshot(spark, tmp_pat
     assert tuples_of(current.snapshots.read(), "run_id", "code") == [(4, "B"), (4, "C")]
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_flow_history_takes_batches_in_any_order_and_twice(spark, tmp_path):
     early = [flow_row("A", flow_cells(text, inst="1")) for text in ("2023.12.31", "2024.01.01", "2024.02.30")]
     late = [flow_row("A", flow_cells("2024.01.01", inst=""), snapshot_date=day(7))]
@@ -108,6 +111,7 @@ def test_flow_history_takes_batches_in_any_order_and_twice(spark, tmp_path):
     assert tuples_of(history.quarantine.read(), "date_text") == [("2024.02.30",)]
 
 
+@pytest.mark.usefixtures("side_by_side")
 def test_late_quotes_split_and_join_name_versions(spark, tmp_path):
     names = {"split": "aaa", "joined": "aba", "untouched": "ab"}
     first = [quote(code, day_no, name=name) for code, days in names.items() for day_no, name in enumerate(days)]

@@ -16,6 +16,8 @@ from tests.support.builders import codes, listing_html, listing_page
 from tests.support.crashes import crash_on_commit
 from tests.support.tables import arrow_table, assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def deliver(inbox, name, rows):
     folder = inbox / name
@@ -54,7 +56,7 @@ def by_sql(sql):
     ],
 )
 def test_stream_survives_disorder_and_a_crash(spark, tmp_path, job_type, arrival_order, crashing_table, batch_result):
-    tables, inbox = awkward.tables(), tmp_path / "inbox"
+    tables, inbox, folder = awkward.tables(), tmp_path / "inbox", tmp_path / "job"
 
     def deliver_third(index):
         for name in job_type.inputs:
@@ -62,14 +64,14 @@ def test_stream_survives_disorder_and_a_crash(spark, tmp_path, job_type, arrival
             deliver(inbox, name, rows[index * len(rows) // 3 : (index + 1) * len(rows) // 3])
 
     def drain():
-        job = job_type(spark, str(tmp_path / "job"))
+        job = job_type(spark, str(folder))
         job.start(str(inbox), files_per_batch=1).awaitTermination()
         return job.table.read()
 
     deliver_third(0)
     drain()
     deliver_third(1)
-    with crash_on_commit(crashing_table), pytest.raises(StreamingQueryException, match="SimulatedCrash"):
+    with crash_on_commit(folder / crashing_table), pytest.raises(StreamingQueryException, match="SimulatedCrash"):
         drain()
     drain()
     deliver_third(2)
