@@ -13,12 +13,14 @@ from quotesieve.plans import extraction, snapshots
 from quotesieve.sources.encoded_csv import read_csv_folder
 from quotesieve.sources.html_export import read_html_rows, write_html_tables
 from quotesieve.sources.tables import SchemaError, read_checked_table
+from quotesieve.streaming.quotes import ScreenAlerts
 from tests.support.builders import (
     TREASURY_HEADER,
     day,
     listing_html,
     listing_page,
     listing_row,
+    quote,
     run,
     treasury_file,
 )
@@ -133,6 +135,19 @@ def test_any_job_runs_from_the_command_line(spark, tmp_path):
     assert column(tmp_path / "rejected_pages", "page_status") == ["no_table"]
 
 
+@pytest.mark.usefixtures("side_by_side")
+def test_a_stream_drains_its_inbox_from_the_command_line(spark, tmp_path):
+    save_tables(tmp_path / "inbox" / "daily_quotes", daily_quotes=[quote("A"), quote("A", 1, per=99.0)])
+    cli.main(["stream", "alerts", f"{tmp_path}/inbox", f"{tmp_path}/job"])
+    alerts = ScreenAlerts(spark, f"{tmp_path}/job").table.read()
+    assert tuples_of(alerts, "alert_no", "alert") == [(1, "enter"), (2, "exit")]
+
+
+def test_the_command_line_lists_the_jobs(capsys):
+    cli.main(["jobs"])
+    assert "publish_market_report     Publish each" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("argument", "complaint"),
     [("--bound=roe=1:2", "cannot bound"), ("--bound=per", "not like"), ("--sort=x", "cannot sort")],
