@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotesieve.operators.skew import with_group_totals
-from quotesieve.session import new_folder
-from quotesieve.sources.outputs import save_table
+from quotesieve.session import staged
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -48,4 +47,4 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _settled(links: DataFrame) -> DataFrame:
     # A written table has its true size. A checkpoint would keep Spark's estimate, which each pass multiplies.
-    return save_table(links.distinct(), new_folder(links.sparkSession, "components"), "links")
+    return staged(links.distinct())

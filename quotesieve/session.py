@@ -1,13 +1,15 @@
-"""The Spark session, the library's one setting, and the shared folder for intermediate results."""
+"""The Spark session, the library's settings, and the shared folders for intermediate and unaddressed results."""
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.quotesieve.rowsPerTask"
+WORK_DIR = "spark.quotesieve.workDir"
+
 _DEFAULT_ROWS_PER_TASK = 500_000
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def session_builder(app_name: str = "quotesieve") -> SparkSession.Builder:
@@ -32,22 +34,45 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor, and cut its lineage."""
-    _shared_folder(df.sparkSession)
+    """Compute ``df`` once into the checkpoint folder, where it outlives any executor, and cut its lineage."""
+    _checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Like :func:`materialized`, but as a Parquet table, which suits the large steps of a batch job.
+
+    Later steps read only the columns that they need, and the planner knows the table's true size. The shuffle
+    files behind it are released at once, so a job needs the disk of its largest step rather than of all.
+    """
+    spark = df.sparkSession
+    path = f"{_checkpoint_folder(spark)}/table-{uuid.uuid4().hex}"
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was not told where to write."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the work folder, for the results of a job that was not told where to write."""
+    return f"{_work_folder(spark)}/results/{purpose}-{uuid.uuid4().hex}"
+
+
+def _work_folder(spark: SparkSession) -> str:
+    return spark.conf.get(WORK_DIR, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/quotesieve"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    """This application's own folder below ``spark.checkpoint.dir``."""
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """This application's own folder below ``spark.checkpoint.dir`` or, if that is unset, below the work folder."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quotesieve-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            folder = f"{_work_folder(spark)}/checkpoints"
+            if folder.startswith("file:") and not re.fullmatch(r"local(\[.*])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()

@@ -22,6 +22,21 @@ def has_entries(spark: SparkSession, folder: str) -> bool:
     return any(_visible_names(spark, folder))
 
 
+def claim_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder for new files and return its full URI. Raise ``FileExistsError`` if it already holds any."""
+    if has_entries(spark, folder):
+        raise FileExistsError(folder)
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    return qualified(spark, folder)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -74,7 +74,16 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, plan_of, job):
     assert 0 < max(map(int, sizes)) < 8000
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/on/one/machine"})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.new_folder(SimpleNamespace(sparkContext=context, conf={}), "work")
+        session.materialized(SimpleNamespace(sparkSession=cluster))
+
+
+def test_results_lie_in_the_work_folder_and_not_among_the_checkpoints(spark, tmp_path):
+    assert session.staged(spark.range(3)).count() == 3
+    checkpoints = spark.sparkContext.getCheckpointDir().rpartition("/")[0]
+    assert not session.new_folder(spark, "work").startswith(checkpoints)
+    with settings(spark, {session.WORK_DIR: str(tmp_path)}):
+        assert session.new_folder(spark, "work").startswith(f"{tmp_path}/results/work-")
