@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,12 @@ ID_TYPE = "<u4"
 ENCODING_BLOCK_BYTES = 4 << 20
 
 _REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 250
+_WORDS_PER_CALL = 2_000
 _MARKER = " vs"
-_PROBE = "It's one,  two.\n\nÉté 42  x\ty 三 <b> 's.. end \n"
+_PROBE = "It's one,  two.\n\nÉté 42  x\ty 三 <b> 's.. end \n" + "".join(f"ab{mark}s {mark}" for mark in punctuation)
+
+# What a byte can be, as flags: a letter, the start of anything but white space, a punctuation mark, a blank.
+_LETTER, _VISIBLE, _MARK, _BLANK = 1, 2, 4, 8
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,6 +47,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        added_tokens = self._tokenizer.get_added_tokens_decoder().values()
+        self._byte_kinds = _byte_kinds([token.content for token in added_tokens])
         self._capacity = remembered_words
         self._words = pa.array([], pa.binary())
         self._ids, self._bounds = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
@@ -57,12 +63,15 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = from_binary(texts, np.uint8)
-        cuts = _safe_cuts(data, text_bounds)
+        cuts = _safe_cuts(self._kinds(data), text_bounds)
         words = to_binary(data, cuts).dictionary_encode()
         entries = self._entries(words.dictionary)
         ids, bounds = from_binary(to_binary(self._ids, self._bounds).take(entries).take(words.indices), ID_TYPE)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
+    def _kinds(self, data: np.ndarray) -> np.ndarray:
+        return np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
+
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of some distinct words is remembered, after learning the new ones."""
         while len(self._words) > self._capacity or self._words.nbytes > 32 * self._capacity:
@@ -74,7 +83,9 @@ class Encoder:
         found = pc.index_in(self._words, value_set=words)
         entries = np.full(len(words), -1)
         entries[found.drop_null().to_numpy()] = np.flatnonzero(np.asarray(found.is_valid()))
-        has_blank = np.asarray(pc.match_substring_regex(words, r"^[ \n][A-Za-z\xC3-\xE0\xE4-\xF4]"))
+        data, bounds = from_binary(words, np.uint8)
+        first, second = (self._kinds(data.take(bounds[:-1] + place, mode="clip")) for place in (0, 1))
+        has_blank = (first == _BLANK) & (second & _VISIBLE != 0) & (np.diff(bounds) > 1)
         chained, alone = np.flatnonzero((entries < 0) & has_blank), np.flatnonzero((entries < 0) & ~has_blank)
         new = np.concatenate([chained, alone])
         entries[new] = len(self._words) + np.arange(len(new))
@@ -123,15 +134,27 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Enc
     return encoder
 
 
-def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Byte offsets that no token spans: before the blank that precedes a word, and between a word and its stop."""
-    this, after = data[:-1], data[1:]
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    # The UTF-8 lead bytes C2 and E1 to E3 may begin white space.
-    opens_word = is_letter[1:] | ((after >= 0xC3) & (after - np.uint8(0xE1) > 2))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: len(this)] = ((this == ord(" ")) | (this == ord("\n"))) & opens_word
+def _byte_kinds(added_tokens: list[str]) -> bytes:
+    """The flags of each byte. Those that would allow a cut inside an added token, or just before one, are left off."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[list((ascii_letters + digits + punctuation).encode())] = _VISIBLE
+    # Of the UTF-8 lead bytes, C2 and E1 to E3 may begin white space.
+    kinds[0xC3:0xE1] = kinds[0xE4:] = _VISIBLE
+    kinds[list(ascii_letters.encode())] |= _LETTER
+    kinds[list(punctuation.encode())] |= _MARK
+    for token in map(str.encode, added_tokens):
+        kinds[list(token)] &= _LETTER | _VISIBLE
+        kinds[[word[0] for word in token.split()]] &= _LETTER
+    kinds[list(b" \n")] = _BLANK
+    return kinds.tobytes()
+
+
+def _safe_cuts(kinds: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Byte offsets that no token spans: before the last blank ahead of a word, and between a letter and a mark."""
+    this, after = kinds[:-1], kinds[1:]
+    is_cut = np.zeros(len(kinds) + 1, bool)
+    is_cut[: len(this)] = (this == _BLANK) & (after & _VISIBLE != 0)
     is_cut[text_bounds[text_bounds > 0] - 1] = False
-    is_cut[1 : len(data)] |= is_letter[:-1] & ((after == ord(".")) | (after == ord(",")))
+    is_cut[1 : len(kinds)] |= (this & _LETTER != 0) & (after & _MARK != 0)
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
