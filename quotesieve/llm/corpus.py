@@ -53,11 +53,16 @@ def unused_name(df: DataFrame) -> str:
     return name
 
 
+def unbroadcast(side: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus. It is never broadcast, so a trial run has the plan of a full one."""
+    return side.hint("merge")
+
+
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``key``. Documents without one get nulls."""
     key = unused_name(docs)
     rows = docs.drop(*findings.drop("key").columns).withColumn(key, document_key())
-    return rows.join(findings.withColumnRenamed("key", key), key, "left").drop(key)
+    return rows.join(unbroadcast(findings.withColumnRenamed("key", key)), key, "left").drop(key)
 
 
 def with_measures(docs: DataFrame, measure: Callable[[pa.Array], Mapping[str, np.ndarray]], schema: str) -> DataFrame:

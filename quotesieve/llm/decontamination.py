@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.functions.expressions import bind
-from quotesieve.llm.corpus import attach, keyed_texts, whole_text
+from quotesieve.llm.corpus import attach, keyed_texts, unbroadcast, whole_text
 from quotesieve.llm.spans import covered_count, merged_spans, spans_or_none
 from quotesieve.session import staged
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java looks single characters up in a table, but tries ranges one by one.
+SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]"
 
 # A table of this many rows of three numbers is broadcast; a longer one is joined through a shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -28,9 +28,9 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``n_words``, ``hit_spans`` (maximal, of words), ``item_ids`` (sorted), ``n_hit`` and ``contaminated``.
 
-    ``benchmark`` has ``item_id, text``. Words match ``WORD`` after A-Z are lower-cased. A window is ``window``
-    consecutive words of an item, or all of a shorter item. A document's word is hit if it lies in any occurrence
-    of a window. ``shingle`` and ``broadcast_rows`` affect only the cost.
+    ``benchmark`` has ``item_id, text``. Words lie between ``SEPARATORS``, with A-Z lower-cased. A window is
+    ``window`` consecutive words of an item, or all of a shorter item. A document's word is hit if it lies in any
+    occurrence of a window. ``shingle`` and ``broadcast_rows`` affect only the cost.
 
     Null and empty texts have no words: such an item matches nothing, and such a document is clean. A window that
     several items share names them all, a repeated item counts once, and an item with a null id hits words without
@@ -48,7 +48,7 @@ def find_contamination(
     items = named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     findings = staged(merged_spans(hits, "hit_spans").join(items, "key"))
 
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(WORD)).cast("long"))
+    counted = docs.withColumn("n_words", F.size(_split(whole_text())).cast("long"))
     return attach(counted, findings).withColumns(
         {
             "hit_spans": spans_or_none("hit_spans"),
@@ -59,8 +59,20 @@ def find_contamination(
     )
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, SEPARATORS), "")
+
+
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    return _split(F.translate(whole_text(), ascii_uppercase, ascii_lowercase))
+
+
+def _folded_words(text: str) -> Column:
+    """Words for the filter: all letters lower-cased, which is faster and equates whatever :func:`_words` equates.
+
+    The two replacements undo the parts of lower-casing that depend on a letter's neighbours or on the locale.
+    """
+    return _split(F.replace(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")), F.lit("ı"), F.lit("i")))
 
 
 def _runs(words: Column, width: int) -> Column:
@@ -81,7 +93,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _candidates(texts: DataFrame, windows: DataFrame, shingle: int, broadcast_rows: int) -> DataFrame:
     """``key, places``: the spans of a document that hold some window's rarest shingle at the right offset."""
-    words = F.split("phrase", " ")
+    words = _folded_words("phrase")
     phrases = windows.select("phrase").distinct().withColumn("length", F.size(words))
     runs = phrases.select("*", F.posexplode(_runs(words, shingle)).alias("offset", "words"))
     shingles = staged(runs.select("phrase", "length", "offset", F.xxhash64("words").alias("shingle")))
@@ -112,7 +124,7 @@ def _corpus_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     def hashes(width: int) -> Column:
         return F.transform(words, lambda word, at: F.xxhash64(word, *[F.get(words, at + n) for n in range(1, width)]))
 
-    split = texts.select("key", _words().alias("words")).withColumn("n_words", F.size(words))
+    split = texts.select("key", _folded_words("text").alias("words")).withColumn("n_words", F.size(words))
     exploded = split.select("key", "n_words", F.posexplode(F.concat(*map(hashes, widths))).alias("index", "shingle"))
     return exploded.select("key", "n_words", (F.col("index") % F.col("n_words")).alias("position"), "shingle")
 
@@ -127,5 +139,5 @@ def _verified(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> Da
 
         return F.transform("places", with_phrase)
 
-    quoted = texts.join(candidates, "key").select("key", F.inline(bind(_words(), quote)))
+    quoted = texts.join(unbroadcast(candidates), "key").select("key", F.inline(bind(_words(), quote)))
     return quoted.join(windows, "phrase", "left_semi")
