@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotesieve.llm.corpus import unbroadcast
 from quotesieve.llm.task_files import create_file, open_file
 from quotesieve.llm.warc_format import Gap, Record, hex_digest, record_bytes, salvage, split_http
 from quotesieve.llm.words import text_blocks
@@ -120,7 +121,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     large = payloads.where(F.length("payload") >= min_revisit_bytes)
     groups = large.groupBy("digest").agg(first, F.count("*").alias("n"))
     # As a table of its own this side leaves the join free to split a payload that a third of the pages share.
-    joined = payloads.join(staged(groups.where("n > 1").drop("n")), "digest", "left")
+    joined = payloads.join(unbroadcast(staged(groups.where("n > 1").drop("n"))), "digest", "left")
     is_original = F.col("page_id").eqNullSafe(F.col("original.page_id"))
     return joined.withColumn("original", F.when(~is_original, F.col("original")))
 
