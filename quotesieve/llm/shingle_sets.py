@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotesieve.llm.words import bounds_of, owners, ranges, rolling_hashes, split_words, sums
+from quotesieve.llm.words import bounds_of, ranges, rolling_hashes, split_words, sums
 
 
 class ShingleSet(NamedTuple):
