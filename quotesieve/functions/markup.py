@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.functions.entities import unescaped
 from quotesieve.functions.expressions import bind
-from quotesieve.functions.nesting import gather_tables
+from quotesieve.functions.nesting import gather_first_table, gather_tables
 from quotesieve.functions.text import SPACE_PATTERN, squeezed
 
 _NAME_END = r"(?=[\s/>])"
@@ -23,12 +23,17 @@ _VALUE = r"""(?:"[^"]*"?|'[^']*'?|[^\s>]*)"""
 _ATTRIBUTES = rf"(?:[^>=]+|=\s*{_VALUE})*+"
 _TAG = rf"/?[a-z][^\s/>]*+{_ATTRIBUTES}>?"
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
-_UNSHOWN = rf"(?<unshown>script|style|title|textarea){_NAME_END}{_ATTRIBUTES}.*?(?:</\k<unshown>{_NAME_END}[^>]*>?|\z)"
+_UNSHOWN = rf"(?<unshown>script|style){_NAME_END}{_ATTRIBUTES}.*?(?:</\k<unshown>{_NAME_END}[^>]*>?|\z)"
 _DECLARATION = r"[!?/][^>]*>?"
 _ANY_MARKUP = f"{_COMMENT}|{_UNSHOWN}|{_TAG}|{_DECLARATION}"
 
-_TABLE_PARTS = "t[dhr]|table|tbody|thead|tfoot|caption|colgroup|col"
-_KEPT_TAG = rf"(<(?:table|a){_NAME_END}{_ATTRIBUTES}|</?(?:{_TABLE_PARTS}|a){_NAME_END}){_ATTRIBUTES}(>)"
+# The end tags of captions and columns end no row or cell, so they are not kept.
+_TABLE_PARTS = "/?(?:t[dhr]|table|tbody|thead|tfoot|a)|caption|colgroup|col"
+_KEPT_TAG = rf"(<(?:table|a){_NAME_END}{_ATTRIBUTES}|<(?:{_TABLE_PARTS}){_NAME_END}){_ATTRIBUTES}(>)"
+
+# In these elements a ``<`` is text. A match ends after each one, which is how the next knows that it is still inside.
+_PLAIN = f"(?:textarea|title){_NAME_END}"
+_PLAIN_TEXT = rf"(?:<{_PLAIN}{_ATTRIBUTES}>|\G(?<=<))([^<]*+)(?:</{_PLAIN}[^>]*>?|(<)|\z)"
 
 _ANCHOR_TAG = rf"</?a{_NAME_END}{_ATTRIBUTES}>"
 _TABLE_TAG = rf"</?table{_ATTRIBUTES}>"
@@ -42,16 +47,17 @@ def tables(html: Column) -> Column:
     """Every table of a page in start-tag order, as ``struct<table_pos, depth, start_tag, content>``.
 
     ``depth`` counts the tables around one. ``content`` is the table's own part of the outline,
-    without the tables nested in it; pass it to :func:`rows` or :func:`anchors`.
+    without the tables nested in it; pass it to :func:`rows`.
     """
+    return gather_tables(_stretches(html))
 
-    def described(stretch: Column, place: Column) -> Column:
-        tag = F.regexp_extract(stretch, rf"(?i)\A{_TABLE_TAG}", 0)
-        is_start, content = ~stretch.startswith("</"), F.substr(stretch, F.length(tag) + 1)
-        return F.struct(place.alias("place"), is_start.alias("is_start"), tag.alias("tag"), content.alias("content"))
 
-    stretches = F.regexp_extract_all(_outline(html), F.lit(_STRETCH), 1)
-    return gather_tables(F.transform(stretches, described))
+def first_table_of_class(html: Column, css_class: str) -> Column:
+    """The page's first table that has a class, as ``struct<content, extent>``, or null.
+
+    Its ``extent`` includes the tables nested in it, and is what :func:`anchors` should search.
+    """
+    return gather_first_table(_stretches(html), lambda start_tag: has_class(start_tag, css_class))
 
 
 def tables_of_class(html: Column, css_class: str) -> Column:
@@ -68,9 +74,16 @@ def rows(content: Column) -> Column:
 def cells(row: Column, with_headers: bool = True) -> Column:
     """A row's ``td`` cells, and its ``th`` cells unless told otherwise. Spans are not expanded.
 
-    The cells are still encoded, so that :func:`cell_text` is paid only for those that are used.
+    The cells are still encoded, so that :func:`cell_text` is paid only for those that are used. The end tag of
+    one kind of cell does not end the other.
     """
-    return F.regexp_extract_all(row, F.lit(f"(?i)<{'t[dh]' if with_headers else 'td'}>([^<]*)"), 1)
+
+    def without_stray_tags(cell: Column) -> Column:
+        return F.when(cell.contains("<"), F.regexp_replace(cell, "<[^>]*>", "")).otherwise(cell)
+
+    content = "(?<=d>)(?:[^<]+|</th>)*+|(?:[^<]+|</td>)*+"
+    found = F.regexp_extract_all(row, F.lit(f"(?i)<{'t[dh]' if with_headers else 'td'}>({content})"), 1)
+    return F.transform(found, without_stray_tags)
 
 
 def cell_text(cell: Column) -> Column:
@@ -78,9 +91,9 @@ def cell_text(cell: Column) -> Column:
     return squeezed(unescaped(cell))
 
 
-def anchors(content: Column, css_class: str) -> Column:
-    """The anchors of a class in a table's content, each as its start tag followed by its text."""
-    found = F.regexp_extract_all(content, F.lit(f"(?i)<a{_NAME_END}{_ATTRIBUTES}>[^<]*"), 0)
+def anchors(extent: Column, css_class: str) -> Column:
+    """The anchors of a class in a table's extent, each as its start tag followed by its text."""
+    found = F.regexp_extract_all(extent, F.lit(f"(?i)<a{_NAME_END}{_ATTRIBUTES}>[^<]*"), 0)
     return F.filter(found, lambda anchor: has_class(anchor, css_class))
 
 
@@ -100,9 +113,20 @@ def visible_text(fragment: Column) -> Column:
     return F.when(fragment.rlike(f"[<&{SPACE_PATTERN}]"), bind(untagged, cell_text)).otherwise(fragment)
 
 
+def _stretches(html: Column) -> Column:
+    def described(stretch: Column, place: Column) -> Column:
+        tag = F.regexp_extract(stretch, rf"(?i)\A{_TABLE_TAG}", 0)
+        is_start, content = ~stretch.startswith("</"), F.substr(stretch, F.length(tag) + 1)
+        return F.struct(place.alias("place"), is_start.alias("is_start"), tag.alias("tag"), content.alias("content"))
+
+    return F.transform(F.regexp_extract_all(_outline(html), F.lit(_STRETCH), 1), described)
+
+
 def _outline(html: Column) -> Column:
     without_strays = F.regexp_replace(html, "<(?![A-Za-z/!?])", "&lt;")
-    return F.regexp_replace(without_strays, f"(?is){_KEPT_TAG}|<(?:{_ANY_MARKUP})", "$1$2")
+    # A ``<`` of plain text is doubled, which no other can be by now, and then becomes an entity.
+    pattern = f"(?is)(?:(?=<)|\\G)(?:{_KEPT_TAG}|{_PLAIN_TEXT}|<(?:{_ANY_MARKUP}))"
+    return F.replace(F.regexp_replace(without_strays, pattern, "$1$2$3$4$4"), F.lit("<<"), F.lit("&lt;"))
 
 
 def _encoded_attribute(element: Column, name: str) -> Column:

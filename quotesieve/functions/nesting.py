@@ -6,6 +6,8 @@ a table is followed by just those that resume it after a nested table. A stack w
 would copy it at every tag, which takes minutes on a page with thousands of tables.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,32 @@ def gather_tables(stretches: Column) -> Column:
     return bind(bind(bind(stretches, _sorted_by_level), _joined_runs), _tables_of_runs)
 
 
+def gather_first_table(stretches: Column, is_wanted: Callable[[Column], Column]) -> Column:
+    """``struct<content, extent>`` of the first table whose start tag is wanted, or null.
+
+    It reaches up to the first stretch of a lower level. Its ``content`` is the stretches of its own level within
+    that reach, and its ``extent`` is all of them, with an end tag between them so that no text runs on.
+    """
+
+    def among(in_order: Column) -> Column:
+        def beginning_at(start: Column) -> Column:
+            def up_to(end: Column) -> Column:
+                inside = F.slice(in_order, start["place"] + 1, end - start["place"])
+                own = F.filter(inside, lambda stretch: stretch["level"] == start["level"])
+                content, extent = F.array_join(own["content"], ""), F.array_join(inside["content"], "</a>")
+                return F.struct(content.alias("content"), extent.alias("extent"))
+
+            lower = F.filter(in_order, lambda stretch: stretch["level"] < start["level"])
+            beyond = F.filter(lower, lambda stretch: stretch["place"] > start["place"])
+            return F.when(start.isNotNull(), bind(F.coalesce(F.get(beyond, 0)["place"], F.size(in_order)), up_to))
+
+        wanted = F.filter(in_order, lambda stretch: stretch["is_start"] & is_wanted(stretch["tag"]))
+        return bind(F.get(wanted, 0), beginning_at)
+
+    levelled = bind(stretches, _sorted_by_level)
+    return bind(F.array_sort(levelled, lambda one, other: one["place"] - other["place"]), among)
+
+
 def _sorted_by_level(stretches: Column) -> Column:
     """Add ``level`` and ``n_starts``. Both follow from a stretch's index among all and among its own kind."""
 

@@ -23,9 +23,10 @@ def page_tables(css_class: str) -> Column:
     return markup.tables_of_class(F.col("html"), css_class)
 
 
+@built_once
 def first_table(css_class: str) -> Column:
-    """The first of :func:`page_tables`, or null."""
-    return F.get(page_tables(css_class), 0)
+    """The ``content`` and ``extent`` of the first table of a class in the column ``html``, or null."""
+    return markup.first_table_of_class(F.col("html"), css_class)
 
 
 @built_once
@@ -51,7 +52,7 @@ def extract_cells(pages: DataFrame, css_class: str) -> DataFrame:
     Every page appears. One without such cells has a single row at position 0, and its ``page_status`` tells
     a missing table (``no_table``) from one without any text (``unparseable``) and a header-only one (``ok``).
     """
-    tables = pages.select("page_id", first_table(css_class).alias("content")).distinct()
+    tables = pages.select("page_id", first_table(css_class)["content"].alias("content")).distinct()
     grid = F.col("grid")
     status = F.when(grid.isNull(), "no_table").when(F.expr(IS_TEXTLESS), "unparseable").otherwise("ok")
     gridded = with_columns_once(tables, {"grid": text_grid("content")}).withColumn("page_status", status)
@@ -75,7 +76,7 @@ def extract_cells(pages: DataFrame, css_class: str) -> DataFrame:
 
 def extract_links(pages: DataFrame, table_class: str, link_class: str, marker: str = "code=") -> DataFrame:
     """One row per anchor of a class in each page's first table of a class, with the key that its href ends in."""
-    anchors = markup.anchors(first_table(table_class), link_class)
+    anchors = markup.anchors(first_table(table_class)["extent"], link_class)
     links = F.transform(
         anchors,
         lambda anchor: F.struct(

@@ -50,9 +50,9 @@ def parse_listing_pages(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> Da
 
 def with_listing_table(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
     """Add the listing table's ``grid`` of texts and its links' ``codes``; null for pages without a field group."""
-    content = F.when(F.isnotnull("field_group"), first_table(site.listing_table_class))
-    extracted = {"grid": text_grid("content"), "codes": _link_codes(site)}
-    return with_columns_once(pages.withColumn("content", content), extracted).drop("content")
+    table = F.when(F.isnotnull("field_group"), first_table(site.listing_table_class))
+    extracted = {"grid": text_grid("listing.content"), "codes": _link_codes(site)}
+    return with_columns_once(pages.withColumn("listing", table), extracted).drop("listing")
 
 
 def check_listing_pages(extracted: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
@@ -154,7 +154,7 @@ def header_usage(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame
 
     A measure without a header has position 0. ``n_ambiguous`` counts pages where a further header matches.
     """
-    header_row = F.get(markup.rows(first_table(site.listing_table_class)), 0)
+    header_row = F.get(markup.rows(first_table(site.listing_table_class)["content"]), 0)
     headed = with_columns_once(
         listing_pages(pages, site), {"headers": F.transform(markup.cells(header_row), markup.cell_text)}
     )
@@ -181,5 +181,5 @@ def header_usage(pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame
 
 @built_once
 def _link_codes(site: SiteLayout) -> Column:
-    anchors = markup.anchors(F.col("content"), site.name_link_class)
+    anchors = markup.anchors(F.col("listing.extent"), site.name_link_class)
     return F.transform(anchors, lambda anchor: link_key(markup.attribute(anchor, "href"), f"{site.code_parameter}="))

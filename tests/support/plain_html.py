@@ -47,6 +47,8 @@ class _TableParser(HTMLParser):
         element = Element(tag, dict(reversed(attrs)))
         self._shown = tag not in self._UNSHOWN
         if tag == "table":
+            for table in self._open:
+                table.open_anchor = None
             self.tables.append(Table(element, len(self._open)))
             self._open.append(self.tables[-1])
         elif self._open:
@@ -60,14 +62,17 @@ class _TableParser(HTMLParser):
                 table.open_row.append(element)
             if tag == "a":
                 table.open_anchor = element
-                table.anchors.append(element)
+                for around in self._open:
+                    around.anchors.append(element)
 
     def handle_endtag(self, tag):
         self._shown = True
         if self._open and tag == "table":
             self._open.pop()
-        elif self._open:
-            self._end_part(self._open[-1], tag)
+        elif self._open and tag not in ("caption", "colgroup", "col"):
+            cell = self._open[-1].open_cell
+            if not (cell and {tag, cell.tag} == {"td", "th"}):
+                self._end_part(self._open[-1], tag)
 
     def handle_data(self, data):
         if self._open and self._shown:

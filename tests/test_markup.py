@@ -13,7 +13,7 @@ from tests.support.tables import assert_same_rows, evaluate, frame, tuples_of
 PIECES = [
     *("<td><table>", "<td><table class=type_2>", '<TH><TABLE title="a>b" CLASS="x type_2">', "</table>", "</TABLE >"),
     *("<tr>", "<TR title='<td>'>", "</tr>", "<td>", '<td colspan = "2">', "<th\nscope=col>", "</td>"),
-    *("<tbody>", "</thead>"),
+    *("<tbody>", "</thead>", "</th>", "</caption>", "<textarea>a&amp;b</textarea>"),
     *('<a class="tltle" href="?code=1&amp;x">', "<A HREF='a b' CLASS=tltle>", "<a class=title>", "</a>"),
     *("<abbr>", "<track>", "<b>", "</b>", "<br>"),
     *("<!-- <td>no -->", "<script>'<tr><td>no'</script>", "<style>td>a{}</style>", "<!DOCTYPE x>"),
@@ -30,6 +30,32 @@ def test_tag_soup_is_read_like_the_standard_parser_reads_it(spark):
     assert_same_rows(html_tables.extract_links(stored, "type_2", "tltle"), plain_crawl.link_key_extract(tables))
 
 
+def test_cells_hold_the_text_that_a_browser_gives_them(spark):
+    cases = {
+        "<td>1</th>2</td>3": "12",
+        "<th>1</td>2</TH>3<td>4": "12|4",
+        "<td>1</caption></col></colgroup>2": "12",
+        "<td>a<textarea>b</textarea>c": "abc",
+        "<td>a<TEXTAREA rows='>'><td>1<<b>&amp;<!-- x --></textarea >c<td>d": "a<td>1<<b>&<!-- x -->c|d",
+        "<td>a<!-- <textarea> -->b<td>c": "ab|c",
+        "<td>a<textarea><i>cut off": "a<i>cut off",
+    }
+    pages = frame(spark, "crawl_pages", [listing_page(f"<table><tr>{row}") for row in cases])
+    extracted = tuples_of(html_tables.extract_all_tables(pages), "page_id", "row_text")
+    assert [text for _, text in extracted] == list(cases.values())
+
+
+def test_anchors_of_nested_tables_belong_to_the_table_around_them(spark):
+    def cell(code):
+        return f"<tr><td><a class=tltle href='?code={code}'>{code}"
+
+    deep = f"<table>{cell('B')}</a><table>{cell('C')}</table>x</table>"
+    listing = f"<table class=type_2>{cell('A')}</a>{deep}{cell('D')}</table>"
+    pages = frame(spark, "crawl_pages", [listing_page(f"<table>{cell('before')}</a>{listing}{cell('after')}</table>")])
+    links = html_tables.extract_links(pages, "type_2", "tltle")
+    assert tuples_of(links, "link_pos", "code", "link_text") == [(n, code, code) for n, code in enumerate("ABCD", 1)]
+
+
 def test_a_page_may_be_cut_off_anywhere(spark):
     whole = '<table class="a>b"><tr><td>one<!-- x --><td title=\'t\'>two'
     whole += '<table><tr><th>in</table>out<script>"<td>"</script>'
