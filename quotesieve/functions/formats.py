@@ -59,14 +59,12 @@ def decimal_size(column: str) -> Column:
     """
     cents = f"bigint(rint(abs({column}) * 100))"
     ordinary = F.expr(f"concat({cents} div 100, '.', lpad({cents} % 100, 2, '0'))")
-    # Java prints only the leading digits of a huge double, so its whole part is rebuilt as an exact decimal.
+    # Java prints only the leading digits of a large double, so its whole part is printed as an integer.
     rare = F.expr(
         f"""transform(array(abs(double({column}))), size ->
                 case when size < pow(2, 46) then format_number(size, '0.00')
-                     when size < pow(2, 124) then concat(
-                         cast(floor(size / pow(2, 62)) as decimal(19, 0)) * {2**62} + floor(size % pow(2, 62)),
-                         format_number(size % 1, '.00'))
-                     when size < double('infinity') then format_number(size, '0.00') end)[0]"""
+                     when size < pow(2, 62) then concat(floor(size), format_number(size % 1, '.00'))
+                     when size < double('infinity') then concat({_all_digits("size")}, '.00') end)[0]"""
     )
     return F.when(_is_clear_of_edges(column), ordinary).otherwise(rare)
 
@@ -114,6 +112,19 @@ def time_stamp(utc_time: Column | str, zone: str = MARKET_TIME_ZONE) -> Column:
     return F.substring(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time).cast("string"), 1, 16)
 
 
+def _all_digits(size: str) -> str:
+    """SQL for the exact digits of a double from 2^62 up, which is a 64-bit integer doubled some number of times.
+
+    The doubling is done on 18 limbs of 18 digits. A limb takes a carry if the next is at least half full.
+    """
+    base, doublings = 10**18, f"(int(log2({size})) - 60)"
+    start = f"bigint({size} / pow(2, {doublings}))"
+    limbs = f"concat(array_repeat(0L, 16), array({start} div {base}, {start} % {base}))"
+    doubled = f"transform(limbs, (limb, i) -> 2 * limb % {base} + if(get(limbs, i + 1) >= {base // 2}, 1, 0))"
+    product = f"aggregate(sequence(1, {doublings}), {limbs}, (limbs, step) -> {doubled})"
+    return f"trim(leading '0' from array_join(transform({product}, limb -> lpad(limb, 18, '0')), ''))"
+
+
 def _is_clear_of_edges(column: str) -> Column:
     """True if the error of multiplying by 100 cannot change which hundredth is nearest."""
     return F.expr(f"abs({column}) < 1e9 and abs({column} * 100 - rint({column} * 100)) < 0.499d")
