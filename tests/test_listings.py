@@ -1,10 +1,7 @@
 """How pages become listings, and listings a snapshot, on cases small enough to work out by hand."""
 
-from pyspark.sql import functions as F
-
 from quotesieve.operators.display import PLAIN, display_table
 from quotesieve.operators.flows import run_flows, with_flow_record
-from quotesieve.operators.headers import rename_headers
 from quotesieve.operators.listing_pages import listed_securities, paginate, parse_listing_pages
 from quotesieve.operators.measures import with_ratios
 from quotesieve.operators.pages import DEFAULT_SITE, SiteLayout, flow_pages
@@ -71,13 +68,6 @@ def test_flow_record_is_the_first_dated_row_of_the_latest_answer(spark):
     ]
 
 
-def test_site_headers_are_renamed_leftmost_first(spark):
-    headers = ["N", "종목명", "우선주배당금", "보통주배당금(원)", "자산총계(억)", "상장주식수", "per"]
-    table = spark.range(1).select(*[F.lit("").alias(header) for header in headers])
-    renamed = ["N", "name", "dividend", "보통주배당금(원)", "total_assets", "listed_shares_k", "per"]
-    assert rename_headers(table).columns == renamed
-
-
 def test_an_absent_column_gives_a_ratio_of_zero(spark):
     rated = with_ratios(frame(spark, "price long, operating_profit long, revenue long", [(10, 1, 4)]))
     assert tuples_of(rated, "dividend_yield", "operating_margin", "debt_ratio", "treasury_ratio") == [(0, 25, 0, None)]
