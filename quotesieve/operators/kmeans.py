@@ -1,22 +1,25 @@
 """K-means whose result does not depend on how the input is partitioned.
 
 Spark ML seeds its k-means per partition, so its groups change with the size of the cluster. Here the seeds
-come from samples of fixed size that are chosen by hash, and Lloyd's algorithm then runs over all points as
-Spark aggregations with exact decimal sums.
+come from the passes of k-means|| (Bahmani et al., 2012) over all points, with hashes in place of random numbers.
+Lloyd's algorithm then runs as Spark aggregations with exact decimal sums.
 """
 
 from collections.abc import Sequence
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from quotesieve.functions.expressions import bind, constant
 from quotesieve.session import materialized
 
-SAMPLE_POINTS = 1024
+# How many candidate seeds each pass over the points adds, at the least.
+SAMPLE_POINTS = 32
 
+_SEEDING_PASSES = 5
 _SEEDINGS = 10
-_MOST_STEPS = 100
 _SETTLED_SHARE = 0.01
 
 
@@ -26,7 +29,8 @@ def with_clusters(
     """Add ``cluster_no``, from 1 in the order of each cluster's least ``key``, and the ``distance`` to its mean.
 
     No cluster is empty; with fewer distinct points than clusters, each gets its own. Steps are taken until
-    at most 1% of the points are nearer to another cluster's mean than to their own.
+    at most 1% of the points are nearer to another cluster's mean than to their own. Each step lowers the sum
+    of squared distances, so that point is always reached.
     """
     points = materialized(points)
     centres = _seeds(points, axes, n_clusters, sample_points)
@@ -34,7 +38,7 @@ def with_clusters(
         return points.selectExpr("*", "int(null) as cluster_no", "double(null) as distance")
 
     fitted = _cluster_summary(points, key, axes, centres, centres)
-    for _ in range(_MOST_STEPS):
+    while True:
         means = np.array([row.mean for row in fitted])
         while len(means) < len(centres):
             means = np.vstack([means, _farthest_point(points, axes, means)])
@@ -85,38 +89,38 @@ def _farthest_point(points: DataFrame, axes: Sequence[str], centres: np.ndarray)
 
 
 def _seeds(points: DataFrame, axes: Sequence[str], n_clusters: int, sample_points: int) -> np.ndarray:
-    """The best of several k-means++ starts on a sample of the distinct points.
+    """The best of several k-means++ starts on candidates, each weighed by all the points that are nearest to it.
 
-    A plain sample would miss a small, distant group. So unless it already holds every point, its seeds only
-    serve to draw a second one that favours the points far from them.
+    Every pass draws further candidates from all points, favouring those far from the candidates so far, so even a
+    tiny distant group is found.
     """
     distinct = materialized(points.groupBy(*axes).count())
-    size, random = max(sample_points, n_clusters + 1), np.random.default_rng(0)
-
-    def best_start(sample: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        starts = (_seeding(sample, weights, n_clusters, random) for _ in range(_SEEDINGS))
-        return min(starts, key=lambda start: start[0])
-
-    sample, weights = _priority_sample(distinct, axes, F.lit(1.0), size)
-    if len(sample) <= n_clusters:
-        return sample
-    cost, centres = best_start(sample, weights)
-    if len(sample) < size:
-        return centres
-    importance = F.array_min(_squared_distances(axes, centres)) + float(cost / weights.sum())
-    return best_start(*_priority_sample(distinct, axes, importance, size))[1]
-
-
-def _priority_sample(
-    distinct: DataFrame, axes: Sequence[str], importance: Column, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` points, each with the number of points that it stands for (Duffield et al., 2007)."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(*axes), 11) + 1) / 2**53
-    priority = (F.col("count") * importance / uniform).alias("priority")
-    ranked = distinct.select(priority, importance, "count", *axes).orderBy(F.desc("priority"), *axes)
-    drawn = np.array(ranked.take(size + 1)).reshape(-1, 3 + len(axes))
-    first_left_out = drawn[size, 0] if len(drawn) > size else 0.0
-    return drawn[:size, 3:], np.maximum(drawn[:size, 2], first_left_out / drawn[:size, 1])
+    candidates = np.zeros((0, len(axes)))
+    for number in range(_SEEDING_PASSES):
+        remoteness = F.array_min(_squares_to_many(axes, candidates)) if len(candidates) else F.lit(1.0)
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(number), *axes), 11) + 1) / 2**53
+        ranked = distinct.select((F.col("count") * remoteness / uniform).alias("priority"), *axes)
+        drawn = ranked.orderBy(F.desc("priority"), *axes).take(max(sample_points, 2 * n_clusters))
+        candidates = np.vstack([candidates, *(row[1:] for row in drawn if row.priority > 0)])
+    if len(candidates) <= n_clusters:
+        return candidates
+
+    nearest = bind(_squares_to_many(axes, candidates), lambda squares: F.array_position(squares, F.array_min(squares)))
+    weights = np.zeros(len(candidates))
+    for position, n_points in distinct.groupBy(nearest.alias("candidate")).sum("count").collect():
+        weights[position - 1] = n_points
+    random = np.random.default_rng(0)
+    return min((_seeding(candidates, weights, n_clusters, random) for _ in range(_SEEDINGS)), key=itemgetter(0))[1]
+
+
+def _squares_to_many(axes: Sequence[str], centres: np.ndarray) -> Column:
+    """Like :func:`_squared_distances`, but as a loop, since hundreds of centres would make too much code."""
+
+    def squared(centre: Column) -> Column:
+        gaps = [F.col(axis) - centre[index] for index, axis in enumerate(axes)]
+        return sum(gap * gap for gap in gaps)
+
+    return F.transform(constant(centres.tolist(), "array<array<double>>"), squared)
 
 
 def _seeding(
@@ -131,11 +135,10 @@ def _seeding(
     for _ in range(n_clusters):
         centres = np.vstack([centres, random.choice(sample, p=chances / chances.sum())])
         chances = weights * squares(centres).min(axis=1)
-    for _ in range(_MOST_STEPS):
+    cost = np.inf
+    while (lower_cost := weights @ squares(centres).min(axis=1)) < cost:
+        cost = lower_cost
         shares = (squares(centres).argmin(axis=1) == np.arange(n_clusters)[:, None]) * weights
-        if not shares.any(axis=1).all():
-            break
-        earlier, centres = centres, shares @ sample / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(earlier, centres):
-            break
-    return weights @ squares(centres).min(axis=1), centres
+        if shares.any(axis=1).all():
+            centres = shares @ sample / shares.sum(axis=1, keepdims=True)
+    return cost, centres

@@ -1,28 +1,19 @@
 """Ranks and row numbers within groups of any size.
 
 A window hands each group to one task, and here a group is typically a whole day's market. So the groups
-are measured first. If one is too large, the order is cut into slices at sampled rows; each slice is ranked
-on its own and shifted by the number of rows before it. The sample only balances the work: ranks are exact.
+are measured first. If one is too large, Spark's range partitioning cuts the order into slices; each slice is
+ranked on its own and shifted by the number of rows before it.
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from quotesieve.functions.expressions import bind
-from quotesieve.functions.numbers import or_zero
-from quotesieve.operators.skew import group_sizes, salt
+from quotesieve.operators.skew import group_sizes, with_slices
 from quotesieve.session import materialized, rows_per_task
 
-_MOST_SLICES = 20_000
-_SAMPLES_PER_SLICE = 10
-
 
 class SortKey(NamedTuple):
     """One column of an order. Null is lowest: first when ascending, last when descending."""
@@ -46,8 +37,8 @@ def with_ranks(
 
     An order that ends in a unique key gives row numbers. For any other, name in ``scatter_ties_by`` a column
     that tells tied rows apart, so that a very common value is shared out too. ``most_rows``, an upper bound
-    on the size of a group, can spare the count. ``df`` is read several times, mostly for its keys alone, so
-    it has to be deterministic and should be materialized if it is costly.
+    on the size of a group, can spare the count. ``df`` is read for that count and for Spark's sample too, so
+    it should be materialized if it is costly.
     """
     limit = rows_per_task(df.sparkSession)
     is_known_small = most_rows is not None and most_rows <= limit
@@ -55,68 +46,41 @@ def with_ranks(
     if largest <= limit:
         return df.withColumns({name: _rank(groups, order) for name, order in orders.items()})
 
-    n_samples = _SAMPLES_PER_SLICE * min(math.ceil(n_rows / limit), _MOST_SLICES)
-    keys = df.select(*dict.fromkeys([*groups, *(key.column for order in orders.values() for key in order)]))
-    sample = materialized(keys.sample(fraction=min(1.0, n_samples / n_rows), seed=0).repartition(1))
-
-    # The rows of an odd slice all tie, so they need not meet to be ranked.
-    scatter = [F.when(F.col("_slice") % 2 == 1, salt(scatter_ties_by))] if scatter_ties_by else []
-    ranked = df
+    scatter = [scatter_ties_by] if scatter_ties_by else []
     for name, order in orders.items():
-        slice_no = _slice_number(sample, [*map(SortKey, groups), *order])
-        ranked = _with_rows_before(ranked.withColumn("_slice", slice_no), df.withColumn("_slice", slice_no), groups)
-        rank = _rank([*groups, "_slice", *scatter], order) + or_zero("_rows_before")
-        ranked = ranked.withColumn(name, rank).drop("_slice", "_rows_before")
-    return ranked
+        sliced = with_slices(df, [*groups, *(key.expression() for key in order), *scatter], n_rows)
+        df = _shifted(materialized(sliced.withColumn(name, _rank([*groups, "_slice"], order))), groups, order, name)
+    return df
 
 
-def _rank(groups: Sequence[Column | str], order: Sequence[SortKey]) -> Column:
+def _rank(groups: Sequence[str], order: Sequence[SortKey]) -> Column:
     return F.rank().over(Window.partitionBy(*groups).orderBy(*[key.expression() for key in order])).cast("long")
 
 
-def _slice_number(sample: DataFrame, keys: Sequence[SortKey]) -> Column:
-    """A number that never falls along the order: even between two cuts, odd for rows that equal a cut.
-
-    A value that many rows share is all but certain to be sampled as a cut, and so gets a slice to itself.
-    """
-    sampled_keys = sample.select(*dict.fromkeys(key.column for key in keys))
-    in_order = sampled_keys.orderBy(*[key.expression() for key in keys])
-    cuts = [row[0] for row in in_order.select(F.to_json(F.struct("*"))).collect()[::_SAMPLES_PER_SLICE]]
-    if not cuts:
-        return F.lit(0)
-    columns = [F.col(key.column) for key in keys]
-
-    def is_reached(cut: Column) -> Column:
-        reached = F.lit(True)
-        for key, own in reversed(list(zip(keys, columns))):
-            lower, higher = (own, cut[key.column]) if key.descending else (cut[key.column], own)
-            reached = F.when(lower.eqNullSafe(higher), reached).otherwise(F.coalesce(lower < higher, lower.isNull()))
-        return reached
-
-    def binary_search(table: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            further = passed + step
-            return F.when((further <= len(cuts)) & is_reached(F.get(table, further - 1)), further).otherwise(passed)
-
-        def finish(passed: Column) -> Column:
-            same = (F.get(table, passed - 1)[key.column].eqNullSafe(own) for key, own in zip(keys, columns))
-            return 2 * passed - reduce(and_, same, passed > 0).cast("int")
-
-        steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance, finish)
-
-    return bind(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sampled_keys.schema)), binary_search)
-
-
-def _with_rows_before(rows: DataFrame, sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Add ``_rows_before``: how many rows of ``sliced`` lie in the group's earlier slices, null for none."""
-    place = F.struct(*groups, "_slice")
-    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*groups, "_slice")
-        .count()
-        .select(place.alias("_offset_of"), F.sum("count").over(earlier).alias("_rows_before"))
-        .where(F.isnotnull("_rows_before"))
+def _shifted(ranked: DataFrame, groups: Sequence[str], order: Sequence[SortKey], name: str) -> DataFrame:
+    """Turn ranks within a ``_slice`` into ranks within the group."""
+    rank, value = F.col(name), F.struct(*dict.fromkeys(key.column for key in order))
+    slices = ranked.groupBy(*groups, "_slice").agg(
+        F.count("*").alias("_n_rows"),
+        F.max(rank).alias("_last_rank"),
+        F.min_by(value, rank).alias("_first"),
+        F.max_by(value, rank).alias("_last"),
     )
+    along = Window.partitionBy(*groups).orderBy("_slice")
+    before, goes_on = F.col("_before"), F.col("_goes_on")
+    placed = slices.withColumns(
+        {
+            "_before": F.sum("_n_rows").over(along) - F.col("_n_rows"),
+            "_goes_on": F.col("_first").eqNullSafe(F.lag("_last").over(along)),
+        }
+    )
+    # A tie that goes on from earlier slices keeps the rank that it got in the slice where it began.
+    began_here = F.when(~goes_on | (F.col("_last_rank") > 1), before + F.col("_last_rank"))
+    carried = F.when(goes_on, F.max(began_here).over(along.rowsBetween(Window.unboundedPreceding, -1)))
+    place = F.struct(*groups, "_slice")
+    offsets = placed.select(place.alias("_offset_of"), before, carried.alias("_carried")).where(before > 0)
+
     # Only a slice's first group can have begun earlier, so there is at most one offset per slice.
-    return rows.join(F.broadcast(offsets), place == F.col("_offset_of"), "left").drop("_offset_of")
+    joined = ranked.join(F.broadcast(offsets), place == F.col("_offset_of"), "left")
+    overall = F.coalesce(F.when(rank == 1, F.col("_carried")), rank + before, rank)
+    return joined.withColumn(name, overall).drop("_slice", *offsets.columns)

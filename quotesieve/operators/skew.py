@@ -1,9 +1,10 @@
-"""Window aggregates for groups that may be too large for one task.
+"""Window aggregates and joins for groups that may be too large for one task.
 
-Each operator uses a plain window if the largest group fits a task, and splits the groups otherwise.
+Each operator uses the plain form if the largest group fits a task, and splits the groups otherwise.
 ``most_rows`` is an upper bound on the size of a group, usually from :func:`largest_group`.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,15 @@ def salt(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_SALTS))
 
 
+def with_slices(df: DataFrame, order: Sequence[Column | str], n_rows: int) -> DataFrame:
+    """Add ``_slice``, which cuts the order into runs of about a task's rows, however the values are spread.
+
+    Spark samples the cuts anew for each action, so materialize what is built on this before using it twice.
+    """
+    n_slices = max(1, math.ceil(n_rows / rows_per_task(df.sparkSession)))
+    return df.repartitionByRange(n_slices, *order).withColumn("_slice", F.spark_partition_id())
+
+
 def with_group_totals(
     df: DataFrame, keys: Sequence[str], totals: Mapping[str, tuple[Aggregate, Column | str]], most_rows: int
 ) -> DataFrame:
@@ -57,22 +67,48 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``name``: ``F.max`` or ``F.sum`` of a value over the group's earlier rows, null for the first.
 
-    ``serial`` is a unique integer column that gives the order, and keys must not be null. Large groups are
-    cut into ranges of ``serial``, and only one total per range has to meet the rest of its group.
+    ``serial`` is a unique column that gives the order, and keys must not be null. Large groups are
+    cut into slices of ``serial``, and only one total per slice has to meet the rest of its group.
     """
 
     def over_earlier(column: Column | str, partition: Sequence[str], order: str) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return aggregate(column).over(earlier)
 
-    limit = rows_per_task(df.sparkSession)
-    if most_rows <= limit:
+    if most_rows <= rows_per_task(df.sparkSession):
         return df.withColumn(name, over_earlier(value, keys, serial))
 
-    ranges = [*keys, "_range"]
-    ranged = materialized(df).withColumn("_range", F.expr(f"{serial} div {limit}"))
-    totals = ranged.groupBy(*ranges).agg(aggregate(value).alias("_before"))
-    joined = ranged.join(totals.withColumn("_before", over_earlier("_before", keys, "_range")), ranges)
-    within = joined.withColumn("_within", over_earlier(value, ranges, serial))
+    slices = [*keys, "_slice"]
+    sliced = with_slices(df, [*keys, serial], df.count())
+    summed = materialized(sliced.withColumn("_within", over_earlier(value, slices, serial)))
+    totals = summed.groupBy(*slices).agg(aggregate(value).alias("_before"))
+    within = summed.join(totals.withColumn("_before", over_earlier("_before", keys, "_slice")), slices)
     both = {F.max: "greatest(_before, _within)", F.sum: "coalesce(_before + _within, _before, _within)"}[aggregate]
     return within.select(*df.columns, F.expr(both).alias(name))
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+    """An inner join whose pairs are shared out evenly even if one key has many rows on both sides.
+
+    Adaptive execution splits a join by the size of its input and so misses a large output. Here both sides of a
+    heavy key are cut into blocks, and each pair of blocks, which makes about a task's rows, is joined on its own.
+    """
+    keys, limit = list(keys), rows_per_task(left.sparkSession)
+    if most_rows**2 <= limit:
+        return left.join(right, keys)
+
+    def counts(side: DataFrame, label: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.count("*").alias(f"_n_{label}"))
+
+    sizes = materialized(counts(left, "left").join(counts(right, "right"), keys))
+    n_pairs = sizes.selectExpr("coalesce(sum(_n_left * _n_right), 0)").first()[0]
+    n_tasks = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_pairs / limit))
+    cells = [*keys, "_left", "_right"]
+
+    def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.ceil(F.col(f"_n_{label}") / math.isqrt(limit)) for label in (own, other))
+        own_block = F.pmod(F.xxhash64(*side.columns), n_own).alias(f"_{own}")
+        other_blocks = F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"_{other}")
+        return side.join(sizes, keys).select(*side.columns, own_block, other_blocks).repartition(n_tasks, *cells)
+
+    return in_blocks(left, "left", "right").join(in_blocks(right, "right", "left"), cells).drop("_left", "_right")

@@ -19,6 +19,10 @@ from quotesieve.operators.ranking import SortKey, with_ranks
 from quotesieve.operators.skew import largest_group
 from quotesieve.session import materialized, rows_per_task
 
+# Strong points are tried until this many of them have each beaten less than this share of the rest.
+_PATIENCE = 16
+_WORTHWHILE_SHARE = 0.05
+
 
 def skyline(df: DataFrame, group: str, key: str, costs: tuple[str, str, str]) -> DataFrame:
     """Keep a row unless another of its group has no higher cost and at least one lower one.
@@ -75,6 +79,20 @@ def _unbeaten_rows(rows: pa.RecordBatch | pa.Table, group: str, costs: Sequence[
 
 
 def _unbeaten_points(points: np.ndarray) -> np.ndarray:
+    """Strike out what the strongest points beat, for as long as that pays, and sweep only the rest."""
+    strongest_first = points.argsort(axis=0).argsort(axis=0).sum(axis=1).argsort()
+    left, n_tried, n_in_vain = strongest_first, 0, 0
+    while n_tried < len(left) and n_in_vain < _PATIENCE:
+        rivals, champion = points[left], points[left[n_tried]]
+        beaten = (rivals >= champion).all(axis=1) & (rivals > champion).any(axis=1)
+        n_in_vain += beaten.mean() < _WORTHWHILE_SHARE
+        left, n_tried = left[~beaten], n_tried + 1
+    unbeaten = np.zeros(len(points), dtype=bool)
+    unbeaten[left] = _swept(points[left])
+    return unbeaten
+
+
+def _swept(points: np.ndarray) -> np.ndarray:
     """Sweep by the first cost, keeping the staircase of the best pairs of the other two seen so far."""
     distinct, original = np.unique(points, axis=0, return_inverse=True)
     unbeaten = np.zeros(len(distinct), dtype=bool)

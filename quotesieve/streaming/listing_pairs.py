@@ -9,6 +9,7 @@ from quotesieve.columns import FUNDAMENTALS, VALUATIONS
 from quotesieve.operators.listings import drop_blank_rows
 from quotesieve.operators.measures import parse_measures
 from quotesieve.operators.relational import union_by_name
+from quotesieve.operators.skew import join_in_blocks, largest_group
 from quotesieve.session import materialized
 from quotesieve.sources.stored_table import StoredTable, by_week
 from quotesieve.streaming.job import StreamingJob
@@ -47,11 +48,13 @@ class ListingPairs(StreamingJob):
         arrived = materialized(batch.distinct())
         seen = self._seen.read(self._seen.parts_of(arrived))
         fresh = materialized(arrived.join(seen, ["field_group", "row_id"], "left_anti"))
+        known = fresh.unionByName(seen)
+        most_rows = largest_group(known, _SECURITY)
         # The pairs go first: were the rows stored and the job then lost, the batch would look paired.
-        self.table.append(self._pairs(fresh, fresh.unionByName(seen)).union(self._pairs(seen, fresh)), batch_id)
+        self.table.append(self._pairs(fresh, known, most_rows).union(self._pairs(seen, fresh, most_rows)), batch_id)
         self._seen.append(fresh, batch_id)
 
-    def _pairs(self, fundamentals_from: DataFrame, valuations_from: DataFrame) -> DataFrame:
+    def _pairs(self, fundamentals_from: DataFrame, valuations_from: DataFrame, most_rows: int) -> DataFrame:
         """Time is cut into slots as long as the reach, so a row meets only those of its own and adjacent slots."""
 
         def side(rows: DataFrame, group: int, label: str, adjacent: int) -> DataFrame:
@@ -67,5 +70,5 @@ class ListingPairs(StreamingJob):
 
         fundamentals = side(fundamentals_from, FUNDAMENTALS, "fundamental", adjacent=1)
         valuations = side(valuations_from, VALUATIONS, "valuation", adjacent=0)
-        near = fundamentals.join(valuations, [*_SECURITY, "slot"])
+        near = join_in_blocks(fundamentals, valuations, [*_SECURITY, "slot"], most_rows)
         return near.where(f"abs(fundamental_time - valuation_time) <= {self._reach}")

@@ -15,8 +15,9 @@ from quotesieve.operators.neighbours import nearest_neighbours
 from quotesieve.operators.ranking import SortKey, with_ranks
 from quotesieve.operators.regression import fit_least_squares
 from quotesieve.operators.relational import split_by_range
-from quotesieve.operators.skew import with_group_totals, with_running_total
+from quotesieve.operators.skew import join_in_blocks, with_group_totals, with_running_total, with_slices
 from quotesieve.operators.skyline import skyline
+from quotesieve.session import ROWS_PER_TASK
 from tests.support.sessions import settings
 from tests.support.tables import assert_same_rows, frame, rows_of, tuples_of
 
@@ -67,6 +68,30 @@ def test_split_running_totals_equal_window_totals(lopsided, small_tasks, aggrega
     assert_same_rows(running, keyed.withColumn("total", aggregate(value).over(earlier)))
 
 
+def test_slices_keep_their_size_however_sparse_the_values_are(spark, small_tasks):
+    sparse = spark.range(600).selectExpr("'hot' as code", "id * id * id * 1000003 as serial")
+    sizes = Counter(tuples_of(with_slices(sparse, ["code", "serial"], 600), "_slice"))
+    assert max(sizes.values()) <= 2 * 12
+
+
+def test_running_totals_share_out_a_hot_code_with_sparse_ids(spark, small_tasks):
+    sparse = spark.range(600).selectExpr("'hot' as code", "id", "id * id * id * 1000003 as serial")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        running = with_running_total(sparse, ["code"], "serial", "n_before", F.sum, F.lit(1), most_rows=600)
+        rows = tuples_of(running, "id", "n_before", F.spark_partition_id())
+    assert [n_before for _, n_before, _ in rows] == [None, *range(1, 600)]
+    assert max(Counter(task for *_, task in rows).values()) < 600 / 3
+
+
+def test_the_pairs_of_one_heavy_key_are_made_by_many_tasks(spark):
+    left = spark.range(210).selectExpr("greatest(id - 199, 0) as key", "id as one")
+    right = spark.range(155).selectExpr("greatest(id - 149, 0) as key", "id as other")
+    with settings(spark, {ROWS_PER_TASK: "900"}):
+        pairs = tuples_of(join_in_blocks(left, right, ["key"], 200), "key", "one", "other", F.spark_partition_id())
+    assert [pair[:3] for pair in pairs] == tuples_of(left.join(right, "key"))
+    assert max(Counter(pair[3] for pair in pairs).values()) < len(pairs) / 5
+
+
 def test_range_shares_hold_every_row_once_and_in_order(lopsided):
     shares = [tuples_of(share, "key") for share in split_by_range(lopsided, "key", 3)]
     assert [len(share) for share in shares] == [300, 300, 300]
