@@ -1,8 +1,8 @@
 """Score quotes for scraping damage, such as a shifted digit, a zeroed cell or a lost one.
 
-A figure's normal level is the median of the security's surrounding days. A median follows trends and lasting
-steps, such as new accounts or a split, but not a spike. How far figures usually stray from that level is
-learnt per security, with the whole market's habit as a floor, and a quote scores by its worst figure.
+A quote is judged before it is published, so nothing from a later day plays a part. A figure's normal level is the
+median of the security's last few days, which follows a trend but not a spike. How far the figure usually strays
+from that level is learnt from its earlier days, with the market's habit as a floor. The worst figure decides.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.functions.numbers import finite, or_zero
 from quotesieve.operators.listings import DAY_KEYS
-from quotesieve.operators.quotes import standing_quotes
+from quotesieve.operators.quotes import join_daily, standing_quotes
 from quotesieve.session import materialized
 
 WATCHED_MEASURES = (
@@ -28,26 +28,40 @@ WATCHED_MEASURES = (
 # A figure that never moves would otherwise be damaged by the slightest move. On this scale 0.02 is about 2%.
 _LEAST_SPREAD = 0.02
 
+# New accounts move these figures by any factor overnight, and on that day nothing tells the step from a spike. Their
+# floor is such that only a factor of seven or more, nearly a shifted digit, reaches the usual threshold.
+_FROM_ACCOUNTS = ("revenue", "total_assets", "total_debt", "per", "pbr")
+_LEAST_ACCOUNTS_SPREAD = 0.16
 
-def score_quotes(quotes: DataFrame, days_around: int = 5, threshold: float = 12.0) -> DataFrame:
+_LEAST_DAYS = 3
+_HABIT_DAYS = 60
+
+
+def score_quotes(quotes: DataFrame, days_before: int = 5, threshold: float = 12.0) -> DataFrame:
     """Give every quote an ``anomaly_score``: how many usual deviations its ``worst_measure`` is off.
 
-    ``n_lost`` counts the figures that are missing although most surrounding days have them.
-    ``is_suspect`` is true from ``threshold`` on.
+    A figure is scored once three of the ``days_before`` have it. ``n_lost`` counts such figures that are missing
+    now, and a missing price in any case. A quote ``is_suspect`` from ``threshold`` on, if it has lost a figure, or
+    if its price is not positive.
     """
     levels = quotes.select("quote_id", *DAY_KEYS, *[_level(name).alias(name) for name in WATCHED_MEASURES])
-    habits = materialized(_habits(standing_quotes(levels), days_around))
-    market_spreads = habits.agg(*[F.percentile_approx(f"{name}_spread", 0.5) for name in WATCHED_MEASURES]).first()
+    habits = materialized(_habits(standing_quotes(levels), days_before))
+    # Rounding leaves few distinct values, so the exact median takes little memory however large a day is.
+    floors = habits.groupBy("snapshot_date").agg(
+        *[F.median(F.round(f"{name}_spread", 3)).alias(f"{name}_floor") for name in WATCHED_MEASURES]
+    )
 
-    def surprise(name: str, market_spread: float | None) -> str:
-        # Rounding keeps the sketch's slight dependence on partitioning out of the scores.
-        floor = max(round(market_spread or 0, 2), _LEAST_SPREAD)
-        score = f"abs({name} - {name}_normal) / greatest({name}_spread, {floor}D)"
+    def surprise(name: str) -> str:
+        least = _LEAST_ACCOUNTS_SPREAD if name in _FROM_ACCOUNTS else _LEAST_SPREAD
+        score = f"abs({name} - {name}_normal) / greatest({name}_spread, {name}_floor, {least}D)"
         return f"struct({score} as score, '{name}' as measure)"
 
-    worst = f"greatest({', '.join(map(surprise, WATCHED_MEASURES, market_spreads))}) as worst"
-    n_lost = " + ".join(f"int({name} is null and {name}_normal is not null)" for name in WATCHED_MEASURES)
-    scored = levels.join(habits, list(DAY_KEYS)).selectExpr("quote_id", *DAY_KEYS, worst, f"{n_lost} as n_lost")
+    def is_lost(name: str) -> str:
+        return f"int({name} is null and ({name == 'price'} or {name}_normal is not null))"
+
+    compared = join_daily(levels.join(habits, list(DAY_KEYS)), floors)
+    worst = f"greatest({', '.join(map(surprise, WATCHED_MEASURES))}) as worst"
+    scored = compared.selectExpr("*", worst, f"{' + '.join(map(is_lost, WATCHED_MEASURES))} as n_lost")
     score = or_zero("worst.score")
     return scored.select(
         "quote_id",
@@ -55,7 +69,7 @@ def score_quotes(quotes: DataFrame, days_around: int = 5, threshold: float = 12.
         score.alias("anomaly_score"),
         F.when(score > 0, F.col("worst.measure")).alias("worst_measure"),
         "n_lost",
-        (score >= threshold).alias("is_suspect"),
+        ((score >= threshold) | F.expr("n_lost > 0 or price <= 0")).alias("is_suspect"),
     )
 
 
@@ -64,19 +78,18 @@ def _level(measure: str) -> Column:
     return F.asinh(finite(F.col(measure)))
 
 
-def _habits(levels: DataFrame, days_around: int) -> DataFrame:
-    """Per code and day, each measure's ``_normal`` level and the code's usual ``_spread`` around it."""
+def _habits(levels: DataFrame, days_before: int) -> DataFrame:
+    """Per code and day, from earlier days alone, each measure's ``_normal`` level and its usual ``_spread``."""
     days = Window.partitionBy("code").orderBy("snapshot_date")
-    around = days.rowsBetween(-days_around, days_around)
-    nearby = {f"{name}_nearby": F.sort_array(F.collect_list(name).over(around)) for name in WATCHED_MEASURES}
-    normals = [
-        f"if(2 * size({values}) > n_nearby, {values}[size({values}) div 2], null) as {name}_normal"
-        for name, values in zip(WATCHED_MEASURES, nearby)
-    ]
-    surrounded = levels.withColumns({**nearby, "n_nearby": F.count("*").over(around)})
-    levelled = surrounded.selectExpr(*levels.columns, *normals)
-    spreads = [
-        f"percentile(abs({name} - {name}_normal), 0.75) over (partition by code) as {name}_spread"
-        for name in WATCHED_MEASURES
-    ]
-    return levelled.selectExpr(*DAY_KEYS, *[f"{name}_normal" for name in WATCHED_MEASURES], *spreads)
+
+    def with_medians(rows: DataFrame, value: str, n_days: int, suffix: str) -> DataFrame:
+        earlier = days.rowsBetween(-n_days, -1)
+        listed = {
+            f"{name}_{suffix}": F.sort_array(F.collect_list(F.expr(value.format(name))).over(earlier))
+            for name in WATCHED_MEASURES
+        }
+        middle = f"if(size({{0}}) >= {_LEAST_DAYS}, {{0}}[(size({{0}}) - 1) div 2], null)"
+        return rows.withColumns(listed).withColumns({name: F.expr(middle.format(name)) for name in listed})
+
+    levelled = with_medians(levels, "{0}", days_before, "normal")
+    return with_medians(levelled, "abs({0} - {0}_normal)", _HABIT_DAYS, "spread").drop("quote_id", *WATCHED_MEASURES)

@@ -15,7 +15,7 @@ from quotesieve.analytics.ranges import clipped_ranges
 from quotesieve.columns import RANGE_METRICS
 from quotesieve.plans import audits, flows, market, models
 from quotesieve.plans.shared_sql import DATED_ROWS, QUOTES, STANDING_QUOTES, first_rows
-from tests.support.builders import codes, quote
+from tests.support.builders import codes, day, quote
 from tests.support.plain_crawl import grouped, number, pick
 from tests.support.tables import as_tuples, assert_same_rows, frame, rows_of, tuples_of
 
@@ -238,20 +238,29 @@ def test_direction_is_an_even_chance_if_prices_never_rose(spark):
     assert tuples_of(next_day_direction(flat), "went_up", "p_up") == [(False, 0.5)]
 
 
-def test_anomaly_scores_find_planted_damage_and_spare_real_moves(spark):
-    # The damage is made up for the test: a digit too many, or a zeroed cell.
+@pytest.mark.usefixtures("side_by_side")
+def test_anomaly_scores_find_damage_on_the_day_it_arrives_and_spare_real_moves(spark):
+    # The damage is made up for the test: a digit too many, or a zeroed cell. Revenue steps up for good, for
+    # some codes on the newest day.
     chance, quotes, damaged = random.Random(6), [], {}
     for code in codes(0, 40):
-        price = 10_000.0
+        price, step_day = 10_000.0, chance.choice([15, 29])
         for day_no in range(30):
             price *= math.exp(chance.gauss(0, 0.02))
-            row = quote(code, day_no, price=int(price), market_cap=int(price / 2), revenue=200 if day_no < 15 else 900)
-            if chance.random() < 0.03:
+            revenue = 200 if day_no < step_day else 900
+            row = quote(code, day_no, price=int(price), market_cap=int(price / 2), revenue=revenue)
+            if day_no >= 3 and chance.random() < (0.4 if day_no == 29 else 0.03):
                 measure = damaged[row["quote_id"]] = chance.choice(["price", "market_cap", "total_assets"])
                 row[measure] *= chance.choice([0, 10])
             quotes.append(row)
-    lost = quote("000000", 31, price=None, market_cap=None, revenue=900)
-    scores = rows_of(score_quotes(frame(spark, "daily_quotes", [*quotes, lost, quote("alone")])))
-    assert len(scores) == len(quotes) + 2
-    assert {row["quote_id"]: row["worst_measure"] for row in scores if row["is_suspect"]} == damaged
-    assert {row["quote_id"]: row["n_lost"] for row in scores if row["n_lost"]} == {lost["quote_id"]: 2}
+    lost, unpriced = quote("000000", 29, price=None, market_cap=None, revenue=900), quote("new", price=None)
+    table = frame(spark, "daily_quotes", [*quotes, lost, unpriced, quote("alone")])
+    scores = rows_of(score_quotes(table))
+    assert len(scores) == len(quotes) + 3
+    suspect = [row for row in scores if row["is_suspect"]]
+    assert {row["quote_id"]: row["worst_measure"] for row in suspect if not row["n_lost"]} == damaged
+    losses = {row["quote_id"]: row["n_lost"] for row in suspect if row["n_lost"]}
+    assert losses == {lost["quote_id"]: 2, unpriced["quote_id"]: 1}
+
+    known_then = score_quotes(table.where(table.snapshot_date <= day(15)))
+    assert_same_rows(known_then, [row for row in scores if row["snapshot_date"] <= day(15)])
