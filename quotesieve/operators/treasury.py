@@ -32,8 +32,10 @@ def treasury_lines(raw_lines: DataFrame) -> DataFrame:
 def join_treasury(listed: DataFrame, lines: DataFrame, keys: Sequence[str], line_order: str) -> DataFrame:
     """Give each security one row per treasury line with its key, numbered in ``match_no`` by ``line_order``.
 
-    ``listed`` must have one row per key. A security without a line keeps its row, with null figures.
+    A security without a line keeps its row, with null figures. Lines that lack a key column, such as the run,
+    serve all of its values.
     """
+    keys = [key for key in keys if key in lines.columns]
     keyed = lines.where(F.isnotnull("code")).select(*keys, line_order, *SHARE_COUNTS, "treasury_ratio")
     most_lines = largest_group(keyed, keys)
     numbered = with_ranks(keyed, keys, {"match_no": [SortKey(line_order)]}, most_lines).drop(line_order)

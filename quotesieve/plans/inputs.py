@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotesieve.operators.relational import spread
-from quotesieve.sources.encoded_csv import read_csv_folder
+from quotesieve.sources.encoded_csv import read_csv_file, read_csv_folder
 from quotesieve.sources.tables import read_optional_table, read_table
 
 
@@ -17,8 +17,17 @@ def read_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "report_rows"))
 
 
-def read_treasury_files(spark: SparkSession, data_dir: str, treasury_dir: str | None = None) -> DataFrame:
-    """The CSV files in ``treasury_dir`` if that is given, else those stored as a table. Either may be absent."""
-    if treasury_dir is None:
-        return read_optional_table(spark, data_dir, "treasury_files")
-    return read_csv_folder(spark, treasury_dir)
+def read_treasury_files(
+    spark: SparkSession, data_dir: str, treasury_dir: str | None = None, treasury_file: str | None = None
+) -> DataFrame:
+    """The one ``treasury_file`` for all runs, the runs' files in ``treasury_dir``, or else those stored as a table.
+
+    Any of them may be absent.
+    """
+    if treasury_dir is not None and treasury_file is not None:
+        raise ValueError("give a treasury folder or a treasury file, not both")
+    if treasury_file is not None:
+        return read_csv_file(spark, treasury_file)
+    if treasury_dir is not None:
+        return read_csv_folder(spark, treasury_dir)
+    return read_optional_table(spark, data_dir, "treasury_files")

@@ -39,7 +39,7 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`materialized`, but as a Parquet table, which suits the large steps of a batch job.
 
     Later steps read only the columns that they need, and the planner knows the table's true size. The shuffle
@@ -50,7 +50,7 @@ def staged(df: DataFrame) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=list(partition_by) or None)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

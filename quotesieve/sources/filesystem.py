@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -37,6 +37,36 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder an unused path on the same file system."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file to an unused path."""
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(*_locate(spark, source), *_locate(spark, target), False, False, spark._jsc.hadoopConfiguration())
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, even of empty ones. The list stays in the JVM."""
+    spark = scan.sparkSession
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, strings)
+    unescaped = "url_decode(replace(regexp_replace(value, '^([^:/]+):///', '$1:/'), '+', '%2B')) as path"
+    return DataFrame(listed.toDF(), spark).selectExpr(unescaped)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -1,21 +1,48 @@
-"""Parquet results of batch jobs. A job writes named tables below its output folder and nothing else."""
+"""Results of batch jobs. A job writes named folders below its output folder and touches nothing else there.
 
-from pyspark.sql import DataFrame
+A rerun writes beside the earlier result and changes places with it only once it has succeeded. Nothing is deleted:
+what was replaced stays in ``<output_dir>/_replaced``, to be restored or left to a retention rule.
+"""
 
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from datetime import UTC, date, datetime
 
-def save_table(df: DataFrame, output_dir: str, name: str, replace: bool = False) -> DataFrame:
-    """Write the table ``<output_dir>/<name>`` and return it as stored. Unless told to replace it, it must be new."""
-    path = f"{output_dir}/{name}"
-    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from pyspark.sql import DataFrame, SparkSession
 
+from quotesieve.sources import filesystem
 
-def save_partitions(df: DataFrame, output_dir: str, name: str, partition_column: str) -> DataFrame:
-    """Replace just those partitions of ``<output_dir>/<name>`` that ``df`` has rows for; return the whole table.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+@contextmanager
+def replacing(spark: SparkSession, output_dir: str, name: str, only: Collection[str] | None = None) -> Iterator[str]:
+    """An unused path to write to, which then becomes ``<output_dir>/<name>``, or ``only`` the named parts of that."""
+    if not filesystem.exists(spark, f"{output_dir}/{name}"):
+        yield f"{output_dir}/{name}"
+        return
+    attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    yield f"{output_dir}/_drafts/{attempt}/{name}"
+    for part in [name] if only is None else [f"{name}/{folder}" for folder in only]:
+        live = f"{output_dir}/{part}"
+        draft, retired = (f"{output_dir}/{area}/{attempt}/{part}" for area in ("_drafts", "_replaced"))
+        for source, target in ((live, retired), (draft, live)):
+            if filesystem.exists(spark, source):
+                filesystem.move(spark, source, target)
+
+
+def save_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Write the Parquet table ``<output_dir>/<name>`` in place of any earlier one, and return it as stored."""
+    with replacing(df.sparkSession, output_dir, name) as path:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{output_dir}/{name}")
+
+
+def save_days(df: DataFrame, output_dir: str, name: str, days: Collection[date] | None = None) -> DataFrame:
+    """Like :func:`save_table`, split by ``snapshot_date``. With ``days`` just those are replaced, even by no rows.
+
+    Rebalancing gives a small day one file and spreads a large one over many tasks.
     """
-    path = f"{output_dir}/{name}"
-    writer = df.hint("rebalance", partition_column).write.partitionBy(partition_column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    only = None if days is None else {f"snapshot_date={day}" for day in days}
+    with replacing(df.sparkSession, output_dir, name, only) as path:
+        df.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{output_dir}/{name}").select(*df.columns)
