@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from quotesieve.columns import FLOW_MEASURES
 from quotesieve.operators.flows import dated_rows, freshest_rows
 from quotesieve.operators.measures import parse_measures
-from quotesieve.session import materialized
-from quotesieve.sources.stored_table import StoredTable, by_month
+from quotesieve.session import staged
+from quotesieve.sources.keyed_table import KeyedTable
 
 _ORIGIN = "fetch_id bigint, fetched_at timestamp_ntz, table_pos int, row_pos int"
 _DAY = ["code", "trade_date"]
@@ -16,32 +16,36 @@ _DAY = ["code", "trade_date"]
 class FlowHistory:
     """``days`` has one row per code and trading day; ``quarantine`` has the rows whose date does not exist.
 
-    Each stored day remembers the row that it came from, so crawls can be merged in any order. Days are
-    stored by month, and a crawl rewrites only the one or two months that its pages show.
+    Each stored day remembers the row that it came from, so crawls can be merged in any order.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.days = StoredTable(
+        self.days = KeyedTable(
             spark,
             f"{folder}/flow_days",
             f"code string, trade_date date, inst_net double, foreign_net double, foreign_ratio double, {_ORIGIN}",
-            by_month("trade_date"),
+            _DAY,
+            lambda rows: freshest_rows(rows, _DAY),
         )
-        self.quarantine = StoredTable(
+        self.quarantine = KeyedTable(
             spark,
             f"{folder}/impossible_dates",
             "snapshot_date date, code string, date_text string, inst_net string, foreign_net string, "
             f"foreign_ratio string, {_ORIGIN}",
-            by_month("snapshot_date"),
+            ["fetch_id", "table_pos", "row_pos"],
         )
 
     def merge(self, flow_rows: DataFrame) -> None:
-        """Merge scraped flow rows in. A later fetch corrects a day whole, even with a blank cell."""
+        """Merge scraped flow rows in, one crawl after another. A later fetch corrects a day whole, even with a blank.
+
+        The rows are read once, however many crawls they hold, and only each crawl's winners are staged.
+        """
         # A row without a real date competes only with its own copies, so one pass serves both tables.
         own_place = F.when(F.isnull("trade_date"), F.struct("fetch_id", "table_pos", "row_pos"))
         dated = dated_rows(flow_rows).withColumn("own_place", own_place)
-        arrived = materialized(freshest_rows(dated, [*_DAY, "own_place"]))
+        arrived = staged(freshest_rows(dated, ["snapshot_date", *_DAY, "own_place"]), "snapshot_date")
 
-        self.quarantine.upsert(arrived.where("trade_date is null"), lambda rows: rows.distinct())
+        self.quarantine.update(arrived.where("trade_date is null"))
         real_days = parse_measures(arrived.where("trade_date is not null"), FLOW_MEASURES)
-        self.days.upsert(real_days, lambda rows: freshest_rows(rows, _DAY))
+        for (crawl,) in sorted(arrived.select("snapshot_date").distinct().collect()):
+            self.days.update(real_days.where(F.col("snapshot_date") == crawl))

@@ -1,52 +1,57 @@
 """Which name and market each code had at what time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotesieve.operators.quotes import standing_quotes
-from quotesieve.sources.stored_table import StoredTable, by_hash, by_month
+from quotesieve.session import materialized
+from quotesieve.sources.keyed_table import KeyedTable
+from quotesieve.sources.stored_table import by_month
+
+_MONTH = ["month", "code"]
 
 
 class SecurityMaster:
     """``versions`` has one row per stretch in which a code kept its name and market.
 
-    A late quote can split a version or join two, which the versions alone could not tell. So each day's
-    standing name is kept too, by month, and the versions of the codes in a load are rebuilt from those.
+    A late quote can split a version or join two, which the versions alone could not tell. So each day's standing
+    name is kept too, and each month's stretches. A load reads the days of just the months that it touches, and
+    rebuilds its codes' versions from their monthly stretches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 4) -> None:
-        self._names = StoredTable(
-            spark,
-            f"{folder}/daily_names",
-            "code string, snapshot_date date, quote_id bigint, name string, market_id int",
-            by_month("snapshot_date"),
-        )
-        self.versions = StoredTable(
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        identity = "month int, code string, name string, market_id int"
+        daily, monthly = "snapshot_date date, quote_id bigint", "valid_from date, n_days bigint"
+        self._names = KeyedTable(spark, f"{folder}/daily_names", f"{identity}, {daily}", _MONTH, standing_quotes)
+        self._stretches = KeyedTable(spark, f"{folder}/monthly_stretches", f"{identity}, {monthly}", _MONTH)
+        self.versions = KeyedTable(
             spark,
             f"{folder}/versions",
             "code string, version_no int, name string, market_id int, valid_from date, valid_to date, n_days bigint",
-            by_hash("code", n_buckets),
+            ["code"],
         )
 
     def merge(self, quotes: DataFrame) -> None:
-        """Merge a load of quotes in, late ones and corrections included."""
-        self._names.upsert(quotes, standing_quotes)
-        loaded_codes = quotes.select("code").distinct()
-        rebuilt = name_versions(self._names.read().join(loaded_codes, "code", "left_semi"))
-        buckets = self.versions.parts_of(quotes)
-        untouched = self.versions.read(buckets).join(loaded_codes, "code", "left_anti")
-        self.versions.replace(untouched.unionByName(rebuilt), buckets)
-
-
-def name_versions(standing: DataFrame) -> DataFrame:
-    """Cut each code's standing quotes into versions. ``valid_to`` is the next version's first day, if any."""
-    days = Window.partitionBy("code").orderBy("snapshot_date")
+        """Merge a load of quotes in, late ones and corrections included. Merging it again changes nothing."""
+        dated = quotes.selectExpr("*", f"{by_month('snapshot_date')} as month")
+        months = materialized(dated.select(*_MONTH).distinct())
+        self._names.update(dated)
+        days = self._names.read(only=months).selectExpr("*", "snapshot_date as valid_from", "1 as n_days")
+        self._stretches.update(_joined_stretches(days, _MONTH))
+        versions = _joined_stretches(self._stretches.read(only=months.select("code")), ["code"])
+        valid_to = F.lead("valid_from").over(Window.partitionBy("code").orderBy("version_no"))
+        self.versions.update(versions.withColumn("valid_to", valid_to))
+
+
+def _joined_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each key's consecutive stretches of the same name and market, and number them in ``version_no``."""
+    in_time = Window.partitionBy(*keys).orderBy("valid_from")
     identity = F.struct("name", "market_id")
-    marked = standing.withColumn("begins", ~identity.eqNullSafe(F.lag(identity).over(days)))
-    versions = (
-        marked.withColumn("version_no", F.count_if("begins").over(days).cast("int"))
-        .groupBy("code", "version_no", "name", "market_id")
-        .agg(F.min("snapshot_date").alias("valid_from"), F.count("*").alias("n_days"))
+    marked = stretches.withColumn("begins", ~identity.eqNullSafe(F.lag(identity).over(in_time)))
+    return (
+        marked.withColumn("version_no", F.count_if("begins").over(in_time).cast("int"))
+        .groupBy(*keys, "version_no", "name", "market_id")
+        .agg(F.min("valid_from").alias("valid_from"), F.sum("n_days").alias("n_days"))
     )
-    valid_to = F.lead("valid_from").over(Window.partitionBy("code").orderBy("version_no")).alias("valid_to")
-    return versions.select("code", "version_no", "name", "market_id", "valid_from", valid_to, "n_days")

@@ -7,7 +7,8 @@ from quotesieve.operators.relational import first_per_key
 from quotesieve.operators.snapshot import SNAPSHOT_TYPES, snapshot_of_runs
 from quotesieve.session import materialized
 from quotesieve.sources import filesystem
-from quotesieve.sources.stored_table import StoredTable, by_hash, by_week
+from quotesieve.sources.keyed_table import KeyedTable
+from quotesieve.sources.stored_table import StoredTable, by_week
 from quotesieve.sources.tables import SCHEMAS
 
 _SNAPSHOT_SCHEMA = ", ".join([SCHEMAS["crawl_runs"], *(f"{name} {kind}" for name, kind in SNAPSHOT_TYPES.items())])
@@ -57,27 +58,20 @@ class SnapshotHistory:
 
 
 class CurrentSnapshots:
-    """Each collector's newest snapshot that has any rows.
+    """Each collector's newest snapshot that has any rows. A refresh writes only the snapshots that it replaces."""
 
-    Collectors are hashed into ``n_buckets`` parts, and a refresh rewrites only those with a newer run.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 4) -> None:
-        bucket = by_hash("collector", n_buckets)
-        self.snapshots = StoredTable(spark, f"{folder}/current_snapshots", _SNAPSHOT_SCHEMA, part=bucket)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.snapshots = KeyedTable(spark, f"{folder}/current_snapshots", _SNAPSHOT_SCHEMA, ["collector"])
 
     def refresh(self, runs: DataFrame, pages: DataFrame, files: DataFrame) -> None:
         """Apply a batch of runs in one commit. A newer run replaces all of its collector's rows."""
         arrived = materialized(snapshot_of_runs(runs, pages, files))
-        stored_runs = _runs_in(self.snapshots.read(self.snapshots.parts_of(runs)))
+        stored_runs = _runs_in(self.snapshots.read(only=runs.select("collector")))
         newest = first_per_key(
             stored_runs.union(_runs_in(arrived)), ["collector"], [F.desc("started_at"), F.desc("run_id")]
         )
-        replacing = materialized(newest.join(stored_runs, "run_id", "left_anti"))
-        buckets = self.snapshots.parts_of(replacing)
-        if buckets:
-            untouched = self.snapshots.read(buckets).join(replacing, "collector", "left_anti")
-            self.snapshots.replace(untouched.unionByName(arrived.join(replacing, "run_id", "left_semi")), buckets)
+        replacing = newest.join(stored_runs, "run_id", "left_anti")
+        self.snapshots.update(arrived.join(replacing, "run_id", "left_semi"))
 
 
 def _runs_in(snapshots: DataFrame) -> DataFrame:

@@ -42,9 +42,7 @@ def current_snapshot_refresh(
 def flow_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the flow pages, crawl by crawl, into one daily history per security, setting impossible dates aside."""
     history = FlowHistory(spark, output_dir or new_folder(spark, "flows"))
-    rows = read_table(spark, data_dir, "flow_rows")
-    for (day,) in sorted(rows.select("snapshot_date").distinct().collect()):
-        history.merge(rows.where(F.col("snapshot_date") == day))
+    history.merge(read_table(spark, data_dir, "flow_rows"))
     return history.days.read().drop("table_pos", "row_pos")
 
 

@@ -13,7 +13,7 @@ one writer at a time. Nothing is ever deleted here; see :meth:`StoredTable.super
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +34,6 @@ def by_month(column: str) -> str:
     return f"year({column}) * 100 + month({column})"
 
 
-def by_hash(column: str, n_buckets: int) -> str:
-    """Divide a table by the hash of a key."""
-    return f"pmod(xxhash64({column}), {n_buckets})"
-
-
 @dataclass(frozen=True)
 class _Commit:
     part: str
@@ -52,13 +47,15 @@ class StoredTable:
 
     ``part`` is a SQL expression over the columns that gives each row's part as an integer, never null.
     Writing methods take the ``batch_id`` of a stream and ignore a batch that is already in the table,
-    which makes a replay after a crash harmless. They drop any columns that the schema lacks.
+    which makes a replay after a crash harmless. They drop any columns that the schema lacks, and sort
+    each file by the columns in ``order``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, part: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, part: str, order: Sequence[str] = ()) -> None:
         self._spark = spark
         self._folder = folder
         self._part = part
+        self._order = order
         self._no_rows = empty_table(spark, schema)
         self._commit = _Commit(part)
 
@@ -68,6 +65,14 @@ class StoredTable:
         paths = [f"{self._folder}/{name}" for part in (live if parts is None else parts) for name in live.get(part, [])]
         return self._spark.read.schema(self._no_rows.schema).parquet(*paths) if paths else self._no_rows
 
+    def parts(self) -> list[str]:
+        """The parts that have rows, in ascending order."""
+        return sorted(self._last_commit().folders, key=int)
+
+    def part_bytes(self, part: str) -> int:
+        """The size of a part's files."""
+        return sum(filesystem.size(self._spark, f"{self._folder}/{name}") for name in self._last_commit().folders[part])
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that the rows fall into."""
         return {str(row[0]) for row in rows.selectExpr(self._part).distinct().collect()}
@@ -83,7 +88,8 @@ class StoredTable:
             return
         written = f"data/{uuid.uuid4().hex}"
         parted = rows.selectExpr(*self._no_rows.columns, f"{self._part} as part")
-        parted.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._folder}/{written}")
+        arranged = parted.hint("rebalance", "part").sortWithinPartitions("part", *self._order)
+        arranged.write.partitionBy("part").parquet(f"{self._folder}/{written}")
 
         live = {part: list(names) for part, names in last.folders.items() if part not in parts}
         for name in filesystem.list_names(self._spark, f"{self._folder}/{written}"):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotesieve.operators.relational import split_by_range
+from quotesieve.sources.keyed_table import KeyedTable
 from quotesieve.sources.stored_table import StoredTable
 from quotesieve.sources.tables import SCHEMAS
 
@@ -22,12 +23,19 @@ class StreamingJob(ABC):
     # The input tables, each with the column that tells in which order its rows were stored.
     inputs: ClassVar[Mapping[str, str]]
 
-    table: StoredTable
+    table: StoredTable | KeyedTable
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    def sources(self, inbox: str, options: Mapping[str, int]) -> list[DataFrame]:
+        """One stream per input, read with the given options."""
+        return [
+            self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{inbox}/{name}")
+            for name in self.inputs
+        ]
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, given one stream per input."""
         return streams[0]
@@ -39,12 +47,8 @@ class StreamingJob(ABC):
     def start(self, inbox: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Poll the inbox at an interval such as ``"1 minute"``, or without one, stop once it is drained."""
         options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-        streams = [
-            self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{inbox}/{name}")
-            for name in self.inputs
-        ]
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
+        writer = self.prepare(*self.sources(inbox, options)).writeStream.foreachBatch(self.apply)
         return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
     def replay(self, archive: Mapping[str, DataFrame], n_deliveries: int = 3) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs on the stream of crawled pages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from quotesieve.operators.measures import parse_measures
 from quotesieve.operators.pages import HTTP_OK, LISTING_PAGE_KEYS, classify_pages, flow_pages, latest_fetch
 from quotesieve.operators.relational import spread
 from quotesieve.session import materialized
-from quotesieve.sources.stored_table import StoredTable, by_hash, by_week
+from quotesieve.sources.keyed_table import KeyedTable
+from quotesieve.sources.stored_table import StoredTable, by_week
 from quotesieve.streaming.job import StreamingJob
 
 
@@ -30,20 +33,17 @@ class ListingIngest(StreamingJob):
 
     inputs = {"crawl_pages": "page_id"}
 
-    def __init__(self, spark: SparkSession, folder: str, runs_per_part: int = 1000) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        part = f"run_id div {runs_per_part}"
-        self._pages = StoredTable(spark, f"{folder}/parsed_pages", PARSED_PAGE_SCHEMA, part)
-        self.table = StoredTable(spark, f"{folder}/listings", LISTED_SECURITY_SCHEMA, part)
+        latest = partial(latest_fetch, keys=LISTING_PAGE_KEYS)
+        self._pages = KeyedTable(spark, f"{folder}/parsed_pages", PARSED_PAGE_SCHEMA, LISTING_PAGE_KEYS, latest)
+        self.table = KeyedTable(spark, f"{folder}/listings", LISTED_SECURITY_SCHEMA, ["run_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialized(parse_listing_pages(spread(batch)))
-        parts = self._pages.upsert(arrived, lambda pages: latest_fetch(pages, LISTING_PAGE_KEYS), batch_id)
-        if parts:
-            runs = arrived.select("run_id").distinct()
-            rebuilt = listed_securities(paginate(self._pages.read(parts).join(runs, "run_id", "left_semi")))
-            untouched = self.table.read(parts).join(runs, "run_id", "left_anti")
-            self.table.replace(untouched.unionByName(rebuilt), parts, batch_id)
+        self._pages.update(arrived, batch_id)
+        runs = arrived.select("run_id").distinct()
+        self.table.update(listed_securities(paginate(self._pages.read(only=runs))), batch_id, cleared=runs)
 
 
 class FlowIngest(StreamingJob):
@@ -51,20 +51,20 @@ class FlowIngest(StreamingJob):
 
     inputs = {"crawl_pages": "page_id"}
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 4) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = StoredTable(
+        self.table = KeyedTable(
             spark,
             f"{folder}/last_flows",
             "code string, page_id bigint, fetched_at timestamp_ntz, date_text string, inst_net double, "
             "foreign_net double, foreign_ratio double",
-            by_hash("code", n_buckets),
+            ["code"],
+            partial(latest_fetch, keys=["code"]),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         good = with_flow_record(flow_pages(spread(batch))).where("date_text is not null")
-        records = materialized(parse_measures(good, FLOW_MEASURES))
-        self.table.upsert(records, lambda pages: latest_fetch(pages, ["code"]), batch_id)
+        self.table.update(parse_measures(good, FLOW_MEASURES), batch_id)
 
 
 class CrawlHealth(StreamingJob):
@@ -105,7 +105,7 @@ class CrawlHealth(StreamingJob):
 
         keys = ["window_start", "kind"]
         added = fresh.groupBy(*keys).agg(*[F.expr(f"{tally} as {name}") for name, tally in self._TALLIES.items()])
-        together = self.table.read(weeks).unionByName(added).groupBy(*keys)
+        sums = [F.sum(name).alias(name) for name in self._TALLIES]
         # The counts go first: were the ids stored and the job then lost, the batch would look counted.
-        self.table.replace(together.agg(*[F.sum(name).alias(name) for name in self._TALLIES]), weeks, batch_id)
+        self.table.upsert(materialized(added), lambda rows: rows.groupBy(*keys).agg(*sums), batch_id)
         self._counted.append(fresh, batch_id)

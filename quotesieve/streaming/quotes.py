@@ -10,33 +10,32 @@ from quotesieve.operators.quotes import latest_quotes
 from quotesieve.operators.screening import with_verdict
 from quotesieve.operators.skew import Aggregate, largest_group, with_running_total
 from quotesieve.session import materialized
-from quotesieve.sources.stored_table import StoredTable, by_hash, by_month
+from quotesieve.sources.keyed_table import KeyedTable
+from quotesieve.sources.stored_table import StoredTable, by_month
 from quotesieve.sources.tables import SCHEMAS
 from quotesieve.streaming.job import StreamingJob
 
 
 class LatestQuotes(StreamingJob):
-    """Keeps each security's latest quote with its ratios, ready to screen, and counts its loads.
-
-    Codes are hashed into ``n_buckets`` parts, and a batch rewrites those that it has quotes for.
-    """
+    """Keeps each security's latest quote with its ratios, ready to screen, and counts its loads."""
 
     inputs = {"daily_quotes": "quote_id"}
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 4) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = ", ".join([SCHEMAS["daily_quotes"], *(f"{name} double" for name in RATIOS), "n_loads bigint"])
-        self.table = StoredTable(spark, f"{folder}/latest_quotes", schema, by_hash("code", n_buckets))
+        self.table = KeyedTable(spark, f"{folder}/latest_quotes", schema, ["code"], self._latest)
 
     def prepare(self, quotes: DataFrame) -> DataFrame:
         return with_ratios(quotes).withColumn("n_loads", F.lit(1))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def latest(rows: DataFrame) -> DataFrame:
-            loads = rows.groupBy("code").agg(F.sum("n_loads").alias("n_loads"))
-            return latest_quotes(rows.drop("n_loads")).join(loads, "code")
+        self.table.update(batch, batch_id)
 
-        self.table.upsert(batch, latest, batch_id)
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        loads = rows.groupBy("code").agg(F.sum("n_loads").alias("n_loads"))
+        return latest_quotes(rows.drop("n_loads")).join(loads, "code")
 
 
 class ScreenAlerts(StreamingJob):
@@ -48,25 +47,25 @@ class ScreenAlerts(StreamingJob):
 
     inputs = {"daily_quotes": "quote_id"}
 
-    def __init__(self, spark: SparkSession, folder: str, screen: Screen = FLAGSHIP, n_buckets: int = 4) -> None:
+    def __init__(self, spark: SparkSession, folder: str, screen: Screen = FLAGSHIP) -> None:
         super().__init__(spark, folder)
         quote = "quote_id bigint, code string, snapshot_date date"
         alert = f"{quote}, alert string, alert_no int"
         self._screen = screen
-        self._states = StoredTable(spark, f"{folder}/states", f"{quote}, n_alerts bigint", by_hash("code", n_buckets))
+        self._states = KeyedTable(spark, f"{folder}/states", f"{quote}, n_alerts bigint", ["code"])
         self.table = StoredTable(spark, f"{folder}/alerts", alert, by_month("snapshot_date"))
 
     def prepare(self, quotes: DataFrame) -> DataFrame:
         return with_verdict(quotes, self._screen).select("quote_id", "code", "snapshot_date", "passes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        buckets, most_rows = self._states.parts_of(batch), largest_group(batch, ["code"])
+        most_rows = largest_group(batch, ["code"])
 
         def with_earlier(rows: DataFrame, name: str, aggregate: Aggregate, value: str) -> DataFrame:
             return with_running_total(rows, ["code"], "quote_id", name, aggregate, F.expr(value), most_rows)
 
         # A code's state stands before its new quotes as one more row, which brings its earlier alerts along.
-        carried = self._states.read(buckets).selectExpr("*", "n_alerts % 2 = 1 as passes")
+        carried = self._states.read(only=batch.select("code")).selectExpr("*", "n_alerts % 2 = 1 as passes")
         quotes = batch.unionByName(carried, allowMissingColumns=True)
         dated = with_earlier(quotes, "latest_day", F.max, "snapshot_date")
         counted = dated.where("latest_day is null or snapshot_date >= latest_day")
@@ -87,4 +86,4 @@ class ScreenAlerts(StreamingJob):
         )
         # The log goes first: were the states stored and the job then lost, the batch would raise nothing.
         self.table.append(alerts, batch_id)
-        self._states.replace(states, buckets, batch_id)
+        self._states.update(states, batch_id)

@@ -1,5 +1,6 @@
 """Stored tables and the incremental jobs on them: late batches, repeated batches and crashes."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +8,10 @@ from quotesieve.incremental.flow_history import FlowHistory
 from quotesieve.incremental.security_master import SecurityMaster
 from quotesieve.incremental.snapshots import CurrentSnapshots, SnapshotHistory
 from quotesieve.operators.relational import first_per_key
+from quotesieve.sources.keyed_table import KeyedTable
 from quotesieve.sources.stored_table import StoredTable
-from tests.support.builders import day, flow_cells, flow_row, listing_html, listing_page, quote, run
+from quotesieve.streaming.quotes import LatestQuotes, ScreenAlerts
+from tests.support.builders import codes, day, flow_cells, flow_row, listing_html, listing_page, quote, run
 from tests.support.crashes import SimulatedCrash, crash_on_commit
 from tests.support.tables import frame, tuples_of
 
@@ -66,6 +69,44 @@ def test_a_table_refuses_another_division(spark, table, tmp_path):
         StoredTable(spark, str(tmp_path), SCHEMA, part="key div 2").read()
 
 
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize(("job_type", "name"), [(LatestQuotes, "latest_quotes"), (ScreenAlerts, "states")])
+@pytest.mark.usefixtures("side_by_side")
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, job_type, name):
+    job = job_type(spark, str(tmp_path))
+    for batch_id, n_codes in enumerate([2000, 20]):
+        quotes = frame(spark, "daily_quotes", [quote(code, batch_id) for code in codes(0, n_codes)])
+        job.apply(job.prepare(quotes), batch_id)
+    assert rows_on_disk(tmp_path / name) == 2000 + 20
+
+
+def test_merging_bounds_the_files_spares_a_large_segment_and_keeps_keys_cleared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quotesieve.sources.keyed_table.MOST_SEGMENTS", 3)
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    keyed.update(frame(spark, SCHEMA, [(key, 0) for key in range(5000)]))
+    (large_file,) = keyed.read().inputFiles()
+    keyed.update(frame(spark, SCHEMA, []), cleared=frame(spark, "key int", [(0,)]))
+    for value in (1, 2, 3):
+        keyed.update(frame(spark, SCHEMA, [(1, value), (1, -value), (1 + value, value)]))
+        assert len(keyed.read().inputFiles()) <= 3
+    assert large_file in keyed.read().inputFiles()
+    assert keyed.superseded_folders()
+    some = keyed.read(only=frame(spark, "key int", [(key,) for key in range(6)]))
+    assert tuples_of(some) == [(1, -3), (1, 3), (2, 1), (3, 2), (4, 3), (5, 0)]
+
+
+def test_merging_keeps_what_the_combining_rule_picks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quotesieve.sources.keyed_table.MOST_SEGMENTS", 2)
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], greatest_value)
+    for batch_id, value in [(0, 5), (1, 7), (1, 9), (2, 6)]:
+        keyed.update(frame(spark, SCHEMA, [(1, value), (value, 0)]), batch_id)
+    assert tuples_of(keyed.read()) == [(1, 7), (5, 0), (6, 0), (7, 0)]
+    assert len(keyed.read().inputFiles()) == 1
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_backfill_replaces_a_half_written_run(spark, tmp_path):
     runs = frame(spark, "crawl_runs", [run(1), run(2, hour=24 * 7)])

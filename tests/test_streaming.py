@@ -11,10 +11,11 @@ from quotesieve.plans import streams_sql
 from quotesieve.streaming.listing_pairs import ListingPairs
 from quotesieve.streaming.pages import CrawlHealth, FlowIngest, ListingIngest
 from quotesieve.streaming.quotes import LatestQuotes, ScreenAlerts
+from quotesieve.streaming.treasury import TreasuryIngest
 from tests.support import awkward, plain_crawl
-from tests.support.builders import codes, listing_html, listing_page
+from tests.support.builders import TREASURY_HEADER, codes, listing_html, listing_page, run
 from tests.support.crashes import crash_on_commit
-from tests.support.tables import arrow_table, assert_same_rows
+from tests.support.tables import arrow_table, assert_same_rows, save_tables, tuples_of
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -94,3 +95,33 @@ def test_a_running_stream_retracts_and_restores_rows(spark, tmp_path):
     finally:
         query.stop()
     assert sizes == [20, 0, 20]
+
+
+def test_treasury_files_update_their_own_codes_whenever_they_land(spark, tmp_path):
+    data_dir = save_tables(tmp_path / "data", crawl_runs=[run(1, hour=5), run(2, hour=1), run(3, hour=9), run(4)])
+
+    def land(name, lines, encoding="cp949"):
+        path = tmp_path / "inbox" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(f"{TREASURY_HEADER}\n{lines}".encode(encoding) if lines else b"")
+
+    def drain():
+        job = TreasuryIngest(spark, str(tmp_path / "job"), data_dir)
+        job.start(str(tmp_path / "inbox")).awaitTermination()
+        return job
+
+    land("run_id=1/a.csv", "1,1,100\n1,2,100\n2,3,100\n,4,100\n")
+    land("stray.csv", "1,9,100\n")
+    land("run_id=4/empty.csv", "")
+    drain()
+    land("run_id=2/late.csv", "2,5,100\n3,6,100\n3,6,100\n", "utf-8-sig")
+    land("run_id=3/newer.csv", "000001,7,0\n", "utf-8")
+    land("run_id=4/wide.csv", "1,9,100\n", "utf-16")
+    land("run_id=8/unregistered.csv", "1,9,100\n")
+    with crash_on_commit(tmp_path / "job" / "holdings"), pytest.raises(StreamingQueryException, match="SimulatedCrash"):
+        drain()
+    job = drain()
+    held = [("000001", 1, 3, 0), ("000002", 3, 1, 3), ("000003", 2, 2, 6), ("000003", 3, 2, 6)]
+    assert tuples_of(job.table.read(), "code", "line_no", "run_id", "treasury_ratio") == held
+    problems = [(None, "no_run"), (4, "empty"), (4, "undecodable"), (8, "unknown_run")]
+    assert tuples_of(job.set_aside.read(), "run_id", "problem") == problems
