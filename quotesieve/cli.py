@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotesieve.operators.criteria import DEFAULT_ORDER, Bound, Screen
 from quotesieve.operators.display import HTML, PLAIN, Style, display_table
+from quotesieve.operators.published import screen_report_files
 from quotesieve.operators.ranking import SortKey
 from quotesieve.operators.screening import apply_screen, count_matches
 from quotesieve.plans import (
@@ -28,6 +29,7 @@ from quotesieve.sources.outputs import save_table
 from quotesieve.streaming.listing_pairs import ListingPairs
 from quotesieve.streaming.pages import CrawlHealth, FlowIngest, ListingIngest
 from quotesieve.streaming.quotes import LatestQuotes, ScreenAlerts
+from quotesieve.streaming.treasury import TreasuryIngest
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -54,7 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _publish(options: argparse.Namespace) -> None:
     style = Style(detail_url=options.detail_url, name_width_px=options.name_width)
-    reports.publish_market_report(_session(), options.data_dir, options.output_dir, options.treasury_dir, style)
+    treasury = {"treasury_dir": options.treasury_dir, "treasury_file": options.treasury_file}
+    reports.publish_market_report(_session(), options.data_dir, options.output_dir, style=style, **treasury)
 
 
 def _screen(options: argparse.Namespace) -> None:
@@ -70,6 +73,14 @@ def _screen(options: argparse.Namespace) -> None:
     print(f"{matched:,} of {total:,} rows match")
 
 
+def _screen_reports(options: argparse.Namespace) -> None:
+    screen = Screen(options.bound or (), options.keyword, options.sort or ())
+    kept = screen_report_files(_session(), options.reports, screen)
+    if options.output_dir:
+        kept = save_table(kept, options.output_dir, "screen")
+    kept.orderBy("run_id", "row_no").show(options.show, False)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     writes = "output_dir" in inspect.signature(job).parameters
@@ -84,6 +95,11 @@ def _stream(options: argparse.Namespace) -> None:
     job.start(options.inbox, options.interval, options.files_per_batch).awaitTermination()
 
 
+def _stream_treasury(options: argparse.Namespace) -> None:
+    job = TreasuryIngest(_session(), options.output_dir, options.data_dir)
+    job.start(options.inbox, options.interval, options.files_per_batch).awaitTermination()
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
@@ -123,30 +139,39 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, "turn stored pages and treasury files into one HTML report per run")
     publish.add_argument("data_dir", help="folder of input tables")
     publish.add_argument("output_dir", help="folder for the reports and logs")
-    publish.add_argument("--treasury-dir", help="read treasury files from run_id=<id>/*.csv below this folder")
+    source = publish.add_mutually_exclusive_group()
+    source.add_argument("--treasury-dir", help="read treasury files from run_id=<id>/*.csv below this folder")
+    source.add_argument("--treasury-file", help="use this one CSV file for every run")
     publish.add_argument("--detail-url", default=HTML.detail_url, help="what precedes the code in a name's link")
     publish.add_argument("--name-width", type=int, default=HTML.name_width_px, help="widest name in pixels")
 
     screen = command("screen", _screen, "filter, search and sort a saved snapshot or a table of quotes")
     screen.add_argument("table", help="Parquet file or folder")
-    screen.add_argument("--bound", type=_bound, action="append", metavar="METRIC=LOW:HIGH", help="may be repeated")
-    screen.add_argument("--keyword", default="", help="words or quoted phrases that a row must show")
-    screen.add_argument("--sort", type=_sort_key, action="append", metavar="COLUMN[:desc]", help="may be repeated")
+    on_files = command("screen-reports", _screen_reports, "filter, search and sort published HTML reports")
+    on_files.add_argument("reports", help="the folder 'reports' that publishing wrote")
+    for add in (screen.add_argument, on_files.add_argument):
+        add("--bound", type=_bound, action="append", metavar="METRIC=LOW:HIGH", help="may be repeated")
+        add("--keyword", default="", help="words or quoted phrases that a row must show")
+        add("--sort", type=_sort_key, action="append", metavar="COLUMN[:desc]", help="may be repeated")
 
     run = command("run", _run, "run one job on a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="see the command 'jobs'")
     run.add_argument("data_dir", help="folder of input tables")
 
-    for with_result in (screen, run):
+    for with_result in (screen, on_files, run):
         with_result.add_argument("--output-dir", help="save the whole result as Parquet below this folder")
         with_result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
 
     stream = command("stream", _stream, "keep stored tables current from Parquet files arriving in an inbox")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("inbox", help="folder with one subfolder per input table")
-    stream.add_argument("output_dir", help="folder for the stored tables and the stream's progress")
-    stream.add_argument("--interval", help="poll like this, e.g. '1 minute', instead of stopping when drained")
-    stream.add_argument("--files-per-batch", type=int)
+    treasury = command("stream-treasury", _stream_treasury, "keep treasury holdings current from arriving CSV files")
+    treasury.add_argument("data_dir", help="folder of input tables, for the runs")
+    treasury.add_argument("inbox", help="folder in which run_id=<id>/*.csv arrive")
+    for add in (stream.add_argument, treasury.add_argument):
+        add("output_dir", help="folder for the stored tables and the stream's progress")
+        add("--interval", help="poll like this, e.g. '1 minute', instead of stopping when drained")
+        add("--files-per-batch", type=int)
 
     command("jobs", _list_jobs, "list the jobs")
     return parser

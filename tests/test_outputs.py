@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from quotesieve import cli
 from quotesieve.columns import DISPLAY_HEADINGS
-from quotesieve.plans import extraction, snapshots
+from quotesieve.plans import audits, extraction, reports, screens, snapshots
+from quotesieve.session import ROWS_PER_TASK
 from quotesieve.sources.encoded_csv import read_csv_folder
 from quotesieve.sources.html_export import read_html_rows, write_html_tables
-from quotesieve.sources.tables import SchemaError, read_checked_table
+from quotesieve.sources.outputs import save_table
+from quotesieve.sources.tables import SCHEMAS, SchemaError, read_checked_table
 from quotesieve.streaming.quotes import ScreenAlerts
 from tests.support.builders import (
     TREASURY_HEADER,
@@ -25,6 +27,7 @@ from tests.support.builders import (
     treasury_file,
 )
 from tests.support.plain_html import tables_in
+from tests.support.sessions import settings
 from tests.support.tables import frame, save_tables, tuples_of
 
 
@@ -40,19 +43,20 @@ def column(path, name):
 def test_publishing_writes_reports_and_logs_and_a_rerun_replaces_them(spark, tmp_path):
     output = tmp_path / "output"
 
-    def publish(pages):
-        files = [treasury_file(1, b"\xff\xfe")]
-        data_dir = save_tables(tmp_path / "data", crawl_runs=[run(1), run(2)], crawl_pages=pages, treasury_files=files)
+    def publish(run_ids, pages):
+        files, runs = [treasury_file(1, b"\xff\xfe")], list(map(run, run_ids))
+        data_dir = save_tables(tmp_path / "data", crawl_runs=runs, crawl_pages=pages, treasury_files=files)
         cli.main(["publish", data_dir, str(output)])
 
-    publish([listing_page(listing_html(["gone"]), run_id=run_id) for run_id in (1, 2)])
+    publish([1, 2, 3], [listing_page(listing_html(["gone"]), run_id=run_id) for run_id in (1, 2, 3)])
     publish(
+        [1, 2],
         [
             listing_page(listing_html(["가", "나"]), 2),
             listing_page(listing_html(["나"], {"시가총액": "5"}), field_group=2),
             listing_page("<p>busy"),
             listing_page(listing_html(["unregistered"]), run_id=9),
-        ]
+        ],
     )
 
     assert sorted(path.name for path in (output / "reports").glob("run_id=*")) == ["run_id=1", "run_id=2"]
@@ -66,16 +70,68 @@ def test_publishing_writes_reports_and_logs_and_a_rerun_replaces_them(spark, tmp
     assert column(output / "unreadable_files", "problem") == ["undecodable"]
 
 
-def test_a_table_over_many_files_reads_in_name_order(spark, tmp_path, small_tasks):
-    rows = spark.range(100).withColumn("part", F.lit(1))
+@pytest.mark.usefixtures("side_by_side")
+def test_a_table_of_over_a_thousand_files_reads_in_name_order(spark, tmp_path):
+    rows, folder = spark.range(1100).withColumn("part", F.lit(1)), tmp_path / "tables"
     titles = frame(spark, "part int, title string", [(1, "A & B")])
-    write_html_tables(rows, titles, str(tmp_path), "part", [F.desc("id")], {"n": F.col("id").cast("string")})
+    with settings(spark, {ROWS_PER_TASK: "1", "spark.sql.shuffle.partitions": "1"}):
+        write_html_tables(rows, titles, str(folder), "part", [F.desc("id")], {"n": F.col("id").cast("string")})
+
+    assert len(list((folder / "part=1").glob("part-*"))) > 1000
+    assert document(folder / "part=1").endswith("</html>\n")
+    (table,) = tables_in(document(folder / "part=1"))
+    assert table.texts == [["n"], *([str(number)] for number in reversed(range(1100)))]
+    read_back = tuples_of(read_html_rows(spark, str(folder), rows.schema["part"]))
+    assert read_back == [(1, row_no, f"<tr><td>{1100 - row_no}</td></tr>", "A & B") for row_no in range(1, 1101)]
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_a_file_that_is_read_in_several_splits_keeps_its_order(spark, tmp_path):
+    rows, folder = spark.range(500).withColumn("part", F.lit(1)), str(tmp_path / "tables")
+    titles = frame(spark, "part int, title string", [(1, "")])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.shuffle.partitions": "2"}):
+        write_html_tables(rows, titles, folder, "part", ["id"], {"n": F.expr("id || '\\n'")})
+        read_back = tuples_of(read_html_rows(spark, folder, rows.schema["part"]), "row_no", "html_row")
+    assert read_back == [(number + 1, f"<tr><td>{number}\n</td></tr>") for number in range(500)]
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_an_export_loses_the_days_that_a_rerun_lacks(spark, tmp_path):
+    for days in ([0, 1], [1], []):
+        data_dir = save_tables(tmp_path / "data", daily_quotes=[quote("A", day_no) for day_no in days])
+        exported = reports.html_table_sink(spark, data_dir, str(tmp_path / "output"))
+        assert tuples_of(exported, "snapshot_date") == [(day(day_no),) for day_no in days]
+        assert len(list((tmp_path / "output" / "tables").glob("snapshot_date=*"))) == len(days)
+
+
+@pytest.mark.parametrize(
+    "writing_job",
+    [
+        extraction.treasury_table,
+        extraction.listing_table,
+        extraction.page_count_gate,
+        snapshots.market_snapshot,
+        screens.range_screen,
+        screens.saved_screen_results,
+    ],
+)
+@pytest.mark.usefixtures("side_by_side")
+def test_a_job_runs_twice_into_one_folder_and_leaves_other_files_alone(spark, tmp_path, writing_job):
+    tables = dict.fromkeys(SCHEMAS, ()) | {"crawl_pages": [listing_page(listing_html(["A"]))]}
+    data_dir = save_tables(tmp_path / "data", **tables)
+    (tmp_path / "notes.txt").write_text("mine")
+    first, second = (tuples_of(writing_job(spark, data_dir, str(tmp_path))) for _ in range(2))
+    assert first == second
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
 
-    assert len(list((tmp_path / "part=1").glob("part-*"))) > 5
-    (table,) = tables_in(document(tmp_path / "part=1"))
-    assert table.texts == [["n"], *([str(number)] for number in reversed(range(100)))]
-    read_back = tuples_of(read_html_rows(spark, str(tmp_path), rows.schema["part"]))
-    assert read_back == [(1, row_no, f"<tr><td>{100 - row_no}</td></tr>") for row_no in range(1, 101)]
+def test_a_failed_rerun_leaves_the_earlier_result_and_a_good_one_sets_it_aside(spark, tmp_path):
+    save_table(spark.range(2), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="lost"):
+        save_table(spark.range(3).selectExpr("if(id < 2, id, raise_error('lost')) as id"), str(tmp_path), "numbers")
+    assert column(tmp_path / "numbers", "id") == [0, 1]
+    assert tuples_of(save_table(spark.range(1), str(tmp_path), "numbers")) == [(0,)]
+    assert [column(path, "id") for path in tmp_path.glob("_replaced/*/numbers")] == [[0, 1]]
 
 
 def test_a_snapshot_without_treasury_source_is_saved_and_can_be_screened(spark, tmp_path, capsys):
@@ -101,6 +157,7 @@ def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path):
 
     assert build("1", [0, 7], None) == [(day(0), 1), (day(7), 1)]
     assert build("2", [0, 7], [day(7)]) == [(day(0), 1), (day(7), 2)]
+    assert build("3", [0], [day(7)]) == [(day(0), 1)]
 
 
 def test_a_changed_schema_is_reported(spark, tmp_path):
@@ -127,6 +184,57 @@ def test_treasury_files_in_a_folder_give_the_same_rows_in_every_encoding(spark,
     assert read_csv_folder(spark, str(tmp_path / "nowhere")).isEmpty()
 
 
+@pytest.mark.usefixtures("side_by_side")
+def test_stray_misnamed_and_second_treasury_files_are_logged(spark, tmp_path):
+    names = ["run_id=1/a b+%.csv", "run_id=1/b.csv", "run_id=1/a.txt", "run_id=x/a.csv", "data.csv"]
+    for shares, name in enumerate(names):
+        (tmp_path / "csv" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "csv" / name).write_text(f"{TREASURY_HEADER}\n1,{shares},100\n", encoding="utf-8")
+    data_dir, folder = save_tables(tmp_path / "data", crawl_runs=[run(1)]), str(tmp_path / "csv")
+
+    lines = extraction.treasury_table(spark, data_dir, str(tmp_path), folder)
+    assert tuples_of(lines, "run_id", "line_no", "treasury_shares") == [(1, 1, 0)]
+    assert column(tmp_path / "unreadable_files", "problem") == ["no_run", "no_run", "not_csv", "second_file"]
+    assert tuples_of(audits.treasury_file_check(spark, data_dir, folder), "run_id", "file_status") == [(1, "ok")]
+
+
+@pytest.mark.parametrize(
+    ("name", "encoding", "problems"),
+    [
+        ("run_id=x/data.csv", "cp949", []),
+        ("[old]/_shares.txt", "utf-8", []),
+        ("any/wide.csv", "utf-16", ["undecodable"]),
+        ("any/nowhere.csv", None, ["absent"]),
+    ],
+)
+@pytest.mark.usefixtures("side_by_side")
+def test_one_plain_treasury_file_serves_every_run(spark, tmp_path, name, encoding, problems):
+    pages = [listing_page(listing_html(["000001", "000002"]), run_id=run_id) for run_id in (1, 2)]
+    data_dir, path = save_tables(tmp_path / "data", crawl_pages=pages), tmp_path / name
+    path.parent.mkdir()
+    if encoding:
+        path.write_text(f"{TREASURY_HEADER}\n1,5,100\n,1,1\n9,1,1\n000001,1,4\n", encoding=encoding)
+
+    merged = snapshots.treasury_file_merge(spark, data_dir, str(tmp_path), str(path))
+    first = [("000001", 1, None)] if problems else [("000001", 1, 5), ("000001", 2, 25)]
+    expected = [(run_id, *row) for run_id in (1, 2) for row in [*first, ("000002", 1, None)]]
+    assert tuples_of(merged.drop("name")) == expected
+    assert column(tmp_path / "unreadable_files", "problem") == problems
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_reports_published_with_a_plain_file_can_be_screened_from_their_folder(spark, tmp_path):
+    pages = [listing_page(listing_html(["000001", "000002", "000003"]))]
+    data_dir = save_tables(tmp_path / "data", crawl_runs=[run(1)], crawl_pages=pages)
+    (tmp_path / "data.csv").write_text(f"{TREASURY_HEADER}\n1,5,100\n2,9,100\n", encoding="euc-kr")
+    cli.main(["publish", data_dir, str(tmp_path), f"--treasury-file={tmp_path}/data.csv"])
+
+    criteria = ["--bound=treasury_ratio=1:", "--keyword=FIRM", "--sort=treasury_ratio:desc"]
+    cli.main(["screen-reports", f"{tmp_path}/reports", *criteria, f"--output-dir={tmp_path}"])
+    kept = spark.read.parquet(f"{tmp_path}/screen")
+    assert tuples_of(kept, "row_no", "code", "treasury_ratio", "total") == [(1, "000002", 9, 3), (2, "000001", 5, 3)]
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_any_job_runs_from_the_command_line(spark, tmp_path):
     data_dir = save_tables(tmp_path / "data", crawl_pages=[listing_page("<p>busy"), listing_page(listing_html(["A"]))])
