@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.columns import FUNDAMENTALS, VALUATIONS
+from quotesieve.columns import FIELD_GROUPS, FUNDAMENTALS, VALUATIONS
 from quotesieve.operators.headers import select_field_group
+from quotesieve.operators.listing_pages import MARKET_KEYS
 from quotesieve.operators.listings import RUN_KEYS
+from quotesieve.operators.pages import DEFAULT_SITE, HTTP_OK, LISTING_PAGE_KEYS, SiteLayout, classify_pages
 from quotesieve.operators.ranking import SortKey, with_ranks
 from quotesieve.operators.relational import union_by_name
 from quotesieve.operators.snapshot import ParsedCrawl
 from quotesieve.operators.treasury import decode_treasury_files, treasury_lines
 from quotesieve.session import materialized
 from quotesieve.sources import encoded_csv
+from quotesieve.sources.tables import SCHEMAS, empty_table
 
 
 def treasury_file_findings(runs: DataFrame, files: DataFrame) -> DataFrame:
@@ -83,6 +86,52 @@ def coverage(runs: DataFrame, pages: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def owed_requests(runs: DataFrame, pages: DataFrame, site: SiteLayout = DEFAULT_SITE) -> DataFrame:
+    """The requests that each run should make again, with the ``reason`` and the ``n_fetches`` so far.
+
+    A run owes the listing pages up to its market's end that are missing or rejected, and the flow pages of its
+    listed securities that gave no record. A flow request has field group 0.
+    """
+    crawl = ParsedCrawl(pages, empty_table(pages.sparkSession, SCHEMAS["treasury_files"]), site)
+    fetches = classify_pages(pages, site).groupBy("kind", *LISTING_PAGE_KEYS, "code")
+    tried = materialized(
+        fetches.agg(F.count_distinct("page_id").alias("n_fetches"), F.expr(f"any(status <=> {HTTP_OK}) as answered"))
+    )
+
+    markets = runs.select("run_id", F.explode(F.lit(list(FIELD_GROUPS))).alias("field_group"))
+    markets = markets.withColumn("market_id", F.explode(F.lit(list(site.markets))))
+    ended = markets.join(crawl.paginated.select(*MARKET_KEYS, "stop_page").distinct(), list(MARKET_KEYS), "left")
+    needed = ended.selectExpr(*MARKET_KEYS, f"explode(sequence(1, coalesce(stop_page, {site.max_page}))) as page_no")
+    listings = (
+        needed.join(crawl.paginated, list(LISTING_PAGE_KEYS), "left")
+        .where("accepted is not true")
+        .join(tried.where("kind = 'listing'"), list(LISTING_PAGE_KEYS), "left")
+        .selectExpr(
+            "run_id",
+            "field_group",
+            f"concat('{site.market_parameter}=', market_id, '&{site.page_parameter}=', page_no) as request",
+            "'listing' as kind",
+            "coalesce(page_status, 'not_stored') as reason",
+            "n_fetches",
+        )
+    )
+    flows = (
+        select_field_group(crawl.listings, FUNDAMENTALS)
+        .join(crawl.flows.where("not flow_missing"), list(RUN_KEYS), "left_anti")
+        .join(tried.where("kind = 'flow'"), list(RUN_KEYS), "left")
+        .join(runs, "run_id", "left_semi")
+        .selectExpr(
+            "run_id",
+            "0 as field_group",
+            f"concat('{site.code_parameter}=', code) as request",
+            "'flow' as kind",
+            "if(n_fetches is null, 'not_stored', if(answered, 'no_dated_row', 'bad_status')) as reason",
+            "n_fetches",
+        )
+    )
+    return listings.union(flows).fillna(0, ["n_fetches"])
+
+
 def listing_changes(runs: DataFrame, listings: DataFrame) -> DataFrame:
     """The securities that were added, removed, renamed or moved from one of a collector's runs to the next.
 

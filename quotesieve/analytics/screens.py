@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotesieve.functions.formats import MARKET_TIME_ZONE
 from quotesieve.functions.numbers import finite
 from quotesieve.operators.criteria import FLAGSHIP, Screen
 from quotesieve.operators.measures import with_ratios
@@ -19,6 +20,30 @@ from quotesieve.session import materialized
 PLAUSIBLE_GROWTH = (0.5, 2.0)
 
 
+def restatements(quotes: DataFrame, screen: Screen = FLAGSHIP) -> DataFrame:
+    """Where a quote that was loaded after its day ``added`` a security to the screen, ``removed`` or ``kept`` it.
+
+    The standing quote is compared with the one that was known when the day ended at the market, if any.
+    """
+    loaded_on = F.convert_timezone(F.lit("UTC"), F.lit(MARKET_TIME_ZONE), "loaded_at").cast("date")
+    quote = F.struct("quote_id", "loaded_at", "price", "passes")
+    days = with_verdict(quotes, screen).groupBy("snapshot_date", "code")
+    compared = days.agg(
+        F.max(F.when(loaded_on <= F.col("snapshot_date"), quote)).alias("known"), F.max(quote).alias("standing")
+    )
+    restated = compared.where("standing.quote_id is distinct from known.quote_id and (standing.passes or known.passes)")
+    return restated.selectExpr(
+        "snapshot_date",
+        "code",
+        "if(standing.passes, if(known.passes, 'kept', 'added'), 'removed') as change_kind",
+        "known.quote_id as known_quote_id",
+        "known.price as known_price",
+        "standing.quote_id",
+        "standing.loaded_at",
+        "standing.price",
+    )
+
+
 def funnel(quotes: DataFrame, screen: Screen = FLAGSHIP) -> DataFrame:
     """Per day and bound: how many rows pass it, pass it and all earlier ones, or fail nothing but it."""
     tests = {f"passes{step}": Screen([bound]).in_range().eqNullSafe(True) for step, bound in enumerate(screen.bounds)}

@@ -21,6 +21,11 @@ def crawl_coverage(spark: SparkSession, data_dir: str, treasury_dir: str | None
     return crawls.coverage(runs, read_pages(spark, data_dir), read_treasury_files(spark, data_dir, treasury_dir))
 
 
+def crawl_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests that each run still owes: missing or rejected listing pages, and securities without flows."""
+    return crawls.owed_requests(read_table(spark, data_dir, "crawl_runs"), read_pages(spark, data_dir))
+
+
 def listing_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the securities that appeared, vanished, were renamed or changed market between a collector's runs."""
     listings = listed_securities(paginate(parse_listing_pages(read_pages(spark, data_dir))))

@@ -11,6 +11,11 @@ def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.funnel(read_table(spark, data_dir, "daily_quotes"))
 
 
+def screen_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late loads and corrections changed each day's flagship screen after the day was over."""
+    return screens.restatements(read_table(spark, data_dir, "daily_quotes"))
+
+
 def screen_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell when each security entered the flagship screen, how long it stayed and why it left."""
     return screens.spells(read_table(spark, data_dir, "daily_quotes"))

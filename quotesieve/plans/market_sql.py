@@ -15,6 +15,18 @@ FROM (SELECT snapshot_date, [{each(finite("@"), FLAGSHIP_TESTS)}] AS metrics,
 GROUP BY snapshot_date, steps.step_no
 """
 
+SCREEN_RESTATEMENTS = f"""
+WITH known AS (
+    SELECT * FROM {QUOTES} WHERE (loaded_at + INTERVAL 9 HOUR)::DATE <= snapshot_date
+    QUALIFY quote_id = max(quote_id) OVER (PARTITION BY snapshot_date, code)
+)
+SELECT snapshot_date, code,
+       CASE WHEN s.passes AND k.passes THEN 'kept' WHEN s.passes THEN 'added' ELSE 'removed' END AS change_kind,
+       k.quote_id AS known_quote_id, k.price AS known_price, s.quote_id, s.loaded_at, s.price
+FROM {STANDING_QUOTES} s LEFT JOIN known k USING (snapshot_date, code)
+WHERE (s.loaded_at + INTERVAL 9 HOUR)::DATE > snapshot_date AND (s.passes OR k.passes)
+"""
+
 SCREEN_SPELLS = f"""
 WITH standing AS {STANDING_QUOTES},
 firsts AS (

@@ -373,6 +373,49 @@ def publish_market_report(tables):
             yield {"run_id": run["run_id"], "row_no": row_no, "as_of": as_of, "code": row["code"]} | cells
 
 
+def published_report_screen(tables):
+    """The securities of ``snapshot_screen`` in the same order, with their figures as a report shows them."""
+    snapshots, screened = grouped(market_snapshot(tables), "run_id"), grouped(snapshot_screen(tables), "run_id")
+    for run in tables["crawl_runs"]:
+        report, kept = sorted(map(_largest_first, snapshots[run["run_id"],])), screened[run["run_id"],]
+        for row in kept:
+            ratios = pick(row, "per debt_ratio dividend_yield foreign_ratio treasury_ratio")
+            yield {
+                "run_id": run["run_id"],
+                "report_row_no": report.index(_largest_first(row)) + 1,
+                "row_no": row["row_no"],
+                "as_of": f"{run['started_at'] + timedelta(hours=9):%Y-%m-%d %H:%M}",
+                **pick(row, "code name"),
+                **{name: float(int(row[name] or 0)) or None for name in ("price", "market_cap")},
+                **{name: round(value, 2) for name, value in ratios.items()},
+                "matched": len(kept),
+                "total": len(report),
+            }
+
+
+def crawl_refetch_plan(tables):
+    listings = grouped(_listing_pages(tables), "run_id field_group market_id page_no")
+    flows, listed = grouped(_flow_pages(tables), "run_id code"), grouped(_listed(tables).values(), "run_id field_group")
+    owed = []
+    for run_id in (run["run_id"] for run in tables["crawl_runs"]):
+        for group, market in ((1, 0), (1, 1), (2, 0), (2, 1)):
+            for page_no in range(1, 45):
+                fetches = listings[run_id, group, market, page_no]
+                page = _latest(fetches) or {"page_status": "not_stored"}
+                if not page.get("accepted"):
+                    request = f"sosok={market}&page={page_no}"
+                    owed.append((run_id, group, request, "listing", page["page_status"], len(fetches)))
+                if page.get("ends_market"):
+                    break
+        for code in (row["code"] for row in listed[run_id, 1]):
+            fetches = flows[run_id, code]
+            page = _latest(page for page in fetches if page["status"] == 200)
+            if not (page and _flow_record(page)):
+                reason = "no_dated_row" if page else "bad_status" if fetches else "not_stored"
+                owed.append((run_id, 0, f"code={code}", "flow", reason, len(fetches)))
+    return [dict(zip("run_id field_group request kind reason n_fetches".split(), row)) for row in owed]
+
+
 def snapshot_backfill(tables):
     starts = [run["started_at"] for run in tables["crawl_runs"]]
     snapshots = grouped(market_snapshot(tables), "run_id")

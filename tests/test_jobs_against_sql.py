@@ -61,6 +61,7 @@ SQL_OF = {
     streams.stream_screen_alerts: streams_sql.SCREEN_ALERTS,
     streams.stream_listing_join: streams_sql.LISTING_PAIRS,
     market.screen_funnel: market_sql.SCREEN_FUNNEL,
+    market.screen_restatements: market_sql.SCREEN_RESTATEMENTS,
     market.screen_spells: market_sql.SCREEN_SPELLS,
     market.screen_backtest: market_sql.SCREEN_BACKTEST,
     market.ratio_ranks: market_sql.RATIO_RANKS,
