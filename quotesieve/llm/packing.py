@@ -10,8 +10,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotesieve.llm.corpus import corpus_size, keyed_texts
 from quotesieve.llm.encoding import ENCODING_BLOCK_BYTES, shared_encoder
@@ -25,11 +26,15 @@ _BYTES_PER_TOKEN = 2.5
 _TOKENS_PER_ROW = 32
 
 _PIECES = "doc_id bigint, text_hash bigint, piece int, start bigint, length bigint, token_ids binary"
-_PLACED = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary, sequence_id bigint, offset bigint"
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024, tokens_per_pool: int = TOKENS_PER_POOL
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = 1024,
+    tokens_per_pool: int = TOKENS_PER_POOL,
+    content: Column | str = "token_ids",
 ) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, token_ids, sequence_id, offset``.
 
@@ -37,6 +42,7 @@ def pack_documents(
     only the first may be shorter. ``token_ids`` are little-endian unsigned 32-bit integers, ``start`` counts the
     document's ids before the piece, and ``offset`` those of its sequence. Pieces are dealt into pools by a hash, so
     neither a source nor a long document weighs on one task, and the result does not depend on the input's order.
+    Where the ids themselves are not needed, ``content`` can name an expression on them to be shuffled in their place.
 
     A null or empty text is the end id alone. Every row is packed, also if its id is null or the row is repeated.
     Other columns are ignored; no rows in, no rows out.
@@ -62,9 +68,11 @@ def pack_documents(
         return placed.append_column("offset", pa.array(offsets))
 
     texts = keyed_texts(docs).select("key.doc_id", "key.text_hash", "text")
-    pieces = texts.mapInArrow(cut, _PIECES).withColumn("lot", F.xxhash64("doc_id", "text_hash", "piece"))
-    pooled = pieces.drop("text_hash").withColumn("pool", F.pmod("lot", F.lit(n_pools)).cast("int"))
-    return pooled.repartitionById(n_pools, "pool").groupBy("pool").applyInArrow(pack, _PLACED)
+    lot = F.xxhash64("doc_id", "text_hash", "piece").alias("lot")
+    pieces = texts.mapInArrow(cut, _PIECES).select("doc_id", "piece", "start", "length", content, lot)
+    placed = StructType([*pieces.drop("lot").schema]).add("sequence_id", "long").add("offset", "long")
+    pooled = pieces.withColumn("pool", F.pmod("lot", F.lit(n_pools)).cast("int"))
+    return pooled.repartitionById(n_pools, "pool").groupBy("pool").applyInArrow(pack, placed)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -91,9 +91,8 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece of a document, its checksum and its place in a sequence of at most 1,024 tokens."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    pieces = pack_documents(_documents(spark, data_dir), tokenizer, end_id=2, capacity=1024)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return pack_documents(_documents(spark, data_dir), tokenizer, end_id=2, capacity=1024, content=checksum)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
