@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Callable
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
 
@@ -11,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quotesieve.llm.words import from_binary, to_binary
+from quotesieve.llm.words import bounds_of, from_binary, to_binary
 
 # Columns of token ids are binary: little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
@@ -19,9 +21,11 @@ ID_TYPE = "<u4"
 # Texts are encoded in blocks of this size. Larger blocks repeat more of their words.
 ENCODING_BLOCK_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_CHUNKS = 64
 _WORDS_PER_CALL = 2_000
-_MARKER = " vs"
+# The Latin, Greek and Cyrillic letters lie below this code point. No normalisation joins two of them.
+_SIMPLE_LETTERS_END = 0x530
 _PROBE = "It's one,  two.\n\nÉté 42  x\ty 三 <b> 's.. end \n" + "".join(f"ab{mark}s {mark}" for mark in punctuation)
 
 # What a byte can be, as flags: a letter, the start of anything but white space, a punctuation mark, a blank.
@@ -41,7 +45,7 @@ class Encoder:
     when it is cut gets whole texts instead.
     """
 
-    def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS):
+    def __init__(self, definition: str, remembered_bytes: int = _REMEMBERED_BYTES):
         # Spark has given this task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -49,11 +53,10 @@ class Encoder:
         self._tokenizer.no_padding()
         added_tokens = self._tokenizer.get_added_tokens_decoder().values()
         self._byte_kinds = _byte_kinds([token.content for token in added_tokens])
-        self._capacity = remembered_words
-        self._words = pa.array([], pa.binary())
-        self._ids, self._bounds = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
-        marker_ids = self._tokenizer.encode(_MARKER, add_special_tokens=False).ids
-        self._marker_id = marker_ids[0] if len(marker_ids) == 1 else -1
+        self._capacity = remembered_bytes
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+        has_added_words = any(token.content.strip().isalpha() for token in added_tokens)
+        self._spelling = {} if has_added_words else _model_spelling(self._tokenizer)
         self._cuts_words = np.array_equal(self._by_word(pa.array([_PROBE]))[0], self._ask(pa.array([_PROBE]))[0])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,50 +68,45 @@ class Encoder:
         data, text_bounds = from_binary(texts, np.uint8)
         cuts = _safe_cuts(self._kinds(data), text_bounds)
         words = to_binary(data, cuts).dictionary_encode()
-        entries = self._entries(words.dictionary)
-        ids, bounds = from_binary(to_binary(self._ids, self._bounds).take(entries).take(words.indices), ID_TYPE)
+        ids, bounds = from_binary(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
     def _kinds(self, data: np.ndarray) -> np.ndarray:
         return np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
 
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where each of some distinct words is remembered, after learning the new ones."""
-        while len(self._words) > self._capacity or self._words.nbytes > 32 * self._capacity:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words, a binary value for each, asking about the new ones only."""
+        found = pc.index_in(self._known["word"], value_set=words)
+        old, old_ids = found.drop_null().to_numpy(), self._known["ids"].filter(found.is_valid())
+        is_new = np.ones(len(words), bool)
+        is_new[old] = False
+
+        letters = "".join(filter(str.isalpha, map(chr, self._spelling)))
+        pattern = f"^ [{letters}]+$" if letters else "^$"
+        is_plain = np.asarray(pc.match_substring_regex(words.view(pa.string()), pattern))
+        plain, others = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
+        calls = np.split(plain, range(_WORDS_PER_CALL, len(plain), _WORDS_PER_CALL))
+        answers = [*(self._ask_model(words.take(call)) for call in calls), self._ask(words.take(others))]
+        new, new_ids = np.concatenate([plain, others]), pa.concat_arrays([to_binary(*answer) for answer in answers])
+
+        self._remember(pa.table({"word": words.take(new), "ids": new_ids}))
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([old, new])] = np.arange(len(words))
+        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(order)
+
+    def _remember(self, learnt: pa.Table) -> None:
+        known = pa.concat_tables([self._known, learnt])
+        while known.nbytes > self._capacity:
             # Frequent words tend to have been met first.
-            n_kept = len(self._words) // 2
-            self._words, self._bounds = self._words[:n_kept], self._bounds[: n_kept + 1]
-            self._ids = self._ids[: self._bounds[-1]]
-
-        found = pc.index_in(self._words, value_set=words)
-        entries = np.full(len(words), -1)
-        entries[found.drop_null().to_numpy()] = np.flatnonzero(np.asarray(found.is_valid()))
-        data, bounds = from_binary(words, np.uint8)
-        first, second = (self._kinds(data.take(bounds[:-1] + place, mode="clip")) for place in (0, 1))
-        has_blank = (first == _BLANK) & (second & _VISIBLE != 0) & (np.diff(bounds) > 1)
-        chained, alone = np.flatnonzero((entries < 0) & has_blank), np.flatnonzero((entries < 0) & ~has_blank)
-        new = np.concatenate([chained, alone])
-        entries[new] = len(self._words) + np.arange(len(new))
-
-        chains = np.split(chained, range(_WORDS_PER_CALL, len(chained), _WORDS_PER_CALL))
-        answers = [*(self._ask_as_one(words.take(chain)) for chain in chains), self._ask(words.take(alone))]
-        lengths = np.concatenate([np.diff(bounds) for _, bounds in answers])
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in answers)])
-        return entries
-
-    def _ask_as_one(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`_ask` at half the cost, for words that begin at a safe cut.
-
-        They are encoded as one text with a marker word after each, unless the marker's id proves ambiguous.
-        """
-        text = _MARKER.encode().join([*words.to_pylist(), b""]).decode(errors="replace")
-        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-        markers = np.flatnonzero(ids == self._marker_id)
-        if len(markers) != len(words):
-            return self._ask(words)
-        return ids[ids != self._marker_id], np.append(0, markers - np.arange(len(markers)))
+            known = known[: len(known) // 2]
+        self._known = known.combine_chunks() if known["word"].num_chunks > _REMEMBERED_CHUNKS else known
+
+    def _ask_model(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_ask` at half the cost, for words of a space and letters, which reach the model in one piece."""
+        pieces = b"\0".join([*words.to_pylist(), b""]).decode().translate(self._spelling).split("\0")[:-1]
+        tokens = list(map(self._tokenizer.model.tokenize, pieces))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), ID_TYPE)
+        return ids, bounds_of(np.fromiter(map(len, tokens), np.int64))
 
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, bounds = [], [0]
@@ -134,6 +132,26 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Enc
     return encoder
 
 
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model gets for the space before a word and for each letter that splits no word.
+
+    It is learnt from the tokenizer's own normaliser and pre-tokenizer, and is empty unless they act letter by letter.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    if tokenizer.pre_tokenizer is None or len(opening := pieces(" a")) != 1:
+        return {}
+    spelling = {ord(" "): opening[0].removesuffix("a")}
+    for letter in filter(str.isalpha, map(chr, range(_SIMPLE_LETTERS_END))):
+        if len(enclosed := pieces(f" a{letter}a")) == 1:
+            spelling[ord(letter)] = enclosed[0].removeprefix(opening[0]).removesuffix("a")
+    word = "".join(map(chr, spelling))
+    return spelling if pieces(word) == [word.translate(spelling)] else {}
+
+
 def _byte_kinds(added_tokens: list[str]) -> bytes:
     """The flags of each byte. Those that would allow a cut inside an added token, or just before one, are left off."""
     kinds = np.zeros(256, np.uint8)

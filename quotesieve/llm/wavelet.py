@@ -27,7 +27,8 @@ def build_planes(ids: np.ndarray) -> np.ndarray:
         bits = (ids & (1 << shift)) != 0
         packed = np.packbits(bits, bitorder="little")
         plane[: len(packed)] = packed
-        ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+        if shift:
+            ids = np.concatenate([ids.take(np.flatnonzero(~bits)), ids.take(np.flatnonzero(bits))])
     return planes
 
 
