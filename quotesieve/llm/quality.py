@@ -116,7 +116,10 @@ def _fit(passing: DataFrame, labelled: DataFrame, training_rows: int) -> Isolati
     ratios = [F.col("ratios")[index] for index in range(len(_RATIOS))]
     extremes = [F.array(*[F.coalesce(extreme(ratio), F.lit(0.0)) for ratio in ratios]) for extreme in (F.min, F.max)]
     low, high = passing.agg(*extremes).first()
-    sample = labelled.where("label = 1").orderBy(F.xxhash64("key")).limit(training_rows).select("ratios").collect()
+    good = labelled.where("label = 1").withColumn("lot", F.xxhash64("key") / 2.0**64 + 0.5)
+    # Without this filter every task would send in as many rows as the whole sample has.
+    likely = good.where(F.col("lot") <= 1.2 * training_rows / max(good.count(), 1))
+    sample = likely.orderBy("lot").limit(training_rows).select("ratios").collect()
     points = np.array([row.ratios for row in sample]).reshape(-1, len(_RATIOS))
     return grow_forest(points, np.array(low), np.array(high))
 
