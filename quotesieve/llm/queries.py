@@ -63,7 +63,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the pages to ``archives``, read those back, and log any damage to ``gaps``. Return a row per record."""
     output_dir = output_dir or new_folder(spark, "warc")
     write_archives(read_corpus_table(spark, data_dir, "pages"), f"{output_dir}/archives", min_revisit_bytes=100)
-    records = read_archives(spark, f"{output_dir}/archives", quarantine_dir=output_dir).records
+    records = read_archives(spark, f"{output_dir}/archives", quarantine_dir=output_dir, with_payloads=False).records
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -86,24 +86,34 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, quarantine_dir: str | None = None, max_record_bytes: int = 1 << 30
+    spark: SparkSession,
+    folder: str,
+    quarantine_dir: str | None = None,
+    max_record_bytes: int = 1 << 30,
+    with_payloads: bool = True,
 ) -> Salvaged:
     """Read all ``*.warc`` and ``*.warc.gz`` files below a folder, each as a stream within one task.
 
     No damage fails the job. A record must have a sound gzip member, version line, header, length and block digest,
     and must not inflate beyond ``max_record_bytes``. Bytes that fail become a gap, which ends where the next sound
     record begins. With a ``quarantine_dir`` the gaps are logged at once, as its table ``gaps``.
+
+    Each of the two views reads the files when it is used. Without payloads, which are then checked and measured but
+    given as null, the entries are small enough to be stored, and one reading serves both.
     """
     schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
+    withheld = {} if with_payloads else {"payload": None}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             with open_file(path) as file:
-                rows = ({"path": path, **_describe(entry)} for entry in salvage(file, max_record_bytes))
+                rows = ({"path": path, **_describe(entry), **withheld} for entry in salvage(file, max_record_bytes))
                 yield from _in_batches(rows, schema)
 
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     entries = files.select("path").mapInArrow(read, _ENTRIES)
+    if not with_payloads:
+        entries = staged(entries)
     gaps = entries.where("reason is not null").select("path", "offset", "length", "reason")
     if quarantine_dir:
         gaps = save_table(gaps, quarantine_dir, "gaps")
@@ -199,7 +209,7 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
     held, n_bytes = [], 0
     for row in rows:
         held.append(row)
-        n_bytes += len(row.get("payload", b""))
+        n_bytes += len(row.get("payload") or b"")
         if n_bytes >= _BATCH_BYTES or len(held) >= _BATCH_ROWS:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, n_bytes = [], 0
