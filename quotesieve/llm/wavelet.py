@@ -5,12 +5,16 @@ plane holds their next bit, and so on. An id's position in one plane gives that
 the one before by a select, so a query takes one step per bit however long the sequence is.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from quotesieve.llm.words import bounds_of
 
 _BLOCK_BITS = 512
 _BLOCK_BYTES = _BLOCK_BITS // 8
+# Sorting moves this many ids at a time, so that their positions stay in the processor's cache.
+_STRIP = 1 << 14
 
 
 def plane_bytes(length: int) -> int:
@@ -23,15 +27,29 @@ def build_planes(ids: np.ndarray) -> np.ndarray:
     largest = int(ids.max(initial=1))
     planes = np.zeros((largest.bit_length(), plane_bytes(len(ids))), np.uint8)
     ids = ids.astype(np.min_scalar_type(largest))
+    spare, bits = np.empty_like(ids), np.empty(len(ids), bool)
     for plane, shift in zip(planes, reversed(range(len(planes)))):
-        bits = (ids & (1 << shift)) != 0
+        np.not_equal(np.bitwise_and(ids, 1 << shift, out=spare), 0, out=bits)
         packed = np.packbits(bits, bitorder="little")
         plane[: len(packed)] = packed
         if shift:
-            ids = np.concatenate([ids.take(np.flatnonzero(~bits)), ids.take(np.flatnonzero(bits))])
+            for strip, places, run in _sorting_moves(bits):
+                ids[strip].take(places, out=spare[run], mode="clip")
+            ids, spare = spare, ids
     return planes
 
 
+def _sorting_moves(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """The stable sort by ``bits``, in steps: some ``places`` of a ``strip`` fill a ``run`` of the sorted sequence."""
+    filled = 0
+    for side in (~bits, bits):
+        for start in range(0, len(bits), _STRIP):
+            strip = slice(start, start + _STRIP)
+            (places,) = side[strip].nonzero()
+            yield strip, places, slice(filled, filled + len(places))
+            filled += len(places)
+
+
 class BitPlane:
     """Packed bits with the count of ones before each block. Positions and ranks are arrays."""
 
@@ -101,11 +119,12 @@ class WaveletMatrix:
     def decode(self) -> np.ndarray:
         """The whole sequence, by undoing each plane's sort; much faster than accessing every position."""
         ids = np.zeros(self._length, np.min_scalar_type((1 << len(self._planes)) - 1))
+        spare = np.empty_like(ids)
         for shift, plane in enumerate(reversed(self._planes)):
-            bits, unsorted = plane.bits(), np.empty_like(ids)
-            unsorted[np.flatnonzero(~bits)] = ids[: plane.n_zeros]
-            unsorted[np.flatnonzero(bits)] = ids[plane.n_zeros :] | (1 << shift)
-            ids = unsorted
+            ids[plane.n_zeros :] |= 1 << shift
+            for strip, places, run in _sorting_moves(plane.bits()):
+                spare[strip][places] = ids[run]
+            ids, spare = spare, ids
         return ids
 
     def _run_of(self, token_id: int, start: int, end: int) -> tuple[int, int]:
