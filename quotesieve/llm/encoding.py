@@ -1,8 +1,7 @@
-"""Token ids from the ``tokenizers`` library, which is asked about each distinct word only once per worker."""
+"""Token ids from the ``tokenizers`` library, which a worker asks only about the words it has not met lately."""
 
 import os
 from collections.abc import Callable
-from itertools import chain
 from operator import attrgetter
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
@@ -13,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quotesieve.llm.words import bounds_of, from_binary, to_binary
+from quotesieve.llm.word_cache import WordCache
+from quotesieve.llm.words import from_binary, to_binary
 
 # Columns of token ids are binary: little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
@@ -22,14 +22,14 @@ ID_TYPE = "<u4"
 ENCODING_BLOCK_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 96 << 20
-_REMEMBERED_CHUNKS = 64
 _WORDS_PER_CALL = 2_000
 # The Latin, Greek and Cyrillic letters lie below this code point. No normalisation joins two of them.
 _SIMPLE_LETTERS_END = 0x530
-_PROBE = "It's one,  two.\n\nÉté 42  x\ty 三 <b> 's.. end \n" + "".join(f"ab{mark}s {mark}" for mark in punctuation)
+_PROBE = "It's one,  two.\n\nÉté 42  x\ty 三 <b>é,\nab 's.. end \n" + "".join(f"ab{mark}s {mark}" for mark in punctuation)
 
-# What a byte can be, as flags: a letter, the start of anything but white space, a punctuation mark, a blank.
-_LETTER, _VISIBLE, _MARK, _BLANK = 1, 2, 4, 8
+# What a byte can be, as flags: a letter, the start of anything but white space, a punctuation mark, a blank, a
+# blank that ends a line.
+_LETTER, _VISIBLE, _MARK, _BLANK, _LINE_END = 1, 2, 4, 8, 16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,10 +53,12 @@ class Encoder:
         self._tokenizer.no_padding()
         added_tokens = self._tokenizer.get_added_tokens_decoder().values()
         self._byte_kinds = _byte_kinds([token.content for token in added_tokens])
-        self._capacity = remembered_bytes
-        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+        self._wide_letters = _wide_letters(self._tokenizer)
+        self._known = WordCache(remembered_bytes)
         has_added_words = any(token.content.strip().isalpha() for token in added_tokens)
         self._spelling = {} if has_added_words else _model_spelling(self._tokenizer)
+        letters = "".join(filter(str.isalpha, map(chr, self._spelling)))
+        self._plain_word = f"^ ?[{letters}]+$" if letters else "^$"
         self._cuts_words = np.array_equal(self._by_word(pa.array([_PROBE]))[0], self._ask(pa.array([_PROBE]))[0])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,47 +68,50 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = from_binary(texts, np.uint8)
-        cuts = _safe_cuts(self._kinds(data), text_bounds)
+        cuts = self._safe_cuts(data, text_bounds)
         words = to_binary(data, cuts).dictionary_encode()
         ids, bounds = from_binary(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _kinds(self, data: np.ndarray) -> np.ndarray:
-        return np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
+    def _safe_cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Byte offsets that no token spans.
+
+        They lie before the last blank ahead of a word, after it too if it ends a line, and between a letter and a mark.
+        """
+        kinds = np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
+        this, opens_word = kinds[:-1], kinds[1:] & _VISIBLE != 0
+        is_cut = np.zeros(len(kinds) + 1, bool)
+        is_cut[: len(this)] = (this & _BLANK != 0) & opens_word
+        is_cut[text_bounds[text_bounds > 0] - 1] = False
+        is_cut[1 : len(kinds)] |= (this & _LINE_END != 0) & opens_word
+
+        marks = np.flatnonzero(kinds[2:] & _MARK != 0) + 2
+        is_cut[marks] |= (kinds[marks - 1] & _LETTER != 0) | self._wide_letters[data[marks - 2], data[marks - 1]]
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of some distinct words, a binary value for each, asking about the new ones only."""
-        found = pc.index_in(self._known["word"], value_set=words)
-        old, old_ids = found.drop_null().to_numpy(), self._known["ids"].filter(found.is_valid())
-        is_new = np.ones(len(words), bool)
-        is_new[old] = False
-
-        letters = "".join(filter(str.isalpha, map(chr, self._spelling)))
-        pattern = f"^ [{letters}]+$" if letters else "^$"
-        is_plain = np.asarray(pc.match_substring_regex(words.view(pa.string()), pattern))
-        plain, others = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
-        calls = np.split(plain, range(_WORDS_PER_CALL, len(plain), _WORDS_PER_CALL))
-        answers = [*(self._ask_model(words.take(call)) for call in calls), self._ask(words.take(others))]
+        is_known, known_ids = self._known.find(words)
+        new = np.flatnonzero(~is_known)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new).view(pa.string()), self._plain_word))
+        plain, others = new[is_plain], new[~is_plain]
+        answers = [self._ask_model(words.take(plain)), self._ask(words.take(others))]
         new, new_ids = np.concatenate([plain, others]), pa.concat_arrays([to_binary(*answer) for answer in answers])
 
-        self._remember(pa.table({"word": words.take(new), "ids": new_ids}))
+        self._known.add(words.take(new), new_ids)
         order = np.empty(len(words), np.int64)
-        order[np.concatenate([old, new])] = np.arange(len(words))
-        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(order)
-
-    def _remember(self, learnt: pa.Table) -> None:
-        known = pa.concat_tables([self._known, learnt])
-        while known.nbytes > self._capacity:
-            # Frequent words tend to have been met first.
-            known = known[: len(known) // 2]
-        self._known = known.combine_chunks() if known["word"].num_chunks > _REMEMBERED_CHUNKS else known
+        order[np.concatenate([np.flatnonzero(is_known), new])] = np.arange(len(words))
+        return pa.concat_arrays([known_ids, new_ids]).take(order)
 
     def _ask_model(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`_ask` at half the cost, for words of a space and letters, which reach the model in one piece."""
-        pieces = b"\0".join([*words.to_pylist(), b""]).decode().translate(self._spelling).split("\0")[:-1]
-        tokens = list(map(self._tokenizer.model.tokenize, pieces))
-        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), ID_TYPE)
-        return ids, bounds_of(np.fromiter(map(len, tokens), np.int64))
+        """Like :meth:`_ask` at a fraction of the cost, for words of letters, which reach the model in one piece."""
+        joined = b"\0".join([*words.to_numpy(zero_copy_only=False), b""])
+        ids, bounds, id_of = [], [0], attrgetter("id")
+        for tokens in map(self._tokenizer.model.tokenize, joined.decode().translate(self._spelling).split("\0")[:-1]):
+            ids += map(id_of, tokens)
+            bounds.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(bounds)
 
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, bounds = [], [0]
@@ -132,6 +137,10 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Enc
     return encoder
 
 
+def _normalised(tokenizer: Tokenizer, text: str) -> str:
+    return text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+
+
 def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
     """What the tokenizer's model gets for the space before a word and for each letter that splits no word.
 
@@ -139,8 +148,7 @@ def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
     """
 
     def pieces(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(_normalised(tokenizer, text))]
 
     if tokenizer.pre_tokenizer is None or len(opening := pieces(" a")) != 1:
         return {}
@@ -149,7 +157,7 @@ def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
         if len(enclosed := pieces(f" a{letter}a")) == 1:
             spelling[ord(letter)] = enclosed[0].removeprefix(opening[0]).removesuffix("a")
     word = "".join(map(chr, spelling))
-    return spelling if pieces(word) == [word.translate(spelling)] else {}
+    return spelling if all(pieces(form) == [form.translate(spelling)] for form in (word, word[1:])) else {}
 
 
 def _byte_kinds(added_tokens: list[str]) -> bytes:
@@ -163,16 +171,16 @@ def _byte_kinds(added_tokens: list[str]) -> bytes:
     for token in map(str.encode, added_tokens):
         kinds[list(token)] &= _LETTER | _VISIBLE
         kinds[[word[0] for word in token.split()]] &= _LETTER
-    kinds[list(b" \n")] = _BLANK
+    kinds[list(b" \n")] = _BLANK, _BLANK | _LINE_END
     return kinds.tobytes()
 
 
-def _safe_cuts(kinds: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Byte offsets that no token spans: before the last blank ahead of a word, and between a letter and a mark."""
-    this, after = kinds[:-1], kinds[1:]
-    is_cut = np.zeros(len(kinds) + 1, bool)
-    is_cut[: len(this)] = (this == _BLANK) & (after & _VISIBLE != 0)
-    is_cut[text_bounds[text_bounds > 0] - 1] = False
-    is_cut[1 : len(kinds)] |= (this & _LETTER != 0) & (after & _MARK != 0)
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+def _wide_letters(tokenizer: Tokenizer) -> np.ndarray:
+    """Whether two bytes, the indexes, are a Latin, Greek or Cyrillic letter in UTF-8.
+
+    One that the normaliser gives a combining accent does not count, as that would join a mark after it.
+    """
+    is_letter = np.zeros((256, 256), bool)
+    for letter in filter(str.isalpha, map(chr, range(0x80, _SIMPLE_LETTERS_END))):
+        is_letter[tuple(letter.encode())] = _normalised(tokenizer, letter).isalpha()
+    return is_letter
