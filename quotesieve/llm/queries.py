@@ -56,7 +56,7 @@ def token_shards(
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     output_dir = output_dir or new_folder(spark, "tokens")
     store = write_token_store(_documents(spark, data_dir), output_dir, tokenizer, end_id=1)
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    return store.checksums()
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

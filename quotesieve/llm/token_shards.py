@@ -10,7 +10,9 @@ place in the stream. A shard is one Zstandard frame with a checksum around, all
 
 import math
 import struct
+import zlib
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -52,16 +54,15 @@ class TokenStore:
 
     def documents(self) -> DataFrame:
         """``doc_id, start, n_tokens, token_ids``, the ids being little-endian unsigned 32-bit integers."""
+        return self._per_document(to_binary, "token_ids", "binary")
 
-        def read(shard: _Shard, start: int) -> dict:
-            return {
-                "doc_id": shard.doc_ids,
-                "start": start + shard.bounds[:-1],
-                "n_tokens": np.diff(shard.bounds),
-                "token_ids": to_binary(shard.matrix.decode().astype(ID_TYPE), shard.bounds),
-            }
+    def checksums(self) -> DataFrame:
+        """Like :meth:`documents` with ``ids_crc32`` for the ids, which are decoded but never leave their task."""
 
-        return self._per_shard(read, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")
+        def crc32(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+            return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds.tolist())], pa.int64())
+
+        return self._per_document(crc32, "ids_crc32", "bigint")
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """``token_id, count`` for each of the given ids, from two ranks per plane and shard."""
@@ -104,6 +105,17 @@ class TokenStore:
         by_shard = placed.select("shard", "position", "place").repartition("shard").sortWithinPartitions("shard")
         return by_shard.mapInArrow(access, "position bigint, token_id bigint")
 
+    def _per_document(self, describe: Callable[[np.ndarray, np.ndarray], pa.Array], name: str, kind: str) -> DataFrame:
+        def read(shard: _Shard, start: int) -> dict:
+            return {
+                "doc_id": shard.doc_ids,
+                "start": start + shard.bounds[:-1],
+                "n_tokens": np.diff(shard.bounds),
+                name: describe(shard.matrix.decode().astype(ID_TYPE), shard.bounds),
+            }
+
+        return self._per_shard(read, f"doc_id bigint, start bigint, n_tokens bigint, {name} {kind}")
+
     def _per_shard(self, answer: Callable[[_Shard, int], dict], schema: str) -> DataFrame:
         folder = self._folder
 
