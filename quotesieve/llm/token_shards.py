@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotesieve.llm.corpus import corpus_size, task_count, whole_text
+from quotesieve.llm.corpus import task_count, whole_text
 from quotesieve.llm.encoding import ENCODING_BLOCK_BYTES, ID_TYPE, shared_encoder
 from quotesieve.llm.task_files import create_file, open_file
 from quotesieve.llm.wavelet import WaveletMatrix, build_planes, plane_bytes
@@ -34,7 +34,6 @@ from quotesieve.sources import filesystem
 _MAGIC = b"QSWM"
 _HEADER = "<4sIQQ"
 _SHARD_SUMMARY = "shard string, n_documents bigint, n_tokens bigint, n_bytes bigint"
-_TEXT_BYTES_PER_TASK = 128 << 20
 _SHARDS_PER_TASK = 8
 _POSITIONS_PER_CELL = 1 << 20
 
@@ -130,13 +129,21 @@ class TokenStore:
 
 
 def write_token_store(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_text_bytes: int = ENCODING_BLOCK_BYTES
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    shard_text_bytes: int = ENCODING_BLOCK_BYTES,
+    documents_per_task: int = 32_768,
 ) -> TokenStore:
     """Encode every text, append ``end_id``, and write the ids in ascending ``doc_id`` order into a new folder.
 
     A shard holds whole documents, about ``shard_text_bytes`` of text or one text that is longer. A null or empty
     text is the end id alone. Every row is written, repeated or not: equal ids follow each other in the order of
     their texts' hashes, and null ids come last. Other columns are ignored. No rows give a store without shards.
+
+    Tasks are sized by a count of rows, which reads no text. The default gives a task 128 MB of 4 KB documents;
+    lower ``documents_per_task`` for a corpus of books, or its sorts will spill.
     """
     spark = docs.sparkSession
     target = filesystem.claim_folder(spark, folder)
@@ -155,7 +162,7 @@ def write_token_store(
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    n_tasks = task_count(spark, corpus_size(texts)[1], _TEXT_BYTES_PER_TASK)
+    n_tasks = task_count(spark, texts.count(), documents_per_task)
     ordered = texts.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     shards = staged(ordered.mapInArrow(write, _SHARD_SUMMARY))
 
