@@ -3,7 +3,7 @@
 The points are packed into tiles of equal size by sorting along one axis after another (Leutenegger et al.,
 "STR: A Simple and Efficient Algorithm for R-Tree Packing", 1997), so even a pile of identical points is
 shared out. Each point searches its own tile first. That gives it a radius, and it then visits just those
-other tiles whose bounding box lies within that radius.
+other tiles whose bounding box lies within that radius. A tile with many visitors receives them in turns.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.operators.ranking import SortKey, with_ranks
 from quotesieve.operators.relational import top_per_key
-from quotesieve.session import materialized
+from quotesieve.session import materialized, rows_per_task
 
 TILE_ROWS = 1024
 
@@ -36,11 +36,11 @@ def nearest_neighbours(
     fan_outs = _fan_outs(math.ceil(n_points / tile_rows), len(axes))
     members = _packed(placed, n_points, axes, fan_outs).withColumn("is_member", F.lit(True))
 
-    found = _search_tiles(members.withColumn("is_query", F.lit(True)), axes, count)
+    found = _search_tiles(members.selectExpr("*", "true as is_query", "0L as turn"), axes, count)
     if fan_outs:
         at_home = materialized(found)
         visitors = _visits(at_home, members, axes, count, fan_outs).selectExpr("*", "false as is_member")
-        hosts_and_visitors = members.unionByName(visitors).selectExpr("*", "not is_member as is_query")
+        hosts_and_visitors = in_turns(members, visitors).selectExpr("*", "not is_member as is_query")
         found = at_home.unionByName(_search_tiles(hosts_and_visitors, axes, count))
 
     candidates = found.select("key", F.inline(F.arrays_zip("neighbour", "distance")))
@@ -48,6 +48,19 @@ def nearest_neighbours(
     return nearest.select(F.col("key").alias(key), "place", "neighbour", "distance")
 
 
+def in_turns(members: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Stack both with a ``turn``, which has all members of a ``tile`` and about a task's rows of its visitors.
+
+    Visitors are dealt out by a hash of their ``key``. Tiles that nobody visits are left out.
+    """
+    visitors = materialized(visitors)
+    n_turns = F.ceil(F.count("*") / rows_per_task(visitors.sparkSession)).alias("n_turns")
+    turns = materialized(visitors.groupBy("tile").agg(n_turns))
+    hosts = members.join(turns, "tile").selectExpr("*", "explode(sequence(0, n_turns - 1)) as turn")
+    guests = visitors.join(turns, "tile").selectExpr("*", "pmod(xxhash64(key), n_turns) as turn")
+    return hosts.unionByName(guests).drop("n_turns")
+
+
 def _fan_outs(n_tiles: int, n_axes: int) -> list[int]:
     """Into how many slabs each axis in turn cuts, to end up with at least ``n_tiles``."""
     fan_outs = []
@@ -114,7 +127,7 @@ def _search_tiles(rows: DataFrame, axes: Sequence[str], count: int) -> DataFrame
 
     coordinates = ", ".join(f"{axis} double" for axis in axes)
     schema = f"key string, {coordinates}, tile bigint, neighbour array<string>, distance array<double>"
-    return rows.groupBy("tile").applyInArrow(search, schema)
+    return rows.groupBy("tile", "turn").applyInArrow(search, schema)
 
 
 def _nearest(queries: np.ndarray, members: np.ndarray, count: int, at_home: bool) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.operators.components import component_roots
 from quotesieve.operators.kmeans import with_clusters
-from quotesieve.operators.neighbours import nearest_neighbours
+from quotesieve.operators.neighbours import in_turns, nearest_neighbours
 from quotesieve.operators.ranking import SortKey, with_ranks
 from quotesieve.operators.regression import fit_least_squares
 from quotesieve.operators.relational import split_by_range
@@ -139,6 +139,19 @@ def test_neighbours_are_exact_across_tiles(spark, n_points, tile_rows):
         assert row["distance"] == pytest.approx(nearest[own, row["place"] - 1])
 
 
+def test_a_crowded_tile_meets_each_visitor_once_in_small_turns(spark):
+    schema = "key string, tile long, is_member boolean"
+    members = frame(spark, schema, [(f"m{n}", n % 3, True) for n in range(12)])
+    visitors = frame(spark, schema, [(f"v{n}", int(n < 5), False) for n in range(1000)])
+    with settings(spark, {ROWS_PER_TASK: "100"}):
+        rows = rows_of(in_turns(members, visitors))
+
+    guests = Counter((row["tile"], row["turn"]) for row in rows if not row["is_member"])
+    assert sorted(row["key"] for row in rows if not row["is_member"]) == sorted(f"v{n}" for n in range(1000))
+    assert max(guests.values()) < 150
+    assert Counter((row["tile"], row["turn"]) for row in rows if row["is_member"]) == dict.fromkeys(guests, 4)
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_kmeans_finds_planted_groups_however_the_input_is_partitioned(spark):
     chance = np.random.default_rng(1)
