@@ -28,7 +28,6 @@ from quotesieve.llm.encoding import ENCODING_BLOCK_BYTES, ID_TYPE, shared_encode
 from quotesieve.llm.task_files import create_file, open_file
 from quotesieve.llm.wavelet import WaveletMatrix, build_planes, plane_bytes
 from quotesieve.llm.words import text_blocks, to_binary
-from quotesieve.session import staged
 from quotesieve.sources import filesystem
 
 _MAGIC = b"QSWM"
@@ -164,7 +163,7 @@ def write_token_store(
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     n_tasks = task_count(spark, texts.count(), documents_per_task)
     ordered = texts.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    shards = staged(ordered.mapInArrow(write, _SHARD_SUMMARY))
+    shards = ordered.mapInArrow(write, _SHARD_SUMMARY)
 
     # Names sort in stream order, and this window sees one row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
