@@ -94,9 +94,10 @@ def read_archives(
 ) -> Salvaged:
     """Read all ``*.warc`` and ``*.warc.gz`` files below a folder, each as a stream within one task.
 
-    No damage fails the job. A record must have a sound gzip member, version line, header, length and block digest,
-    and must not inflate beyond ``max_record_bytes``. Bytes that fail become a gap, which ends where the next sound
-    record begins. With a ``quarantine_dir`` the gaps are logged at once, as its table ``gaps``.
+    No damage fails the job. A record must have a sound version line, header, length and block digest, and its gzip
+    member must not inflate beyond ``max_record_bytes``. Of a damaged member with several records, those before the
+    damage are kept if they have digests. Bytes that fail become a gap, which ends where the next sound record
+    begins. With a ``quarantine_dir`` the gaps are logged at once, as its table ``gaps``.
 
     Each of the two views reads the files when it is used. Without payloads, which are then checked and measured but
     given as null, the entries are small enough to be stored, and one reading serves both.

@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,7 +31,10 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that hold no valid record, and the first check that they failed."""
+    """Bytes that hold no valid record, and the first check that they failed.
+
+    It is empty where a gzip member breaks off without spoiling a record, so that this damage is logged too.
+    """
 
     offset: int
     length: int
@@ -66,9 +71,9 @@ def salvage(file: pa.NativeFile, max_record_bytes: int, in_member: bool = False)
     while offset < size:
         try:
             if not in_member and file.read_at(len(_GZIP_MAGIC), offset) == _GZIP_MAGIC:
-                found = _read_member(file, offset, max_record_bytes)
+                found, damage_after = _read_member(file, offset, max_record_bytes)
             else:
-                found = [_read_record(file, offset, max_record_bytes)]
+                found, damage_after = [_read_record(file, offset, max_record_bytes)], None
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
             offset = _next_possible_start(file, offset + 1)
@@ -76,28 +81,55 @@ def salvage(file: pa.NativeFile, max_record_bytes: int, in_member: bool = False)
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield from found
-        offset, gap = offset + found[0].length, None
+        offset += found[0].length
+        gap = Gap(offset, 0, damage_after) if damage_after else None
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
-def _read_member(file: pa.NativeFile, offset: int, max_bytes: int) -> list[Record | Gap]:
+def _read_member(file: pa.NativeFile, offset: int, max_bytes: int) -> tuple[list[Record | Gap], str | None]:
+    """What the sound part of a gzip member holds, and the damage after that part, if there is any.
+
+    A damaged member's checksum proves nothing, so its records count only while each has a digest of its own and is
+    followed by the next. That saves most of a file which was gzipped as a whole and then cut off.
+    """
+    content, end, damage = _inflate(file, offset, max_bytes)
+
+    def is_proven(entry: Record | Gap) -> bool:
+        has_digest = isinstance(entry, Record) and hex_digest(entry.fields.get("warc-block-digest", "")) is not None
+        return has_digest and content.startswith(_VERSION_LINES, entry.offset + entry.length)
+
+    entries = salvage(pa.BufferReader(content), max_bytes, in_member=True)
+    found = list(takewhile(is_proven, entries) if damage else entries)
+    if not any(isinstance(entry, Record) for entry in found):
+        raise _Damage(damage or (found[0].reason if found else "empty gzip member"))
+    if damage:
+        inflater = zlib.decompressobj(wbits=31)
+        inflater.decompress(file.read_at(end - offset, offset), max_length=found[-1].offset + found[-1].length)
+        end -= len(inflater.unconsumed_tail)
+    return [entry._replace(offset=offset, length=end - offset) for entry in found], damage
+
+
+def _inflate(
+    file: pa.NativeFile, offset: int, max_bytes: int, bytewise_from: float = math.inf
+) -> tuple[bytearray, int, str | None]:
+    """As much of a gzip member as inflates, where in the file that ends, and what stopped it early."""
     inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), offset
     while not inflater.eof:
-        if not (chunk := file.read_at(_CHUNK_BYTES, end)):
-            raise _Damage("truncated gzip member")
+        if not (chunk := file.read_at(_CHUNK_BYTES if end < bytewise_from else 1, end)):
+            return content, end, "truncated gzip member"
         try:
             content += inflater.decompress(chunk)
-        except zlib.error as error:
-            raise _Damage("corrupt gzip member") from error
+        except zlib.error:
+            if len(chunk) == 1:
+                return content, end, "corrupt gzip member"
+            # zlib withholds all that a failing chunk held, so that chunk is read again byte by byte.
+            content.clear()
+            return _inflate(file, offset, max_bytes, bytewise_from=end)
         if len(content) > max_bytes:
             raise _Damage("oversized gzip member")
         end += len(chunk) - len(inflater.unused_data)
-
-    found = list(salvage(pa.BufferReader(content), max_bytes, in_member=True))
-    if not any(isinstance(entry, Record) for entry in found):
-        raise _Damage(found[0].reason if found else "empty gzip member")
-    return [entry._replace(offset=offset, length=end - offset) for entry in found]
+    return content, end, None
 
 
 def _read_record(file: pa.NativeFile, offset: int, max_bytes: int) -> Record:
