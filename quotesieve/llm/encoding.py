@@ -63,9 +63,13 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of texts that are not null, each followed by ``end_id``, and the bounds of each text's."""
-        ids, bounds = self._by_word(texts) if self._cuts_words else self._ask(texts)
+        ids, bounds = self.bare_ids(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def bare_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`encode`, with nothing after each text."""
+        return self._by_word(texts) if self._cuts_words else self._ask(texts)
+
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = from_binary(texts, np.uint8)
         cuts = self._safe_cuts(data, text_bounds)

@@ -6,11 +6,13 @@ A job is a function of the session and the folder that holds the corpus tables.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotesieve.llm.alignment import align_tokens, groups_text, link_counts, score_links
 from quotesieve.llm.corpus import read_corpus_table
 from quotesieve.llm.decontamination import find_contamination
 from quotesieve.llm.encoding import tokenizer_file
 from quotesieve.llm.jaccard_join import near_duplicate_components
 from quotesieve.llm.line_dedup import remove_repeated_lines
+from quotesieve.llm.mixing import cyclic_weights, mix_sources
 from quotesieve.llm.packing import pack_documents
 from quotesieve.llm.quality import judge_quality
 from quotesieve.llm.substring_dedup import remove_repeated_passages
@@ -18,7 +20,7 @@ from quotesieve.llm.token_counts import count_tokens, read_pieces
 from quotesieve.llm.token_shards import write_token_store
 from quotesieve.llm.toxicity import score_toxicity, train_toxicity_model
 from quotesieve.llm.warc import read_archives, write_archives
-from quotesieve.session import new_folder
+from quotesieve.session import new_folder, staged
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +97,22 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_documents(_documents(spark, data_dir), tokenizer, end_id=2, capacity=1024, content=checksum)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words taken by a mix as large as the corpus, its sources weighing 1, 2 and 3 in turn."""
+    docs = _documents(spark, data_dir)
+    mixed = mix_sources(docs, cyclic_weights(docs, [1, 2, 3]), max_epochs=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens line up, and how common its links are in the corpus."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, _sha256(groups_text())).otherwise("").alias("groups_sha256")
+    linked = staged(align_tokens(_documents(spark, data_dir), *files).select("doc_id", *counts, digest, "links"))
+    return score_links(linked, link_counts(linked)).select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

@@ -18,7 +18,15 @@ SQL_OF = {
     queries.warc_round_trip: queries_sql.WARC_RECORDS,
     queries.jaccard_join: queries_sql.JACCARD_COMPONENTS,
 }
-OTHERS = [queries.token_counts, queries.token_shards, queries.quality_rules, queries.toxicity, queries.sequence_packing]
+OTHERS = [
+    queries.token_counts,
+    queries.token_shards,
+    queries.quality_rules,
+    queries.toxicity,
+    queries.sequence_packing,
+    queries.source_mix,
+    queries.tokenizer_alignment,
+]
 
 
 def labels(name):
