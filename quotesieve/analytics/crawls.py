@@ -17,9 +17,9 @@ from quotesieve.sources import encoded_csv
 from quotesieve.sources.tables import SCHEMAS, empty_table
 
 
-def treasury_file_findings(runs: DataFrame, files: DataFrame) -> DataFrame:
+def treasury_file_findings(runs: DataFrame, decoded_files: DataFrame) -> DataFrame:
     """Per run, whether its treasury file is there and readable, and how many lines would zero or multiply rows."""
-    decoded = materialized(decode_treasury_files(files))
+    decoded = materialized(decoded_files)
     line_counts = {
         "n_lines": "count(*)",
         "n_no_code": "count_if(code is null)",
@@ -45,12 +45,12 @@ def treasury_file_findings(runs: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def coverage(runs: DataFrame, pages: DataFrame, files: DataFrame) -> DataFrame:
+def coverage(runs: DataFrame, pages: DataFrame, decoded_files: DataFrame) -> DataFrame:
     """Per run, its requests and securities, and how many of those have valuations, flows and treasury data.
 
     ``n_lost`` counts the valuation rows that the snapshot drops for want of a partner.
     """
-    crawl = ParsedCrawl(pages, files)
+    crawl = ParsedCrawl(pages, decoded_files)
     facts = union_by_name(
         [
             crawl.listings.selectExpr(
@@ -92,7 +92,7 @@ def owed_requests(runs: DataFrame, pages: DataFrame, site: SiteLayout = DEFAULT_
     A run owes the listing pages up to its market's end that are missing or rejected, and the flow pages of its
     listed securities that gave no record. A flow request has field group 0.
     """
-    crawl = ParsedCrawl(pages, empty_table(pages.sparkSession, SCHEMAS["treasury_files"]), site)
+    crawl = ParsedCrawl(pages, decode_treasury_files(empty_table(pages.sparkSession, SCHEMAS["treasury_files"])), site)
     fetches = classify_pages(pages, site).groupBy("kind", *LISTING_PAGE_KEYS, "code")
     tried = materialized(
         fetches.agg(F.count_distinct("page_id").alias("n_fetches"), F.expr(f"any(status <=> {HTTP_OK}) as answered"))

@@ -8,9 +8,9 @@ from quotesieve.incremental.flow_history import FlowHistory
 from quotesieve.incremental.security_master import SecurityMaster
 from quotesieve.incremental.snapshots import CurrentSnapshots, SnapshotHistory
 from quotesieve.operators.relational import split_by_range
-from quotesieve.plans.inputs import read_pages, read_treasury_files
+from quotesieve.plans.inputs import read_pages
 from quotesieve.session import new_folder
-from quotesieve.sources.tables import read_table
+from quotesieve.sources.tables import read_optional_table, read_table
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_dir or new_folder(spark, "history")
     runs = read_table(spark, data_dir, "crawl_runs")
-    pages, files = read_pages(spark, data_dir), read_treasury_files(spark, data_dir)
+    pages, files = read_pages(spark, data_dir), read_optional_table(spark, data_dir, "treasury_files")
     for attempt in (runs.where(_before_midpoint(runs, "started_at")), runs):
         SnapshotHistory(spark, folder).load(attempt, pages, files)
     return SnapshotHistory(spark, folder).run_totals()
@@ -32,7 +32,7 @@ def current_snapshot_refresh(
 ) -> DataFrame:
     """Keep each collector's current snapshot while runs are registered: a late older run overwrites nothing."""
     current = CurrentSnapshots(spark, output_dir or new_folder(spark, "current"))
-    pages, files = read_pages(spark, data_dir), read_treasury_files(spark, data_dir)
+    pages, files = read_pages(spark, data_dir), read_optional_table(spark, data_dir, "treasury_files")
     for runs in split_by_range(read_table(spark, data_dir, "crawl_runs"), "run_id", n_batches):
         current.refresh(runs, pages, files)
     identity = ["collector", "code", "match_no", "run_id", "started_at", "name"]

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotesieve.columns import TREASURY_HEADERS
 from quotesieve.operators.relational import spread
+from quotesieve.operators.treasury import decode_treasury_files
 from quotesieve.sources.encoded_csv import read_csv_file, read_csv_folder
-from quotesieve.sources.tables import read_optional_table, read_table
+from quotesieve.sources.split_csv import SPLIT_BYTES
+from quotesieve.sources.tables import read_checked_table, read_optional_table, read_table
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,17 +20,27 @@ def read_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "report_rows"))
 
 
+def read_cell_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The scraped fundamental, valuation, flow and treasury rows, checked against their schemas."""
+    names = ("fundamental_rows", "valuation_rows", "flow_rows", "treasury_rows")
+    return [read_checked_table(spark, data_dir, name) for name in names]
+
+
 def read_treasury_files(
-    spark: SparkSession, data_dir: str, treasury_dir: str | None = None, treasury_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    treasury_dir: str | None = None,
+    treasury_file: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    """The one ``treasury_file`` for all runs, the runs' files in ``treasury_dir``, or else those stored as a table.
+    """Decode the one ``treasury_file`` for all runs, the runs' files in ``treasury_dir``, or else the stored ones.
 
-    Any of them may be absent.
+    Any of them may be absent. The one file's records have no ``run_id``.
     """
     if treasury_dir is not None and treasury_file is not None:
         raise ValueError("give a treasury folder or a treasury file, not both")
     if treasury_file is not None:
-        return read_csv_file(spark, treasury_file)
+        return read_csv_file(spark, treasury_file, TREASURY_HEADERS, split_bytes)
     if treasury_dir is not None:
-        return read_csv_folder(spark, treasury_dir)
-    return read_optional_table(spark, data_dir, "treasury_files")
+        return read_csv_folder(spark, treasury_dir, TREASURY_HEADERS, split_bytes)
+    return decode_treasury_files(read_optional_table(spark, data_dir, "treasury_files"))

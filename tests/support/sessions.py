@@ -1,4 +1,4 @@
-"""Change session settings for the length of a block."""
+"""Change session settings for the length of a block, and look at plans."""
 
 from contextlib import contextmanager
 
@@ -16,3 +16,8 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def plan_text(df):
+    """What ``explain`` prints, without capturing an output that other threads share."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotesieve import cli
-from quotesieve.columns import DISPLAY_HEADINGS
+from quotesieve.columns import DISPLAY_HEADINGS, TREASURY_HEADERS
 from quotesieve.plans import audits, extraction, reports, screens, snapshots
 from quotesieve.session import ROWS_PER_TASK
 from quotesieve.sources.encoded_csv import read_csv_folder
@@ -181,7 +181,7 @@ def test_treasury_files_in_a_folder_give_the_same_rows_in_every_encoding(spark,
     lines = extraction.treasury_table(spark, str(tmp_path), str(tmp_path), treasury_dir=str(tmp_path / "csv"))
     assert tuples_of(lines) == [(run_id, 1, "000123", 1000, 4000, 25) for run_id in range(4)]
     assert column(tmp_path / "unreadable_files", "problem") == ["empty", "missing_header", "undecodable"]
-    assert read_csv_folder(spark, str(tmp_path / "nowhere")).isEmpty()
+    assert read_csv_folder(spark, str(tmp_path / "nowhere"), TREASURY_HEADERS).isEmpty()
 
 
 @pytest.mark.usefixtures("side_by_side")
