@@ -3,7 +3,7 @@
 One pass reduces a page to its *outline*: its text plus the table and anchor tags. Comments, scripts,
 inline tags and the attributes of rows and cells are gone, and every remaining ``<`` outside a tag
 opens a real one. Rows and cells are then cut from that much shorter string. Like a browser, the
-expressions supply omitted end tags and close whatever is still open where a page is cut off.
+expressions supply omitted end tags, ignore stray ones, and close whatever is still open where a page is cut off.
 
 Repeated groups are possessive, so the patterns neither backtrack nor recurse on long pages.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotesieve.functions.entities import unescaped
 from quotesieve.functions.expressions import bind
 from quotesieve.functions.nesting import gather_first_table, gather_tables
+from quotesieve.functions.table_repair import repaired
 from quotesieve.functions.text import SPACE_PATTERN, squeezed
 
 _NAME_END = r"(?=[\s/>])"
@@ -27,9 +28,8 @@ _UNSHOWN = rf"(?<unshown>script|style){_NAME_END}{_ATTRIBUTES}.*?(?:</\k<unshown
 _DECLARATION = r"[!?/][^>]*>?"
 _ANY_MARKUP = f"{_COMMENT}|{_UNSHOWN}|{_TAG}|{_DECLARATION}"
 
-# The end tags of captions and columns end no row or cell, so they are not kept.
-_TABLE_PARTS = "/?(?:t[dhr]|table|tbody|thead|tfoot|a)|caption|colgroup|col"
-_KEPT_TAG = rf"(<(?:table|a){_NAME_END}{_ATTRIBUTES}|<(?:{_TABLE_PARTS}){_NAME_END}){_ATTRIBUTES}(>)"
+# The end tags of columns end nothing, so they are not kept.
+_TABLE_PARTS = "/?(?:t[dhr]|table|tbody|thead|tfoot|a|caption)|colgroup|col"
 
 # In these elements a ``<`` is text. A match ends after each one, which is how the next knows that it is still inside.
 _PLAIN = f"(?:textarea|title){_NAME_END}"
@@ -42,6 +42,17 @@ _TABLE_TAG = rf"</?table{_ATTRIBUTES}>"
 _BETWEEN_TABLE_TAGS = rf"(?:[^<]+|<(?!/?table){_ATTRIBUTES}>)*+"
 _STRETCH = rf"(?i)\G{_BETWEEN_TABLE_TAGS}({_TABLE_TAG}{_BETWEEN_TABLE_TAGS})"
 
+# The same for every tag but anchors.
+_INLINE = rf"(?:[^<]+|{_ANCHOR_TAG})*+"
+_PIECE = rf"(?i)\G{_INLINE}(<{_ATTRIBUTES}>{_INLINE})"
+
+# Signs that an outline may need repair: a group's end that no other row or group follows, a table after no cell, or
+# an anchor that a cell's end tag seems to close.
+_GROUP = "t(?:body|head|foot)|caption"
+_DOUBTFUL_END = rf"(?:{_GROUP})>(?!\s*+(?:<(?:tr|{_GROUP}|/table|colgroup|col)>|\z))"
+_DOUBTFUL_TABLE = rf"(?:/t[dhr]|tr|{_GROUP}|colgroup|col|table{_ATTRIBUTES})>{_INLINE}<table"
+_DOUBTFUL_ANCHOR = rf"a{_ATTRIBUTES}>[^<]*+</t[dh]>"
+
 
 def tables(html: Column) -> Column:
     """Every table of a page in start-tag order, as ``struct<table_pos, depth, start_tag, content>``.
@@ -52,12 +63,13 @@ def tables(html: Column) -> Column:
     return gather_tables(_stretches(html))
 
 
-def first_table_of_class(html: Column, css_class: str) -> Column:
+def first_table_of_class(html: Column, css_class: str, with_spans: bool = False) -> Column:
     """The page's first table that has a class, as ``struct<content, extent>``, or null.
 
-    Its ``extent`` includes the tables nested in it, and is what :func:`anchors` should search.
+    Its ``extent`` includes the tables nested in it, and is what :func:`anchors` should search. ``with_spans``
+    the cells keep their attributes, and the content is for :func:`parts` instead of :func:`rows`.
     """
-    return gather_first_table(_stretches(html), lambda start_tag: has_class(start_tag, css_class))
+    return gather_first_table(_stretches(html, with_spans), lambda start_tag: has_class(start_tag, css_class))
 
 
 def tables_of_class(html: Column, css_class: str) -> Column:
@@ -86,6 +98,22 @@ def cells(row: Column, with_headers: bool = True) -> Column:
     return F.transform(found, without_stray_tags)
 
 
+def parts(content: Column) -> Column:
+    """The cells of a table's content and the tags of its rows and groups, as ``struct<tag, rowspan, colspan, text>``."""
+
+    def described(part: Column) -> Column:
+        def span(name: str) -> Column:
+            number = F.regexp_extract(_encoded_attribute(part, name), r"\A\s*\+?0*([0-9]{1,9})", 1).try_cast("int")
+            return F.coalesce(F.when(part.contains("="), number), F.lit(1)).alias(name)
+
+        tag = F.lower(F.regexp_extract(part, r"\A<(/?[A-Za-z]+)", 1)).alias("tag")
+        return F.struct(tag, span("rowspan"), span("colspan"), visible_text(part).alias("text"))
+
+    cell = rf"<(t[dh]){_NAME_END}{_ATTRIBUTES}>(?:[^<]+|{_ANCHOR_TAG}|</(?!\2)t[dh]>)*+"
+    pattern = rf"(?i)\G(?:[^<]+|{_ANCHOR_TAG}|</t[dh]>)*+({cell}|<[^>]*>)"
+    return F.transform(F.regexp_extract_all(content, F.lit(pattern), 1), described)
+
+
 def cell_text(cell: Column) -> Column:
     """What a reader sees in one of :func:`cells`."""
     return squeezed(unescaped(cell))
@@ -113,19 +141,28 @@ def visible_text(fragment: Column) -> Column:
     return F.when(fragment.rlike(f"[<&{SPACE_PATTERN}]"), bind(untagged, cell_text)).otherwise(fragment)
 
 
-def _stretches(html: Column) -> Column:
+def _stretches(html: Column, with_spans: bool = False) -> Column:
     def described(stretch: Column, place: Column) -> Column:
         tag = F.regexp_extract(stretch, rf"(?i)\A{_TABLE_TAG}", 0)
         is_start, content = ~stretch.startswith("</"), F.substr(stretch, F.length(tag) + 1)
         return F.struct(place.alias("place"), is_start.alias("is_start"), tag.alias("tag"), content.alias("content"))
 
-    return F.transform(F.regexp_extract_all(_outline(html), F.lit(_STRETCH), 1), described)
+    outline = bind(_outline(html, with_spans), _sound_outline)
+    return F.transform(F.regexp_extract_all(outline, F.lit(_STRETCH), 1), described)
+
+
+def _sound_outline(outline: Column) -> Column:
+    """Repairing goes tag by tag, so it is spared the many pages that show no sign of needing it."""
+    is_doubtful = outline.rlike(f"(?i)<(?:/{_DOUBTFUL_END}|{_DOUBTFUL_TABLE}|{_DOUBTFUL_ANCHOR})")
+    return F.when(is_doubtful, bind(F.regexp_extract_all(outline, F.lit(_PIECE), 1), repaired)).otherwise(outline)
 
 
-def _outline(html: Column) -> Column:
+def _outline(html: Column, with_spans: bool) -> Column:
+    with_attributes = "table|a|t[dh]" if with_spans else "table|a"
+    kept_tag = rf"(<(?:{with_attributes}){_NAME_END}{_ATTRIBUTES}|<(?:{_TABLE_PARTS}){_NAME_END}){_ATTRIBUTES}(>)"
     without_strays = F.regexp_replace(html, "<(?![A-Za-z/!?])", "&lt;")
     # A ``<`` of plain text is doubled, which no other can be by now, and then becomes an entity.
-    pattern = f"(?is)(?:(?=<)|\\G)(?:{_KEPT_TAG}|{_PLAIN_TEXT}|<(?:{_ANY_MARKUP}))"
+    pattern = f"(?is)(?:(?=<)|\\G)(?:{kept_tag}|{_PLAIN_TEXT}|<(?:{_ANY_MARKUP}))"
     return F.replace(F.regexp_replace(without_strays, pattern, "$1$2$3$4$4"), F.lit("<<"), F.lit("&lt;"))
 
 

@@ -26,6 +26,7 @@ class Table:
     depth: int
     rows: list = field(default_factory=list)
     anchors: list = field(default_factory=list)
+    open_group: str | None = None
     open_row: list | None = None
     open_cell: Element | None = None
     open_anchor: Element | None = None
@@ -49,11 +50,17 @@ class _TableParser(HTMLParser):
         if tag == "table":
             for table in self._open:
                 table.open_anchor = None
+            if self._open and not (self._open[-1].open_cell or self._open[-1].open_group == "caption"):
+                self._open.pop()
             self.tables.append(Table(element, len(self._open)))
             self._open.append(self.tables[-1])
         elif self._open:
             table = self._open[-1]
             self._end_part(table, tag)
+            if tag in self._ROW_GROUPS:
+                table.open_group = tag
+            elif tag in ("tr", "td", "th") and table.open_group not in ("thead", "tfoot"):
+                table.open_group = "tbody"
             if tag in ("tr", "td", "th") and table.open_row is None:
                 table.open_row = []
                 table.rows.append(table.open_row)
@@ -69,7 +76,11 @@ class _TableParser(HTMLParser):
         self._shown = True
         if self._open and tag == "table":
             self._open.pop()
-        elif self._open and tag not in ("caption", "colgroup", "col"):
+        elif self._open and tag in self._ROW_GROUPS:
+            if tag == self._open[-1].open_group:
+                self._end_part(self._open[-1], tag)
+                self._open[-1].open_group = None
+        elif self._open:
             cell = self._open[-1].open_cell
             if not (cell and {tag, cell.tag} == {"td", "th"}):
                 self._end_part(self._open[-1], tag)

@@ -1,18 +1,21 @@
 """HTML expressions against the standard library's parser. The broken pages are made up for the tests."""
 
 import random
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import functions as F
 
 from quotesieve.functions import markup
 from quotesieve.operators import html_tables
 from tests.support import plain_crawl
-from tests.support.builders import html_row, listing_page
+from tests.support.builders import html_row, listing_html, listing_page
 from tests.support.tables import assert_same_rows, evaluate, frame, tuples_of
 
 PIECES = [
     *("<td><table>", "<td><table class=type_2>", '<TH><TABLE title="a>b" CLASS="x type_2">', "</table>", "</TABLE >"),
     *("<tr>", "<TR title='<td>'>", "</tr>", "<td>", '<td colspan = "2">', "<th\nscope=col>", "</td>"),
+    *("<table>", "<table class=type_2>", "<thead>", "<TFOOT>", "</tbody>", "</tfoot>", "<caption>", "<col>"),
     *("<tbody>", "</thead>", "</th>", "</caption>", "<textarea>a&amp;b</textarea>"),
     *('<a class="tltle" href="?code=1&amp;x">', "<A HREF='a b' CLASS=tltle>", "<a class=title>", "</a>"),
     *("<abbr>", "<track>", "<b>", "</b>", "<br>"),
@@ -45,6 +48,28 @@ def test_cells_hold_the_text_that_a_browser_gives_them(spark):
     assert [text for _, text in extracted] == list(cases.values())
 
 
+def test_rows_and_tables_end_where_a_browser_ends_them(spark):
+    cases = {
+        "<tr><td>1</td></thead><td>2</td></tr>": ["0:1|2"],
+        "<tbody><tr><td>1</TFOOT>2<td>3</tbody><td>4": ["0:12|3", "0:4"],
+        "<thead><tr><th>1</tbody><th>2</thead><td>3</thead><td>4</tbody><td>5": ["0:1|2", "0:3|4", "0:5"],
+        "<tfoot><tr><td>1<table><tr><td>2</tfoot><td>3</table></tbody><td>4</tfoot><td>5": ["0:1|4", "0:5", "1:2|3"],
+        "<tr><td>1</td></tr><table><tr><td>2</table><tr><td>in no table</table>": ["0:1", "0:2"],
+        "<tr><td>1<table><tr><td>2</td><table><tr><td>3</table>4": ["0:14", "1:2", "1:3"],
+        "<tr><td>1</th></thead><table><tr><td>2": ["0:1", "1:2"],
+        "<caption><table><tr><td>1</table></caption><table><tr><td>2": ["1:1", "0:2"],
+    }
+    pages = frame(spark, "crawl_pages", [listing_page(f"<table>{table}") for table in cases])
+    rows = tuples_of(html_tables.extract_all_tables(pages), "page_id", "table_pos", "row_pos", "depth", "row_text")
+    assert [[f"{row[3]}:{row[4]}" for row in own] for _, own in groupby(rows, itemgetter(0))] == list(cases.values())
+
+
+def test_a_listing_without_its_end_tag_takes_no_anchors_from_the_next_table(spark):
+    html = listing_html(["A"]).removesuffix("</table>") + listing_html(["B"])
+    links = html_tables.extract_links(frame(spark, "crawl_pages", [listing_page(html)]), "type_2", "tltle")
+    assert tuples_of(links, "code") == [("A",)]
+
+
 def test_anchors_of_nested_tables_belong_to_the_table_around_them(spark):
     def cell(code):
         return f"<tr><td><a class=tltle href='?code={code}'>{code}"
