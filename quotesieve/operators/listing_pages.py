@@ -93,13 +93,14 @@ def page_verdicts(parsed: DataFrame) -> DataFrame:
 
 
 def paginate(parsed: DataFrame) -> DataFrame:
-    """The latest fetch of each page, with its market's ``stop_page`` and whether it lies ``beyond`` that.
+    """The latest fetch of each page, with its market's ``stop_page`` and whether it lies ``beyond`` that."""
+    return with_market_end(latest_fetch(parsed, LISTING_PAGE_KEYS))
 
-    After repeated fetches are gone a market has at most ``max_page`` rows, which bounds the window.
-    """
+
+def with_market_end(latest: DataFrame) -> DataFrame:
+    """:func:`paginate` for one fetch per page. A market then has at most ``max_page`` rows, which bounds the window."""
     stop_page = F.min(F.when(F.col("ends_market"), F.col("page_no"))).over(Window.partitionBy(*MARKET_KEYS))
-    stopped = latest_fetch(parsed, LISTING_PAGE_KEYS).withColumn("stop_page", stop_page)
-    return stopped.withColumn("beyond", F.expr("coalesce(page_no > stop_page, false)"))
+    return latest.withColumn("stop_page", stop_page).withColumn("beyond", F.expr("coalesce(page_no > stop_page, false)"))
 
 
 def listed_securities(paginated: DataFrame) -> DataFrame:
