@@ -37,7 +37,7 @@ def _by_name(template: str, names: tuple[str, ...]) -> str:
     return f"MAP {{{each(template, names)}}}"
 
 
-_REPORT_CELLS = f"""(
+REPORT_CELLS = f"""(
     SELECT row_id, report_date, name, {each(f"{_value('@')} AS @", DISPLAY_MEASURES)},
            contains(change_abs, '▼') AS fell, [{each("lower(@)", DISPLAY_COLUMNS)}] AS texts
     FROM (SELECT row_id, report_date, {each(f"{_text('@')} AS @", DISPLAY_COLUMNS)} FROM report_rows)
@@ -57,7 +57,7 @@ _VALID_SCREENS = f"""(
 
 _SCREENED_REPORTS = f"""(
     SELECT *, {_within("numbers")} AS is_in_range, {_holds_all("texts", "terms")} AS has_keyword
-    FROM {_VALID_SCREENS}, (SELECT *, {_by_name("'@': @", DISPLAY_MEASURES)} AS numbers FROM {_REPORT_CELLS})
+    FROM {_VALID_SCREENS}, (SELECT *, {_by_name("'@': @", DISPLAY_MEASURES)} AS numbers FROM {REPORT_CELLS})
 )"""
 
 FLAGSHIP_SCREEN = f"""
@@ -90,13 +90,20 @@ SELECT quote_id, snapshot_date, code,
 FROM {QUOTES} WINDOW day AS (PARTITION BY snapshot_date)
 """
 
-PARSE_DISPLAY_NUMBERS = f"SELECT row_id, {each('@', DISPLAY_MEASURES)} FROM {_REPORT_CELLS}"
+PARSE_DISPLAY_NUMBERS = f"SELECT row_id, {each('@', DISPLAY_MEASURES)} FROM {REPORT_CELLS}"
 
 REPORT_SCREEN = f"""
 SELECT row_id, report_date,
        row_number() OVER (PARTITION BY report_date ORDER BY dividend_yield DESC NULLS LAST, row_id) AS row_no,
        name, price, operating_profit, pbr, dividend_yield, count(*) OVER (PARTITION BY report_date) AS matched, total
-FROM (SELECT *, count(*) OVER (PARTITION BY report_date) AS total FROM {_REPORT_CELLS})
+FROM (SELECT *, count(*) OVER (PARTITION BY report_date) AS total FROM {REPORT_CELLS})
+WHERE price BETWEEN 1000 AND 200000 AND operating_profit >= 0 AND pbr <= 3 AND {_holds_all("texts", "['tech', '▲']")}
+"""
+
+REPORT_SCREEN_EXPORT = f"""
+SELECT row_id, report_date, name, {each("@", DISPLAY_MEASURES)}, count(*) OVER () AS matched,
+       (SELECT count(*) FROM report_rows) AS total
+FROM {REPORT_CELLS}
 WHERE price BETWEEN 1000 AND 200000 AND operating_profit >= 0 AND pbr <= 3 AND {_holds_all("texts", "['tech', '▲']")}
 """
 
@@ -117,7 +124,7 @@ KEYWORD_SEARCH = f"""
 SELECT keyword, row_id, {_holds_all("texts[:1]", "terms")} AS in_name
 FROM (SELECT *, {_terms("keyword")} AS terms
       FROM (SELECT DISTINCT coalesce(keyword, '') AS keyword FROM saved_screens)),
-     {_REPORT_CELLS}
+     {REPORT_CELLS}
 WHERE {_holds_all("texts", "terms")}
 """
 

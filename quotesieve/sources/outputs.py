@@ -8,12 +8,22 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quotesieve.sources import filesystem
 
 
+class Counted(NamedTuple):
+    """The stored ``rows`` that passed a test, and how many they are out of how many."""
+
+    rows: DataFrame
+    matched: int
+    total: int
+
+
 @contextmanager
 def replacing(spark: SparkSession, output_dir: str, name: str, only: Collection[str] | None = None) -> Iterator[str]:
     """An unused path to write to, which then becomes ``<output_dir>/<name>``, or ``only`` the named parts of that."""
@@ -37,6 +47,16 @@ def save_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{output_dir}/{name}")
 
 
+def save_counted(judged: DataFrame, output_dir: str, name: str) -> Counted:
+    """Like :func:`save_table` for the rows whose column ``passes`` is true, with counts observed during that write.
+
+    The counting tasks are the writing ones, of which Spark takes one attempt each, so a retry counts nothing twice.
+    """
+    observation = Observation()
+    observed = judged.observe(observation, F.count_if("passes").alias("matched"), F.count("*").alias("total"))
+    return Counted(save_table(observed.where("passes").drop("passes"), output_dir, name), **observation.get)
+
+
 def save_days(df: DataFrame, output_dir: str, name: str, days: Collection[date] | None = None) -> DataFrame:
     """Like :func:`save_table`, split by ``snapshot_date``. With ``days`` just those are replaced, even by no rows.
 

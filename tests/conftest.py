@@ -26,10 +26,10 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone with daylight saving shows up any result that depends on the session's zone.
+    # A zone with daylight saving shows up any result that depends on the session's zone. A task may fail once.
     session = (
         session_builder("quotesieve-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
