@@ -12,11 +12,13 @@ from quotesieve.operators.published import screen_report_files
 from quotesieve.operators.ranking import SortKey
 from quotesieve.operators.screening import apply_screen, count_matches
 from quotesieve.plans import (
+    archives,
     audits,
     cells,
     extraction,
     flows,
     history,
+    indexes,
     market,
     models,
     reports,
@@ -31,9 +33,12 @@ from quotesieve.streaming.pages import CrawlHealth, FlowIngest, ListingIngest
 from quotesieve.streaming.quotes import LatestQuotes, ScreenAlerts
 from quotesieve.streaming.treasury import TreasuryIngest
 
+_BUILDING = (archives, extraction, cells, snapshots, reports, history, streams)
+_ANSWERING = (screens, indexes, market, flows, audits, models)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (extraction, cells, snapshots, reports, screens, history, streams, market, flows, audits, models)
+    for module in _BUILDING + _ANSWERING
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -2,14 +2,14 @@
 
 Screens are settings rather than data. They are fetched a batch at a time and become one array literal that
 every row is tested against where it is read, so nothing is joined or shuffled, and the generated code has the
-same size for any number of screens.
+same size for any number of screens. From some hundred screens on, :mod:`quotesieve.indexes.screen_index` is faster.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain, islice, starmap
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.columns import AMOUNT_COLUMNS, DISPLAY_COLUMNS, DISPLAY_MEASURES, RANGE_METRICS
@@ -40,6 +40,18 @@ def invalid_screens(saved: DataFrame) -> DataFrame:
     return _with_unknown_names(saved).where("size(unknown_names) > 0").select("screen_id", "unknown_names")
 
 
+def valid_screens(saved: DataFrame) -> Iterator[tuple[int, Screen]]:
+    """The id of each screen that can run, and that screen."""
+    for row in _with_unknown_names(saved).where("size(unknown_names) = 0").toLocalIterator():
+        order = DEFAULT_ORDER if row.sort_column is None else [SortKey(row.sort_column, bool(row.sort_desc))]
+        yield row.screen_id, Screen([Bound(**bound.asDict()) for bound in row.bounds or []], row.keyword or "", order)
+
+
+def saved_keywords(saved: DataFrame) -> Iterator[str]:
+    """The distinct keywords of all screens, valid or not, with null as the empty one."""
+    return (keyword for (keyword,) in saved.select(F.coalesce("keyword", F.lit(""))).distinct().toLocalIterator())
+
+
 def range_matches(quotes: DataFrame, saved: DataFrame) -> DataFrame:
     """The pairs of bounded screen and typed quote that match on displayed values, on exact values, or both."""
 
@@ -49,7 +61,7 @@ def range_matches(quotes: DataFrame, saved: DataFrame) -> DataFrame:
         tested = with_columns_once(values.select("*", F.inline(screens)), verdicts)
         return tested.where("passes_displayed or passes_exact").select("screen_id", "quote_id", *verdicts)
 
-    bounded = (screen for screen in _valid_screens(saved) if screen["is_bounded"])
+    bounded = (screen for screen in _screens_as_data(saved) if screen["is_bounded"])
     return _in_passes(with_ratios(quotes).select("quote_id", *RANGE_METRICS), bounded, matches)
 
 
@@ -61,8 +73,7 @@ def keyword_matches(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
         in_name = holds_terms(F.lower("name"), "search.terms").alias("in_name")
         return rows.withColumn("search", F.explode(finding)).select("search.keyword", "row_id", in_name)
 
-    keywords = saved.select(F.coalesce("keyword", F.lit(""))).distinct().toLocalIterator()
-    searches = ({"keyword": keyword, "terms": keyword_terms(keyword)} for (keyword,) in keywords)
+    searches = ({"keyword": keyword, "terms": keyword_terms(keyword)} for keyword in saved_keywords(saved))
     return _in_passes(published.read_cells(report_rows, measures=()), searches, matches)
 
 
@@ -81,7 +92,7 @@ def match_counts(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
             )
         )
 
-    return _in_passes(published.read_cells(report_rows, RANGE_METRICS), _valid_screens(saved), counts)
+    return _in_passes(published.read_cells(report_rows, RANGE_METRICS), _screens_as_data(saved), counts)
 
 
 def screen_results(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
@@ -102,7 +113,7 @@ def screen_results(report_rows: DataFrame, saved: DataFrame) -> DataFrame:
     sort_values = F.array(*map(published.sort_value, DISPLAY_MEASURES))
     cells = materialized(published.read_cells(report_rows)).withColumn("sort_values", sort_values)
     results = with_ranks(
-        _in_passes(cells, _valid_screens(saved), keyed),
+        _in_passes(cells, _screens_as_data(saved), keyed),
         ["screen_id", "report_date"],
         {"row_no": [*keys, SortKey("row_id")]},
         most_rows=largest_group(report_rows, ["report_date"]),
@@ -116,19 +127,18 @@ def _with_unknown_names(saved: DataFrame) -> DataFrame:
     return saved.selectExpr("*", f"concat({metrics}, {sort_columns}) as unknown_names")
 
 
-def _valid_screens(saved: DataFrame) -> Iterator[dict]:
-    return map(_as_data, _with_unknown_names(saved).where("size(unknown_names) = 0").toLocalIterator())
+def _screens_as_data(saved: DataFrame) -> Iterator[dict]:
+    return starmap(_as_data, valid_screens(saved))
 
 
-def _as_data(saved: Row) -> dict:
-    screen = Screen([Bound(**bound.asDict()) for bound in saved.bounds or []])
-    key = DEFAULT_ORDER[0] if saved.sort_column is None else SortKey(saved.sort_column, bool(saved.sort_desc))
+def _as_data(screen_id: int, screen: Screen) -> dict:
+    (key,) = screen.order
     return {
-        "screen_id": saved.screen_id,
+        "screen_id": screen_id,
         "is_bounded": bool(screen.ranges(as_displayed=False)),
         "exact": _flattened(screen.ranges(as_displayed=False)),
         "displayed": _flattened(screen.ranges(as_displayed=True)),
-        "terms": keyword_terms(saved.keyword or ""),
+        "terms": keyword_terms(screen.keyword),
         "sort_index": DISPLAY_COLUMNS.index(key.column),
         "sort_desc": key.descending,
     }

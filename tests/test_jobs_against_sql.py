@@ -13,6 +13,8 @@ from quotesieve.plans import (
     flows_sql,
     history,
     history_sql,
+    indexes,
+    indexes_sql,
     market,
     market_sql,
     reports,
@@ -54,6 +56,12 @@ SQL_OF = {
     screens.keyword_search: screens_sql.KEYWORD_SEARCH,
     screens.match_counts: screens_sql.MATCH_COUNTS,
     screens.saved_screen_results: screens_sql.SAVED_SCREEN_RESULTS,
+    screens.report_screen_export: screens_sql.REPORT_SCREEN_EXPORT,
+    indexes.report_search_index: indexes_sql.REPORT_GRAMS,
+    indexes.indexed_keyword_search: screens_sql.KEYWORD_SEARCH,
+    indexes.stored_range_screen: screens_sql.RANGE_SCREEN,
+    indexes.indexed_match_counts: screens_sql.MATCH_COUNTS,
+    indexes.bucketed_snapshot: snapshots_sql.SNAPSHOT_FROM_CELLS,
     history.flow_history_upsert: history_sql.FLOW_HISTORY,
     history.security_name_history: history_sql.SECURITY_NAME_HISTORY,
     streams.stream_crawl_health: streams_sql.CRAWL_HEALTH,
@@ -84,6 +92,7 @@ JOBS_THAT_SPLIT_GROUPS = [
     screens.flagship_screen,
     screens.sort_rows,
     screens.saved_screen_results,
+    indexes.bucketed_snapshot,
     streams.stream_screen_alerts,
     market.ratio_ranks,
     market.value_frontier,
