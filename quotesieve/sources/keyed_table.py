@@ -1,8 +1,8 @@
 """A stored table that is updated by key, at a cost that follows the batch and not the table.
 
 Each update appends a *segment* with just its own rows, and a read picks what counts for each key. Once there are
-too many segments, the newest are merged with those before them that are no larger, so a large old segment is
-rewritten only after as much has been added again.
+too many segments, neighbours of similar size are merged, so a large segment is rewritten only together with at
+least half as much again.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,13 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesieve.sources.stored_table import StoredTable
+from quotesieve.sources.stored_table import StoredTable, mergeable_run, narrowed
 from quotesieve.sources.tables import empty_table
 
 MOST_SEGMENTS = 16
 
-_MOST_LISTED_VALUES = 200
-
 
 class KeyedTable:
     """A table in ``folder`` with the given DDL ``schema`` and ``keys``, which are never null.
@@ -42,7 +40,7 @@ class KeyedTable:
         """The table as of the last commit, or ``only`` the rows whose key columns match a row of that."""
         stored = self._segments.read()
         if only is not None:
-            stored = self._narrowed(stored, only)
+            stored = narrowed(stored, only).join(only, only.columns, "left_semi")
         return self._current(stored).where("_is_row").select(*self._no_rows.columns)
 
     def update(self, rows: DataFrame, batch_id: int | None = None, cleared: DataFrame | None = None) -> None:
@@ -66,23 +64,11 @@ class KeyedTable:
         return stored.join(newest, [*self._keys, "_segment"], "left_semi")
 
     def _compact(self) -> None:
-        older = self._segments.parts()
-        if len(older) <= MOST_SEGMENTS:
+        segments = self._segments.parts()
+        if len(segments) <= MOST_SEGMENTS:
             return
-        merged = [older.pop(), older.pop()]
-        n_bytes = sum(map(self._segments.part_bytes, merged))
-        while older and (size := self._segments.part_bytes(older[-1])) <= n_bytes:
-            merged.append(older.pop())
-            n_bytes += size
-        # The mark of a cleared key is needed for as long as an older segment may hold rows of it.
-        kept = self._current(self._segments.read(merged)).where(F.col("_is_row") | F.lit(bool(older)))
-        self._segments.replace(kept.withColumn("_segment", F.lit(int(merged[0]))), merged)
-
-    @staticmethod
-    def _narrowed(stored: DataFrame, only: DataFrame) -> DataFrame:
-        """Files are sorted by key, so naming a few values lets Parquet skip nearly all of a large segment."""
-        for name in only.columns:
-            values = [value for (value,) in only.select(name).distinct().take(_MOST_LISTED_VALUES + 1)]
-            if len(values) <= _MOST_LISTED_VALUES:
-                stored = stored.where(F.col(name).isin(values))
-        return stored.join(only, only.columns, "left_semi")
+        run = mergeable_run(list(map(self._segments.part_bytes, segments)))
+        if merged := segments[run]:
+            # The mark of a cleared key is needed for as long as an older segment may hold rows of it.
+            kept = self._current(self._segments.read(merged)).where(F.col("_is_row") | F.lit(run.start > 0))
+            self._segments.replace(kept.withColumn("_segment", F.lit(int(merged[-1]))), merged)

@@ -15,14 +15,18 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotesieve.sources import filesystem
 from quotesieve.sources.tables import empty_table
 
 MOST_FOLDERS_PER_PART = 32
 
+_MOST_LISTED_VALUES = 200
+
 
 def by_week(column: str) -> str:
     """Divide a table by the week of a date or timestamp."""
@@ -34,6 +38,35 @@ def by_month(column: str) -> str:
     return f"year({column}) * 100 + month({column})"
 
 
+def hour_no(column: str) -> Column:
+    """The hour of a timestamp as a number. Unlike a timestamp without zone, a filter on it reaches Parquet."""
+    return F.expr(f"unix_date(date({column})) * 24L + hour({column})")
+
+
+def narrowed(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the stored rows that have one of the wanted values in each column of ``wanted``.
+
+    A few values are named, and of many the range, which lets Parquet skip nearly all of a large sorted file.
+    """
+    for name in wanted.columns:
+        values = [value for (value,) in wanted.select(name).distinct().take(_MOST_LISTED_VALUES + 1)]
+        if len(values) <= _MOST_LISTED_VALUES:
+            stored = stored.where(F.col(name).isin(values))
+        else:
+            stored = stored.where(F.col(name).between(*wanted.agg(F.min(name), F.max(name)).first()))
+    return stored
+
+
+def mergeable_run(sizes: Sequence[int]) -> slice:
+    """The longest run of sizes of which none is above twice the others together; it may be empty.
+
+    Merging it makes whatever it rewrites at least half again as large, so a row is rewritten only a few times.
+    """
+    runs = (slice(start, end) for start, end in combinations(range(len(sizes) + 1), 2) if end - start > 1)
+    similar = (run for run in runs if 3 * max(sizes[run]) <= 2 * sum(sizes[run]))
+    return max(similar, key=lambda run: (run.stop - run.start, -sum(sizes[run])), default=slice(0, 0))
+
+
 @dataclass(frozen=True)
 class _Commit:
     part: str
@@ -61,9 +94,7 @@ class StoredTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its parts, as of the last commit. Later commits do not change the result."""
-        live = self._last_commit().folders
-        paths = [f"{self._folder}/{name}" for part in (live if parts is None else parts) for name in live.get(part, [])]
-        return self._spark.read.schema(self._no_rows.schema).parquet(*paths) if paths else self._no_rows
+        return self._read_folders(self._folders_of(self._last_commit().folders if parts is None else parts))
 
     def parts(self) -> list[str]:
         """The parts that have rows, in ascending order."""
@@ -71,7 +102,7 @@ class StoredTable:
 
     def part_bytes(self, part: str) -> int:
         """The size of a part's files."""
-        return sum(filesystem.size(self._spark, f"{self._folder}/{name}") for name in self._last_commit().folders[part])
+        return sum(map(self._folder_bytes, self._folders_of([part])))
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that the rows fall into."""
@@ -83,26 +114,15 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, parts: Collection[str], batch_id: int | None = None) -> None:
         """Take the given parts out and put the rows in, as one commit."""
-        last = self._last_commit()
-        if batch_id is not None and last.batch_id is not None and batch_id <= last.batch_id:
-            return
-        written = f"data/{uuid.uuid4().hex}"
-        parted = rows.selectExpr(*self._no_rows.columns, f"{self._part} as part")
-        arranged = parted.hint("rebalance", "part").sortWithinPartitions("part", *self._order)
-        arranged.write.partitionBy("part").parquet(f"{self._folder}/{written}")
-
-        live = {part: list(names) for part, names in last.folders.items() if part not in parts}
-        for name in filesystem.list_names(self._spark, f"{self._folder}/{written}"):
-            live.setdefault(name.removeprefix("part="), []).append(f"{written}/{name}")
-        commit = _Commit(self._part, last.version + 1, last.batch_id if batch_id is None else batch_id, live)
-        filesystem.create_text(self._spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
-        self._commit = commit
+        self._exchange(rows, set(self._folders_of(parts)), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A part that many appends have scattered over small files is rewritten along the way."""
-        live = self._last_commit().folders
-        scattered = {part for part, names in live.items() if len(names) >= MOST_FOLDERS_PER_PART}
-        self.replace(self._with_stored(rows, scattered), scattered, batch_id)
+        """Add rows. Where many appends have scattered a part, folders of similar size are merged along the way."""
+        merged = []
+        for names in self._last_commit().folders.values():
+            if len(names) >= MOST_FOLDERS_PER_PART:
+                merged += names[mergeable_run(list(map(self._folder_bytes, names)))]
+        self._exchange(self._read_folders(merged).union(rows.select(*self._no_rows.columns)), set(merged), batch_id)
 
     def upsert(
         self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -126,6 +146,34 @@ class StoredTable:
         )
         return [f"{self._folder}/{name}" for name in stored if name not in live]
 
+    def _exchange(self, rows: DataFrame, taken_out: set[str], batch_id: int | None) -> None:
+        last = self._last_commit()
+        if batch_id is not None and last.batch_id is not None and batch_id <= last.batch_id:
+            return
+        written = f"data/{uuid.uuid4().hex}"
+        parted = rows.selectExpr(*self._no_rows.columns, f"{self._part} as part")
+        arranged = parted.hint("rebalance", "part").sortWithinPartitions("part", *self._order)
+        arranged.write.partitionBy("part").parquet(f"{self._folder}/{written}")
+
+        staying = {part: [name for name in names if name not in taken_out] for part, names in last.folders.items()}
+        live = {part: names for part, names in staying.items() if names}
+        for name in filesystem.list_names(self._spark, f"{self._folder}/{written}"):
+            live.setdefault(name.removeprefix("part="), []).append(f"{written}/{name}")
+        commit = _Commit(self._part, last.version + 1, last.batch_id if batch_id is None else batch_id, live)
+        filesystem.create_text(self._spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
+        self._commit = commit
+
+    def _folders_of(self, parts: Collection[str]) -> list[str]:
+        live = self._last_commit().folders
+        return [name for part in parts for name in live.get(part, [])]
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        paths = [f"{self._folder}/{name}" for name in names]
+        return self._spark.read.schema(self._no_rows.schema).parquet(*paths) if paths else self._no_rows
+
+    def _folder_bytes(self, name: str) -> int:
+        return filesystem.size(self._spark, f"{self._folder}/{name}")
+
     def _with_stored(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
         return self.read(parts).union(rows.select(*self._no_rows.columns))
 

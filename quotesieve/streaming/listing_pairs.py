@@ -1,5 +1,6 @@
 """Pair the rows of the two field groups while both arrive."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,13 @@ from quotesieve.operators.measures import parse_measures
 from quotesieve.operators.relational import union_by_name
 from quotesieve.operators.skew import join_in_blocks, largest_group
 from quotesieve.session import materialized
-from quotesieve.sources.stored_table import StoredTable, by_week
+from quotesieve.sources.stored_table import StoredTable, by_week, hour_no, narrowed
 from quotesieve.streaming.job import StreamingJob
 
 _SECURITY = ["snapshot_date", "code", "name"]
 _MEASURES = {FUNDAMENTALS: ["price", "net_income"], VALUATIONS: ["market_cap", "per"]}
 _FIELDS = "snapshot_date date, code string, name string, price double, net_income double, market_cap double, per double"
-_ROW = f"field_group int, row_id bigint, fetched_at timestamp_ntz, {_FIELDS}"
+_ROW = f"field_group int, row_id bigint, fetched_at timestamp_ntz, hour_no bigint, {_FIELDS}"
 _PAIR = f"fundamental_id bigint, valuation_id bigint, {_FIELDS}"
 
 
@@ -25,7 +26,8 @@ class ListingPairs(StreamingJob):
     """Logs each pair of a fundamental and a valuation row of one security that were fetched within ``reach``.
 
     A stream-stream join would have to keep every row in its state for ever to lose no late partner. Here the
-    rows seen so far are stored by the week of their crawl, and a batch is joined with its own weeks only.
+    rows seen so far are stored by the week of their crawl and sorted by the hour of their fetch, and a batch reads
+    only the hours within its reach.
     """
 
     inputs = {"fundamental_rows": "row_id", "valuation_rows": "row_id"}
@@ -33,7 +35,8 @@ class ListingPairs(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, reach: timedelta = timedelta(minutes=60)) -> None:
         super().__init__(spark, folder)
         self._reach = reach // timedelta(microseconds=1)
-        self._seen = StoredTable(spark, f"{folder}/seen_rows", _ROW, by_week("snapshot_date"))
+        self._reach_hours = math.ceil(reach / timedelta(hours=1))
+        self._seen = StoredTable(spark, f"{folder}/seen_rows", _ROW, by_week("snapshot_date"), ["hour_no"])
         self.table = StoredTable(spark, f"{folder}/pairs", _PAIR, by_week("snapshot_date"))
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -45,8 +48,9 @@ class ListingPairs(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialized(batch.distinct())
-        seen = self._seen.read(self._seen.parts_of(arrived))
+        arrived = materialized(batch.distinct().withColumn("hour_no", hour_no("fetched_at")))
+        in_reach = f"explode(sequence(hour_no - {self._reach_hours}, hour_no + {self._reach_hours})) as hour_no"
+        seen = narrowed(self._seen.read(self._seen.parts_of(arrived)), arrived.selectExpr(in_reach))
         fresh = materialized(arrived.join(seen, ["field_group", "row_id"], "left_anti"))
         known = fresh.unionByName(seen)
         most_rows = largest_group(known, _SECURITY)

@@ -19,7 +19,7 @@ from quotesieve.operators.pages import HTTP_OK, LISTING_PAGE_KEYS, classify_page
 from quotesieve.operators.relational import spread
 from quotesieve.session import materialized
 from quotesieve.sources.keyed_table import KeyedTable
-from quotesieve.sources.stored_table import StoredTable, by_week
+from quotesieve.sources.stored_table import StoredTable, by_week, hour_no, narrowed
 from quotesieve.streaming.job import StreamingJob
 
 
@@ -70,8 +70,8 @@ class FlowIngest(StreamingJob):
 class CrawlHealth(StreamingJob):
     """Counts requests, failures and throttling per ten minutes and kind of page.
 
-    The ids of the counted pages are stored by week. A page that is delivered again has the same time, so it
-    is recognised by looking at that week alone.
+    The ids of the counted pages are stored by week and sorted by hour. A page that is delivered again has the same
+    time, so it is recognised by looking at that hour alone.
     """
 
     inputs = {"crawl_pages": "page_id"}
@@ -90,7 +90,8 @@ class CrawlHealth(StreamingJob):
         super().__init__(spark, folder)
         window, week = "window_start timestamp_ntz", by_week("window_start")
         tallies = ", ".join(f"{name} bigint" for name in self._TALLIES)
-        self._counted = StoredTable(spark, f"{folder}/counted_pages", f"page_id bigint, {window}", week)
+        counted = f"page_id bigint, {window}, hour_no bigint"
+        self._counted = StoredTable(spark, f"{folder}/counted_pages", counted, week, ["hour_no"])
         self.table = StoredTable(spark, f"{folder}/health", f"{window}, kind string, {tallies}", week)
 
     def prepare(self, pages: DataFrame) -> DataFrame:
@@ -99,9 +100,9 @@ class CrawlHealth(StreamingJob):
         return classify_pages(pages).select("page_id", window_start, "kind", "status", html_chars)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialized(batch.distinct())
-        weeks = self._counted.parts_of(arrived)
-        fresh = arrived.join(self._counted.read(weeks), "page_id", "left_anti")
+        arrived = materialized(batch.distinct().withColumn("hour_no", hour_no("window_start")))
+        counted = narrowed(self._counted.read(self._counted.parts_of(arrived)), arrived.select("hour_no"))
+        fresh = arrived.join(counted, "page_id", "left_anti")
 
         keys = ["window_start", "kind"]
         added = fresh.groupBy(*keys).agg(*[F.expr(f"{tally} as {name}") for name, tally in self._TALLIES.items()])

@@ -8,8 +8,8 @@ from quotesieve.incremental.flow_history import FlowHistory
 from quotesieve.incremental.security_master import SecurityMaster
 from quotesieve.incremental.snapshots import CurrentSnapshots, SnapshotHistory
 from quotesieve.operators.relational import first_per_key
-from quotesieve.sources.keyed_table import KeyedTable
-from quotesieve.sources.stored_table import StoredTable
+from quotesieve.sources.keyed_table import MOST_SEGMENTS, KeyedTable
+from quotesieve.sources.stored_table import StoredTable, mergeable_run
 from quotesieve.streaming.quotes import LatestQuotes, ScreenAlerts
 from tests.support.builders import codes, day, flow_cells, flow_row, listing_html, listing_page, quote, run
 from tests.support.crashes import SimulatedCrash, crash_on_commit
@@ -98,6 +98,40 @@ def test_merging_bounds_the_files_spares_a_large_segment_and_keeps_keys_cleared(
     assert tuples_of(some) == [(1, -3), (1, 3), (2, 1), (3, 2), (4, 3), (5, 0)]
 
 
+@pytest.mark.parametrize("loads", [[10**9] * 16, [10**9 - n for n in range(16)], [10**7 * 3**n for n in range(16, 0, -1)]])
+def test_small_batches_after_large_loads_rewrite_no_load_twice(loads):
+    sizes, n_rewritten = list(loads), 0
+    for _ in range(1000):
+        sizes.append(20)
+        if len(sizes) > MOST_SEGMENTS and (merged := sizes[(run := mergeable_run(sizes))]):
+            sizes[run], n_rewritten = [sum(merged)], n_rewritten + sum(merged)
+        assert len(sizes) <= MOST_SEGMENTS + 10
+    assert n_rewritten <= sum(loads) + 1000 * 20 * 15
+
+
+def test_merging_segments_in_the_middle_keeps_their_order(spark, tmp_path, monkeypatch):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    keyed.update(spark.range(200_000).selectExpr("int(id) as key", "0 as value"))
+    keyed.update(frame(spark, SCHEMA, [(1, 1), (2, 1)]), cleared=frame(spark, "key int", [(0,)]))
+    keyed.update(frame(spark, SCHEMA, [(2, 2), (3, 2)]))
+    files_before = set(keyed.read().inputFiles())
+    monkeypatch.setattr("quotesieve.sources.keyed_table.MOST_SEGMENTS", 3)
+    keyed.update(spark.range(3, 10_000).selectExpr("int(id) as key", "3 as value"))
+    assert len(files_before - set(keyed.read().inputFiles())) == 2
+    assert tuples_of(keyed.read().where("key < 5")) == [(1, 1), (2, 2), (3, 3), (4, 3)]
+
+
+def test_appends_merge_only_the_small_folders_of_a_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quotesieve.sources.stored_table.MOST_FOLDERS_PER_PART", 3)
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, part="0")
+    stored.append(spark.range(50_000).selectExpr("int(id) as key", "0 as value"))
+    (large_file,) = stored.read().inputFiles()
+    for value in range(1, 5):
+        stored.append(frame(spark, SCHEMA, [(-1, value)]))
+    assert large_file in stored.read().inputFiles() and len(stored.read().inputFiles()) <= 3
+    assert tuples_of(stored.read().where("key < 1")) == [(-1, 1), (-1, 2), (-1, 3), (-1, 4), (0, 0)]
+
+
 def test_merging_keeps_what_the_combining_rule_picks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("quotesieve.sources.keyed_table.MOST_SEGMENTS", 2)
     keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], greatest_value)
