@@ -1,6 +1,6 @@
 """The jobs: functions of ``(spark, data_dir)`` that read the input tables and return a DataFrame.
 
-A job that also writes takes an ``output_dir``; without one it uses a new folder below ``spark.checkpoint.dir``.
+A job that also writes takes an ``output_dir``; without one it uses a new folder in the shared work folder.
 Where SQL can state a job's result, the ``*_sql`` module beside it does so for DuckDB, and the tests compare
 the two.
 """

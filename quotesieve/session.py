@@ -1,7 +1,10 @@
 """The Spark session, the library's settings, and the shared folders for intermediate and unaddressed results."""
 
 import re
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,10 @@ WORK_DIR = "spark.quotesieve.workDir"
 _DEFAULT_ROWS_PER_TASK = 500_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session in which tables are being staged: its setting before that, and how many they are.
+_staging: dict[SparkSession, tuple[str, int]] = {}
+_staging_lock = threading.Lock()
+
 
 def session_builder(app_name: str = "quotesieve") -> SparkSession.Builder:
     """A builder with settings that suit the jobs. Results do not depend on them; any session will do."""
@@ -47,12 +54,8 @@ def staged(df: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{_checkpoint_folder(spark)}/table-{uuid.uuid4().hex}"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         df.write.parquet(path, partitionBy=list(partition_by) or None)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -61,18 +64,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_work_folder(spark)}/results/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Threads may share a session, so the first to come changes its setting and the last to go restores it."""
+    with _staging_lock:
+        before, n_writers = _staging.get(spark) or (spark.conf.get(_RELEASE_SHUFFLES), 0)
+        _staging[spark] = before, n_writers + 1
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _staging_lock:
+            if (n_writers := _staging.pop(spark)[1] - 1) > 0:
+                _staging[spark] = before, n_writers
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def _work_folder(spark: SparkSession) -> str:
-    return spark.conf.get(WORK_DIR, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/quotesieve"
+    """The folder that ``WORK_DIR`` names, or one in the warehouse unless each machine would have its own of that."""
+    if named := spark.conf.get(WORK_DIR, None):
+        return named
+    shared = spark.conf.get("spark.sql.warehouse.dir")
+    if shared.startswith("file:") and not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not shared:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return f"{shared}/quotesieve"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir`` or, if that is unset, below the work folder."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            folder = f"{_work_folder(spark)}/checkpoints"
-            if folder.startswith("file:") and not re.fullmatch(r"local(\[.*])?", context.master):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = spark.conf.get("spark.checkpoint.dir", None) or f"{_work_folder(spark)}/checkpoints"
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()

@@ -1,6 +1,7 @@
 """Properties of the physical plans that keep the jobs cheap and safe at scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -79,6 +80,17 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/on/one/machine"})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.materialized(SimpleNamespace(sparkSession=cluster))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.new_folder(cluster, "work")
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:/shared"
+    assert session.new_folder(cluster, "work").startswith("hdfs:/shared/")
+
+
+def test_threads_that_stage_tables_leave_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(lambda n: session.staged(spark.range(n)).count(), range(8))) == list(range(8))
+    assert {value for _, value in spark.conf.getAll.items() - before.items()} <= {"false"}
 
 
 def test_results_lie_in_the_work_folder_and_not_among_the_checkpoints(spark, tmp_path):
