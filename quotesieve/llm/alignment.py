@@ -7,11 +7,12 @@ fragments are composed in rounds of a few neighbours each.
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,16 +26,34 @@ from quotesieve.session import staged
 
 CHUNK_BYTES = 32 << 10
 
+_PLACE = ["key", "place", "n_rows"]
 _CHUNK = "context binary, start bigint, end bigint"
 _FRAGMENT = "faithful boolean, a_ids binary, b_ids binary, sizes binary"
 _ALIGNMENT = f"{_FRAGMENT}, links binary"
 _CHUNKED_BYTES_PER_TASK = 32 << 20
+# Aligning takes some fifty times the room of the text.
+_BLOCK_BYTES = 1 << 20
 
-_Columns = dict[str, pa.Array | np.ndarray]
+Columns = dict[str, pa.Array | np.ndarray]
+
+
+class Derived(NamedTuple):
+    """Further columns, named in the DDL ``schema``, that ``compute`` makes from a block of alignments.
+
+    It runs in the worker that aligns. A Python function applied to the result would need a second worker per task.
+    """
+
+    schema: str
+    compute: Callable[[Columns], Columns]
 
 
 def align_tokens(
-    docs: DataFrame, a_path: str, b_path: str, chunk_bytes: int = CHUNK_BYTES, fan_in: int = 16
+    docs: DataFrame,
+    a_path: str,
+    b_path: str,
+    derived: Derived | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+    fan_in: int = 16,
 ) -> DataFrame:
     """Per row ``doc_id, faithful, a_ids, b_ids, sizes, links``, and their lengths ``n_a, n_b, n_groups, n_links``.
 
@@ -53,26 +72,30 @@ def align_tokens(
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("").cast("binary")
     texts = docs.select(document_key().alias("key"), spaced.alias("context"))
     texts = texts.selectExpr("*", "0L as start", "bigint(length(context)) as end")
+    results = f"{_ALIGNMENT}, {derived.schema}" if derived else _ALIGNMENT
 
-    def tokenised(chunks: pa.RecordBatch) -> _Columns:
+    def tokenised(chunks: pa.RecordBatch) -> Columns:
         return fragments_of(chunks, tokenizers())
 
+    def finished(whole: Columns) -> Columns:
+        alignments = closed(whole)
+        return alignments | derived.compute(alignments) if derived else alignments
+
     short, long = texts.where(F.col("end") <= chunk_bytes), texts.where(F.col("end") > chunk_bytes)
-    aligned = _per_block(short, ["key"], "context", lambda chunks: closed(tokenised(chunks)), _ALIGNMENT)
+    aligned = _per_block(short, ["key"], "context", lambda chunks: finished(tokenised(chunks)), results)
     longest, n_bytes = long.agg(F.max("end"), F.sum("end")).first()
     if longest:
         chunks = _scattered_chunks(long, chunk_bytes, task_count(docs.sparkSession, n_bytes, _CHUNKED_BYTES_PER_TASK))
-        fragments = _per_block(chunks, ["key", "place", "n_rows"], "context", tokenised, _FRAGMENT)
-        reach = chunk_bytes
+        fragments, reach = _per_block(chunks, _PLACE, "context", tokenised, _FRAGMENT), chunk_bytes * fan_in
         while reach < longest:
-            fragments, reach = _composed(fragments, fan_in), reach * fan_in
-        whole = _per_block(fragments, ["key", "n_rows"], "sizes", closed, _ALIGNMENT)
-        per_row = whole.withColumn("n_rows", F.explode(F.sequence(F.lit(1), "n_rows"))).drop("n_rows")
-        aligned = aligned.unionByName(per_row)
+            fragments, reach = _composed(fragments, fan_in, dict, _FRAGMENT), reach * fan_in
+        whole = _composed(fragments, fan_in, finished, results)
+        per_row = whole.withColumn("n_rows", F.explode(F.sequence(F.lit(1), "n_rows")))
+        aligned = aligned.unionByName(per_row.drop("place", "n_rows"))
 
     lengths = {"n_a": ("a_ids", 4), "n_b": ("b_ids", 4), "n_groups": ("sizes", 8), "n_links": ("links", 8)}
-    counts = [f"length({column}) div {width} as {name}" for name, (column, width) in lengths.items()]
-    return aligned.selectExpr("key.doc_id", *Fragment._fields, "links", *counts)
+    counts = [F.expr(f"length({column}) div {width} as {name}") for name, (column, width) in lengths.items()]
+    return aligned.select("key.doc_id", *aligned.drop("key").columns, *counts)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -106,7 +129,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     lookups = {name: np.append(table[name].to_numpy(), 0) for name in ("is_best", "n_links")}
     shared = aligned.sparkSession.sparkContext.broadcast((paired(table["a_id"], table["b_id"]), lookups))
 
-    def score(rows: pa.RecordBatch) -> _Columns:
+    def score(rows: pa.RecordBatch) -> Columns:
         (links, bounds), (pairs, of_pair) = from_binary(rows["links"], PAIR_TYPE), shared.value
         places = pc.index_in(links, pa.array(pairs)).fill_null(len(pairs)).to_numpy()
         n_best, count_sum = (sums(of_pair[name][places], bounds) for name in ("is_best", "n_links"))
@@ -116,29 +139,17 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     return _per_block(rows, rows.drop("links").columns, "links", score, "n_best bigint, count_sum bigint")
 
 
-def groups_text() -> Column:
-    """A row's groups as decimal ids, like ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-
-    @F.arrow_udf("string")
-    def written(a_ids: pa.Array, b_ids: pa.Array, sizes: pa.Array) -> pa.Array:
-        n_ids = 1 + max(int(from_binary(ids, ID_TYPE)[0].max(initial=0)) for ids in (a_ids, b_ids))
-        numbers = pa.array(np.arange(n_ids)).cast(pa.string())
-        words = pa.concat_arrays([pc.binary_join_element_wise(numbers, mark, "") for mark in ",|;"])
-        return pa.concat_arrays([_written(words, a_ids[rows], b_ids[rows], sizes[rows]) for rows in text_blocks(sizes)])
-
-    return written("a_ids", "b_ids", "sizes")
-
-
-def _written(words: pa.Array, a_ids: pa.Array, b_ids: pa.Array, sizes: pa.Array) -> pa.Array:
-    """``words`` has every id followed by a comma, then every id followed by a bar, then by a semicolon."""
-    runs, run_bounds = from_binary(sizes, ID_TYPE)
-    is_b, run_ends = np.repeat(np.arange(len(runs)) % 2 == 1, runs), bounds_of(runs)
-    chosen = np.empty(len(is_b), ID_TYPE)
-    chosen[~is_b], chosen[is_b] = from_binary(a_ids, ID_TYPE)[0], from_binary(b_ids, ID_TYPE)[0]
-    for mark in (1, 2):
-        chosen[run_ends[mark::2] - 1] += mark * len(words) // 3
-    text, word_bounds = from_binary(words.take(chosen), np.uint8)
-    return pc.ascii_rtrim(to_binary(text, word_bounds[run_ends[run_bounds]]).view(pa.string()), ";")
+def groups_text(alignments: Columns) -> pa.Array:
+    """Each alignment's groups as decimal ids, like ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+    runs, run_bounds = from_binary(alignments["sizes"], ID_TYPE)
+    is_b, run_ends = np.repeat(np.tile([False, True], len(runs) // 2), runs), bounds_of(runs)
+    ids = np.empty(len(is_b), ID_TYPE)
+    ids[~is_b], ids[is_b] = (from_binary(alignments[name], ID_TYPE)[0] for name in ("a_ids", "b_ids"))
+    # Ten times an id is printed with a digit too many, whose place its separator takes.
+    printed, id_bounds = from_binary(pa.array(ids * 10).cast(pa.string()), np.uint8)
+    text, ends = np.insert(printed, id_bounds[np.flatnonzero(ids == 0)], ord("0")), id_bounds + bounds_of(ids == 0)
+    text[ends[1:] - 1], text[ends[run_ends[1::2]] - 1], text[ends[run_ends[2::2]] - 1] = b",|;"
+    return pc.ascii_rtrim(to_binary(text, ends[run_ends[run_bounds]]).view(pa.string()), ";")
 
 
 def _scattered_chunks(texts: DataFrame, chunk_bytes: int, n_tasks: int) -> DataFrame:
@@ -157,27 +168,26 @@ def _scattered_chunks(texts: DataFrame, chunk_bytes: int, n_tasks: int) -> DataF
     return distinct.repartition(n_tasks, "key", "place")
 
 
-def _composed(fragments: DataFrame, fan_in: int) -> DataFrame:
-    """One round of the reduction: every ``fan_in`` neighbouring fragments of a text become one."""
+def _composed(fragments: DataFrame, fan_in: int, finish: Callable[[Columns], Columns], results: str) -> DataFrame:
+    """One round of the reduction: every ``fan_in`` neighbouring fragments of a text become one, for ``finish``."""
 
     def merge(neighbours: pa.Table) -> pa.Table:
-        in_order = neighbours.sort_by("place").select(Fragment._fields).to_pylist()
+        in_order = neighbours.sort_by("before").select(Fragment._fields).to_pylist()
         merged = reduce(compose, (Fragment(**row) for row in in_order))
-        identity = neighbours.select(["key", "parent", "n_rows"]).slice(0, 1)
-        columns = [*identity.columns, *([value] for value in merged)]
-        return pa.table(columns, ["key", "place", "n_rows", *Fragment._fields])
+        columns = finish({name: pa.array([value]) for name, value in merged._asdict().items()})
+        return pa.table({name: neighbours[name][:1] for name in _PLACE} | columns)
 
-    families = fragments.withColumn("parent", F.expr(f"place div {fan_in}")).groupBy("key", "parent")
-    return families.applyInArrow(merge, fragments.schema)
+    families = fragments.withColumns({"before": F.col("place"), "place": F.expr(f"place div {fan_in}")})
+    return families.groupBy(*_PLACE).applyInArrow(merge, f"key {KEY_TYPE}, place bigint, n_rows bigint, {results}")
 
 
 def _per_block(
-    rows: DataFrame, kept: list[str], sized_by: str, compute: Callable[[pa.RecordBatch], _Columns], added: str
+    rows: DataFrame, kept: list[str], sized_by: str, compute: Callable[[pa.RecordBatch], Columns], added: str
 ) -> DataFrame:
     """The ``kept`` columns and the ``added`` ones, computed from blocks in which one column's bytes are bounded."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[some] for batch in batches for some in text_blocks(batch[sized_by])):
+        for block in (batch[some] for batch in batches for some in text_blocks(batch[sized_by], _BLOCK_BYTES)):
             yield pa.record_batch({name: block[name] for name in kept} | compute(block))
 
     return rows.mapInArrow(apply, StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL(added)]))

@@ -87,7 +87,7 @@ def fragments_of(chunks: pa.RecordBatch, tokenizers: Sequence[ByteTokenizer]) ->
     }
 
 
-def closed(fragments: pa.RecordBatch | dict[str, pa.Array]) -> dict[str, pa.Array]:
+def closed(fragments: dict[str, pa.Array]) -> dict[str, pa.Array]:
     """Turn fragments of whole texts into alignments: the prefix is a group, and the suffix is empty and goes.
 
     The last tokens of a group are the only ones that end together, so they are its one entry in ``links``.
@@ -96,8 +96,7 @@ def closed(fragments: pa.RecordBatch | dict[str, pa.Array]) -> dict[str, pa.Arra
     groups, bounds = np.delete(runs, run_bounds[1:] - 1), run_bounds - np.arange(len(run_bounds))
     sides = (from_binary(fragments[name], ID_TYPE)[0] for name in ("a_ids", "b_ids"))
     last_ids = [ids[bounds_of(sizes)[1:] - 1] for ids, sizes in zip(sides, unpaired(groups))]
-    kept = {name: fragments[name] for name in ("faithful", "a_ids", "b_ids")}
-    return kept | {"sizes": to_binary(groups, bounds), "links": to_binary(paired(*last_ids), bounds)}
+    return fragments | {"sizes": to_binary(groups, bounds), "links": to_binary(paired(*last_ids), bounds)}
 
 
 def paired(a_values: np.ndarray, b_values: np.ndarray) -> np.ndarray:

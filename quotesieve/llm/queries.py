@@ -3,10 +3,13 @@
 A job is a function of the session and the folder that holds the corpus tables.
 """
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesieve.llm.alignment import align_tokens, groups_text, link_counts, score_links
+from quotesieve.llm.alignment import Columns, Derived, align_tokens, groups_text, link_counts, score_links
 from quotesieve.llm.corpus import read_corpus_table
 from quotesieve.llm.decontamination import find_contamination
 from quotesieve.llm.encoding import tokenizer_file
@@ -108,8 +111,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Per document, how its byte-level and SentencePiece tokens line up, and how common its links are in the corpus."""
     files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     counts = ["n_a", "n_b", "n_groups", "n_links"]
-    digest = F.when(F.col("n_groups") > 0, _sha256(groups_text())).otherwise("").alias("groups_sha256")
-    linked = staged(align_tokens(_documents(spark, data_dir), *files).select("doc_id", *counts, digest, "links"))
+    aligned = align_tokens(_documents(spark, data_dir), *files, Derived("groups_sha256 string", _group_digests))
+    linked = staged(aligned.select("doc_id", *counts, "groups_sha256", "links"))
     return score_links(linked, link_counts(linked)).select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
 
 
@@ -117,5 +120,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _group_digests(alignments: Columns) -> Columns:
+    texts = groups_text(alignments).view(pa.binary()).to_pylist()
+    return {"groups_sha256": pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in texts], pa.string())}
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)

@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from quotesieve.llm import queries
-from quotesieve.llm.alignment import align_tokens, groups_text, link_counts, score_links
+from quotesieve.llm.alignment import Derived, align_tokens, groups_text, link_counts, score_links
 from quotesieve.llm.byte_tokens import ByteTokenizer
 from quotesieve.llm.encoding import tokenizer_file
 from quotesieve.llm.fragments import Fragment, chunks_of, compose, fragments_of
@@ -24,7 +24,7 @@ from tests.support.tables import assert_same_rows, tuples_of
 PARTS = [
     *("the", "Tokenisation", "it's", "'ll", "été", "한국어", "三国", "Привет", "😀", "é", "ｆ", "2024", "3.14"),
     *(" ", " ", " ", " ", "  ", "     ", "\n", "\n\n", "\r\n", "\t", "\xa0", "　", " ", "\x00", "�"),
-    *(".", ",", ");", "...", '"', "<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>", "\x1c", "\x85", "﻿"),
+    *(".", "!", ",", ");", "...", '"', "<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>", "\x1c", "\x85", "﻿"),
 ]
 
 
@@ -82,7 +82,8 @@ def plain_alignment(rows):
 def assert_aligned(spark, rows, **options):
     expected = list(plain_alignment(rows))
     docs = with_clashing_columns(documents(spark, rows), "links", "sizes", "n_a", "context", "end")
-    aligned = align_tokens(docs, *files(), **options).withColumn("groups", groups_text()).cache()
+    written = Derived("groups string", lambda alignments: {"groups": groups_text(alignments)})
+    aligned = align_tokens(docs, *files(), written, **options).cache()
     assert_same_rows(score_links(aligned, link_counts(aligned)).select(*expected[0]), expected)
     aligned.unpersist()
 
@@ -130,12 +131,14 @@ def test_fragments_form_a_monoid():
         chunks = pa.RecordBatch.from_pylist([chunk._asdict() for chunk in chunks_of(text, chunk_bytes)])
         return [Fragment(**row) for row in pa.record_batch(fragments_of(chunks, tokenizers)).to_pylist()]
 
+    n_open_suffixes = 0
     for seed in range(40):
         text = f" {soup(seed, 80)}".encode()
         (whole,), parts = fragments(text, len(text)), fragments(text, chance.randint(1, 9))
-        assert any(part.sizes[-8:] != bytes(8) for part in parts), "some range must end with an open suffix"
+        n_open_suffixes += sum(part.sizes[-8:] != bytes(8) for part in parts)
         assert reduce(compose, [Fragment(), *parts, Fragment()]) == whole
         while len(parts) > 1:
             place = chance.randrange(len(parts) - 1)
             parts[place : place + 2] = [compose(*parts[place : place + 2])]
         assert parts == [whole]
+    assert n_open_suffixes > 100
