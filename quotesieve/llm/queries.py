@@ -20,10 +20,11 @@ from quotesieve.llm.packing import pack_documents
 from quotesieve.llm.quality import judge_quality
 from quotesieve.llm.substring_dedup import remove_repeated_passages
 from quotesieve.llm.token_counts import count_tokens, read_pieces
-from quotesieve.llm.token_shards import write_token_store
+from quotesieve.llm.token_shards import TokenStore, write_token_store
 from quotesieve.llm.toxicity import score_toxicity, train_toxicity_model
 from quotesieve.llm.warc import read_archives, write_archives
 from quotesieve.session import new_folder, staged
+from quotesieve.sources.outputs import replacing
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,18 +58,26 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write the corpus as a token store. Return each document's place and checksum as the files give them back."""
+    """Write or replace the token store ``tokens``. Return each document's place and checksum, read from the files."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     output_dir = output_dir or new_folder(spark, "tokens")
-    store = write_token_store(_documents(spark, data_dir), output_dir, tokenizer, end_id=1)
-    return store.checksums()
+    with replacing(spark, output_dir, "tokens") as folder:
+        write_token_store(_documents(spark, data_dir), folder, tokenizer, end_id=1)
+    return TokenStore(spark, f"{output_dir}/tokens").checksums()
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the pages to ``archives``, read those back, and log any damage to ``gaps``. Return a row per record."""
+    """Write the pages to ``archives``, read those back, and log any damage to ``gaps``. Return a row per record.
+
+    A rerun replaces both. Raises ``OSError`` unless every record that was written comes back.
+    """
     output_dir = output_dir or new_folder(spark, "warc")
-    write_archives(read_corpus_table(spark, data_dir, "pages"), f"{output_dir}/archives", min_revisit_bytes=100)
+    with replacing(spark, output_dir, "archives") as folder:
+        files = write_archives(read_corpus_table(spark, data_dir, "pages"), folder, min_revisit_bytes=100)
     records = read_archives(spark, f"{output_dir}/archives", quarantine_dir=output_dir, with_payloads=False).records
+    n_written, n_read = files.agg(F.sum("n_records")).first()[0] or 0, records.count()
+    if n_read != n_written:
+        raise OSError(f"{n_read} of {n_written} records came back; see {output_dir}/gaps")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

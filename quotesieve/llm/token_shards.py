@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from quotesieve.llm.corpus import task_count, whole_text
 from quotesieve.llm.encoding import ENCODING_BLOCK_BYTES, ID_TYPE, shared_encoder
-from quotesieve.llm.task_files import create_file, open_file
 from quotesieve.llm.wavelet import WaveletMatrix, build_planes, plane_bytes
 from quotesieve.llm.words import text_blocks, to_binary
 from quotesieve.sources import filesystem
+from quotesieve.sources.task_files import create_file, open_file
 
 _MAGIC = b"QSWM"
 _HEADER = "<4sIQQ"

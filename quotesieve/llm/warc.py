@@ -19,16 +19,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotesieve.llm.corpus import unbroadcast
-from quotesieve.llm.task_files import create_file, open_file
 from quotesieve.llm.warc_format import Gap, Record, hex_digest, record_bytes, salvage, split_http
 from quotesieve.llm.words import text_blocks
 from quotesieve.session import staged
 from quotesieve.sources import filesystem
 from quotesieve.sources.outputs import save_table
+from quotesieve.sources.task_files import create_file, open_file
 
 # The standard's name for a revisit of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# Spark cannot return a longer record.
+LARGEST_ROW_BYTES = 2**31 - 1
+
 _ENTRIES = (
     "path string, offset bigint, length bigint, reason string, record_type string, record_id string, url string, "
     "page_id bigint, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
@@ -64,8 +67,8 @@ def write_archives(
     and the others are revisits of it. Each record is a gzip member, and a file is closed at ``file_bytes``.
 
     A null html is an empty payload, and a null url is ``about:blank``. A null ``page_id`` comes last and is read
-    back as null. Rows that tie for the smallest id, or of which none has an id, are all responses. Other columns
-    are ignored, and no rows give no files.
+    back as null. Very long pages and urls are written whole. Rows that tie for the smallest id, or of which none has
+    an id, are all responses. Other columns are ignored, and no rows give no files.
     """
     target = filesystem.claim_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -89,15 +92,16 @@ def read_archives(
     spark: SparkSession,
     folder: str,
     quarantine_dir: str | None = None,
-    max_record_bytes: int = 1 << 30,
+    max_record_bytes: int = LARGEST_ROW_BYTES,
     with_payloads: bool = True,
 ) -> Salvaged:
     """Read all ``*.warc`` and ``*.warc.gz`` files below a folder, each as a stream within one task.
 
-    No damage fails the job. A record must have a sound version line, header, length and block digest, and its gzip
-    member must not inflate beyond ``max_record_bytes``. Of a damaged member with several records, those before the
-    damage are kept if they have digests. Bytes that fail become a gap, which ends where the next sound record
-    begins. With a ``quarantine_dir`` the gaps are logged at once, as its table ``gaps``.
+    No damage fails the job. A record must have a sound version line, header, length and block digest, and at most
+    ``max_record_bytes``. A gzip member may be of any size, as it is inflated record by record. Of a damaged member
+    with several records, those before the damage are kept if they have digests. Bytes that fail become a gap, which
+    ends where the next sound record begins. With a ``quarantine_dir`` the gaps are logged at once, as its table
+    ``gaps``.
 
     Each of the two views reads the files when it is used. Without payloads, which are then checked and measured but
     given as null, the entries are small enough to be stored, and one reading serves both.
@@ -210,7 +214,7 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
     held, n_bytes = [], 0
     for row in rows:
         held.append(row)
-        n_bytes += len(row.get("payload") or b"")
+        n_bytes += len(row.get("payload") or b"") + len(row.get("url") or "")
         if n_bytes >= _BATCH_BYTES or len(held) >= _BATCH_ROWS:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, n_bytes = [], 0

@@ -2,24 +2,28 @@
 
 import base64
 import hashlib
-import math
 import re
-import zlib
 from collections.abc import Iterator, Mapping
-from itertools import takewhile
+from itertools import chain, islice, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
 
+from quotesieve.llm.gzip_member import GzipMember
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
+_VERSION_BYTES = len(_VERSION_LINES[0])
 _POSSIBLE_START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSION_LINES))))
 _BLANK_LINE = b"\r\n\r\n"
+# A header ends at a blank line, or is cut off where another record begins.
+_HEADER_END = re.compile(rb"\r\n(?:WARC/1\.[01])?\r\n")
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
-_HEADER_BYTES = 1 << 20
 _CHUNK_BYTES = 1 << 13
 
+_Readable = pa.NativeFile | GzipMember
+
 
 class Record(NamedTuple):
     """A record that passed its checks, with field names in lower case. In a gzip file it has its member's extent."""
@@ -61,8 +65,8 @@ def split_http(record: Record) -> tuple[bytes, bytes]:
     return header, payload
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int, in_member: bool = False) -> Iterator[Record | Gap]:
-    """Every record of a file, plain or gzipped, and a gap for every stretch between them.
+def salvage(file: _Readable, max_record_bytes: int) -> Iterator[Record | Gap]:
+    """Every record of a file, plain or gzipped, and a gap for every stretch between them, one at a time.
 
     After a failed check the search goes on from the very next byte, because a damaged length cannot be trusted.
     Each gzip signature or version line is tried until one opens a record that passes.
@@ -70,90 +74,69 @@ def salvage(file: pa.NativeFile, max_record_bytes: int, in_member: bool = False)
     offset, size, gap = 0, file.size(), None
     while offset < size:
         try:
-            if not in_member and file.read_at(len(_GZIP_MAGIC), offset) == _GZIP_MAGIC:
-                found, damage_after = _read_member(file, offset, max_record_bytes)
+            if not isinstance(file, GzipMember) and file.read_at(len(_GZIP_MAGIC), offset) == _GZIP_MAGIC:
+                found, end, damage_after = _read_member(file, offset, max_record_bytes)
             else:
-                found, damage_after = [_read_record(file, offset, max_record_bytes)], None
+                record = _read_record(file, offset, max_record_bytes)
+                found, end, damage_after = [record], offset + record.length, None
         except _Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
-            offset = _next_possible_start(file, offset + 1)
+            offset = _find(file, _POSSIBLE_START, offset + 1, size)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield from found
-        offset += found[0].length
-        gap = Gap(offset, 0, damage_after) if damage_after else None
+        offset, gap = end, Gap(end, 0, damage_after) if damage_after else None
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
-def _read_member(file: pa.NativeFile, offset: int, max_bytes: int) -> tuple[list[Record | Gap], str | None]:
-    """What the sound part of a gzip member holds, and the damage after that part, if there is any.
+def _read_member(file: pa.NativeFile, offset: int, max_bytes: int) -> tuple[Iterator[Record | Gap], int, str | None]:
+    """What the sound part of a gzip member holds, where in the file that ends, and the damage after it, if any.
 
     A damaged member's checksum proves nothing, so its records count only while each has a digest of its own and is
     followed by the next. That saves most of a file which was gzipped as a whole and then cut off.
     """
-    content, end, damage = _inflate(file, offset, max_bytes)
+    member = GzipMember(file, offset, reach=max_bytes)
 
     def is_proven(entry: Record | Gap) -> bool:
         has_digest = isinstance(entry, Record) and hex_digest(entry.fields.get("warc-block-digest", "")) is not None
-        return has_digest and content.startswith(_VERSION_LINES, entry.offset + entry.length)
-
-    entries = salvage(pa.BufferReader(content), max_bytes, in_member=True)
-    found = list(takewhile(is_proven, entries) if damage else entries)
-    if not any(isinstance(entry, Record) for entry in found):
-        raise _Damage(damage or (found[0].reason if found else "empty gzip member"))
-    if damage:
-        inflater = zlib.decompressobj(wbits=31)
-        inflater.decompress(file.read_at(end - offset, offset), max_length=found[-1].offset + found[-1].length)
-        end -= len(inflater.unconsumed_tail)
-    return [entry._replace(offset=offset, length=end - offset) for entry in found], damage
-
-
-def _inflate(
-    file: pa.NativeFile, offset: int, max_bytes: int, bytewise_from: float = math.inf
-) -> tuple[bytearray, int, str | None]:
-    """As much of a gzip member as inflates, where in the file that ends, and what stopped it early."""
-    inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), offset
-    while not inflater.eof:
-        if not (chunk := file.read_at(_CHUNK_BYTES if end < bytewise_from else 1, end)):
-            return content, end, "truncated gzip member"
-        try:
-            content += inflater.decompress(chunk)
-        except zlib.error:
-            if len(chunk) == 1:
-                return content, end, "corrupt gzip member"
-            # zlib withholds all that a failing chunk held, so that chunk is read again byte by byte.
-            content.clear()
-            return _inflate(file, offset, max_bytes, bytewise_from=end)
-        if len(content) > max_bytes:
-            raise _Damage("oversized gzip member")
-        end += len(chunk) - len(inflater.unused_data)
-    return content, end, None
-
-
-def _read_record(file: pa.NativeFile, offset: int, max_bytes: int) -> Record:
-    head = file.read_at(_CHUNK_BYTES, offset)
-    if not head.startswith(_VERSION_LINES):
+        return has_digest and member.read_at(_VERSION_BYTES, entry.offset + entry.length) in _VERSION_LINES
+
+    def entries() -> Iterator[Record | Gap]:
+        return takewhile(is_proven, salvage(member, max_bytes)) if member.damage else salvage(member, max_bytes)
+
+    end = member.end
+    if member.damage:
+        end = member.position_after(max((entry.offset + entry.length for entry in entries()), default=0))
+    # No gap follows another, so a member with any record has one among its first two entries.
+    leading = list(islice(remaining := entries(), 2))
+    if not any(isinstance(entry, Record) for entry in leading):
+        raise _Damage(member.damage or (leading[0].reason if leading else "empty gzip member"))
+    placed = (entry._replace(offset=offset, length=end - offset) for entry in chain(leading, remaining))
+    return placed, end, member.damage
+
+
+def _read_record(file: _Readable, offset: int, max_bytes: int) -> Record:
+    if file.read_at(_VERSION_BYTES, offset) not in _VERSION_LINES:
         raise _Damage("no version line")
-    if _BLANK_LINE not in head:
-        head = file.read_at(_HEADER_BYTES, offset)
-    if (header_end := head.find(_BLANK_LINE)) < 0:
+    header_end = _find(file, _HEADER_END, offset, min(offset + max_bytes, file.size()))
+    if file.read_at(len(_BLANK_LINE), header_end) != _BLANK_LINE:
         raise _Damage("unterminated header")
-    fields = _parse_fields(head[len(_VERSION_LINES[0]) : header_end])
+    fields = _parse_fields(file.read_at(header_end - offset, offset)[_VERSION_BYTES:])
 
     block_start, block_length = header_end + len(_BLANK_LINE), int(fields["content-length"])
-    length = block_start + block_length + len(_BLANK_LINE)
-    if offset + length > file.size():
+    end = block_start + block_length + len(_BLANK_LINE)
+    if end > file.size():
         raise _Damage("truncated block")
-    if file.read_at(len(_BLANK_LINE), offset + length - len(_BLANK_LINE)) != _BLANK_LINE:
-        raise _Damage("wrong content length")
-    if length > max_bytes:
+    if end - offset > max_bytes:
         raise _Damage("oversized record")
-    block = file.read_at(block_length, offset + block_start)
+    if file.read_at(len(_BLANK_LINE), end - len(_BLANK_LINE)) != _BLANK_LINE:
+        raise _Damage("wrong content length")
+    block = file.read_at(block_length, block_start)
     if not _matches_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("wrong block digest")
-    return Record(offset, length, fields, block)
+    return Record(offset, end - offset, fields, block)
 
 
 def _parse_fields(header: bytes) -> dict[str, str]:
@@ -189,9 +172,10 @@ def _matches_digest(content: bytes, labelled: str) -> bool:
     return stated is None or hashlib.new(stated[0], content).hexdigest() == stated[1]
 
 
-def _next_possible_start(file: pa.NativeFile, offset: int) -> int:
-    size, overlap = file.size(), len(_VERSION_LINES[0])
-    for start in range(offset, size, _CHUNK_BYTES):
-        if found := _POSSIBLE_START.search(file.read_at(_CHUNK_BYTES + overlap, start)):
+def _find(file: _Readable, pattern: re.Pattern, offset: int, limit: int) -> int:
+    """Where a pattern of a few bytes first matches from ``offset`` on, searching in chunks, or else ``limit``."""
+    for start in range(offset, limit, _CHUNK_BYTES):
+        found = pattern.search(file.read_at(_CHUNK_BYTES + 2 * _VERSION_BYTES, start))
+        if found and found.start() < _CHUNK_BYTES:
             return start + found.start()
-    return size
+    return limit
