@@ -6,6 +6,7 @@ filter can always be broadcast; a crowded one only lets more rows through.
 """
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +32,11 @@ class BloomFilter:
         self._is_useless = n_keys >= n_blocks * _USELESS_KEYS_PER_BLOCK
         block = f"pmod(xxhash64({key}), {n_blocks})"
         bits = [f"shiftleft(1L, int(shiftright(xxhash64({key}, 1), {6 * word}) & 63))" for word in _WORDS]
-        words = [F.expr(f"bit_or({bits[word]}) as _word{word}") for word in _WORDS]
-        self._blocks = F.broadcast(keys.groupBy(F.expr(f"{block} as _block")).agg(*words))
-        self._is_hit = F.expr(" and ".join([f"_block = {block}", *(f"_word{n} & {bits[n]} != 0" for n in _WORDS)]))
+        # No column of the probed rows has such a name.
+        own = f"_{uuid.uuid4().hex}"
+        words = [F.expr(f"bit_or({bits[word]}) as {own}{word}") for word in _WORDS]
+        self._blocks = F.broadcast(keys.groupBy(F.expr(f"{block} as {own}")).agg(*words))
+        self._is_hit = F.expr(" and ".join([f"{own} = {block}", *(f"{own}{n} & {bits[n]} != 0" for n in _WORDS)]))
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and a few others."""
