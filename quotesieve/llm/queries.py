@@ -131,7 +131,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _group_digests(alignments: Columns) -> Columns:
     texts = groups_text(alignments).view(pa.binary()).to_pylist()
-    return {"groups_sha256": pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in texts], pa.string())}
+    digests = [hashlib.sha256(text).hexdigest() if text else "" for text in texts]
+    return {"groups_sha256": pa.array(digests, pa.string())}
 
 
 def _sha256(text: Column) -> Column:

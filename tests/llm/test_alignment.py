@@ -52,8 +52,8 @@ def plain_groups(text):
     a, b, byte_of = libraries()
     a_ids, b_ids = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text)
     a_bytes = [bytes(map(byte_of.get, a.id_to_token(token))) for token in a_ids]
-    pieces = ((b.id_to_piece(token), b.is_byte(token)) for token in b_ids)
-    b_bytes = [bytes([int(piece[1:5], 16)]) if is_byte else piece.replace("▁", " ").encode() for piece, is_byte in pieces]
+    pieces = ((b.id_to_piece(token).replace("▁", " "), b.is_byte(token)) for token in b_ids)
+    b_bytes = [bytes([int(piece[1:5], 16)]) if is_byte else piece.encode() for piece, is_byte in pieces]
     if not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
         return []
     a_ends, b_ends = ({end: n for n, end in enumerate(accumulate(map(len, side)), 1)} for side in (a_bytes, b_bytes))

@@ -1,18 +1,21 @@
 """Quality and toxicity: statistics against brute force, models on held-out texts. Junk and insults are made up."""
 
+import math
 import random
 import re
 from collections import Counter
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quotesieve.llm.corpus import SCHEMAS
 from quotesieve.llm.isolation_forest import grow_forest
-from quotesieve.llm.quality import judge_quality
+from quotesieve.llm.quality import calibrate, judge_quality
 from quotesieve.llm.recurrent import backward, forward, initial_weights
 from quotesieve.llm.toxicity import score_toxicity, train_toxicity_model
-from quotesieve.llm.toxicity_model import Settings
+from quotesieve.llm.toxicity_model import Settings, fit_model
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support.tables import frame, rows_of, tuples_of
 
@@ -65,6 +68,85 @@ def test_a_point_is_isolated_the_sooner_the_further_out_it_lies():
     assert 0 < scores[0] < scores[1] < scores[2] < 1
 
 
+def test_forest_scores_equal_those_of_splitting_the_training_points_again():
+    chance = np.random.default_rng(2)
+    training, scored = chance.normal(size=(60, 3)), chance.normal(scale=3, size=(40, 3))
+    forest = grow_forest(training, np.full(3, -9.0), np.full(3, 9.0), n_trees=25, per_tree=64)
+
+    def usual_length(n):
+        return max(n - 1, 0) if n <= 2 else 2 * (math.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
+
+    def path_length(point, features, cuts):
+        node, depth, company = 1, 0, list(training)
+        while len(company) > 1 and depth < 6:
+            is_above = point[features[node]] > cuts[node]
+            company = [other for other in company if (other[features[node]] > cuts[node]) == is_above]
+            node, depth = 2 * node + is_above, depth + 1
+        return depth + usual_length(len(company))
+
+    lengths = [np.mean([path_length(point, *tree) for tree in zip(forest.features, forest.cuts)]) for point in scored]
+    assert forest.scores(scored) == pytest.approx([2 ** (-length / usual_length(60)) for length in lengths])
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_no_threshold_has_a_better_balanced_accuracy_than_the_calibrated_one(spark):
+    chance = random.Random(3)
+    rows = [(label, round(chance.gauss(0.6 - label / 8, 0.06), 2) + 0.0005) for label in [1] * 300 + [0] * 40]
+
+    def accuracy(threshold):
+        return sum((score < threshold) / 300 if label else (score >= threshold) / 40 for label, score in rows)
+
+    threshold = calibrate(frame(spark, "label int, score double", rows))
+    assert accuracy(threshold) == pytest.approx(max(accuracy(score) for _, score in rows))
+
+
+def plain_toxicity(model, text):
+    """The score by loops over windows, directions and words."""
+    weights, size = model.weights, model.settings.hidden_size
+    word_vectors = dict(zip(model.known_words.to_pylist(), model.word_table))
+    gram_vectors = dict(zip(model.known_grams.to_pylist(), model.gram_table))
+    nothing = np.zeros(model.settings.embedding_size)
+
+    def vector(word):
+        padded = f" {word} ".encode()
+        grams = (padded[start : start + n] for n in (4, 6) for start in range(len(padded) - n + 1))
+        from_grams = sum((gram_vectors.get(int.from_bytes(gram, "little"), nothing) for gram in grams), nothing)
+        return np.concatenate([word_vectors.get(word, nothing), from_grams])
+
+    def states(vectors, way):
+        state = np.zeros(size)
+        for read in vectors:
+            given = np.split(weights["input"][way] @ read + weights["bias"][way, :, 0], 3)
+            recalled = np.split(weights["recurrent"][way] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-given[gate] - recalled[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            yield state
+
+    def score(window):
+        window = window + [np.tile(nothing, 2)] * (model.settings.window - len(window))
+        both = np.hstack([list(states(window, 0)), list(states(window[::-1], 1))[::-1]])
+        pooled = np.average(both, axis=0, weights=np.exp(both @ weights["attention"]))
+        return 1 / (1 + math.exp(-pooled @ weights["output"] - weights["output_bias"][0]))
+
+    vectors, scores, start = [vector(word.lower().strip(punctuation)) for word in words_of(text)], [], 0
+    while not scores or start - model.settings.stride + model.settings.window < len(vectors):
+        scores.append(score(vectors[start : start + model.settings.window]))
+        start += model.settings.stride
+    return max(scores)
+
+
+def test_toxicity_scores_equal_those_of_plain_loops_over_all_windows():
+    def text(n, n_words):
+        words = words_of(prose(n, n_words))
+        return " ".join([*words[: n % n_words], *["Zorgwumps!"] * (n % 2), *words[n % n_words :]])
+
+    model = fit_model(pa.array([text(n, 50) for n in range(80)]), np.arange(80) % 2, Settings(steps=30))
+    texts = [text(n, n_words) for n_words in (1, 31, 32, 33, 56, 57, 200) for n in (196, 199)]
+    expected = [plain_toxicity(model, text) for text in texts]
+    assert model.score(pa.array(texts))["score"] == pytest.approx(expected, rel=1e-4)
+    assert min(expected) < 0.3 < 0.7 < max(expected)
+
+
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(1)
     weights = {name: chance.normal(size=value.shape) for name, value in initial_weights(3, 2, chance).items()}

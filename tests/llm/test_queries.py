@@ -1,13 +1,21 @@
-"""The corpus jobs on the sample tables, against SQL or against their labels."""
+"""The corpus jobs on the sample tables, against SQL, the plain tokenizer or their labels."""
+
+import struct
+import zlib
+from collections import Counter
+from itertools import accumulate
+from operator import itemgetter
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from quotesieve.llm import queries, queries_sql
 from quotesieve.llm.corpus import SCHEMAS
+from quotesieve.llm.encoding import tokenizer_file
 from tests.llm.corpora import sample_tables
-from tests.support.tables import arrow_table, assert_same_rows, rows_of
+from tests.support.tables import arrow_table, assert_same_rows, rows_of, tuples_of
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -34,6 +42,20 @@ def labels(name):
     return dict(zip(table["doc_id"].to_pylist(), table[name].to_pylist()))
 
 
+def sample_texts():
+    table = pq.read_table(f"{sample_tables()}/documents.parquet").sort_by("doc_id")
+    return dict(zip(table["doc_id"].to_pylist(), table["text"].fill_null("").to_pylist()))
+
+
+def library_ids(name, end_id):
+    encode = Tokenizer.from_file(tokenizer_file(name)).encode
+    return {doc_id: [*encode(text, add_special_tokens=False).ids, end_id] for doc_id, text in sample_texts().items()}
+
+
+def checksum(ids):
+    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+
+
 @pytest.mark.parametrize("query", SQL_OF)
 def test_job_matches_sql(spark, query):
     connection = duckdb.connect()
@@ -49,14 +71,41 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
-def test_quality_verdicts_agree_with_the_labels(spark):
+@pytest.mark.parametrize("held_out", [False, True])
+def test_quality_verdicts_agree_with_the_labels(spark, tmp_path, held_out):
     quality = labels("quality")
-    judged = [row for row in rows_of(queries.quality_rules(spark, sample_tables())) if row["doc_id"] in quality]
+    scored = {doc_id for doc_id in quality if doc_id % 3 == 0 or not held_out}
+    fitted = [(doc_id, label) for doc_id, label in quality.items() if not (held_out and doc_id in scored)]
+    pq.write_table(arrow_table(SCHEMAS["labels"], fitted), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_tables()}/documents.parquet")
+
+    judged = [row for row in rows_of(queries.quality_rules(spark, str(tmp_path))) if row["doc_id"] in scored]
     assert not any(row["kept"] for row in judged if row["base_failed"])
     right = [row["kept"] == quality[row["doc_id"]] for row in judged if not row["base_failed"]]
     assert sum(right) / len(right) >= 0.99
 
 
+def test_the_token_store_holds_what_the_tokenizer_gives(spark):
+    encoded = library_ids("word_bpe_49k.json", end_id=1)
+    starts = accumulate(map(len, encoded.values()), initial=0)
+    expected = [(doc_id, start, len(ids), checksum(ids)) for (doc_id, ids), start in zip(encoded.items(), starts)]
+    assert tuples_of(queries.token_shards(spark, sample_tables())) == expected
+
+
+def test_packed_pieces_hold_what_the_tokenizer_gives(spark):
+    encoded, n_packed, filled = library_ids("byte_bpe_50k.json", end_id=2), Counter(), Counter()
+    pieces = rows_of(queries.sequence_packing(spark, sample_tables()))
+    for piece in sorted(pieces, key=itemgetter("piece")):
+        assert piece["start"] == n_packed[piece["doc_id"]]
+        n_packed[piece["doc_id"]] += piece["length"]
+        assert piece["ids_crc32"] == checksum(encoded[piece["doc_id"]][piece["start"] : n_packed[piece["doc_id"]]])
+    for piece in sorted(pieces, key=itemgetter("offset")):
+        assert piece["offset"] == filled[piece["sequence_id"]]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert n_packed == {doc_id: len(ids) for doc_id, ids in encoded.items()}
+    assert max(filled.values()) <= 1024 and len(filled) <= 1.01 * filled.total() / 1024
+
+
 def test_toxicity_is_found_in_held_out_documents(spark):
     toxic = labels("toxic")
     scored = rows_of(queries.toxicity(spark, sample_tables()))
