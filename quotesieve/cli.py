@@ -1,4 +1,4 @@
-"""The command line: publish reports, screen a table, run any job, or start a stream."""
+"""The command line: publish reports, screen or search, run any job, or start a stream."""
 
 import argparse
 import inspect
@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotesieve.indexes.quote_store import QuoteStore
+from quotesieve.indexes.trigrams import TrigramIndex
 from quotesieve.operators.criteria import DEFAULT_ORDER, Bound, Screen
 from quotesieve.operators.display import HTML, PLAIN, Style, display_table
 from quotesieve.operators.published import screen_report_files
@@ -86,6 +88,25 @@ def _screen_reports(options: argparse.Namespace) -> None:
     kept.orderBy("run_id", "row_no").show(options.show, False)
 
 
+def _screen_store(options: argparse.Namespace) -> None:
+    screen = Screen(options.bound or (), options.keyword, options.sort or DEFAULT_ORDER)
+    kept = apply_screen(QuoteStore(_session(), options.folder).candidates([screen.ranges(as_displayed=True)]), screen)
+    if options.output_dir:
+        kept = save_table(kept, options.output_dir, "screen")
+    place = ["snapshot_date", "row_no"]
+    display_table(kept, [*place, "code"], PLAIN).orderBy(*place).show(options.show, False)
+
+
+def _search(options: argparse.Namespace) -> None:
+    index = TrigramIndex(_session(), options.folder)
+    if not index.exists():
+        raise SystemExit(f"there is no index in {options.folder}; the job report_search_index builds one")
+    found = index.search([options.keyword]).drop("keyword")
+    if options.output_dir:
+        found = save_table(found, options.output_dir, "search")
+    found.orderBy("report_date", "row_id").show(options.show, False)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     writes = "output_dir" in inspect.signature(job).parameters
@@ -154,16 +175,22 @@ def _parser() -> argparse.ArgumentParser:
     screen.add_argument("table", help="Parquet file or folder")
     on_files = command("screen-reports", _screen_reports, "filter, search and sort published HTML reports")
     on_files.add_argument("reports", help="the folder 'reports' that publishing wrote")
-    for add in (screen.add_argument, on_files.add_argument):
+    in_store = command("screen-store", _screen_store, "screen the stored quote history, skipping the blocks that fail")
+    in_store.add_argument("folder", help="the output folder of the job screening_store")
+    for add in (screen.add_argument, on_files.add_argument, in_store.add_argument):
         add("--bound", type=_bound, action="append", metavar="METRIC=LOW:HIGH", help="may be repeated")
         add("--keyword", default="", help="words or quoted phrases that a row must show")
         add("--sort", type=_sort_key, action="append", metavar="COLUMN[:desc]", help="may be repeated")
 
+    search = command("search", _search, "find a keyword in all published reports through their substring index")
+    search.add_argument("folder", help="the output folder of the job report_search_index")
+    search.add_argument("keyword", help="words or quoted phrases that a row must show")
+
     run = command("run", _run, "run one job on a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="see the command 'jobs'")
     run.add_argument("data_dir", help="folder of input tables")
 
-    for with_result in (screen, on_files, run):
+    for with_result in (screen, on_files, in_store, search, run):
         with_result.add_argument("--output-dir", help="save the whole result as Parquet below this folder")
         with_result.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
 

@@ -99,7 +99,7 @@ def cells(row: Column, with_headers: bool = True) -> Column:
 
 
 def parts(content: Column) -> Column:
-    """The cells of a table's content and the tags of its rows and groups, as ``struct<tag, rowspan, colspan, text>``."""
+    """A table content's cells and the tags of its rows and groups, as ``struct<tag, rowspan, colspan, text>``."""
 
     def described(part: Column) -> Column:
         def span(name: str) -> Column:

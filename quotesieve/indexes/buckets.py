@@ -38,29 +38,30 @@ class BucketedCells:
         fewest, most = (int(spark.conf.get(f"spark.sql.{name}")) for name in _BUCKET_LIMITS)
         n_buckets = min(max(needed, fewest), most)
         sources = dict(zip(SOURCES, sources_of_cells(*cell_tables)))
+        tables = {name: f"quotesieve_{name}_{uuid.uuid4().hex}" for name in SOURCES}
         with replacing(spark, self._output_dir, self._name) as folder:
             for name, rows in sources.items():
                 # One task and file per bucket, unless a code with very many treasury lines makes that too large.
                 dealt = rows.withColumn("_bucket", F.pmod(F.hash(*DAY_KEYS), F.lit(n_buckets)))
                 writer = dealt.hint("rebalance", "_bucket").drop("_bucket").write.bucketBy(n_buckets, *DAY_KEYS)
-                table = _unused_table_name(name)
-                writer.sortBy(*DAY_KEYS).saveAsTable(table, "parquet", path=self._location(folder, name))
-                spark.sql(f"drop table {table}")
-            layout = {"n_buckets": n_buckets, "schemas": {name: rows.schema.toDDL() for name, rows in sources.items()}}
+                writer.sortBy(*DAY_KEYS).saveAsTable(tables[name], "parquet", path=self._location(folder, name))
+                # The files may yet move. Dropping an external table forgets only where they are.
+                spark.sql(f"drop table {tables[name]}")
+            schemas = {name: rows.schema.toDDL() for name, rows in sources.items()}
+            layout = {"n_buckets": n_buckets, "tables": tables, "schemas": schemas}
             filesystem.create_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
 
     def register(self) -> dict[str, str]:
-        """Enter the four tables into the session's catalog as external ones, and return their names there."""
+        """Enter the four tables into the session's catalog, unless they are there, and return their names."""
         folder = f"{self._output_dir}/{self._name}"
         layout = json.loads(filesystem.read_text(self._spark, f"{folder}/{_LAYOUT_FILE}"))
-        tables = {name: _unused_table_name(name) for name in SOURCES}
-        for name, table in tables.items():
+        for name, table in layout["tables"].items():
             self._spark.sql(
-                f"create table {table} ({layout['schemas'][name]}) using parquet "
+                f"create table if not exists {table} ({layout['schemas'][name]}) using parquet "
                 f"clustered by ({_KEYS}) sorted by ({_KEYS}) into {layout['n_buckets']} buckets location {{path}}",
                 path=self._location(folder, name),
             )
-        return tables
+        return layout["tables"]
 
     def snapshot(self) -> DataFrame:
         """One typed row per day, security and matching treasury line, by three merge joins within each bucket."""
@@ -69,7 +70,3 @@ class BucketedCells:
 
     def _location(self, folder: str, name: str) -> str:
         return filesystem.qualified(self._spark, f"{folder}/{name}")
-
-
-def _unused_table_name(source: str) -> str:
-    return f"quotesieve_{source}_{uuid.uuid4().hex}"

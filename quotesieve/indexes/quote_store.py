@@ -9,7 +9,7 @@ The ratios are stored, not derived on reading, so bounds on them skip blocks lik
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ _BLOCK_FILE = ["region", "file_name"]
 class QuoteStore:
     """The store in ``<output_dir>/<name>``."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, name: str = "screening_store") -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, name: str = "quote_store") -> None:
         self._spark, self._output_dir, self._name = spark, output_dir, name
         self._folder = f"{output_dir}/{name}"
 
@@ -89,16 +89,15 @@ class QuoteStore:
     def candidates(self, alternatives: Iterable[Mapping[str, Range]]) -> DataFrame:
         """The quotes of the blocks that reach into all ranges of at least one alternative. No other file is opened.
 
-        Like Spark's own list of files, the manifest is held by the driver while a scan is planned.
+        Only the names of those files come to the driver, as they would for any scan.
         """
-        manifest = self.blocks().toArrow()
-        least, greatest = ({name: _doubles(manifest[f"{end}_{name}"]) for name in RANGE_METRICS} for end in ("min", "max"))
-        is_needed = np.zeros(len(manifest), bool)
-        for ranges in alternatives:
-            reaches = [(greatest[name] >= low) & (least[name] <= high) for name, (low, high) in ranges.items()]
-            is_needed |= np.all(reaches, axis=0) & all(low <= high for low, high in ranges.values())
-        needed = manifest.select(_BLOCK_FILE).filter(is_needed).to_pylist()
-        files = [f"region={block['region']}/{block['file_name']}" for block in needed]
+        wanted = [ranges for ranges in alternatives if all(low <= high for low, high in ranges.values())]
+
+        def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (blocks.select(_BLOCK_FILE).filter(_reach_any(blocks, wanted)) for blocks in batches)
+
+        chosen = self.blocks().mapInArrow(needed, "region int, file_name string").collect()
+        files = [f"region={region}/{name}" for region, name in chosen]
         return (self._scan(self._folder, files) if files else empty_table(self._spark, _SCHEMA)).drop(*_BLOCK_FILE)
 
     def screen(self, screen: Screen, as_displayed: bool = True) -> DataFrame:
@@ -110,6 +109,16 @@ class QuoteStore:
         return reader.parquet(*[f"{folder}/quotes/{name}" for name in files]).select("*", "_metadata.file_name")
 
 
+def _reach_any(blocks: pa.RecordBatch, alternatives: list[Mapping[str, Range]]) -> np.ndarray:
+    least = {name: _doubles(blocks[f"min_{name}"]) for name in RANGE_METRICS}
+    greatest = {name: _doubles(blocks[f"max_{name}"]) for name in RANGE_METRICS}
+    is_needed = np.zeros(len(blocks), bool)
+    for ranges in alternatives:
+        reaches = [(greatest[name] >= low) & (least[name] <= high) for name, (low, high) in ranges.items()]
+        is_needed |= np.all(reaches, axis=0)
+    return is_needed
+
+
 def _widest_ranges(screen: Screen) -> dict[str, Range]:
     """What lies outside these fails the screen both on displayed and on exact values."""
     shown, exact = screen.ranges(as_displayed=True), screen.ranges(as_displayed=False)
@@ -122,8 +131,8 @@ def _sample(rated: DataFrame, share: float) -> dict[str, np.ndarray]:
     return {name: _doubles(chosen[name]) for name in RANGE_METRICS}
 
 
-def _doubles(column: pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy().astype(np.float64)
+def _doubles(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(np.float64)
 
 
 def _manifest(stored: DataFrame) -> DataFrame:

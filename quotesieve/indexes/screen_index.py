@@ -29,6 +29,7 @@ from quotesieve.session import staged
 SCREENS_PER_PASS = 4096
 
 _ROWS_PER_STEP = 2048
+_TALLIED_REPORTS = 256
 _COUNTS = ("matched", "in_range", "with_keyword", "total")
 
 Numbered = tuple[int, Screen]
@@ -101,14 +102,15 @@ def count_matches(report_rows: DataFrame, screens: Iterable[Numbered]) -> DataFr
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             by_range, by_keyword = IntervalIndex(ranges), KeywordIndex(keywords)
-            for day, steps in _steps_by_report(batches):
-                tally = np.zeros((len(_COUNTS), len(ids)), np.int64)
-                for rows in steps:
-                    in_range, with_keyword = by_range.passed(rows), by_keyword.passed(rows["search_text"])
-                    for place, bitsets in enumerate((in_range & with_keyword, in_range, with_keyword)):
-                        tally[place] += bit_counts(bitsets)[: len(ids)]
-                    tally[-1] += len(rows)
-                yield pa.record_batch([ids, pa.repeat(day, len(ids)), *tally], ["screen_id", "report_date", *_COUNTS])
+            tallies = defaultdict(lambda: np.zeros((len(_COUNTS), len(ids)), np.int64))
+            for day, rows in _steps_by_report(batches):
+                in_range, with_keyword = by_range.passed(rows), by_keyword.passed(rows["search_text"])
+                for place, bitsets in enumerate((in_range & with_keyword, in_range, with_keyword)):
+                    tallies[day][place] += bit_counts(bitsets)[: len(ids)]
+                tallies[day][-1] += len(rows)
+                if len(tallies) > _TALLIED_REPORTS:
+                    yield from _emptied(tallies, ids)
+            yield from _emptied(tallies, ids)
 
         schema = ", ".join(["screen_id bigint, report_date date", *(f"{name} bigint" for name in _COUNTS)])
         per_report = cells.mapInArrow(count, schema).groupBy("screen_id", "report_date")
@@ -176,10 +178,16 @@ def _steps(rows: pa.RecordBatch, n_rows: int = _ROWS_PER_STEP) -> Iterator[pa.Re
     return (rows.slice(start, n_rows) for start in range(0, len(rows), n_rows))
 
 
-def _steps_by_report(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, Iterator[pa.RecordBatch]]]:
+def _steps_by_report(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
     for batch in batches:
         for day in batch["report_date"].unique():
-            yield day, _steps(batch.filter(pc.equal(batch["report_date"], day)))
+            yield from ((day, rows) for rows in _steps(batch.filter(pc.equal(batch["report_date"], day))))
+
+
+def _emptied(tallies: dict[pa.Scalar, np.ndarray], ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    while tallies:
+        day, counts = tallies.popitem()
+        yield pa.record_batch([ids, pa.repeat(day, len(ids)), *counts], ["screen_id", "report_date", *_COUNTS])
 
 
 def _without_dashes(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -49,13 +49,14 @@ class TrigramIndex:
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str = "search_index") -> None:
         self._spark, self._output_dir, self._name = spark, output_dir, name
+        self._folder = f"{output_dir}/{name}"
 
     def exists(self) -> bool:
         """Whether any report has been added."""
-        return filesystem.has_entries(self._spark, f"{self._output_dir}/{self._name}")
+        return filesystem.has_entries(self._spark, self._folder)
 
     def add(self, report_rows: DataFrame) -> None:
-        """Index whole reports, in place of any earlier ones of their days. The other reports' files stay as they are."""
+        """Index whole reports, in place of any earlier ones of their days. Other reports' files stay as they are."""
         sizes = dict(report_rows.groupBy("report_date").count().collect())
         if not sizes:
             return
@@ -64,6 +65,9 @@ class TrigramIndex:
             max(n_shards * factor, self._spark.sparkContext.defaultParallelism)
             for factor in (1, _POSTING_SHARDS_PER_TEXT_SHARD)
         )
+        if not self.exists():
+            # Once the folder is there, even the first report is written aside and moved in only when it is whole.
+            filesystem.claim_folder(self._spark, self._folder)
         with replacing(self._spark, self._output_dir, self._name, [f"report_date={day}" for day in sizes]) as folder:
             in_order = report_rows.repartitionByRange(n_text_shards, "report_date", "row_id")
             texts = self._write(_as_shards(read_cells(in_order, measures=())), folder, "texts", "row_id")
@@ -92,8 +96,9 @@ class TrigramIndex:
     def _search_batch(self, keywords: list[str]) -> DataFrame:
         described = [_described(keyword) for keyword in keywords]
         searches = constant(described, _SEARCHES)
-        probes = self._rarest_probes(searches, {probe for search in described for probe in search["probes"]})
-        candidates = materialized(_intersected(self._read("postings", only=probes), probes))
+        may_match = _may_match({probe for search in described for probe in search["probes"]})
+        probes = self._rarest_probes(searches, self._read("lexicon").where(may_match))
+        candidates = materialized(_intersected(self._read("postings", only=probes).where(may_match), probes))
 
         found = self._read("texts", only=candidates).join(candidates.drop("shard"), ["report_date", "row_id"])
         if unrestricted := [number for number, search in enumerate(described) if not search["probes"]]:
@@ -104,19 +109,19 @@ class TrigramIndex:
         in_name = holds_terms(F.lower("name"), "search.terms").alias("in_name")
         return verified.select("search.keyword", "report_date", "row_id", "name", in_name)
 
-    def _rarest_probes(self, searches: Column, wanted: set[str]) -> DataFrame:
+    def _rarest_probes(self, searches: Column, lexicon: DataFrame) -> DataFrame:
         """The grams and shards of each search's rarest probes, ranked by ``rarity``, in the reports that have all."""
         numbered = self._spark.range(1).select(F.posexplode(searches["probes"]).alias("search_no", "probes"))
         probes = numbered.select("search_no", F.size("probes").alias("n_probes"), F.explode("probes").alias("probe"))
         prefixes = F.array_distinct(F.array(*[F.left("gram", F.lit(n + 1)) for n in range(GRAM_LENGTH)]))
-        entries = self._read("lexicon").where(_may_match(wanted)).withColumn("probe", F.explode(prefixes))
+        entries = lexicon.withColumn("probe", F.explode(prefixes))
 
         places = F.collect_list(F.struct("gram", "shard")).alias("places")
         per_probe = entries.join(F.broadcast(probes), "probe").groupBy("search_no", "report_date", "n_probes", "probe")
         in_report = Window.partitionBy("search_no", "report_date")
-        ranked = per_probe.agg(F.sum("n_rows").alias("n_rows"), places).withColumns(
-            {"rarity": F.row_number().over(in_report.orderBy("n_rows", "probe")), "n_found": F.count("*").over(in_report)}
-        )
+        counted = per_probe.agg(F.sum("n_rows").alias("n_rows"), places)
+        rarity = F.row_number().over(in_report.orderBy("n_rows", "probe"))
+        ranked = counted.withColumns({"rarity": rarity, "n_found": F.count("*").over(in_report)})
         rarest = ranked.where(f"n_found = n_probes and rarity <= {_RAREST_PROBES}")
         n_used = f"least(n_probes, {_RAREST_PROBES}) as n_used"
         return materialized(rarest.selectExpr("search_no", "report_date", "rarity", n_used, "inline(places)"))
@@ -131,12 +136,12 @@ class TrigramIndex:
 
     def _read(self, part: str, folder: str | None = None, only: DataFrame | None = None) -> DataFrame:
         """One of the tables, or ``only`` the shards that some rows name. Their list is no longer than Spark's own."""
-        folder = folder or f"{self._output_dir}/{self._name}"
+        folder = folder or self._folder
         schema = f"{_PARTS[part]}, report_date date, part string, shard int"
-        shards = None if only is None else only.select("report_date", "shard").distinct().collect()
-        if shards == [] or not filesystem.has_entries(self._spark, folder):
+        shards = [("*", "*")] if only is None else only.select("report_date", "shard").distinct().collect()
+        paths = [f"{folder}/report_date={day}/part={part}/shard={shard}" for day, shard in shards]
+        if not (paths and filesystem.has_matches(self._spark, paths[0])):
             return empty_table(self._spark, schema).drop("part")
-        paths = [f"{folder}/report_date={day}/part={part}/shard={shard}" for day, shard in shards or [("*", "*")]]
         return self._spark.read.schema(schema).option("basePath", folder).parquet(*paths).drop("part")
 
 
@@ -168,12 +173,12 @@ def _described(keyword: str) -> dict:
     A row can match only if, for every probe, it shows a gram that begins with it.
     """
     terms = keyword_terms(keyword)
-    probes = {term[start : start + GRAM_LENGTH] for term in terms for start in range(max(len(term) - GRAM_LENGTH, 0) + 1)}
+    probes = {term[at : at + GRAM_LENGTH] for term in terms for at in range(max(len(term) - GRAM_LENGTH, 0) + 1)}
     return {"keyword": keyword, "terms": terms, "probes": sorted(probes - {""})}
 
 
 def _may_match(probes: set[str], most_tests: int = 32) -> Column:
-    """A test that lets Parquet skip most of a lexicon, unless there are so many probes that it would not."""
+    """A test that lets Parquet skip most of a sorted file, unless there are so many probes that it would not."""
     if len(probes) > most_tests:
         return F.lit(True)
     test = F.lit(False)

@@ -11,11 +11,12 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 64 MB of bits, which serve 33 million keys at about one false hit in a thousand.
+# 64 MB of bits, and the number of keys that they serve at about one false hit in a thousand.
 MOST_BLOCKS = 1 << 20
+CAPACITY = 32 * MOST_BLOCKS
 
 _WORDS = range(8)
-_KEYS_PER_BLOCK = 32
+_KEYS_PER_BLOCK = CAPACITY // MOST_BLOCKS
 # From this load on, a filter would let nearly nine in ten other keys through.
 _USELESS_KEYS_PER_BLOCK = 256
 

@@ -100,7 +100,8 @@ def paginate(parsed: DataFrame) -> DataFrame:
 def with_market_end(latest: DataFrame) -> DataFrame:
     """:func:`paginate` for one fetch per page. A market then has at most ``max_page`` rows, which bounds the window."""
     stop_page = F.min(F.when(F.col("ends_market"), F.col("page_no"))).over(Window.partitionBy(*MARKET_KEYS))
-    return latest.withColumn("stop_page", stop_page).withColumn("beyond", F.expr("coalesce(page_no > stop_page, false)"))
+    stopped = latest.withColumn("stop_page", stop_page)
+    return stopped.withColumn("beyond", F.expr("coalesce(page_no > stop_page, false)"))
 
 
 def listed_securities(paginated: DataFrame) -> DataFrame:

@@ -31,12 +31,19 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def split_by_range(df: DataFrame, column: str, n_shares: int) -> list[DataFrame]:
     """Divide all rows into shares of similar size, by consecutive ranges of a numeric column without nulls."""
-    fractions = [share / n_shares for share in range(1, n_shares + 1)]
-    ends = df.agg(F.percentile_approx(column, fractions)).first()[0] or [0] * n_shares
+    return [df.where(test) for test in range_tests(df, column, n_shares)]
+
+
+def range_tests(df: DataFrame, column: str, n_shares: int) -> list[Column]:
+    """The conditions of :func:`split_by_range`, at least one. Every value that is not null meets exactly one."""
     value, always = F.col(column), F.lit(True)
-    above = [always, *(value > end for end in ends[:-1])]
-    up_to = [*(value <= end for end in ends[:-1]), always]
-    return [df.where(lower & upper) for lower, upper in zip(above, up_to)]
+    if n_shares <= 1:
+        return [always]
+    fractions = [share / n_shares for share in range(1, n_shares)]
+    ends = df.agg(F.percentile_approx(column, fractions)).first()[0] or [0] * len(fractions)
+    above = [always, *(value > end for end in ends)]
+    up_to = [*(value <= end for end in ends), always]
+    return [lower & upper for lower, upper in zip(above, up_to)]
 
 
 def select_present(df: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -38,7 +38,7 @@ def indexed_keyword_search(
 
 
 def screening_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the quotes and their ratios to ``screening_store``, in blocks that the saved screens can mostly skip."""
+    """Write the quotes and their ratios to ``quote_store``, in blocks that the saved screens can mostly skip."""
     store = QuoteStore(spark, output_dir or new_folder(spark, "store"))
     _fill(store, spark, data_dir)
     return store.quotes().select("quote_id", "snapshot_date", "code", "block_no", *RANGE_METRICS)

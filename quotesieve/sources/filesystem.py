@@ -22,6 +22,12 @@ def has_entries(spark: SparkSession, folder: str) -> bool:
     return any(_visible_names(spark, folder))
 
 
+def has_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern like those that Spark's readers take."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def claim_folder(spark: SparkSession, folder: str) -> str:
     """Make a folder for new files and return its full URI. Raise ``FileExistsError`` if it already holds any."""
     if has_entries(spark, folder):

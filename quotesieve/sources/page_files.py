@@ -78,7 +78,7 @@ def read_page_files(
 
 
 def decode_page(content: bytes, charsets: Mapping[str, str] = CHARSETS) -> dict[str, str]:
-    """Decode strictly: by the byte-order mark, which is dropped, else by the first known meta charset, else as UTF-8."""
+    """Decode strictly by the byte-order mark, which is dropped, else the first known meta charset, else UTF-8."""
     mark = next(filter(content.startswith, _BYTE_ORDER_MARKS), b"")
     declared = filter(None, map(charsets.get, _meta_labels(content)))
     charset = _BYTE_ORDER_MARKS.get(mark) or next(declared, "utf-8")

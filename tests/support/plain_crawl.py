@@ -233,18 +233,24 @@ def crawl_archive_prune(tables):
         fates |= {page["page_id"]: ("listing", "kept" if page in pages else "past_end") for page in pages + beyond}
     listed = _listed(tables)
     for (run_id, code), fetches in grouped(_flow_pages(tables), "run_id code").items():
-        fates |= {page["page_id"]: ("flow", "superseded" if page["status"] == 200 else "bad_status") for page in fetches}
+        for page in fetches:
+            fates[page["page_id"]] = "flow", "superseded" if page["status"] == 200 else "bad_status"
         if latest := _latest(page for page in fetches if page["status"] == 200):
             fates[latest["page_id"]] = "flow", "kept" if (run_id, 1, code) in listed else "unlisted"
     for page in _pages(tables):
         kind, fate = fates.get(page["page_id"], ("other", "other"))
-        yield pick(page, "page_id run_id") | {"kind": kind, "fate": fate, "html_bytes": len((page["html"] or "").encode())}
+        n_bytes = len((page["html"] or "").encode())
+        yield pick(page, "page_id run_id") | {"kind": kind, "fate": fate, "html_bytes": n_bytes}
 
 
 def stored_page_grids(tables):
     """The stored pages merge cells only within a row."""
+
+    def places(cell):
+        return [(cell.text, n > 0) for n in range(int(cell.attributes.get("colspan", 1)))]
+
     for page, table in ((page, _data_table(page)) for page in _pages(tables) if _data_table(page)):
-        spread = [[(cell.text, n > 0) for cell in row for n in range(int(cell.attributes.get("colspan", 1)))] for row in table.rows]
+        spread = [[place for cell in row for place in places(cell)] for row in table.rows]
         for row_pos, line in enumerate(spread[1:], 1):
             for col in range(max(map(len, spread))):
                 (header, _), (text, is_copy) = (_at(cells, col) or (None, None) for cells in (spread[0], line))

@@ -42,14 +42,16 @@ def test_a_filter_loses_no_key_and_lets_few_others_through(spark):
     n_passed = [each.candidates(rows).count() for each in (roomy, crowded, useless)]
     assert 50_000 <= n_passed[0] < 50_500 < n_passed[1] < n_passed[2] == 200_000
     for each, n_candidates in zip((roomy, crowded, useless), n_passed):
-        assert tuples_of(each.strangers(rows).selectExpr("count(*)", "count_if(id % 4 = 0)")) == [(200_000 - n_candidates, 0)]
+        n_strangers, n_lost_keys = each.strangers(rows).selectExpr("count(*)", "count_if(id % 4 = 0)").first()
+        assert (n_strangers, n_lost_keys) == (200_000 - n_candidates, 0)
 
 
 def test_superseded_and_late_bodies_are_neither_parsed_nor_shuffled(spark, tmp_path):
     pages = one_of_each_fate()
     stored = spark.read.parquet(f"{save_tables(tmp_path, crawl_pages=[row for row, _ in pages])}/crawl_pages.parquet")
     is_kept = F.col("page_id").isin([row["page_id"] for row, fate in pages if fate == "kept"])
-    read = archive.read_until_end(stored.withColumn("html", F.when(is_kept, F.col("html")).otherwise(F.raise_error("read"))))
+    guarded = F.when(is_kept, F.col("html")).otherwise(F.raise_error("this body should not be read"))
+    read = archive.read_until_end(stored.withColumn("html", guarded))
     statuses = ["full", "no_table", "short", "past_end", "past_end", "past_end"]
     assert tuples_of(read, "page_no", "page_status") == list(enumerate(statuses, 1))
     assert not re.search(r"(Exchange|Sort)\nInput .*html#", plan_text(archive.read_until_end(stored)))
@@ -71,7 +73,8 @@ def test_every_fate_by_hand(spark):
 
 @pytest.mark.parametrize("most_blocks", [1, 8, 1000])
 def test_false_hits_never_reach_the_new_archive(spark, most_blocks):
-    ids = spark.range(3000).selectExpr("id as page_id", "if(id % 3 = 0, 'other', 'kept') as fate", "if(id % 10 = 1, 3, 1) as n_stored")
+    fate, n_stored = "if(id % 3 = 0, 'other', 'kept') as fate", "if(id % 10 = 1, 3, 1) as n_stored"
+    ids = spark.range(3000).selectExpr("id as page_id", fate, n_stored)
     pages = ids.selectExpr("page_id", "explode(array_repeat(0, n_stored)) as fetched_at")
     assert tuples_of(archive.kept_pages(pages, ids, most_blocks)) == [(n, 0) for n in range(3000) if n % 3]
 
@@ -80,12 +83,13 @@ def test_a_pruned_archive_gives_the_same_snapshot_and_keeps_all_when_pruned_agai
     tables = awkward.tables()
     data_dir, first, second = save_tables(tmp_path / "data", **tables), str(tmp_path / "1"), str(tmp_path / "2")
     before = Path(data_dir, "crawl_pages.parquet").read_bytes()
-    for _ in range(2):
-        fates = dict(tuples_of(archives.crawl_archive_prune(spark, data_dir, first), "page_id", "fate"))
+    for pages_per_pass in (10_000, 150):
+        fates = dict(tuples_of(archives.crawl_archive_prune(spark, data_dir, first, pages_per_pass), "page_id", "fate"))
     assert Path(data_dir, "crawl_pages.parquet").read_bytes() == before
 
     pruned = rows_of(spark.read.parquet(f"{first}/crawl_pages.parquet"))
-    assert_same_rows(pruned, {row["page_id"]: row for row in tables["crawl_pages"] if fates[row["page_id"]] == "kept"}.values())
+    kept = {row["page_id"]: row for row in tables["crawl_pages"] if fates[row["page_id"]] == "kept"}
+    assert_same_rows(pruned, kept.values())
     for job in (plain_crawl.listing_table, plain_crawl.market_snapshot):
         assert_same_rows(job(tables | {"crawl_pages": pruned}), job(tables))
     assert Counter(tuples_of(archives.crawl_archive_prune(spark, first, second), "fate")) == {("kept",): len(pruned)}

@@ -243,6 +243,19 @@ def test_any_job_runs_from_the_command_line(spark, tmp_path):
     assert column(tmp_path / "rejected_pages", "page_status") == ["no_table"]
 
 
+@pytest.mark.usefixtures("side_by_side")
+def test_the_store_and_the_index_are_built_and_asked_from_the_command_line(spark, tmp_path):
+    quotes, report = [quote("A"), quote("B", per=30.0)], [(1, day(0), "Bio"), (2, day(0), "똠방 Tech")]
+    data_dir, output = save_tables(tmp_path / "data", daily_quotes=quotes, report_rows=report), str(tmp_path)
+    with pytest.raises(SystemExit, match="no index"):
+        cli.main(["search", output, "똠"])
+    for job in ("screening_store", "report_search_index"):
+        cli.main(["run", job, data_dir, "--output-dir", output])
+    cli.main(["screen-store", output, "--bound=per=20:", "--output-dir", output])
+    cli.main(["search", output, "똠", "--output-dir", output])
+    assert (column(tmp_path / "screen", "code"), column(tmp_path / "search", "name")) == (["B"], ["똠방 Tech"])
+
+
 @pytest.mark.usefixtures("side_by_side")
 def test_a_stream_drains_its_inbox_from_the_command_line(spark, tmp_path):
     save_tables(tmp_path / "inbox" / "daily_quotes", daily_quotes=[quote("A"), quote("A", 1, per=99.0)])

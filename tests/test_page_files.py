@@ -70,7 +70,8 @@ def test_imported_pages_serve_the_listing_and_flow_jobs_and_a_rerun_doubles_none
 
     output = str(tmp_path / "archive")
     for _ in range(2):
-        outcomes = tuples_of(archives.import_page_files(spark, str(tmp_path), output), "page_id", "file_status", "charset")
+        imported = archives.import_page_files(spark, str(tmp_path), output)
+    outcomes = tuples_of(imported, "page_id", "file_status", "charset")
     expected = [("ok", "cp949"), *[("ok", "utf-8")] * 3, ("no_body", None), ("undecodable", None)]
     assert [outcome[1:] for outcome in outcomes] == expected
     assert_same_rows(spark.read.parquet(f"{output}/crawl_pages.parquet").select(*pages[0]), pages)
@@ -85,6 +86,7 @@ def test_files_may_lie_in_subfolders_but_the_folder_must_exist(spark, tmp_path):
     requests = frame(spark, REQUEST_SCHEMA, [flow_page("1", None, run_id=7)])
     (tmp_path / "run 7").mkdir()
     (tmp_path / "run 7" / "page").write_text("body")
-    assert tuples_of(read_page_files(requests, str(tmp_path), F.expr("'run ' || run_id || '/page'")), "html") == [("body",)]
+    pages = read_page_files(requests, str(tmp_path), file_name=F.expr("'run ' || run_id || '/page'"))
+    assert tuples_of(pages, "html") == [("body",)]
     with pytest.raises(FileNotFoundError):
         read_page_files(requests, str(tmp_path / "mistyped"))

@@ -50,7 +50,7 @@ def test_blocks_are_even_and_spare_the_saved_screens_more_than_an_order_by_size(
 def test_a_screen_on_derived_ratios_opens_few_files(spark, sample_dir, tmp_path):
     quotes, store = read_table(spark, sample_dir, "daily_quotes"), QuoteStore(spark, str(tmp_path))
     by_ratios = Screen([Bound("debt_ratio", low=200), Bound("treasury_ratio", low=5)])
-    unforeseen = Screen([Bound("price", low=60_000), Bound("market_cap", low=8_000), Bound("operating_profit", low=700)])
+    unforeseen = Screen([Bound("price", 60_000), Bound("market_cap", 8_000), Bound("operating_profit", 700)])
     store.write(quotes, [FLAGSHIP, by_ratios])
     n_files = len(list(Path(tmp_path).glob("*/quotes/*/*.parquet")))
     assert n_files == store.blocks().count() >= 64

@@ -42,7 +42,8 @@ def test_counts_equal_those_of_testing_every_screen(spark, n_screens):
 def test_matches_equal_those_of_testing_every_screen(spark, n_screens):
     quotes, saved = frame(spark, "daily_quotes", awkward.tables()["daily_quotes"]), many_screens(spark, n_screens)
     bounded = [entry for entry in saved_screens.valid_screens(saved) if entry[1].ranges(as_displayed=False)]
-    assert tuples_of(screen_index.range_matches(quotes, bounded)) == tuples_of(saved_screens.range_matches(quotes, saved))
+    matches = screen_index.range_matches(quotes, bounded)
+    assert tuples_of(matches) == tuples_of(saved_screens.range_matches(quotes, saved))
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 2, 3, 255, 256, 1001])

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 from quotesieve.operators.spanned_tables import extract_grid
 from tests.support.tables import frame, rows_of
@@ -62,14 +63,17 @@ def test_any_tiling_by_rectangles_is_read_back(spark):
             for col in (col for col in range(width) if (row, col) not in covered):
                 room = next(n for n in range(1, width + 1) if col + n == width or (row, col + n) in covered)
                 down, across = chance.randint(1, min(3, height - row)), chance.randint(1, min(3, room))
-                covered |= {(row + i, col + j): f"{row}{col}{'*' * bool(i + j)}" for i in range(down) for j in range(across)}
+                covered |= dict.fromkeys(product(range(row, row + down), range(col, col + across)), f"{row}{col}*")
+                covered[row, col] = f"{row}{col}"
                 html += f"<td rowspan={down} colspan={across}>{row}{col}"
-        return html, ["|".join("h" * width), *("|".join(covered[row, col] for col in range(width)) for row in range(height))]
+        lines = ("|".join(covered[row, col] for col in range(width)) for row in range(height))
+        return html, ["|".join("h" * width), *lines]
 
     pages, expected = zip(*(tiling(random.Random(seed)) for seed in range(60)))
     assert grids_of(spark, pages) == list(expected)
 
 
 def test_a_span_may_reach_over_very_many_rows(spark):
-    (grid,) = grids_of(spark, ["<table class=data><tr><th>a<th>b<tr><td rowspan=70000>x" + "<td>1<tr>" * 70_000 + "<td>y"])
+    html = "<table class=data><tr><th>a<th>b<tr><td rowspan=70000>x" + "<td>1<tr>" * 70_000 + "<td>y"
+    (grid,) = grids_of(spark, [html])
     assert grid == ["a|b", "x|1", *["x*|1"] * 69_999, "y|?"]

@@ -98,7 +98,7 @@ def test_merging_bounds_the_files_spares_a_large_segment_and_keeps_keys_cleared(
     assert tuples_of(some) == [(1, -3), (1, 3), (2, 1), (3, 2), (4, 3), (5, 0)]
 
 
-@pytest.mark.parametrize("loads", [[10**9] * 16, [10**9 - n for n in range(16)], [10**7 * 3**n for n in range(16, 0, -1)]])
+@pytest.mark.parametrize("loads", [[10**9] * 16, [10**9 - n for n in range(16)], [3 ** (30 - n) for n in range(16)]])
 def test_small_batches_after_large_loads_rewrite_no_load_twice(loads):
     sizes, n_rewritten = list(loads), 0
     for _ in range(1000):

@@ -1,6 +1,7 @@
 """Each stream ends with the batch result although rows come shuffled and twice, and the job crashes midway."""
 
 import random
+from datetime import timedelta
 
 import duckdb
 import pyarrow.parquet as pq
@@ -13,9 +14,9 @@ from quotesieve.streaming.pages import CrawlHealth, FlowIngest, ListingIngest
 from quotesieve.streaming.quotes import LatestQuotes, ScreenAlerts
 from quotesieve.streaming.treasury import TreasuryIngest
 from tests.support import awkward, plain_crawl
-from tests.support.builders import TREASURY_HEADER, codes, listing_html, listing_page, run
+from tests.support.builders import START, TREASURY_HEADER, codes, listing_html, listing_page, listing_row, run
 from tests.support.crashes import crash_on_commit
-from tests.support.tables import arrow_table, assert_same_rows, save_tables, tuples_of
+from tests.support.tables import arrow_table, assert_same_rows, frame, save_tables, tuples_of
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -125,3 +126,30 @@ def test_treasury_files_update_their_own_codes_whenever_they_land(spark, tmp_pat
     assert tuples_of(job.table.read(), "code", "line_no", "run_id", "treasury_ratio") == held
     problems = [(None, "no_run"), (4, "empty"), (4, "undecodable"), (8, "unknown_run")]
     assert tuples_of(job.set_aside.read(), "run_id", "problem") == problems
+
+
+def test_of_two_treasury_files_of_one_run_the_last_by_name_wins_its_codes(spark, tmp_path):
+    (tmp_path / "inbox" / "run_id=1").mkdir(parents=True)
+    for name, lines in {"a.csv": "1,1,100\n2,2,100", "b.csv": "1,3,100"}.items():
+        (tmp_path / "inbox" / "run_id=1" / name).write_text(f"{TREASURY_HEADER}\n{lines}", encoding="cp949")
+    job = TreasuryIngest(spark, str(tmp_path / "job"), save_tables(tmp_path / "data", crawl_runs=[run(1)]))
+    job.start(str(tmp_path / "inbox")).awaitTermination()
+    assert tuples_of(job.table.read(), "code", "treasury_ratio") == [("000001", 3), ("000002", 2)]
+
+
+@pytest.mark.parametrize(("job_type", "memory"), [(CrawlHealth, "counted_pages"), (ListingPairs, "seen_rows")])
+def test_a_batch_reads_no_stored_rows_of_other_hours(spark, tmp_path, job_type, memory):
+    job = job_type(spark, str(tmp_path))
+
+    def apply(hour):
+        rows = [listing_row("A") | listing_page("") | {"fetched_at": START + timedelta(hours=hour)}]
+        job.apply(job.prepare(*(frame(spark, name, rows) for name in job.inputs)), batch_id=hour)
+
+    apply(hour=0)
+    # All but the footer is spoilt on purpose, so that reading any row of this hour would fail.
+    (stored,) = (tmp_path / memory).glob("data/*/*/*.parquet")
+    content, n_intact = stored.read_bytes(), pq.read_metadata(stored).serialized_size + 8
+    stored.write_bytes(content[-n_intact:].rjust(len(content), b"\xff"))
+    stored.with_name(f".{stored.name}.crc").unlink()
+    apply(hour=3)
+    assert job.table.read().count() == 2

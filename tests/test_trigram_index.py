@@ -3,11 +3,13 @@
 import random
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotesieve.indexes.trigrams import TrigramIndex
 from quotesieve.session import ROWS_PER_TASK
 from tests.support.builders import day
+from tests.support.crashes import SimulatedCrash
 from tests.support.sessions import settings
 from tests.support.tables import frame, tuples_of
 
@@ -32,6 +34,26 @@ def test_grams_by_hand(spark, tmp_path):
     assert tuples_of(index.grams()) == [(day(0), gram, 3, -9000, 9000) for gram in sorted(grams)]
 
 
+def test_a_report_without_any_text_is_found_only_by_the_empty_keyword(spark, tmp_path):
+    index = TrigramIndex(spark, str(tmp_path))
+    index.add(report(spark, 0, ["<a></a>"]))
+    assert tuples_of(index.grams()) == []
+    assert tuples_of(index.search(["", "a"]), "keyword", "row_id") == [("", 0)]
+
+
+def test_a_first_report_that_fails_midway_leaves_no_index(spark, tmp_path):
+    index = TrigramIndex(spark, str(tmp_path))
+
+    def write_all_but_the_lexicon(rows, folder, part, *order):
+        if part == "lexicon":
+            raise SimulatedCrash
+        return TrigramIndex._write(index, rows, folder, part, *order)
+
+    with patch.object(index, "_write", write_all_but_the_lexicon), pytest.raises(SimulatedCrash):
+        index.add(report(spark, 0, ["tech"]))
+    assert not index.exists()
+
+
 def test_any_keyword_finds_what_a_scan_finds(spark, tmp_path, small_tasks):
     chance = random.Random(2)
 
@@ -40,7 +62,8 @@ def test_any_keyword_finds_what_a_scan_finds(spark, tmp_path, small_tasks):
 
     cells = {n * 977: [f"{text(6)} {text(4)}", text(5)] for n in range(-20, 100)}
     rows = [{"row_id": n, "report_date": day(n % 2), "name": name, "pbr": pbr} for n, (name, pbr) in cells.items()]
-    terms_of = {" ".join(terms): terms for terms in ([text(4) for _ in range(chance.randint(0, 2))] for _ in range(300))}
+    drawn = ([text(4) for _ in range(chance.randint(0, 2))] for _ in range(300))
+    terms_of = {" ".join(terms): terms for terms in drawn}
     terms_of |= {f'"{name}"': [name] for name, _ in list(cells.values())[:9]} | {'""': [], "a\nb": ["\n"]}
     index = TrigramIndex(spark, str(tmp_path))
     index.add(frame(spark, "report_rows", rows))
@@ -49,8 +72,8 @@ def test_any_keyword_finds_what_a_scan_finds(spark, tmp_path, small_tasks):
         return all(any(term.lower() in text.lower() for text in texts) for term in terms)
 
     for keywords in (list(terms_of), list(terms_of)[:5]):
-        pairs = ((keyword, row_id, texts) for keyword in keywords for row_id, texts in cells.items())
-        expected = [(word, n, holds(texts[:1], terms_of[word])) for word, n, texts in pairs if holds(texts, terms_of[word])]
+        pairs = ((word, terms_of[word], row_id, texts) for word in keywords for row_id, texts in cells.items())
+        expected = [(word, n, holds(texts[:1], terms)) for word, terms, n, texts in pairs if holds(texts, terms)]
         assert tuples_of(index.search(keywords), "keyword", "row_id", "in_name") == sorted(expected) != []
 
 
@@ -72,6 +95,10 @@ def test_a_rare_term_opens_few_files(spark, tmp_path):
     with settings(spark, {ROWS_PER_TASK: "200"}):
         index.add(report(spark, 0, [f"firm {n * 7919}" + " 똠방전자" * (n == 1234) for n in range(4000)]))
 
+    for path in (tmp_path / "search_index").glob("*/part=postings/*/*.parquet"):
+        grams = pq.ParquetFile(path).read(["gram"])["gram"].to_pylist()
+        assert grams == sorted(grams)
+
     def recorded(*arguments, **options):
         table = TrigramIndex._read(index, *arguments, **options)
         opened.update(name for name in table.inputFiles() if "lexicon" not in name)
