@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotesieve.llm.words import text_blocks
+from quotesieve.operators.bloom import BloomFilter
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -65,6 +66,29 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return rows.join(unbroadcast(findings.withColumnRenamed("key", key)), key, "left").drop(key)
 
 
+def attach_few(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Like :func:`attach` for stored findings about a minority. The other documents are not shuffled."""
+    added = findings.drop("key").schema
+    suspects, others = sift(docs.drop(*added.names), findings)
+    nothing = [F.lit(None).cast(field.dataType) for field in added.toNullable()]
+    return attach(suspects, findings).union(others.select("*", *nothing))
+
+
+def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is not among some stored findings. Hardly any of them is shuffled."""
+    (suspects, others), key = sift(docs, findings), unused_name(docs)
+    found = unbroadcast(findings.select(F.col("key").alias(key)))
+    return others.union(suspects.withColumn(key, document_key()).join(found, key, "left_anti").drop(key))
+
+
+def sift(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have the ``key`` of a stored finding, and those that certainly have not."""
+    key = unused_name(docs)
+    known = BloomFilter(findings.select(F.col("key").alias(key)), findings.count())
+    keyed = docs.withColumn(key, document_key())
+    return known.candidates(keyed).drop(key), known.strangers(keyed).drop(key)
+
+
 def with_measures(docs: DataFrame, measure: Callable[[pa.Array], Mapping[str, np.ndarray]], schema: str) -> DataFrame:
     """Add the columns in ``schema``, which ``measure`` computes from blocks of whole texts of bounded size."""
     fields = StructType.fromDDL(schema)
