@@ -4,6 +4,8 @@ A benchmark window is a set of shingles, and a document that contains the window
 shingles ordered by how rare the corpus finds them, the prefix that such a document must share is therefore the
 first one alone. Only that is joined to the corpus. Its offset in the window says where the window would start,
 the window's length says whether it fits there, and what passes both bounds is compared word for word.
+
+However large the benchmark, the corpus's words meet a broadcast table or a Bloom filter before any shuffle.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -12,15 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.functions.expressions import bind
-from quotesieve.llm.corpus import attach, keyed_texts, unbroadcast, whole_text
+from quotesieve.llm.corpus import attach_few, keyed_texts, sift, unbroadcast, whole_text
 from quotesieve.llm.spans import covered_count, merged_spans, spans_or_none
+from quotesieve.operators.bloom import BloomFilter
 from quotesieve.session import staged
 
 # All of ASCII but letters and digits. Java looks single characters up in a table, but tries ranges one by one.
 SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]"
 
-# A table of this many rows of three numbers is broadcast; a longer one is joined through a shuffle.
-BROADCAST_ROWS = 2_000_000
+# This many prefixes, of three numbers each, are broadcast. Of more, the rarer ones are joined through a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def find_contamination(
@@ -39,18 +42,17 @@ def find_contamination(
     """
     if min(window, shingle) < 1:
         raise ValueError("windows and shingles have at least one word")
-    texts = keyed_texts(docs)
-    windows = staged(_item_windows(benchmark, window))
-    candidates = staged(_candidates(texts, windows, shingle, broadcast_rows))
-    hits = staged(_verified(texts, candidates, windows))
+    windows, item_sets = _item_windows(benchmark, window)
+    candidates = staged(_candidates(keyed_texts(docs), windows, shingle, broadcast_rows))
+    hits = staged(_verified(keyed_texts(sift(docs, candidates)[0]), candidates, windows))
 
-    named = hits.select("key", "phrase").distinct().join(windows, "phrase")
-    items = named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    findings = staged(merged_spans(hits, "hit_spans").join(items, "key"))
+    named = hits.select("key", "item_set").distinct().join(item_sets, "item_set")
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    findings = staged(merged_spans(hits, "hit_spans").join(named.groupBy("key").agg(item_ids), "key"))
 
-    counted = docs.withColumn("n_words", F.size(_split(whole_text())).cast("long"))
-    return attach(counted, findings).withColumns(
+    return attach_few(docs, findings).withColumns(
         {
+            "n_words": F.size(_split(whole_text())).cast("long"),
             "hit_spans": spans_or_none("hit_spans"),
             "item_ids": F.coalesce("item_ids", F.array()),
             "n_hit": covered_count(spans_or_none("hit_spans")),
@@ -85,38 +87,51 @@ def _runs(words: Column, width: int) -> Column:
     return bind(words, slide)
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """``item_id, phrase``, the phrase being a window's words joined by spaces."""
+def _item_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Each distinct window as ``phrase, item_set``, its words joined by spaces, and each set's ``item_ids``.
+
+    The windows of a template that many items share all have one set, so a hit stays one row.
+    """
     runs = benchmark.select("item_id", F.explode(_runs(_words(), window)).alias("words"))
-    return runs.select("item_id", F.array_join("words", " ").alias("phrase")).distinct()
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    listed = runs.groupBy(F.array_join("words", " ").alias("phrase")).agg(item_ids)
+    named = staged(listed.withColumn("item_set", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
+    return named.select("phrase", "item_set"), staged(named.select("item_set", "item_ids").distinct())
 
 
 def _candidates(texts: DataFrame, windows: DataFrame, shingle: int, broadcast_rows: int) -> DataFrame:
     """``key, places``: the spans of a document that hold some window's rarest shingle at the right offset."""
     words = _folded_words("phrase")
-    phrases = windows.select("phrase").distinct().withColumn("length", F.size(words))
-    runs = phrases.select("*", F.posexplode(_runs(words, shingle)).alias("offset", "words"))
-    shingles = staged(runs.select("phrase", "length", "offset", F.xxhash64("words").alias("shingle")))
-    n_shingles, widths = shingles.agg(F.count("*"), F.collect_set(F.least("length", F.lit(shingle)))).first()
-
-    def joinable(side: DataFrame) -> DataFrame:
-        return F.broadcast(side) if n_shingles <= broadcast_rows else staged(side)
+    runs = windows.select("phrase", F.size(words).alias("length"), F.posexplode(_runs(words, shingle)))
+    shingles = staged(runs.selectExpr("phrase", "length", "pos as offset", "xxhash64(col) as shingle"))
+    all_widths = F.collect_set(F.least("length", F.lit(shingle)))
+    n_distinct, widths = shingles.agg(F.approx_count_distinct("shingle"), all_widths).first()
 
     in_corpus = _corpus_shingles(texts, sorted(widths) or [shingle])
-    wanted = joinable(shingles.select("shingle").distinct())
-    frequencies = staged(in_corpus.join(wanted, "shingle", "left_semi").groupBy("shingle").count())
+    frequencies = BloomFilter(shingles.select("shingle"), n_distinct).candidates(in_corpus).groupBy("shingle").count()
 
     # A window whose rarest shingle the corpus lacks cannot occur at all.
     by_rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset", "length")
     rarest = shingles.join(frequencies, "shingle", "left").groupBy("phrase").agg(F.min(by_rarity).alias("prefix"))
-    prefixes = rarest.select("prefix.*").where("count > 0").drop("count").distinct()
+    prefixes = staged(rarest.select("prefix.*").where("count > 0").distinct())
 
     start = F.col("position") - F.col("offset")
     end = start + F.col("length")
-    fitting = in_corpus.join(joinable(prefixes), "shingle").where((start >= 0) & (end <= F.col("n_words")))
+    fitting = _with_prefixes(in_corpus, prefixes, broadcast_rows).where((start >= 0) & (end <= F.col("n_words")))
     return fitting.groupBy("key").agg(F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("places"))
 
 
+def _with_prefixes(in_corpus: DataFrame, prefixes: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Join on ``shingle``. The prefixes that the corpus holds most often would be hot keys, and are broadcast."""
+    n_prefixes = prefixes.count()
+    if n_prefixes <= broadcast_rows:
+        return in_corpus.join(F.broadcast(prefixes), "shingle")
+    common = staged(prefixes.orderBy(F.desc("count")).limit(broadcast_rows))
+    likely = staged(BloomFilter(prefixes.select("shingle"), n_prefixes).candidates(in_corpus))
+    rare = unbroadcast(staged(prefixes.subtract(common)))
+    return likely.join(F.broadcast(common), "shingle").union(likely.join(rare, "shingle"))
+
+
 def _corpus_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     """``key, n_words, position, shingle`` for every word and width. Words hash in turn as their array does."""
     words = F.col("words")
@@ -130,7 +145,7 @@ def _corpus_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> DataFrame:
-    """``key, start, end, phrase`` for the candidate spans whose words are exactly a window's."""
+    """``key, start, end, item_set`` for the candidate spans whose words are exactly a window's."""
 
     def quote(words: Column) -> Column:
         def with_phrase(place: Column) -> Column:
@@ -140,4 +155,4 @@ def _verified(texts: DataFrame, candidates: DataFrame, windows: DataFrame) -> Da
         return F.transform("places", with_phrase)
 
     quoted = texts.join(unbroadcast(candidates), "key").select("key", F.inline(bind(_words(), quote)))
-    return quoted.join(windows, "phrase", "left_semi")
+    return quoted.join(windows, "phrase").drop("phrase")

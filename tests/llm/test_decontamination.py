@@ -19,7 +19,7 @@ def words_in(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
 
-@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS, 5, 0])
 def test_hits_equal_brute_force(spark, broadcast_rows):
     chance = random.Random(3)
 
@@ -55,3 +55,12 @@ def test_hits_equal_brute_force(spark, broadcast_rows):
 def test_an_empty_benchmark_leaves_all_clean(spark):
     result = find_contamination(documents(spark, [(1, "some words")]), frame(spark, ITEMS, []))
     assert tuples_of(result, "n_words", "n_hit", "item_ids", "contaminated") == [(2, 0, [], False)]
+
+
+def test_a_template_that_a_thousand_items_share_names_them_all(spark):
+    template = prose("template", 30)
+    items = [(n, f"{template} {prose(n, 10)}") for n in range(1000)] + [(1000, prose("own", 10))]
+    rows = [(1, template), (2, f"{prose(7, 10)} and {prose('own', 10)}"), (3, prose("clean", 50))]
+    result = find_contamination(documents(spark, rows), frame(spark, ITEMS, items))
+    expected = [(1, 30, list(range(1000))), (2, 20, [7, 1000]), (3, 0, [])]
+    assert tuples_of(result, "doc_id", "n_hit", "item_ids") == expected
