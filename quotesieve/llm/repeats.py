@@ -2,11 +2,18 @@
 
 There is about one hash per word, and a Spark row for each would outweigh the corpus many times. So a task
 hashes a block of documents, settles the repeats within it, and sends each distinct hash on once, packed into one
-row per counting task at twelve bytes a hash. A passage that a third of all documents share thus costs its counting
-task one entry per block. The places of repeated hashes then return to their block, whose index names the documents.
+row per counting *cell* at twelve bytes a hash. The places of repeated hashes then return to their block, whose index
+names the documents. A task streams its cells in Spark's sort order and holds one at a time.
+
+A large corpus has too many cells for a block to address. Its hashes then pass through a butterfly network: each
+level settles one digit of the cell's number, and a cell on the way treats what it received as a block of its own.
+Every cell thus hears from a bounded number of senders, and of a passage that all documents share once from each.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import count, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,113 +21,187 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotesieve.llm.corpus import KEY_TYPE, corpus_size, task_count
 from quotesieve.llm.spans import SPANS_TYPE
-from quotesieve.llm.words import BYTES_PER_WORD, bounds_of, find_repeats, from_binary, sums, text_blocks, to_binary
-from quotesieve.session import staged
-
-HASHES_PER_TASK = 2_000_000
-
-# A row with ``keys`` is a block's index, and its ``places`` are the repeats within the block.
-_MESSAGE = f"share int, block bigint, hashes binary, places binary, keys array<{KEY_TYPE}>, bounds binary"
+from quotesieve.llm.words import (
+    BASES,
+    BLOCK_BYTES,
+    BYTES_PER_WORD,
+    bounds_of,
+    find_repeats,
+    from_binary,
+    owners,
+    sums,
+    text_blocks,
+    to_binary,
+)
+
+# A message is due at its ``cell`` in a certain ``step``. One with ``bounds`` is a sender's note to itself: its
+# ``places`` are the repeats that it settled, and the rest says whose each place is. For a block those are the ``keys``
+# and ``sizes`` of its texts, and for a cell its own ``senders`` and the ``origins`` of the places there.
+MESSAGE = (
+    "cell bigint, step int, sender bigint, hashes binary, routes binary, places binary, bounds binary, "
+    f"keys array<{KEY_TYPE}>, sizes binary, senders binary, origins binary"
+)
 
 
 class Hashed(NamedTuple):
-    """A sequence of 64-bit ``hashes`` per text.
+    """A sequence of 64-bit ``hashes`` per text, and any measure of the texts as ``sizes``.
 
-    ``routes`` choose the counting task and must be equal for equal things. If they are a second hash, a false
-    repeat needs both to collide, and its odds stay near 2^-43 per hash however large the corpus grows.
+    ``routes`` choose the counting cell and must be equal for equal things. If they are a second hash, a false
+    repeat needs both to collide, and its odds stay near 2^-43 per hash and level however large the corpus grows.
     """
 
     hashes: np.ndarray
     routes: np.ndarray
     bounds: np.ndarray
+    sizes: np.ndarray
+
+
+class Limits(NamedTuple):
+    """How the counting is cut up, which affects only its cost. One level serves 100 GB of text, and two 800 TB."""
+
+    block_bytes: int = BLOCK_BYTES
+    hashes_per_cell: int = 2_000_000
+    cells_per_task: int = 4
+    fan_out: int = 8192
+
+
+class Network(NamedTuple):
+    """``n_levels`` steps take the hashes to their cells, and as many bring the answers back to the blocks."""
+
+    fan_out: int
+    n_levels: int
+    schema: pa.Schema
+
+    def from_block(self, block: int, keys: pa.Array, hashed: Hashed) -> list[pa.RecordBatch]:
+        """The first messages of a block, which enters the network at a cell chosen by its number."""
+        entry = (block * BASES[0] % 2**64 >> 32) % self.fan_out**self.n_levels
+        note = {"keys": pa.ListArray.from_arrays([0, len(keys)], keys), "bounds": [hashed.bounds.tobytes()]}
+        note["sizes"] = [hashed.sizes.astype(np.int64).tobytes()]
+        return self._sent(block, entry, 0, hashed.hashes, (hashed.routes >> 32).astype(np.uint32), note)
+
+    def handle(self, step: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Answer or pass on the messages that are due in a step, which come sorted by cell and sender."""
+        for _, parts in groupby(_runs_of_one_cell(batches), lambda part: part["cell"][0]):
+            due = []
+            for part in parts:
+                is_due = pc.equal(part["step"], step)
+                due.append(part.filter(is_due))
+                yield part.filter(pc.invert(is_due))
+            if any(map(len, due)):
+                received = pa.concat_batches(due)
+                due.clear()
+                is_on_the_way = step < self.n_levels - 1
+                yield from self._relayed(step, received) if is_on_the_way else [self._answers(step, received)]
+
+    def _sent(
+        self, sender: int, cell: int, step: int, hashes: np.ndarray, routes: np.ndarray, note: dict
+    ) -> list[pa.RecordBatch]:
+        repeated, distinct = find_repeats(hashes)
+        stride = self.fan_out**step
+        digits = (routes[distinct] // stride % self.fan_out).astype(np.int64)
+        places = (np.sort(digits << 32 | distinct) & 0xFFFFFFFF).astype(np.uint32)
+        sizes = np.bincount(digits)
+        used = np.flatnonzero(sizes)
+        bounds = bounds_of(sizes[used])
+        packed = {
+            "cell": cell + (used - cell // stride % self.fan_out) * stride,
+            "sender": np.full(len(used), sender),
+            "hashes": to_binary(hashes[places], bounds),
+            "places": to_binary(places, bounds),
+        }
+        if step < self.n_levels - 1:
+            packed["routes"] = to_binary(routes[places], bounds)
+        own = {"cell": [sender], "places": [np.flatnonzero(repeated).astype(np.uint32).tobytes()]}
+        return [self._batch(step, packed), self._batch(2 * self.n_levels - 1 - step, own | note)]
+
+    def _relayed(self, step: int, received: pa.RecordBatch) -> list[pa.RecordBatch]:
+        hashes, bounds = from_binary(received["hashes"], np.uint64)
+        # This order depends on the hashes alone, so a retried task numbers its places as before.
+        order = np.lexsort([hashes, owners(bounds)])
+        routes, origins = (from_binary(received[name], np.uint32)[0][order] for name in ("routes", "places"))
+        whose = {"bounds": bounds, "senders": received["sender"].to_numpy(), "origins": origins}
+        cell, note = received["cell"][0].as_py(), {name: [values.tobytes()] for name, values in whose.items()}
+        return self._sent(cell, cell, step + 1, hashes[order], routes, note)
+
+    def _answers(self, step: int, received: pa.RecordBatch) -> pa.RecordBatch:
+        """Tell each sender which of its places hold a repeated hash, having counted them or been told in turn."""
+        places, bounds = from_binary(received["places"], np.uint32)
+        if step == self.n_levels - 1:
+            senders, (repeated, _) = received["sender"], find_repeats(from_binary(received["hashes"], np.uint64)[0])
+        else:
+            senders, bounds = (_noted(received, name, np.int64) for name in ("senders", "bounds"))
+            repeated, places = np.bincount(places, minlength=bounds[-1]) > 0, _noted(received, "origins", np.uint32)
+        counts = sums(repeated, bounds)
+        answers = {"cell": senders, "places": to_binary(places[repeated], bounds_of(counts))}
+        return self._batch(step + 1, answers).filter(counts > 0)
+
+    def _batch(self, step: int, columns: dict) -> pa.RecordBatch:
+        n_rows = len(columns["cell"])
+        absent = {field.name: pa.nulls(n_rows, field.type) for field in self.schema}
+        return pa.record_batch(absent | columns | {"step": np.full(n_rows, step, np.int32)}, self.schema)
 
 
 def repeated_spans(
-    texts: DataFrame, hash_texts: Callable[[pa.Array], Hashed], reach: int, hashes_per_word: float = 1.0
+    texts: DataFrame,
+    hash_texts: Callable[[pa.Array], Hashed],
+    reach: int,
+    hashes_per_word: float = 1.0,
+    limits: Limits = Limits(),
 ) -> DataFrame:
-    """``key, spans`` for the rows of ``key, text`` that have a hash which stands anywhere else too.
+    """``key, size, n_hashes, spans`` for each row of ``key, text``. Stage the result before using it twice.
 
-    A text's hash number ``i`` covers the positions ``[i, i + reach)``; the spans are the maximal covered runs.
+    A text's hash number ``i`` covers the positions ``[i, i + reach)``. The spans are the maximal runs covered by
+    hashes that stand anywhere else too.
     """
-    n_hashes = corpus_size(texts)[1] / BYTES_PER_WORD * hashes_per_word
-    n_shares = task_count(texts.sparkSession, n_hashes, HASHES_PER_TASK)
-    schema = to_arrow_schema(StructType.fromDDL(_MESSAGE))
+    n_needed = corpus_size(texts)[1] / BYTES_PER_WORD * hashes_per_word / limits.hashes_per_cell
+    n_tasks = task_count(texts.sparkSession, n_needed, limits.cells_per_task)
+    n_cells = n_tasks * max(math.ceil(n_needed / n_tasks), 1)
+    n_levels = next(n for n in count(1) if limits.fan_out**n >= n_cells)
+    network = Network(math.ceil(n_cells ** (1 / n_levels)), n_levels, to_arrow_schema(StructType.fromDDL(MESSAGE)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[rows] for batch in batches for rows in text_blocks(batch["text"]))
+        blocks = (batch[rows] for batch in batches for rows in text_blocks(batch["text"], limits.block_bytes))
         for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
-            yield from _messages(number, block["key"], hash_texts(block["text"]), n_shares, schema)
+            yield from network.from_block(number, block["key"], hash_texts(block["text"]))
 
     def locate(messages: pa.Table) -> pa.Table:
-        return _spans_by_document(messages, reach)
+        return _spans_by_document(pa.concat_batches(messages.to_batches()), reach)
 
     # Sorted input gives a retried task the same blocks, so its messages fit those that were already delivered.
-    sent = texts.sortWithinPartitions("key.text_hash", "key").mapInArrow(send, _MESSAGE)
-    answers = sent.repartitionById(n_shares, "share").mapInArrow(_answers, _MESSAGE)
-    found = answers.groupBy("block").applyInArrow(locate, f"key {KEY_TYPE}, spans {SPANS_TYPE}")
-    return staged(found.dropDuplicates(["key"]))
-
-
-def _messages(block: int, keys: pa.Array, hashed: Hashed, n_shares: int, schema: pa.Schema) -> list[pa.RecordBatch]:
-    repeated, distinct = find_repeats(hashed.hashes)
-    shares = ((hashed.routes[distinct] >> 32) % n_shares).astype(np.int64)
-    places = (np.sort(shares << 32 | distinct) & 0xFFFFFFFF).astype(np.uint32)
-    sizes = np.bincount(shares)
-    used = np.flatnonzero(sizes)
-    bounds = bounds_of(sizes[used])
-    packed = {
-        "share": used,
-        "block": np.full(len(used), block),
-        "hashes": to_binary(hashed.hashes[places], bounds),
-        "places": to_binary(places, bounds),
-    }
-    index = {
-        "share": [((block >> 32) + block) % n_shares],
-        "block": [block],
-        "places": [np.flatnonzero(repeated).astype(np.uint32).tobytes()],
-        "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
-        "bounds": [hashed.bounds.tobytes()],
-    }
-    return [_message_batch(packed, schema), _message_batch(index, schema)]
-
-
-def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count one share of the hashes, and tell each block which of its places hold a repeated one."""
-    received = []
-    for batch in batches:
-        is_index = pc.is_valid(batch["keys"])
-        yield batch.filter(is_index)
-        received.append(batch.filter(pc.invert(is_index)))
-    if not sum(map(len, received)):
-        return
-    packed = pa.concat_batches(received)
-    received.clear()
-    places, bounds = from_binary(packed["places"], np.uint32)
-    repeated, _ = find_repeats(from_binary(packed["hashes"], np.uint64)[0])
-    counts = sums(repeated, bounds)
-    answers = {"block": packed["block"], "places": to_binary(places[repeated], bounds_of(counts))}
-    yield _message_batch(answers, packed.schema).filter(counts > 0)
-
-
-def _spans_by_document(messages: pa.Table, reach: int) -> pa.Table:
-    index = messages.filter(pc.is_valid(messages["keys"]))
-    keys, bounds = index["keys"][0].values, np.frombuffer(index["bounds"][0].as_py(), np.int64)
-    places = np.unique(from_binary(messages["places"].combine_chunks(), np.uint32)[0]).astype(np.int64)
+    messages = texts.sortWithinPartitions("key.text_hash", "key").mapInArrow(send, MESSAGE)
+    task = F.expr(f"int((cell + shiftright(cell, 32)) % {n_tasks})")
+    for step in range(2 * n_levels - 1):
+        delivered = messages.repartitionById(n_tasks, task).sortWithinPartitions("cell", "sender")
+        messages = delivered.mapInArrow(partial(network.handle, step), MESSAGE)
+    described = f"key {KEY_TYPE}, size bigint, n_hashes bigint, spans {SPANS_TYPE}"
+    return messages.groupBy("cell").applyInArrow(locate, described)
+
+
+def _runs_of_one_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        changes = np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *changes.tolist(), len(batch)]))
+
+
+def _noted(messages: pa.RecordBatch, name: str, dtype: type) -> np.ndarray:
+    return from_binary(messages[name].drop_null(), dtype)[0]
+
+
+def _spans_by_document(messages: pa.RecordBatch, reach: int) -> pa.Table:
+    keys, bounds = messages["keys"].drop_null()[0].values, _noted(messages, "bounds", np.int64)
+    places = np.unique(from_binary(messages["places"], np.uint32)[0]).astype(np.int64)
     documents = np.searchsorted(bounds, places, side="right") - 1
     positions = (places - bounds[documents]).astype(np.int32)
 
     breaks = np.ones(len(places) + 1, bool)
     breaks[1:-1] = (np.diff(documents) > 0) | (np.diff(positions) > reach)
     spans = pa.StructArray.from_arrays([positions[breaks[:-1]], positions[breaks[1:]] + reach], ["start", "end"])
-    affected, n_spans = np.unique(documents[breaks[:-1]], return_counts=True)
-    return pa.table({"key": keys.take(affected), "spans": pa.ListArray.from_arrays(bounds_of(n_spans), spans)})
-
-
-def _message_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
-    absent = {field.name: pa.nulls(len(columns["block"]), field.type) for field in schema}
-    return pa.record_batch(absent | columns, schema)
+    listed = pa.ListArray.from_arrays(bounds_of(np.bincount(documents[breaks[:-1]], minlength=len(keys))), spans)
+    sizes = _noted(messages, "sizes", np.int64)
+    return pa.table({"key": keys, "size": sizes, "n_hashes": np.diff(bounds), "spans": listed})

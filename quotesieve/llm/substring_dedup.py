@@ -4,13 +4,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.llm.corpus import attach, keyed_texts, whole_text
-from quotesieve.llm.repeats import Hashed, repeated_spans
+from quotesieve.llm.corpus import attach_few, keyed_texts, whole_text
+from quotesieve.llm.repeats import Hashed, Limits, repeated_spans
 from quotesieve.llm.spans import covered_count, outside_spans, spans_or_none
 from quotesieve.llm.words import BASES, rolling_hashes, split_words, window_starts
+from quotesieve.session import staged
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 35, limits: Limits = Limits()) -> DataFrame:
     """Add ``removed_spans`` (maximal, of words), ``n_words``, ``n_removed`` and ``kept_text``.
 
     Every window of ``window`` consecutive words gets a Rabin-Karp hash, and the hashes are counted over the whole
@@ -28,12 +29,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         words = split_words(texts)
         values, (starts, bounds) = words.hashes(), window_starts(words, window)
         hashes, routes = (rolling_hashes(values, starts, window, base) for base in BASES)
-        return Hashed(hashes, routes, bounds)
+        return Hashed(hashes, routes, bounds, words.counts())
 
-    found = repeated_spans(keyed_texts(docs), hash_windows, reach=window).withColumnRenamed("spans", "removed_spans")
+    affected = repeated_spans(keyed_texts(docs), hash_windows, reach=window, limits=limits).where("size(spans) > 0")
+    found = staged(affected.selectExpr("key", "spans as removed_spans").dropDuplicates(["key"]))
     spans = F.col("removed_spans")
     remainder = F.array_join(outside_spans(F.regexp_extract_all("text", F.lit(r"\s*\S+\s*"), 0), spans), "")
-    return attach(docs, found).withColumns(
+    return attach_few(docs, found).withColumns(
         {
             "removed_spans": spans_or_none("removed_spans"),
             "n_words": F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long"),

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from quotesieve.llm.line_dedup import remove_repeated_lines
+from quotesieve.llm.repeats import Limits
 from quotesieve.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support.tables import rows_of, tuples_of
@@ -52,7 +53,8 @@ def test_line_dedup_equals_brute_force(spark):
         assert (row["key"], row["_key"], row["a.b"]) == ("mine", "mine", None)
 
 
-def test_substring_dedup_equals_brute_force(spark):
+@pytest.mark.parametrize("limits", [Limits(), Limits(block_bytes=500, hashes_per_cell=20_000, fan_out=3)])
+def test_substring_dedup_equals_brute_force(spark, limits):
     chance, passage = random.Random(2), prose("passage", 9)
     rows = [(n, " ".join(chance.choices("abcA", k=chance.randrange(30)))) for n in range(150)]
     rows += [(200 + n, f"  {prose(n, 7)}\t{passage}\n\n{prose(-n - 0.5, 3)} ") for n in range(80)]
@@ -64,7 +66,7 @@ def test_substring_dedup_equals_brute_force(spark):
 
     counts = Counter(window for _, text in rows for window in windows(text))
     docs = with_clashing_columns(documents(spark, rows), "kept_text", "removed_spans", "n_words")
-    result = rows_of(remove_repeated_passages(docs, window=6))
+    result = rows_of(remove_repeated_passages(docs, window=6, limits=limits))
     assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(rows)
     for row in result:
         words = words_of(row["text"])
