@@ -5,8 +5,9 @@ The index is that of Li, Yu and Koudas, "LES3: Learning-based Exact Set Similari
 1. Documents with too many shingles of their own to have any partner are set aside, and equal sets become one.
 2. Similar sets are put into groups by a min-hash. A bad grouping costs time but never a link.
 3. The matrix holds each group's union of shingles. A set looks up its rarest shingles there, so many that a group
-   which has none of them cannot overlap it enough.
-4. Only the remaining groups are visited, and their members are compared only if the whole union overlaps enough.
+   which has none of them cannot overlap it enough. The number that a group has bounds the overlap with its members.
+4. Only the blocks whose sizes let that bound reach the threshold are visited, and their members are compared only if
+   the block's whole union overlaps enough.
 
 A crowd of near copies is cut into blocks of bounded size. Those that are similar to its most typical member are
 linked to that and form one group, inside which nothing more needs comparing.
@@ -22,7 +23,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotesieve.llm.corpus import KEY_TYPE, attach, document_key, keyed_texts, unused_name
+from quotesieve.llm.corpus import (
+    KEY_TYPE,
+    attach,
+    document_key,
+    keyed_texts,
+    sift,
+    task_count,
+    unbroadcast,
+    unused_name,
+)
 from quotesieve.llm.repeats import Hashed, repeated_spans
 from quotesieve.llm.shingle_sets import Block, ShingleSet, shingle_sets
 from quotesieve.llm.spans import covered_count
@@ -33,8 +43,12 @@ from quotesieve.session import staged
 SETS_PER_BLOCK = 256
 _SHINGLES_PER_BLOCK = 500_000
 _LINKS_PER_BATCH = 10_000
+_TURNS_PER_TASK = 32
 
-_PROFILE = f"key {KEY_TYPE}, size bigint, fingerprint binary, signature bigint, oddness double, shingles array<bigint>"
+_PROFILE = (
+    f"key {KEY_TYPE}, size bigint, n_rows bigint, fingerprint binary, signature bigint, oddness double, "
+    "shingles array<bigint>"
+)
 
 
 def near_duplicate_components(
@@ -50,22 +64,23 @@ def near_duplicate_components(
     documents, and repeated rows get the same result. A null id comes last, so ``component_id`` is null only if the
     whole component has no id. Other columns pass through unless a result replaces them; no rows in, no rows out.
     """
-    return attach(docs, _components(keyed_texts(docs), shingle, percent, sets_per_block))
+    return attach(docs, _components(docs, shingle, percent, sets_per_block).drop("n_rows"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Keep the first document of each component, with its columns as they are; of a repeated row, one copy."""
-    firsts = _components(keyed_texts(docs), shingle, percent, SETS_PER_BLOCK).where("is_first")
-    key = unused_name(docs)
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(firsts.select(F.col("key").alias(key)), key).drop(key)
+    surplus = staged(_components(docs, shingle, percent, SETS_PER_BLOCK).where("not is_first or n_rows > 1"))
+    (suspects, others), key = sift(docs, surplus), unused_name(docs)
+    later = unbroadcast(surplus.where("not is_first").select(F.col("key").alias(key)))
+    distinct = suspects.withColumn(key, document_key()).dropDuplicates([key])
+    return others.union(distinct.join(later, key, "left_anti").drop(key))
 
 
-def _components(texts: DataFrame, width: int, percent: int, sets_per_block: int) -> DataFrame:
+def _components(docs: DataFrame, width: int, percent: int, sets_per_block: int) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles have at least one word, and the similarity lies in (0, 100]")
-    profiles = staged(_profiles(texts, width, percent))
-    hopeful = profiles.where("fingerprint is not null")
+    counted = staged(_counted(keyed_texts(docs), width, percent))
+    hopeful = staged(_profiles(docs, counted.where("is_hopeful"), width))
     # The ids are fixed by being written, so it does not matter that a retried task may number its rows anew.
     distinct = hopeful.drop("key").dropDuplicates(["fingerprint"]).withColumn("set_id", F.monotonically_increasing_id())
     sets = staged(_grouped(staged(distinct), percent, sets_per_block))
@@ -75,20 +90,21 @@ def _components(texts: DataFrame, width: int, percent: int, sets_per_block: int)
     roots = component_roots(to_anchors.union(in_blocks), "set_id", "other").withColumnRenamed("node", "set_id")
 
     rooted = sets.join(roots, "set_id", "left").select("fingerprint", F.coalesce("root", "set_id").alias("root"))
-    members = staged(hopeful.select("key", "size", "fingerprint").join(rooted, "fingerprint").drop("fingerprint"))
+    described = ["key", "size", "n_rows"]
+    members = staged(hopeful.join(rooted, "fingerprint").select(*described, "root").distinct())
     firsts = staged(members.groupBy("root").agg(F.min("key").alias("first")))
-    alone = profiles.where("fingerprint is null").select("key", "size", F.col("key").alias("first"))
-    everyone = members.join(firsts, "root").select("key", "size", "first").union(alone).distinct()
-    return everyone.selectExpr("key", "size as n_shingles", "first.doc_id as component_id", "key = first as is_first")
+    alone = counted.where("not is_hopeful").select(*described, F.col("key").alias("first"))
+    everyone = members.join(firsts, "root").select(*described, "first").union(alone)
+    component = ["first.doc_id as component_id", "key = first as is_first"]
+    return everyone.selectExpr("key", "n_rows", "size as n_shingles", *component)
 
 
-def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each document's set size and, if it may have a partner, its set with a 128-bit ``fingerprint``.
+def _counted(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per distinct document its ``size``, its ``n_rows``, and whether it ``is_hopeful`` of having a partner.
 
     A partner lacks at most ``100 - percent`` percent of a set. Counting the shingles in a slice of the hash range
     twice that wide therefore exposes nearly every document that has none, and can never condemn one that has.
-    The ``signature`` is the smallest shingle that is not the document's alone, so that its own edits do not part it
-    from its copies, and ``oddness`` is the share of shingles known to be its alone.
+    ``n_own`` shingles are known to be the document's alone, and that at ``first_shared`` is the smallest that is not.
     """
     share = min(1.0, max(2 * (100 - percent), 10) / 100)
     cutoff = min(int(share * 2**64), 2**64 - 1) - 2**63
@@ -97,36 +113,35 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
         shingles, bounds = shingle_sets(block, width)
         counted = shingles <= cutoff
         hashes = shingles[counted].view(np.uint64)
-        return Hashed(hashes, hashes << 16, bounds_of(sums(counted, bounds)))
+        return Hashed(hashes, hashes << 16, bounds_of(sums(counted, bounds)), np.diff(bounds))
+
+    n_own = (F.col("n_hashes") - covered_count("spans")).alias("n_own")
+    first_shared = F.coalesce(F.get("spans", 0)["start"], F.lit(0)).alias("first_shared")
+    found = repeated_spans(texts, counted_shingles, reach=1, hashes_per_word=share)
+    distinct = found.select("key", "size", n_own, first_shared).groupBy("key", "size", "n_own", "first_shared")
+    is_hopeful = (F.col("size") > 0) & _reaches(F.col("size") - F.col("n_own"), "size", percent)
+    return distinct.agg(F.count("*").alias("n_rows")).withColumn("is_hopeful", is_hopeful)
+
+
+def _profiles(docs: DataFrame, hopeful: DataFrame, width: int) -> DataFrame:
+    """The sets of the hopeful documents, each with a 128-bit ``fingerprint``. No other text is shuffled.
+
+    The ``signature`` is the smallest shingle that is not the document's alone, so that its own edits do not part it
+    from its copies, and ``oddness`` is the share of shingles known to be its alone.
+    """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_blocks(batch["text"]):
-                yield _profile_block(batch[rows], width, percent, cutoff)
+        for block in (batch[rows] for batch in batches for rows in text_blocks(batch["text"])):
+            shingles, bounds = shingle_sets(block["text"], width)
+            computed = {
+                "fingerprint": pa.array(map(xxhash.xxh3_128_digest, np.split(shingles, bounds[1:-1])), pa.binary()),
+                "signature": shingles[bounds[:-1] + block["first_shared"].to_numpy()],
+                "oddness": block["n_own"].to_numpy() / np.diff(bounds),
+                "shingles": pa.ListArray.from_arrays(bounds, shingles),
+            }
+            yield pa.record_batch({name: block[name] for name in ("key", "size", "n_rows")} | computed)
 
-    shared = repeated_spans(texts, counted_shingles, reach=1, hashes_per_word=share).select(
-        "key", covered_count("spans").alias("n_shared"), F.col("spans")[0]["start"].alias("first_shared")
-    )
-    return texts.join(shared, "key", "left").fillna(0).mapInArrow(profile, _PROFILE)
-
-
-def _profile_block(block: pa.RecordBatch, width: int, percent: int, cutoff: int) -> pa.RecordBatch:
-    shingles, bounds = shingle_sets(block["text"], width)
-    sizes = np.diff(bounds)
-    n_own = sums(shingles <= cutoff, bounds) - block["n_shared"].to_numpy()
-    hopeful = (sizes > 0) & (100 * (sizes - n_own) >= percent * sizes)
-    sets = np.split(shingles, bounds[1:-1])
-    fingerprints = [xxhash.xxh3_128_digest(own) if wanted else None for own, wanted in zip(sets, hopeful)]
-    return pa.record_batch(
-        {
-            "key": block["key"],
-            "size": sizes,
-            "fingerprint": pa.array(fingerprints, pa.binary()),
-            "signature": np.append(shingles, 0)[bounds[:-1] + block["first_shared"].to_numpy()],
-            "oddness": n_own / np.maximum(sizes, 1),
-            "shingles": pa.ListArray.from_arrays(bounds_of(sizes * hopeful), shingles[np.repeat(hopeful, sizes)]),
-        }
-    )
+    return keyed_texts(sift(docs, hopeful)[0]).join(unbroadcast(hopeful), "key").mapInArrow(profile, _PROFILE)
 
 
 def _grouped(sets: DataFrame, percent: int, sets_per_block: int) -> DataFrame:
@@ -172,15 +187,18 @@ def _visits(sets: DataFrame, percent: int) -> DataFrame:
     by_rarity = Window.partitionBy("set_id").orderBy(F.desc("n_holders"), "shingle")
     probed = shared.withColumn("place", F.row_number().over(by_rarity)).where(_reaches(F.col("place"), "size", percent))
     home = F.struct("crowd", "group").alias("home")
-    probes = probed.groupBy("shingle", "block", home).agg(F.collect_list("set_id").alias("askers"))
+    probes = probed.groupBy("shingle", "block", home).agg(F.sort_array(F.collect_list("set_id")).alias("askers"))
     hits = probes.join(matrix, "shingle").where("home < host")
-    askers = F.array_distinct(F.flatten(F.collect_set(F.sort_array("askers")))).alias("askers")
-    asked = hits.groupBy("block", "host.group").agg(askers).select("group", F.explode("askers").alias("set_id"))
+    # Near copies ask for the same shingles, so equal lists of askers are counted before they are taken apart.
+    asked = hits.groupBy("host.group", "askers").count().select("group", "count", F.explode("askers").alias("set_id"))
+    counted = asked.groupBy("set_id", "group").agg(F.sum("count").alias("n_hits"))
 
     blocks = sets.groupBy("group", "block").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    sized = asked.join(sets.select("set_id", "size"), "set_id").join(blocks, "group")
-    fitting = _reaches(F.col("size"), "smallest", percent) & _reaches(F.col("largest"), "size", percent)
-    return sized.where(fitting).select("set_id", "block")
+    sized = counted.join(sets.select("set_id", "size"), "set_id").join(blocks, "group")
+    # A member shares at most the hits and the unprobed shingles, and does best if it has nothing else.
+    overlap = F.least(F.col("n_hits") + F.expr(f"({percent} * size - 1) div 100"), "largest")
+    bounded = sized.withColumn("least_union", F.col("size") + F.greatest("smallest", overlap) - overlap)
+    return bounded.where(_reaches(overlap, "least_union", percent)).select("set_id", "block")
 
 
 def _reaches(part: Column, whole: str, percent: int) -> Column:
@@ -190,7 +208,7 @@ def _reaches(part: Column, whole: str, percent: int) -> Column:
 def _verified_links(sets: DataFrame, visits: DataFrame, percent: int, sets_per_block: int) -> DataFrame:
     """``set_id, other``: enough true links to connect all that any link within or into a block connects.
 
-    A block with many visitors receives them in several turns, which go to different tasks.
+    A block with many visitors receives them in several turns. Tasks get runs of turns with equally many sets.
     """
     turns = staged(visits.groupBy("block").agg(F.ceil(F.count("*") / sets_per_block).alias("n_turns")))
     hosts = sets.join(turns, "block", "left").where("n_turns is not null or (crowd > 1 and not connected)")
@@ -208,7 +226,8 @@ def _verified_links(sets: DataFrame, visits: DataFrame, percent: int, sets_per_b
         while some := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.record_batch(list(map(pa.array, zip(*some))), ["set_id", "other"])
 
-    meetings = members.union(visitors).repartition("block", "turn")
+    n_tasks = task_count(sets.sparkSession, sets.count() + visits.count(), _TURNS_PER_TASK * sets_per_block)
+    meetings = members.union(visitors).repartitionByRange(n_tasks, "block", "turn")
     members_first = meetings.sortWithinPartitions("block", "turn", "visits", "set_id")
     return members_first.mapInArrow(link, "set_id bigint, other bigint")
 
