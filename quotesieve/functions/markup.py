@@ -33,7 +33,7 @@ _TABLE_PARTS = "/?(?:t[dhr]|table|tbody|thead|tfoot|a|caption)|colgroup|col"
 
 # In these elements a ``<`` is text. A match ends after each one, which is how the next knows that it is still inside.
 _PLAIN = f"(?:textarea|title){_NAME_END}"
-_PLAIN_TEXT = rf"(?:<{_PLAIN}{_ATTRIBUTES}>|\G(?<=<))([^<]*+)(?:</{_PLAIN}[^>]*>?|(<)|\z)"
+_PLAIN_TEXT = rf"([^<]*+)(?:</{_PLAIN}[^>]*>?|(<)|\z)"
 
 _ANCHOR_TAG = rf"</?a{_NAME_END}{_ATTRIBUTES}>"
 _TABLE_TAG = rf"</?table{_ATTRIBUTES}>"
@@ -153,17 +153,24 @@ def _stretches(html: Column, with_spans: bool = False) -> Column:
 
 def _sound_outline(outline: Column) -> Column:
     """Repairing goes tag by tag, so it is spared the many pages that show no sign of needing it."""
-    is_doubtful = outline.rlike(f"(?i)<(?:/{_DOUBTFUL_END}|{_DOUBTFUL_TABLE}|{_DOUBTFUL_ANCHOR})")
-    return F.when(is_doubtful, bind(F.regexp_extract_all(outline, F.lit(_PIECE), 1), repaired)).otherwise(outline)
+    is_sound = _never_after_bracket(outline, f"(?i:/{_DOUBTFUL_END}|{_DOUBTFUL_TABLE}|{_DOUBTFUL_ANCHOR})")
+    return F.when(is_sound, outline).otherwise(bind(F.regexp_extract_all(outline, F.lit(_PIECE), 1), repaired))
 
 
 def _outline(html: Column, with_spans: bool) -> Column:
+    stray = "(?![A-Za-z/!?])"
+    strict = F.when(_never_after_bracket(html, stray), html).otherwise(F.regexp_replace(html, f"<{stray}", "&lt;"))
     with_attributes = "table|a|t[dh]" if with_spans else "table|a"
     kept_tag = rf"(<(?:{with_attributes}){_NAME_END}{_ATTRIBUTES}|<(?:{_TABLE_PARTS}){_NAME_END}){_ATTRIBUTES}(>)"
-    without_strays = F.regexp_replace(html, "<(?![A-Za-z/!?])", "&lt;")
+    changed = rf"{kept_tag}|<{_PLAIN}{_ATTRIBUTES}>{_PLAIN_TEXT}|<(?:{_ANY_MARKUP})|\z"
+    pattern = rf"(?is)\G(?:(?<=<){_PLAIN_TEXT}|((?:[^<]+|</?t[dhr]>)*+)(?:{changed}))"
     # A ``<`` of plain text is doubled, which no other can be by now, and then becomes an entity.
-    pattern = f"(?is)(?:(?=<)|\\G)(?:{kept_tag}|{_PLAIN_TEXT}|<(?:{_ANY_MARKUP}))"
-    return F.replace(F.regexp_replace(without_strays, pattern, "$1$2$3$4$4"), F.lit("<<"), F.lit("&lt;"))
+    return F.replace(F.regexp_replace(strict, pattern, "$1$2$2$3$4$5$6$7$7"), F.lit("<<"), F.lit("&lt;"))
+
+
+def _never_after_bracket(text: Column, pattern: str) -> Column:
+    """True if the pattern, which fits no plain cell tags, follows no ``<``. This is much faster than a search."""
+    return text.rlike(rf"\A(?:[^<]+|(?:</td>)?<td|<(?!{pattern}))*+\z")
 
 
 def _encoded_attribute(element: Column, name: str) -> Column:

@@ -82,9 +82,13 @@ def _top_dated_row(table_class: str) -> Column:
     def is_dated(cells: Column) -> Column:
         return F.when(F.size(cells) >= MIN_CELLS, bind(markup.cell_text(F.get(cells, 0)), looks_like_date))
 
+    def unless_found(found: Column, row: Column) -> Column:
+        cells = markup.cells(row, with_headers=False)
+        return F.coalesce(found, bind(cells, lambda cut: F.when(is_dated(cut), cut)))
+
+    # Rows below the first dated one are not cut into cells.
     rows = F.flatten(F.transform(page_tables(table_class), markup.rows))
-    dated = F.filter(F.transform(rows, lambda row: markup.cells(row, with_headers=False)), is_dated)
-    return F.transform(F.get(dated, 0), markup.cell_text)
+    return F.transform(F.aggregate(rows, F.lit(None).cast("array<string>"), unless_found), markup.cell_text)
 
 
 def _with_fallback(rows: DataFrame) -> DataFrame:
