@@ -22,7 +22,6 @@ from quotesieve.llm.corpus import KEY_TYPE, document_key, task_count
 from quotesieve.llm.encoding import ID_TYPE
 from quotesieve.llm.fragments import PAIR_TYPE, Fragment, chunks_of, closed, compose, fragments_of, paired, unpaired
 from quotesieve.llm.words import bounds_of, from_binary, sums, text_blocks, to_binary
-from quotesieve.session import staged
 
 CHUNK_BYTES = 32 << 10
 
@@ -32,7 +31,7 @@ _FRAGMENT = "faithful boolean, a_ids binary, b_ids binary, sizes binary"
 _ALIGNMENT = f"{_FRAGMENT}, links binary"
 _CHUNKED_BYTES_PER_TASK = 32 << 20
 # Aligning takes some fifty times the room of the text.
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 512 << 10
 
 Columns = dict[str, pa.Array | np.ndarray]
 

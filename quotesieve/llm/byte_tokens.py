@@ -19,7 +19,7 @@ from quotesieve.llm.words import bounds_of, from_binary, to_binary
 # The place between a visible character and a space. Characters with the lead bytes C2 and E1 to E3 may be white space.
 WORD_END = re.compile(rb"(?= )(?:(?<=[!-~])|(?<=[\xc3-\xdf][\x80-\xbf])|(?<=[\xe0\xe4-\xef][\x80-\xbf]{2}))")
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 16 << 20
 # A byte-level vocabulary writes these bytes as the same code points, and the others as those from 256 on.
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Appended to a SentencePiece model, this protocol-buffer field sets ``normalizer_spec.add_dummy_prefix`` to false.
