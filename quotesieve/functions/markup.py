@@ -169,7 +169,7 @@ def _outline(html: Column, with_spans: bool) -> Column:
 
 
 def _never_after_bracket(text: Column, pattern: str) -> Column:
-    """True if the pattern, which fits no plain cell tags, follows no ``<``. This is much faster than a search."""
+    """True if the pattern, which fits no plain cell tags, follows no ``<``. It runs faster than a search."""
     return text.rlike(rf"\A(?:[^<]+|(?:</td>)?<td|<(?!{pattern}))*+\z")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotesieve.columns import TREASURY_HEADERS
+from quotesieve.operators.archive import likely_to_count
 from quotesieve.operators.relational import spread
 from quotesieve.operators.treasury import decode_treasury_files
 from quotesieve.sources.encoded_csv import read_csv_file, read_csv_folder
@@ -15,6 +16,13 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "crawl_pages"))
 
 
+def read_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages for a job that uses only each one's best fetch. Of a large archive, the others go at the scan."""
+    pages = read_table(spark, data_dir, "crawl_pages")
+    shared_out = spread(pages)
+    return likely_to_count(pages) if shared_out is pages else shared_out
+
+
 def read_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of published reports, shared out among all cores."""
     return spread(read_table(spark, data_dir, "report_rows"))

@@ -1,6 +1,7 @@
 """Reading listings with an early stop, pruning an archive, and the Bloom filter behind both."""
 
 import re
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from quotesieve.operators import archive
 from quotesieve.operators.bloom import BloomFilter
 from quotesieve.operators.listing_pages import listed_securities
-from quotesieve.plans import archives
+from quotesieve.plans import archives, extraction, snapshots
+from quotesieve.plans.inputs import read_current_pages
 from tests.support import awkward, plain_crawl
 from tests.support.builders import codes, flow_cells, flow_html, flow_page, listing_html, listing_page, page
-from tests.support.sessions import plan_text
+from tests.support.sessions import plan_text, settings
 from tests.support.tables import assert_same_rows, frame, rows_of, save_tables, tuples_of
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -48,12 +50,16 @@ def test_a_filter_loses_no_key_and_lets_few_others_through(spark):
 
 def test_superseded_and_late_bodies_are_neither_parsed_nor_shuffled(spark, tmp_path):
     pages = one_of_each_fate()
-    stored = spark.read.parquet(f"{save_tables(tmp_path, crawl_pages=[row for row, _ in pages])}/crawl_pages.parquet")
+    # With a file per core the archive counts as large, and is not shared out first.
+    one_file = f"{save_tables(tmp_path, crawl_pages=[row for row, _ in pages])}/crawl_pages.parquet"
+    copies = (shutil.copy(one_file, f"{tmp_path}/{n}.parquet") for n in range(spark.sparkContext.defaultParallelism))
+    stored = spark.read.parquet(*copies)
     is_kept = F.col("page_id").isin([row["page_id"] for row, fate in pages if fate == "kept"])
     guarded = F.when(is_kept, F.col("html")).otherwise(F.raise_error("this body should not be read"))
-    read = archive.read_until_end(stored.withColumn("html", guarded))
+    read = archive.read_until_end(stored.withColumn("html", guarded), n_waves=2)
     statuses = ["full", "no_table", "short", "past_end", "past_end", "past_end"]
     assert tuples_of(read, "page_no", "page_status") == list(enumerate(statuses, 1))
+    assert tuples_of(archive.read_until_end(stored), "page_no", "page_status") == list(enumerate(statuses, 1))
     assert not re.search(r"(Exchange|Sort)\nInput .*html#", plan_text(archive.read_until_end(stored)))
 
 
@@ -64,6 +70,15 @@ def test_the_number_of_waves_changes_no_listing(spark, n_waves):
     assert_same_rows(listed.drop("page_id"), plain_crawl.listing_table({"crawl_pages": pages}))
 
 
+@pytest.mark.parametrize("job", [extraction.investor_flows, extraction.pagination_cutoff, snapshots.market_snapshot])
+def test_jobs_give_the_same_rows_when_a_large_archive_is_thinned_at_the_scan(spark, tmp_path, job):
+    tables = awkward.tables()
+    data_dir = save_tables(tmp_path, **tables)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert read_current_pages(spark, data_dir).count() < 0.7 * len(tables["crawl_pages"])
+        assert_same_rows(job(spark, data_dir), getattr(plain_crawl, job.__name__)(tables))
+
+
 def test_every_fate_by_hand(spark):
     pages = one_of_each_fate()
     judged = archive.page_fates(frame(spark, "crawl_pages", [row for row, _ in pages] * 2))
