@@ -20,7 +20,17 @@ from pyspark.sql.types import StructType
 from quotesieve.llm.byte_tokens import shared_tokenizers
 from quotesieve.llm.corpus import KEY_TYPE, document_key, task_count
 from quotesieve.llm.encoding import ID_TYPE
-from quotesieve.llm.fragments import PAIR_TYPE, Fragment, chunks_of, closed, compose, fragments_of, paired, unpaired
+from quotesieve.llm.fragments import (
+    PAIR_TYPE,
+    Fragment,
+    chunks_of,
+    closed,
+    compose,
+    fragments_of,
+    paired,
+    unpacked_links,
+    unpaired,
+)
 from quotesieve.llm.words import bounds_of, from_binary, sums, text_blocks, to_binary
 
 CHUNK_BYTES = 32 << 10
@@ -58,8 +68,8 @@ def align_tokens(
 
     Both tokenizers, byte-level or SentencePiece files, encode a space and the text. The offsets at which tokens of
     both end cut them into groups. ``sizes`` has each group's numbers of A and B tokens, and ``links`` the ids of the
-    two that end together; all four arrays are binary, of 32-bit integers. ``chunk_bytes`` and ``fan_in`` affect only
-    the cost.
+    two that end together; all four arrays are binary, of 32-bit integers, and the last is compressed.
+    ``chunk_bytes`` and ``fan_in`` affect only the cost.
 
     A text that is null or empty has no tokens. Nor has one that either side's tokens do not spell, which is not
     ``faithful``. Very long texts are aligned whole. Every row gives one row, also if it is repeated or its id is null
@@ -92,7 +102,7 @@ def align_tokens(
         per_row = whole.withColumn("n_rows", F.explode(F.sequence(F.lit(1), "n_rows")))
         aligned = aligned.unionByName(per_row.drop("place", "n_rows"))
 
-    lengths = {"n_a": ("a_ids", 4), "n_b": ("b_ids", 4), "n_groups": ("sizes", 8), "n_links": ("links", 8)}
+    lengths = {"n_a": ("a_ids", 4), "n_b": ("b_ids", 4), "n_groups": ("sizes", 8), "n_links": ("sizes", 8)}
     counts = [F.expr(f"length({column}) div {width} as {name}") for name, (column, width) in lengths.items()]
     return aligned.select("key.doc_id", *aligned.drop("key").columns, *counts)
 
@@ -106,8 +116,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.empty(0, PAIR_TYPE), np.empty(0, np.int64)
-        for batch in batches:
-            found = pc.value_counts(from_binary(batch["links"], PAIR_TYPE)[0])
+        for links in (batch["links"][rows] for batch in batches for rows in text_blocks(batch["links"])):
+            found = pc.value_counts(unpacked_links(links)[0])
             pairs, places = np.unique(np.concatenate([pairs, found.field("values")]), return_inverse=True)
             counts = np.bincount(places, np.concatenate([counts, found.field("counts")])).astype(np.int64)
         yield pa.record_batch([*unpaired(pairs).astype(np.int64), counts], ["a_id", "b_id", "n_links"])
@@ -129,7 +139,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     shared = aligned.sparkSession.sparkContext.broadcast((paired(table["a_id"], table["b_id"]), lookups))
 
     def score(rows: pa.RecordBatch) -> Columns:
-        (links, bounds), (pairs, of_pair) = from_binary(rows["links"], PAIR_TYPE), shared.value
+        (links, bounds), (pairs, of_pair) = unpacked_links(rows["links"]), shared.value
         places = pc.index_in(links, pa.array(pairs)).fill_null(len(pairs)).to_numpy()
         n_best, count_sum = (sums(of_pair[name][places], bounds) for name in ("is_best", "n_links"))
         return {"n_best": n_best, "count_sum": count_sum}

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from quotesieve.llm.byte_tokens import WORD_END, ByteTokenizer
 from quotesieve.llm.encoding import ID_TYPE
@@ -90,13 +91,21 @@ def fragments_of(chunks: pa.RecordBatch, tokenizers: Sequence[ByteTokenizer]) ->
 def closed(fragments: dict[str, pa.Array]) -> dict[str, pa.Array]:
     """Turn fragments of whole texts into alignments: the prefix is a group, and the suffix is empty and goes.
 
-    The last tokens of a group are the only ones that end together, so they are its one entry in ``links``.
+    The last tokens of a group are the only ones that end together, so they are its one entry in ``links``. Those
+    are kept until the whole corpus is counted, and are therefore compressed; see :func:`unpacked_links`.
     """
     runs, run_bounds = from_binary(fragments["sizes"], PAIR_TYPE)
     groups, bounds = np.delete(runs, run_bounds[1:] - 1), run_bounds - np.arange(len(run_bounds))
     sides = (from_binary(fragments[name], ID_TYPE)[0] for name in ("a_ids", "b_ids"))
     last_ids = [ids[bounds_of(sizes)[1:] - 1] for ids, sizes in zip(sides, unpaired(groups))]
-    return fragments | {"sizes": to_binary(groups, bounds), "links": to_binary(paired(*last_ids), bounds)}
+    links = map(zstandard.ZstdCompressor(level=1).compress, np.split(paired(*last_ids), bounds[1:-1]))
+    return fragments | {"sizes": to_binary(groups, bounds), "links": pa.array(links, pa.binary())}
+
+
+def unpacked_links(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The flat pairs of ids in some alignments' ``links``, and the bounds of each one's."""
+    plain = map(zstandard.ZstdDecompressor().decompress, links.to_pylist())
+    return from_binary(pa.array(plain, pa.binary()), PAIR_TYPE)
 
 
 def paired(a_values: np.ndarray, b_values: np.ndarray) -> np.ndarray:
