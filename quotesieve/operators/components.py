@@ -4,10 +4,9 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 passes grows with the logarithm of a chain's length, and the number of links never grows.
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.operators.skew import with_group_totals
 from quotesieve.session import staged
 
 
@@ -16,29 +15,28 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     ends = f"{one_end}, {other_end}"
     links = _settled(edges.selectExpr(f"greatest({ends}) as high", f"least({ends}) as low").where("high != low"))
     while True:
-        degrees = _degrees(links)
-        if degrees.is_star_forest:
+        around = _neighbourhoods(_both_ways(links))
+        # Only stars are left once no node has both a smaller and another neighbour.
+        if around.where("degree > 1 and smallest < node").count() == 0:
             return links.selectExpr("high as node", "low as root")
-        links = _settled(_small_star(_large_star(links, degrees.highest), degrees.highest))
+        links = _settled(_small_star(_settled(_large_star(links, around))))
 
 
-def _large_star(links: DataFrame, most_links: int) -> DataFrame:
+def _large_star(links: DataFrame, around: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
-    around = with_group_totals(_both_ways(links), ["node"], {"smallest": (F.min, "neighbour")}, most_links)
-    return around.where("neighbour > node").selectExpr("neighbour as high", "least(node, smallest) as low")
+    return links.join(around, F.col("low") == F.col("node")).selectExpr("high", "least(low, smallest) as low")
 
 
-def _small_star(links: DataFrame, most_links: int) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    below = with_group_totals(links, ["high"], {"smallest": (F.min, "low")}, most_links)
-    return below.selectExpr("if(low = smallest, high, low) as high", "smallest as low")
+    downwards = links.selectExpr("high as node", "low as neighbour")
+    below = downwards.join(_neighbourhoods(downwards), "node")
+    return below.selectExpr("if(neighbour = smallest, node, neighbour) as high", "smallest as low")
 
 
-def _degrees(links: DataFrame) -> Row:
-    """The ``highest`` degree, and ``is_star_forest``: whether no node has both a smaller and another neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
-    is_star_forest = "count_if(degree > 1 and smallest < node) = 0 as is_star_forest"
-    return nodes.selectExpr("max(degree) as highest", is_star_forest).first()
+def _neighbourhoods(arcs: DataFrame) -> DataFrame:
+    """A hub is aggregated before the shuffle, and as a table of its own this side leaves a join free to split it."""
+    return staged(arcs.groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest")))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
