@@ -37,6 +37,7 @@ from quotesieve.llm.repeats import Hashed, repeated_spans
 from quotesieve.llm.shingle_sets import Block, ShingleSet, shingle_sets
 from quotesieve.llm.spans import covered_count
 from quotesieve.llm.words import bounds_of, sums, text_blocks
+from quotesieve.operators.bloom import BloomFilter
 from quotesieve.operators.components import component_roots
 from quotesieve.session import staged
 
@@ -180,7 +181,8 @@ def _visits(sets: DataFrame, percent: int) -> DataFrame:
     spread_out = (F.min("group") != F.max("group")).alias("in_several_groups")
     columns = held.groupBy("shingle").agg(F.count("*").alias("n_holders"), spread_out)
     # A shingle of one group alone leads nowhere, so the matrix need not store it.
-    shared = staged(held.join(staged(columns.where("in_several_groups").select("shingle", "n_holders")), "shingle"))
+    leading = staged(columns.where("in_several_groups").select("shingle", "n_holders"))
+    shared = staged(BloomFilter(leading.select("shingle"), leading.count()).candidates(held).join(leading, "shingle"))
     matrix = staged(shared.select("shingle", F.struct("crowd", "group").alias("host")).distinct())
 
     # A group that lacks all of a set's probed shingles shares at most the others, which are one too few.
