@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.functions.expressions import bind
-from quotesieve.llm.corpus import attach, keyed_texts
+from quotesieve.llm.corpus import attach_few, keyed_texts
 from quotesieve.llm.spans import covered_count, merged_spans, outside_spans, spans_or_none
 from quotesieve.session import staged
 
@@ -32,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     repeated = staged(counted.where("n_occurrences > 1").select("lines", "first"))
     later = windows.join(repeated, "lines").where(place != F.col("first"))
 
-    marked = attach(docs, staged(merged_spans(later, "removed_spans")))
+    marked = attach_few(docs, staged(merged_spans(later, "removed_spans")))
     lines, spans = F.split("text", "\n"), F.col("removed_spans")
     remainder = F.array_join(outside_spans(lines, spans), "\n")
     return marked.withColumns(
