@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.llm.corpus import agreed_labels, attach, keyed_texts, with_measures
+from quotesieve.llm.corpus import agreed_labels, attach, keyed_texts, with_measures, without
 from quotesieve.llm.isolation_forest import IsolationForest, grow_forest
 from quotesieve.llm.words import Words, find_repeats, owners, rolling_hashes, split_words, sums, window_starts
 from quotesieve.session import staged
@@ -39,6 +39,8 @@ _RATIOS = (
     ("n_dup_lines", "n_lines"),
 )
 
+TRAINING_ROWS = 20_000
+
 _REPEAT_WINDOW = 3
 _SCORE_STEPS = 1000
 
@@ -61,7 +63,7 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, rules: BaseRules = BaseRules(), training_rows: int = 20_000
+    docs: DataFrame, labels: DataFrame, rules: BaseRules = BaseRules(), training_rows: int = TRAINING_ROWS
 ) -> DataFrame:
     """Add the rule statistics, ``base_failed``, ``anomaly_score`` and ``kept``.
 
@@ -73,6 +75,17 @@ def judge_quality(
     a label applies to every row with its id. Unless both good and bad examples remain, the base rules alone decide.
     Equal texts get equal verdicts. Other columns pass through unless a result replaces them; no rows in, no rows out.
     """
+    return attach(docs, _verdicts(docs, labels, rules, training_rows))
+
+
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, rules: BaseRules = BaseRules(), training_rows: int = TRAINING_ROWS
+) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with their columns as they are."""
+    return without(docs, staged(_verdicts(docs, labels, rules, training_rows).where("not kept").select("key")))
+
+
+def _verdicts(docs: DataFrame, labels: DataFrame, rules: BaseRules, training_rows: int) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = with_rule_statistics(keyed_texts(docs)).drop("text")
     measured = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
@@ -87,7 +100,7 @@ def judge_quality(
         return pa.array(forest.scores(ratios.flatten().to_numpy().reshape(-1, len(_RATIOS))))
 
     threshold = calibrate(labelled.select("label", anomaly_score("ratios").alias("score")))
-    scored = attach(docs, statistics.withColumn("anomaly_score", anomaly_score(_ratios())))
+    scored = statistics.withColumn("anomaly_score", anomaly_score(_ratios()))
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < threshold))
 
 
