@@ -102,8 +102,9 @@ def _item_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFra
 def _candidates(texts: DataFrame, windows: DataFrame, shingle: int, broadcast_rows: int) -> DataFrame:
     """``key, places``: the spans of a document that hold some window's rarest shingle at the right offset."""
     words = _folded_words("phrase")
-    runs = windows.select("phrase", F.size(words).alias("length"), F.posexplode(_runs(words, shingle)))
-    shingles = staged(runs.selectExpr("phrase", "length", "pos as offset", "xxhash64(col) as shingle"))
+    numbered = windows.withColumn("window_no", F.monotonically_increasing_id())
+    runs = numbered.select("window_no", F.size(words).alias("length"), F.posexplode(_runs(words, shingle)))
+    shingles = staged(runs.selectExpr("window_no", "length", "pos as offset", "xxhash64(col) as shingle"))
     all_widths = F.collect_set(F.least("length", F.lit(shingle)))
     n_distinct, widths = shingles.agg(F.approx_count_distinct("shingle"), all_widths).first()
 
@@ -112,7 +113,7 @@ def _candidates(texts: DataFrame, windows: DataFrame, shingle: int, broadcast_ro
 
     # A window whose rarest shingle the corpus lacks cannot occur at all.
     by_rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset", "length")
-    rarest = shingles.join(frequencies, "shingle", "left").groupBy("phrase").agg(F.min(by_rarity).alias("prefix"))
+    rarest = shingles.join(frequencies, "shingle", "left").groupBy("window_no").agg(F.min(by_rarity).alias("prefix"))
     prefixes = staged(rarest.select("prefix.*").where("count > 0").distinct())
 
     start = F.col("position") - F.col("offset")
