@@ -13,27 +13,29 @@ from quotesieve.llm.encoding import tokenizer_file
 from quotesieve.llm.jaccard_join import drop_near_duplicates
 from quotesieve.llm.line_dedup import remove_repeated_lines
 from quotesieve.llm.packing import pack_documents
-from quotesieve.llm.quality import judge_quality
+from quotesieve.llm.quality import BaseRules, drop_low_quality
 from quotesieve.session import staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules or the isolation forest reject, which includes null and empty texts.
 
-    Copies and repeated rows all share one verdict, and a null id is no reason to go.
+    Very long texts are judged whole, by ratios, so length is no reason to go; nor is a null id. Copies and repeated
+    rows all share one verdict.
     """
-    judged = judge_quality(_boxed(docs), read_corpus_table(spark, sf_dir, "labels"))
-    return judged.where("kept").select("row.*")
+    return drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out later occurrences of three-line windows, and drop the documents that this leaves without a word.
+    """Cut out later occurrences of three-line windows, and drop the documents that this leaves too short.
 
-    A shortened document gets its new ``n_chars``. Any other stays as it is, even if it is null, empty or a
-    repeated row. The smallest id is the first occurrence, and a null id the last.
+    Such a remnant, typically the edited lines of a near copy, has fewer words than the quality rules ask for. Any other
+    shortened document gets its new ``n_chars``. An untouched one stays as it is, even if it is null, empty, very long
+    or a repeated row. The smallest id is the first occurrence, and a null id the last.
     """
     shortened = F.col("n_removed") > 0
-    left = remove_repeated_lines(_boxed(docs), window=3).where(~shortened | F.col("kept_text").rlike(r"\S"))
+    long_enough = F.regexp_count("kept_text", F.lit(r"\S+")) >= BaseRules().min_words
+    left = remove_repeated_lines(_boxed(docs), window=3).where(~shortened | long_enough)
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
@@ -50,13 +52,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds ten consecutive words of a benchmark item. Null and empty texts stay."""
+    """Drop every row whose text holds ten consecutive words of a benchmark item, however long the text.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     checked = find_contamination(_boxed(docs), read_corpus_table(spark, sf_dir, "benchmark"), window=10)
     return checked.where("not contaminated").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, in pieces placed in sequences of 1,024. A null or empty text is the end id alone."""
+    """Every row's token ids, in pieces placed in sequences of 1,024.
+
+    A null or empty text is the end id alone, a very long one is many pieces, and a repeated row is packed each time.
+    """
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
 
 
