@@ -24,6 +24,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     texts += [(100 + n, " | ".join(words_of(prose(100 + n, 60)))) for n in range(6)]
     texts += [(106, None), (107, ""), (108, "too short")]
     texts += [(200, prose(5, 65)), (201, prose("own", 60) + "\n" + prose(6, 36))]
+    texts += [(202, prose(7, 60) + "\n" + prose("an edited last line", 7))]
     texts += [(300, one_line), (301, f"{one_line} more"), (302, prose("twice", 70)), (302, prose("twice", 70))]
     texts += [(400, f"{prose('leak', 70)} {question}")]
     labels = [(n, 1, 0) for n in range(40)] + [(n, 0, 0) for n in (100, 101, 102)]
@@ -32,7 +33,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     docs = with_clashing_columns(frame(spark, SCHEMAS["documents"], rows), "kept", "kept_text", "contaminated")
 
     left, types = [doc_id for doc_id, _ in texts], docs.dtypes
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [range(100, 109), [200], [301, 302], [400]]):
+    for (_, stage), removed in zip(corpus_pipeline.STAGES, [range(100, 109), [200, 202], [301, 302], [400]]):
         docs = staged(stage(spark, docs, data_dir))
         kept = rows_of(docs)
         for doc_id in removed:
@@ -52,5 +53,12 @@ def test_later_stages_keep_null_and_empty_texts(spark, tmp_path, stage):
     assert len(rows_of(stage(spark, docs, save(tmp_path, benchmark=[(1, "a question")])))) == 4
 
 
+def test_the_last_two_stages_treat_repeated_rows_alike(spark, tmp_path):
+    question = prose("question", 12)
+    docs = frame(spark, SCHEMAS["documents"], [(1, "clean"), (2, f"{prose('long', 50_000)} {question}")] * 2)
+    kept = corpus_pipeline.drop_contaminated(spark, docs, data_dir := save(tmp_path, benchmark=[(1, question)]))
+    assert [row["doc_id"] for row in rows_of(corpus_pipeline.pack_sequences(spark, kept, data_dir))] == [1, 1]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, save(tmp_path)).collect() == []
