@@ -12,7 +12,7 @@ import math
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from quotesieve.llm.corpus import task_count, whole_text
 from quotesieve.llm.encoding import ENCODING_BLOCK_BYTES, ID_TYPE, shared_encoder
 from quotesieve.llm.wavelet import WaveletMatrix, build_planes, plane_bytes
-from quotesieve.llm.words import text_blocks, to_binary
+from quotesieve.llm.words import bounds_of, text_blocks, to_binary
 from quotesieve.sources import filesystem
 from quotesieve.sources.task_files import create_file, open_file
 
 _MAGIC = b"QSWM"
 _HEADER = "<4sIQQ"
 _SHARD_SUMMARY = "shard string, n_documents bigint, n_tokens bigint, n_bytes bigint"
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_TASK = 2
 _POSITIONS_PER_CELL = 1 << 20
 
 
@@ -132,12 +132,12 @@ def write_token_store(
     folder: str,
     tokenizer_path: str,
     end_id: int,
-    shard_text_bytes: int = ENCODING_BLOCK_BYTES,
+    shard_text_bytes: int = 8 * ENCODING_BLOCK_BYTES,
     documents_per_task: int = 32_768,
 ) -> TokenStore:
     """Encode every text, append ``end_id``, and write the ids in ascending ``doc_id`` order into a new folder.
 
-    A shard holds whole documents, about ``shard_text_bytes`` of text or one text that is longer. A null or empty
+    A shard holds whole documents, about ``shard_text_bytes`` of text or more if texts are very long. A null or empty
     text is the end id alone. Every row is written, repeated or not: equal ids follow each other in the order of
     their texts' hashes, and null ids come last. Other columns are ignored. No rows give a store without shards.
 
@@ -147,16 +147,22 @@ def write_token_store(
     spark = docs.sparkSession
     target = filesystem.claim_folder(spark, folder)
     encoder = shared_encoder(spark, tokenizer_path)
+    block_bytes = min(shard_text_bytes, ENCODING_BLOCK_BYTES)
+
+    def encoded(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        ids, bounds = encoder().encode(block["text"], end_id)
+        return ids, np.diff(bounds), block["doc_id"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[rows] for batch in batches for rows in text_blocks(batch["text"], shard_text_bytes))
-        for number, block in enumerate(blocks):
+        blocks = (encoded(batch[rows]) for batch in batches for rows in text_blocks(batch["text"], block_bytes))
+        for number, first in enumerate(blocks):
             name = f"shard-{TaskContext.get().partitionId():010d}-{number:010d}.wm"
-            ids, bounds = encoder().encode(block["text"], end_id)
-            content = _shard_bytes(ids, bounds, block["doc_id"])
+            ids, lengths, doc_ids = zip(first, *islice(blocks, shard_text_bytes // block_bytes - 1))
+            ids, doc_ids = np.concatenate(ids), pa.concat_arrays(doc_ids)
+            content = _shard_bytes(ids, bounds_of(np.concatenate(lengths)), doc_ids)
             with create_file(f"{target}/{name}") as file:
                 file.write(content)
-            summary = {"shard": name, "n_documents": len(block), "n_tokens": len(ids), "n_bytes": len(content)}
+            summary = {"shard": name, "n_documents": len(doc_ids), "n_tokens": len(ids), "n_bytes": len(content)}
             yield pa.RecordBatch.from_pylist([summary])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
