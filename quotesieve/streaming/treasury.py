@@ -5,10 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotesieve.columns import TREASURY_HEADERS
 from quotesieve.operators.treasury import decode_treasury_files, treasury_lines
 from quotesieve.session import materialized
 from quotesieve.sources import encoded_csv, filesystem
 from quotesieve.sources.keyed_table import KeyedTable
+from quotesieve.sources.split_csv import SPLIT_BYTES
 from quotesieve.sources.tables import read_table
 from quotesieve.streaming.job import StreamingJob
 
@@ -24,12 +26,12 @@ class TreasuryIngest(StreamingJob):
 
     A code has the lines of the newest run whose file holds it, and of a run's files the last by name. The runs are
     read from ``data_dir`` with every batch. Stray and unreadable files, and those of unknown runs, change nothing
-    and are logged in ``set_aside``.
+    and are logged in ``set_aside``. A file of more than ``split_bytes`` is never held whole, but shared among tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str, split_bytes: int = SPLIT_BYTES) -> None:
         super().__init__(spark, folder)
-        self._data_dir = data_dir
+        self._data_dir, self._split_bytes = data_dir, split_bytes
         self.table = KeyedTable(spark, f"{folder}/holdings", _HOLDING, ["code"], _of_newest_files)
         problems = "run_id bigint, file_name string, problem string"
         self.set_aside = KeyedTable(spark, f"{folder}/set_aside", problems, ["file_name"])
@@ -45,17 +47,28 @@ class TreasuryIngest(StreamingJob):
         return [reader.options(recursiveFileLookup=True, **options).load(inbox)]
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return encoded_csv.with_run_in_path(files).withColumnRenamed("content", "file_bytes")
+        is_small = F.col("length") <= self._split_bytes
+        delivered = files.where(is_small).unionByName(files.where(~is_small).drop("content"), allowMissingColumns=True)
+        return encoded_csv.with_run_in_path(delivered).withColumnRenamed("content", "file_bytes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         runs = read_table(self.spark, self._data_dir, "crawl_runs").select("run_id", "started_at")
-        decoded = materialized(decode_treasury_files(batch).join(runs, "run_id", "left"))
+        decoded = materialized(self._decoded(batch).join(runs, "run_id", "left"))
         unknown = F.when(F.expr("line_no = 0 and started_at is null"), "unknown_run")
         judged = decoded.withColumn("problem", F.coalesce("problem", unknown))
         self.set_aside.update(encoded_csv.unreadable_files(judged), batch_id)
         lines = treasury_lines(decoded.where("line_no > 0 and started_at is not null and code is not null"))
         self.table.update(lines, batch_id)
 
+    def _decoded(self, files: DataFrame) -> DataFrame:
+        is_split = F.isnull("problem") & (F.col("length") > self._split_bytes)
+        whole = decode_treasury_files(files.where(~is_split))
+        large = files.where(is_split).select("file_name", "length")
+        if large.isEmpty():
+            return whole
+        split = encoded_csv.decode_in_splits(materialized(large), TREASURY_HEADERS, self._split_bytes)
+        return whole.unionByName(split.withColumn("run_id", encoded_csv.run_in_path("file_name")))
+
 
 def _of_newest_files(lines: DataFrame) -> DataFrame:
     dated = lines.withColumn("file", F.struct("started_at", "run_id", "file_name"))

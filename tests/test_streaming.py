@@ -16,6 +16,7 @@ from quotesieve.streaming.treasury import TreasuryIngest
 from tests.support import awkward, plain_crawl
 from tests.support.builders import START, TREASURY_HEADER, codes, listing_html, listing_page, listing_row, run
 from tests.support.crashes import crash_on_commit
+from tests.support.sessions import settings
 from tests.support.tables import arrow_table, assert_same_rows, frame, save_tables, tuples_of
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -128,6 +129,23 @@ def test_treasury_files_update_their_own_codes_whenever_they_land(spark, tmp_pat
     assert tuples_of(job.set_aside.read(), "run_id", "problem") == problems
 
 
+def test_large_treasury_files_are_streamed_in_splits_and_never_loaded_whole(spark, tmp_path):
+    lines = "".join(f'{n},{n},1000,"똠,\r\n""{n}"\r\n' for n in range(1, 201))
+    large = f"{TREASURY_HEADER},비고\r\n{lines}".encode("cp949")
+    # The damage at the end of one file is made up for the test.
+    files = {"run_id=1/large.csv": large, "run_id=3/damaged.csv": large + b"\xff", "run_id=3/dump.bin": large}
+    for name, content in (files | {"run_id=2/small.csv": f"{TREASURY_HEADER}\n1,5,10".encode()}).items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_bytes(content)
+    data_dir = save_tables(tmp_path / "data", crawl_runs=[run(n, hour=n) for n in (1, 2, 3)])
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        job = TreasuryIngest(spark, str(tmp_path / "job"), data_dir, split_bytes=1000)
+        job.start(str(tmp_path / "inbox")).awaitTermination()
+    held = [("000001", 1, 2, 5), *((f"{n:06}", n, 1, n) for n in range(2, 201))]
+    assert tuples_of(job.table.read(), "code", "line_no", "run_id", "treasury_shares") == held
+    assert tuples_of(job.set_aside.read(), "run_id", "problem") == [(3, "not_csv"), (3, "undecodable")]
+
+
 def test_of_two_treasury_files_of_one_run_the_last_by_name_wins_its_codes(spark, tmp_path):
     (tmp_path / "inbox" / "run_id=1").mkdir(parents=True)
     for name, lines in {"a.csv": "1,1,100\n2,2,100", "b.csv": "1,3,100"}.items():
