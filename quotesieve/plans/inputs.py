@@ -1,10 +1,13 @@
 """Readers for the inputs that need more than a plain scan."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotesieve.columns import TREASURY_HEADERS
-from quotesieve.operators.archive import likely_to_count
+from quotesieve.operators.archive import by_size, likely_to_count, parse_needed_pages
 from quotesieve.operators.relational import spread
+from quotesieve.operators.snapshot import ParsedCrawl
 from quotesieve.operators.treasury import decode_treasury_files
 from quotesieve.sources.encoded_csv import read_csv_file, read_csv_folder
 from quotesieve.sources.split_csv import SPLIT_BYTES
@@ -20,7 +23,15 @@ def read_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages for a job that uses only each one's best fetch. Of a large archive, the others go at the scan."""
     pages = read_table(spark, data_dir, "crawl_pages")
     shared_out = spread(pages)
-    return likely_to_count(pages) if shared_out is pages else shared_out
+    return likely_to_count(pages, pick=by_size) if shared_out is pages else shared_out
+
+
+def read_crawl(spark: SparkSession, data_dir: str, treasury: DataFrame) -> ParsedCrawl:
+    """The pages, parsed for a snapshot with the decoded ``treasury`` files. Of a large archive, just those needed."""
+    pages = read_table(spark, data_dir, "crawl_pages")
+    if (shared_out := spread(pages)) is not pages:
+        return ParsedCrawl(shared_out, treasury)
+    return ParsedCrawl(pages, treasury, parse=partial(parse_needed_pages, pick=by_size))
 
 
 def read_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:

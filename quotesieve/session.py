@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+PAGES_PER_FILTER = "spark.quotesieve.pagesPerFilter"
 ROWS_PER_TASK = "spark.quotesieve.rowsPerTask"
 WORK_DIR = "spark.quotesieve.workDir"
 

@@ -13,6 +13,7 @@ from quotesieve.operators.bloom import BloomFilter
 from quotesieve.operators.listing_pages import listed_securities
 from quotesieve.plans import archives, extraction, snapshots
 from quotesieve.plans.inputs import read_current_pages
+from quotesieve.session import PAGES_PER_FILTER
 from tests.support import awkward, plain_crawl
 from tests.support.builders import codes, flow_cells, flow_html, flow_page, listing_html, listing_page, page
 from tests.support.sessions import plan_text, settings
@@ -71,14 +72,39 @@ def test_the_number_of_waves_changes_no_listing(spark, n_waves):
 
 
 @pytest.mark.parametrize("job", [extraction.investor_flows, extraction.pagination_cutoff, snapshots.market_snapshot])
-def test_jobs_give_the_same_rows_when_a_large_archive_is_thinned_at_the_scan(spark, tmp_path, job):
+@pytest.mark.parametrize("pages_per_filter", ["10000", "0"])
+def test_jobs_give_the_same_rows_when_a_large_archive_is_thinned_at_the_scan(spark, tmp_path, job, pages_per_filter):
     tables = awkward.tables()
     data_dir = save_tables(tmp_path, **tables)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", PAGES_PER_FILTER: pages_per_filter}):
         assert read_current_pages(spark, data_dir).count() < 0.7 * len(tables["crawl_pages"])
         assert_same_rows(job(spark, data_dir), getattr(plain_crawl, job.__name__)(tables))
 
 
+def test_a_snapshot_parses_one_flow_page_of_each_listed_security_and_no_other(spark):
+    pages = one_of_each_fate()
+    stored = frame(spark, "crawl_pages", [row for row, _ in pages])
+    picked = []
+
+    def pick(_, chosen, n_chosen):
+        ids = [page_id for (page_id,) in tuples_of(chosen)]
+        assert len(ids) <= n_chosen
+        picked.extend(ids)
+        return stored.where(F.col("page_id").isin(ids))
+
+    _, flows = archive.parse_needed_pages(stored, n_waves=2, pick=pick)
+    assert sorted(picked) == [row["page_id"] for row, fate in pages if fate == "kept"]
+    assert tuples_of(flows, "code", "flow_missing") == [("000001", False), ("last", True)]
+
+
+def test_a_snapshot_by_address_is_the_same_also_from_an_archive_with_a_folder_per_group(spark, tmp_path):
+    tables = awkward.tables()
+    data_dir = save_tables(tmp_path, treasury_files=tables["treasury_files"])
+    pages = frame(spark, "crawl_pages", tables["crawl_pages"]).repartition(2)
+    pages.write.parquet(f"{data_dir}/crawl_pages.parquet", partitionBy="field_group")
+    assert_same_rows(snapshots.early_stop_snapshot(spark, data_dir), plain_crawl.market_snapshot(tables))
+
+
 def test_every_fate_by_hand(spark):
     pages = one_of_each_fate()
     judged = archive.page_fates(frame(spark, "crawl_pages", [row for row, _ in pages] * 2))
@@ -98,13 +124,14 @@ def test_a_pruned_archive_gives_the_same_snapshot_and_keeps_all_when_pruned_agai
     tables = awkward.tables()
     data_dir, first, second = save_tables(tmp_path / "data", **tables), str(tmp_path / "1"), str(tmp_path / "2")
     before = Path(data_dir, "crawl_pages.parquet").read_bytes()
-    for pages_per_pass in (10_000, 150):
-        fates = dict(tuples_of(archives.crawl_archive_prune(spark, data_dir, first, pages_per_pass), "page_id", "fate"))
+    for pages_per_filter in ("10000", "150"):
+        with settings(spark, {PAGES_PER_FILTER: pages_per_filter}):
+            fates = dict(tuples_of(archives.crawl_archive_prune(spark, data_dir, first), "page_id", "fate"))
+        pruned = rows_of(spark.read.parquet(f"{first}/crawl_pages.parquet"))
+        kept = {row["page_id"]: row for row in tables["crawl_pages"] if fates[row["page_id"]] == "kept"}
+        assert_same_rows(pruned, kept.values())
     assert Path(data_dir, "crawl_pages.parquet").read_bytes() == before
 
-    pruned = rows_of(spark.read.parquet(f"{first}/crawl_pages.parquet"))
-    kept = {row["page_id"]: row for row in tables["crawl_pages"] if fates[row["page_id"]] == "kept"}
-    assert_same_rows(pruned, kept.values())
     for job in (plain_crawl.listing_table, plain_crawl.market_snapshot):
         assert_same_rows(job(tables | {"crawl_pages": pruned}), job(tables))
     assert Counter(tuples_of(archives.crawl_archive_prune(spark, first, second), "fate")) == {("kept",): len(pruned)}
