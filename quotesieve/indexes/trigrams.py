@@ -4,21 +4,25 @@ Each report has a folder of its own, which is replaced as a whole and holds thre
 
     <folder>/report_date=<day>/part=texts/shard=<n>/      what each row shows, in order of rows
     <folder>/report_date=<day>/part=postings/shard=<n>/   the rows of each gram, in order of grams
-    <folder>/report_date=<day>/part=lexicon/shard=<n>/    how many rows each gram has in that shard of postings
+    <folder>/report_date=<day>/part=lexicon/shard=<n>/    which shards of postings have each gram, with how many rows
 
 A search looks its grams up in the lexicon, intersects the postings of the rarest few, and verifies the rows that
 remain against their texts. Each step opens only the shards that the one before has pointed to. A gram's rows are
 listed per *block* of neighbouring ids, so a gram that every row shows makes no long list and no large task.
+
+The lexicon also tells how many rows a keyword may find, out of how many: the empty gram stands for all of a report.
+A keyword that may find too many is tested on every text instead, where that is read.
 """
 
 import math
 from collections.abc import Iterable
-from itertools import islice
+from itertools import accumulate, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotesieve.functions.expressions import constant
+from quotesieve.operators.bloom import CAPACITY, BloomFilter
 from quotesieve.operators.criteria import CELL_BREAK, holds_terms, keyword_terms
 from quotesieve.operators.published import read_cells
 from quotesieve.operators.relational import union_by_name
@@ -33,13 +37,15 @@ KEYWORDS_PER_PASS = 2000
 
 # Further grams of a keyword would cost more to read than they spare in verifying.
 _RAREST_PROBES = 3
+# Beyond this share of the rows, joining candidates to their texts costs more than testing all texts.
+_MOST_CANDIDATES = 1 / 8
 # A row shows about a hundred grams, whose postings take this many times the room of its text.
 _POSTING_SHARDS_PER_TEXT_SHARD = 4
 
 _PARTS = {
     "texts": "row_id bigint, name string, search_text string",
     "postings": "gram string, text_shard int, block bigint, row_ids array<bigint>",
-    "lexicon": "gram string, n_rows bigint, first_row_id bigint, last_row_id bigint",
+    "lexicon": "gram string, postings_shard int, n_rows bigint, first_row_id bigint, last_row_id bigint",
 }
 _SEARCHES = "array<struct<keyword: string, terms: array<string>, probes: array<string>>>"
 
@@ -73,12 +79,14 @@ class TrigramIndex:
             texts = self._write(_as_shards(read_cells(in_order, measures=())), folder, "texts", "row_id")
             by_gram = _postings(texts).repartitionByRange(n_posting_shards, "report_date", "gram", "block")
             postings = self._write(_as_shards(by_gram), folder, "postings", "gram", "block")
-            self._write(_lexicon(postings).hint("rebalance", "report_date", "shard"), folder, "lexicon", "gram")
+            by_report = _lexicon(texts, postings).hint("rebalance", "report_date")
+            self._write(_as_shards(by_report), folder, "lexicon", "gram")
 
     def grams(self) -> DataFrame:
         """Per report and gram, the number of rows that show it and the first and last of them."""
         return (
             self._read("lexicon")
+            .where("gram != ''")
             .groupBy("report_date", "gram")
             .agg(
                 F.sum("n_rows").alias("n_rows"),
@@ -97,13 +105,18 @@ class TrigramIndex:
         described = [_described(keyword) for keyword in keywords]
         searches = constant(described, _SEARCHES)
         may_match = _may_match({probe for search in described for probe in search["probes"]})
-        probes = self._rarest_probes(searches, self._read("lexicon").where(may_match))
+        lexicon = self._read("lexicon")
+        probes = self._rarest_probes(searches, lexicon.where(may_match))
+        scanned = [number for number, search in enumerate(described) if not search["probes"]]
+        scanned += _too_common(probes, lexicon)
+        probes = probes.where(~F.col("search_no").isin(scanned))
         candidates = materialized(_intersected(self._read("postings", only=probes).where(may_match), probes))
 
-        found = self._read("texts", only=candidates).join(candidates.drop("shard"), ["report_date", "row_id"])
-        if unrestricted := [number for number, search in enumerate(described) if not search["probes"]]:
-            every_row = self._read("texts").withColumn("search_no", F.explode(F.lit(unrestricted)))
-            found = found.unionByName(every_row)
+        likely = BloomFilter(candidates.select("row_id"), candidates.count())
+        texts = likely.candidates(self._read("texts", only=candidates))
+        found = texts.join(candidates.drop("shard"), ["report_date", "row_id"])
+        if scanned:
+            found = found.unionByName(self._read("texts").withColumn("search_no", F.explode(F.lit(scanned))))
         verified = found.withColumn("search", F.get(searches, "search_no"))
         verified = verified.where(holds_terms("search_text", "search.terms"))
         in_name = holds_terms(F.lower("name"), "search.terms").alias("in_name")
@@ -116,7 +129,7 @@ class TrigramIndex:
         prefixes = F.array_distinct(F.array(*[F.left("gram", F.lit(n + 1)) for n in range(GRAM_LENGTH)]))
         entries = lexicon.withColumn("probe", F.explode(prefixes))
 
-        places = F.collect_list(F.struct("gram", "shard")).alias("places")
+        places = F.collect_list(F.struct("gram", F.col("postings_shard").alias("shard"), "n_rows")).alias("places")
         per_probe = entries.join(F.broadcast(probes), "probe").groupBy("search_no", "report_date", "n_probes", "probe")
         in_report = Window.partitionBy("search_no", "report_date")
         counted = per_probe.agg(F.sum("n_rows").alias("n_rows"), places)
@@ -159,12 +172,27 @@ def _postings(texts: DataFrame) -> DataFrame:
     return shown.groupBy("report_date", "gram", "text_shard", "block").agg(row_ids)
 
 
-def _lexicon(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("report_date", "shard", "gram").agg(
+def _lexicon(texts: DataFrame, postings: DataFrame) -> DataFrame:
+    entries = postings.groupBy("report_date", F.col("shard").alias("postings_shard"), "gram").agg(
         F.sum(F.size("row_ids")).alias("n_rows"),
         F.min(F.array_min("row_ids")).alias("first_row_id"),
         F.max(F.array_max("row_ids")).alias("last_row_id"),
     )
+    sizes = texts.groupBy("report_date").agg(F.lit("").alias("gram"), F.count("*").alias("n_rows"))
+    return entries.unionByName(sizes, allowMissingColumns=True)
+
+
+def _too_common(probes: DataFrame, lexicon: DataFrame) -> list[int]:
+    """The searches to answer by a scan. The candidates of all others are few enough for one sharp Bloom filter."""
+    n_indexed = lexicon.where("gram = ''").agg(F.sum("n_rows")).first()[0]
+    per_search = probes.where("rarity = 1").groupBy("search_no").agg(F.sum("n_rows"))
+    rarest_first = sorted((n_rows, search_no) for search_no, n_rows in per_search.collect())
+    so_far = accumulate(n_rows for n_rows, _ in rarest_first)
+    return [
+        search_no
+        for (n_rows, search_no), n_candidates in zip(rarest_first, so_far)
+        if n_rows > _MOST_CANDIDATES * n_indexed or n_candidates > CAPACITY
+    ]
 
 
 def _described(keyword: str) -> dict:

@@ -10,7 +10,7 @@ from quotesieve.indexes.trigrams import TrigramIndex
 from quotesieve.session import ROWS_PER_TASK
 from tests.support.builders import day
 from tests.support.crashes import SimulatedCrash
-from tests.support.sessions import settings
+from tests.support.sessions import plan_text, settings
 from tests.support.tables import frame, tuples_of
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -91,7 +91,7 @@ def test_adding_or_replacing_a_report_leaves_the_others_untouched(spark, tmp_pat
 
 
 def test_a_rare_term_opens_few_files(spark, tmp_path):
-    index, opened = TrigramIndex(spark, str(tmp_path)), set()
+    index, opened, looked_up = TrigramIndex(spark, str(tmp_path)), set(), set()
     with settings(spark, {ROWS_PER_TASK: "200"}):
         index.add(report(spark, 0, [f"firm {n * 7919}" + " 똠방전자" * (n == 1234) for n in range(4000)]))
 
@@ -102,6 +102,7 @@ def test_a_rare_term_opens_few_files(spark, tmp_path):
     def recorded(*arguments, **options):
         table = TrigramIndex._read(index, *arguments, **options)
         opened.update(name for name in table.inputFiles() if "lexicon" not in name)
+        looked_up.update(name for name in table.inputFiles() if "lexicon" in name)
         return table
 
     with patch.object(index, "_read", recorded):
@@ -109,3 +110,12 @@ def test_a_rare_term_opens_few_files(spark, tmp_path):
         assert len(opened) <= 4 and len([path for path in files_in(tmp_path) if "lexicon" not in str(path)]) > 80
         opened.clear()
         assert tuples_of(index.search(["firm unheard"])) == [] and not opened
+    assert len(looked_up) == 1
+
+
+def test_a_common_term_is_tested_where_the_texts_are_read(spark, tmp_path):
+    index = TrigramIndex(spark, str(tmp_path))
+    index.add(report(spark, 0, [f"{'firm' if n % 2 else 'fund'} {n}" for n in range(100)]))
+    found = index.search(["firm"])
+    assert tuples_of(found, "row_id") == [(n,) for n in range(1, 100, 2)]
+    assert "Exchange" not in plan_text(found) and "Join" in plan_text(index.search(["firm 77"]))
