@@ -15,9 +15,9 @@ WORK_DIR = "spark.quotesieve.workDir"
 _DEFAULT_ROWS_PER_TASK = 500_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Per session in which tables are being staged: its setting before that, and how many they are.
-_staging: dict[SparkSession, tuple[str, int]] = {}
-_staging_lock = threading.Lock()
+# Per session and overridden setting: its value before, and how many blocks override it.
+_overridden: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_overriding_lock = threading.Lock()
 
 
 def session_builder(app_name: str = "quotesieve") -> SparkSession.Builder:
@@ -55,7 +55,7 @@ def staged(df: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{_checkpoint_folder(spark)}/table-{uuid.uuid4().hex}"
-    with _releasing_shuffles(spark):
+    with overriding(spark, _RELEASE_SHUFFLES, "true"):
         df.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -66,20 +66,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Threads may share a session, so the first to come changes its setting and the last to go restores it."""
-    with _staging_lock:
-        before, n_writers = _staging.get(spark) or (spark.conf.get(_RELEASE_SHUFFLES), 0)
-        _staging[spark] = before, n_writers + 1
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings, on which no result depends, for the length of a block.
+
+    Threads may share a session, so it is the last to go that restores what the first has found.
+    """
+    key = spark, setting
+    with _overriding_lock:
+        before, n_blocks = _overridden.get(key) or (spark.conf.get(setting), 0)
+        _overridden[key] = before, n_blocks + 1
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
-        with _staging_lock:
-            if (n_writers := _staging.pop(spark)[1] - 1) > 0:
-                _staging[spark] = before, n_writers
+        with _overriding_lock:
+            if (n_blocks := _overridden.pop(key)[1] - 1) > 0:
+                _overridden[key] = before, n_blocks
             else:
-                spark.conf.set(_RELEASE_SHUFFLES, before)
+                spark.conf.set(setting, before)
 
 
 def _work_folder(spark: SparkSession) -> str:
