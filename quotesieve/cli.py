@@ -30,6 +30,7 @@ from quotesieve.plans import (
 )
 from quotesieve.session import session_builder
 from quotesieve.sources.outputs import save_table
+from quotesieve.sources.tables import read_table
 from quotesieve.streaming.listing_pairs import ListingPairs
 from quotesieve.streaming.pages import CrawlHealth, FlowIngest, ListingIngest
 from quotesieve.streaming.quotes import LatestQuotes, ScreenAlerts
@@ -97,6 +98,10 @@ def _screen_store(options: argparse.Namespace) -> None:
     display_table(kept, [*place, "code"], PLAIN).orderBy(*place).show(options.show, False)
 
 
+def _add_quotes(options: argparse.Namespace) -> None:
+    QuoteStore(_session(), options.folder).add(read_table(_session(), options.data_dir, "daily_quotes"), options.load)
+
+
 def _search(options: argparse.Namespace) -> None:
     index = TrigramIndex(_session(), options.folder)
     if not index.exists():
@@ -182,6 +187,11 @@ def _parser() -> argparse.ArgumentParser:
         add("--keyword", default="", help="words or quoted phrases that a row must show")
         add("--sort", type=_sort_key, action="append", metavar="COLUMN[:desc]", help="may be repeated")
 
+    load = command("add-quotes", _add_quotes, "add a load of quotes to the stored history, rewriting none of it")
+    load.add_argument("data_dir", help="folder whose table daily_quotes holds the new quotes")
+    load.add_argument("folder", help="the output folder of the job screening_store")
+    load.add_argument("load", help="a name such as the day; an earlier load of that name is replaced")
+
     search = command("search", _search, "find a keyword in all published reports through their substring index")
     search.add_argument("folder", help="the output folder of the job report_search_index")
     search.add_argument("keyword", help="words or quoted phrases that a row must show")

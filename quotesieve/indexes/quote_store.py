@@ -1,20 +1,26 @@
 """The quote history with its ratios, stored in *blocks* of similar quotes so that a screen can skip most of them.
 
-A block is one Parquet file, and a manifest has each block's least and greatest value of every range metric::
+A block is one Parquet file, and a manifest has each block's least and greatest value of every range metric. The
+store grows by *loads*, each with blocks and a manifest of its own, in the order that was learnt from the first::
 
-    <folder>/quotes/region=<n>/*.parquet
-    <folder>/blocks/*.parquet
+    <folder>/_layout.json
+    <folder>/<load>/quotes/region=<n>/*.parquet
+    <folder>/<load>/blocks/*.parquet
 
 The ratios are stored, not derived on reading, so bounds on them skip blocks like any other.
 """
 
+import json
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotesieve.columns import AMOUNT_COLUMNS, RANGE_METRICS, RATIOS
 from quotesieve.functions.numbers import finite
@@ -23,7 +29,7 @@ from quotesieve.operators.criteria import Range, Screen
 from quotesieve.operators.measures import with_ratios
 from quotesieve.operators.ranking import SortKey, with_ranks
 from quotesieve.operators.screening import passing_rows
-from quotesieve.session import materialized, rows_per_task
+from quotesieve.session import rows_per_task
 from quotesieve.sources import filesystem
 from quotesieve.sources.outputs import replacing
 from quotesieve.sources.tables import SCHEMAS, empty_table
@@ -36,12 +42,23 @@ _FEWEST_BLOCKS = 96
 _SMALLEST_BLOCK = 32
 _MOST_REGIONS = 256
 _BLOCKS_PER_TASK = 4
-_SCHEMA = ", ".join([SCHEMAS["daily_quotes"], *(f"{name} double" for name in RATIOS), "region int"])
-_BLOCK_FILE = ["region", "file_name"]
+_SCHEMA = ", ".join([SCHEMAS["daily_quotes"], *(f"{name} double" for name in RATIOS)])
+_BLOCK_FILE = ["load", "file"]
+_FIRST_LOAD = "initial"
+_LAYOUT_FILE = "_layout.json"
+
+
+class _Layout(NamedTuple):
+    """SQL for a quote's region, which is below ``n_regions``, and for its place on the curve."""
+
+    region: str
+    n_regions: int
+    z: str
+    block_rows: int
 
 
 class QuoteStore:
-    """The store in ``<output_dir>/<name>``."""
+    """The store in ``<output_dir>/<name>``. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str = "quote_store") -> None:
         self._spark, self._output_dir, self._name = spark, output_dir, name
@@ -49,42 +66,52 @@ class QuoteStore:
 
     def exists(self) -> bool:
         """Whether a store has been written whole."""
-        return filesystem.has_entries(self._spark, f"{self._folder}/blocks")
+        return filesystem.exists(self._spark, f"{self._folder}/{_LAYOUT_FILE}")
 
     def write(self, quotes: DataFrame, workload: Sequence[Screen] = ()) -> None:
         """Store every quote once, in place of any earlier store, laid out for screens like those of the workload.
 
         Values that are not finite become null. The quotes are shuffled once, and the writer begins a new file with
         each region and whenever one is full. Regions and tasks, which can leave a file short, are no more than the
-        full blocks would be, so no block is above twice the mean size.
+        full blocks would be, so no block is above twice the mean size. Given its own :meth:`quotes`, the store merges
+        its loads under a fresh layout.
         """
-        rated = with_ratios(quotes)
-        rated = rated.withColumns({name: finite(F.col(name)) for name in RANGE_METRICS if name not in AMOUNT_COLUMNS})
-        n_quotes = quotes.count()
-        block_rows = min(max(n_quotes // _FEWEST_BLOCKS, _SMALLEST_BLOCK), rows_per_task(self._spark))
-        n_full = n_quotes // block_rows
-        n_tasks = max(math.ceil(n_quotes / rows_per_task(self._spark)), self._spark.sparkContext.defaultParallelism)
-        n_tasks = max(min(n_tasks, n_full // _BLOCKS_PER_TASK), 1)
-
+        rated, n_quotes = _rated(quotes), quotes.count()
+        block_rows, n_tasks = self._sizes(n_quotes, _SMALLEST_BLOCK)
         share = min(SAMPLED_QUOTES / max(n_quotes, 1), 1.0)
         sample = _sample(rated, share)
         ranges = list(map(_widest_ranges, workload[:SAMPLED_SCREENS]))
-        region = region_sql(sample, ranges, min(n_full - n_tasks, _MOST_REGIONS), int(share * block_rows / 4))
-        placed = rated.selectExpr("*", f"{region} as region", f"{z_order_sql(sample)} as z")
-        order = ["region", "z", "quote_id"]
-        in_order = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop("z")
+        n_regions = min(max(n_quotes // block_rows - n_tasks, 1), _MOST_REGIONS)
+        region = region_sql(sample, ranges, n_regions, int(share * block_rows / 4))
+        layout = _Layout(region, n_regions, z_order_sql(sample), block_rows)
         with replacing(self._spark, self._output_dir, self._name) as folder:
-            in_order.write.option("maxRecordsPerFile", block_rows).parquet(f"{folder}/quotes", partitionBy="region")
-            _manifest(self._scan(folder)).write.parquet(f"{folder}/blocks")
+            self._write_load(rated, n_quotes, layout, folder, _FIRST_LOAD)
+            filesystem.create_text(self._spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout._asdict()))
+
+    def add(self, quotes: DataFrame, load: str) -> None:
+        """Store further quotes under a name such as their day. No stored quote is read or rewritten.
+
+        A load appears whole or not at all, and takes the place of an earlier one of its name, so a rerun doubles
+        nothing. Quotes are not compared with those of other loads.
+        """
+        if load == _FIRST_LOAD or not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load):
+            raise ValueError(f"{load!r} cannot name a load")
+        if not self.exists():
+            raise FileNotFoundError(f"there is no store in {self._folder} to add to")
+        layout = _Layout(**json.loads(filesystem.read_text(self._spark, f"{self._folder}/{_LAYOUT_FILE}")))
+        with replacing(self._spark, self._output_dir, self._name, [load]) as folder:
+            self._write_load(_rated(quotes), quotes.count(), layout, folder, load)
 
     def blocks(self) -> DataFrame:
-        """The manifest: ``block_no`` from 1, its file, ``n_rows``, and ``min_<metric>`` and ``max_<metric>``."""
-        return self._spark.read.parquet(f"{self._folder}/blocks")
+        """The manifest: ``block_no`` from 1, ``load, file, n_rows``, and ``min_<metric>`` and ``max_<metric>``."""
+        manifests = self._manifests()
+        numbered = with_ranks(manifests, [], {"block_no": list(map(SortKey, _BLOCK_FILE))})
+        return numbered.select(F.col("block_no").cast("int"), *manifests.columns)
 
     def quotes(self) -> DataFrame:
         """All stored quotes, each with its ``block_no``."""
-        numbers = self.blocks().select(*_BLOCK_FILE, "block_no")
-        return self._scan(self._folder).join(numbers, _BLOCK_FILE).drop(*_BLOCK_FILE)
+        numbers = self.blocks().select("file", "block_no")
+        return self._scan(f"{self._folder}/*/quotes").join(numbers, "file").drop("file")
 
     def candidates(self, alternatives: Iterable[Mapping[str, Range]]) -> DataFrame:
         """The quotes of the blocks that reach into all ranges of at least one alternative. No other file is opened.
@@ -96,17 +123,44 @@ class QuoteStore:
         def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (blocks.select(_BLOCK_FILE).filter(_reach_any(blocks, wanted)) for blocks in batches)
 
-        chosen = self.blocks().mapInArrow(needed, "region int, file_name string").collect()
-        files = [f"region={region}/{name}" for region, name in chosen]
-        return (self._scan(self._folder, files) if files else empty_table(self._spark, _SCHEMA)).drop(*_BLOCK_FILE)
+        chosen = self._manifests().mapInArrow(needed, "load string, file string").collect()
+        files = [f"{self._folder}/{load}/quotes/{file}" for load, file in chosen]
+        return self._scan(*files).drop("file") if files else empty_table(self._spark, _SCHEMA)
 
     def screen(self, screen: Screen, as_displayed: bool = True) -> DataFrame:
         """The quotes that pass a screen, in no order."""
         return passing_rows(self.candidates([screen.ranges(as_displayed)]), screen, as_displayed)
 
-    def _scan(self, folder: str, files: Sequence[str] = ("",)) -> DataFrame:
-        reader = self._spark.read.schema(_SCHEMA).option("basePath", f"{folder}/quotes")
-        return reader.parquet(*[f"{folder}/quotes/{name}" for name in files]).select("*", "_metadata.file_name")
+    def _sizes(self, n_quotes: int, smallest_block: int) -> tuple[int, int]:
+        """The rows of a full block, and the number of tasks that write the blocks."""
+        per_task = rows_per_task(self._spark)
+        block_rows = min(max(n_quotes // _FEWEST_BLOCKS, smallest_block), per_task)
+        n_tasks = max(math.ceil(n_quotes / per_task), self._spark.sparkContext.defaultParallelism)
+        return block_rows, max(min(n_tasks, n_quotes // block_rows // _BLOCKS_PER_TASK), 1)
+
+    def _write_load(self, rated: DataFrame, n_quotes: int, layout: _Layout, folder: str, load: str) -> None:
+        """In a load too small for a block per region, neighbouring regions share a folder, and so their blocks."""
+        block_rows, n_tasks = self._sizes(n_quotes, layout.block_rows)
+        n_folders = min(max(n_quotes // block_rows, 1), layout.n_regions)
+        placed = rated.selectExpr("*", f"{layout.region} as own_region", f"{layout.z} as z")
+        placed = placed.withColumn("region", F.expr(f"own_region * {n_folders} div {layout.n_regions}"))
+        order = ["region", "own_region", "z", "quote_id"]
+        in_order = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop("own_region", "z")
+        in_order.write.option("maxRecordsPerFile", block_rows).parquet(f"{folder}/{load}/quotes", partitionBy="region")
+        _manifest(self._scan(f"{folder}/{load}/quotes"), load).write.parquet(f"{folder}/{load}/blocks")
+
+    def _manifests(self) -> DataFrame:
+        return self._spark.read.parquet(f"{self._folder}/*/blocks")
+
+    def _scan(self, *paths: str) -> DataFrame:
+        """Quotes with their ``file``, its region's folder included. Spark gives no two writes the same file names."""
+        stored = self._spark.read.schema(_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+        return stored.withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
+
+
+def _rated(quotes: DataFrame) -> DataFrame:
+    rated = with_ratios(quotes).select(*StructType.fromDDL(_SCHEMA).names)
+    return rated.withColumns({name: finite(F.col(name)) for name in RANGE_METRICS if name not in AMOUNT_COLUMNS})
 
 
 def _reach_any(blocks: pa.RecordBatch, alternatives: list[Mapping[str, Range]]) -> np.ndarray:
@@ -135,11 +189,9 @@ def _doubles(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).astype(np.float64)
 
 
-def _manifest(stored: DataFrame) -> DataFrame:
+def _manifest(stored: DataFrame, load: str) -> DataFrame:
     def extremes(metric: str) -> tuple[Column, Column]:
         return F.min(metric).alias(f"min_{metric}"), F.max(metric).alias(f"max_{metric}")
 
     summaries = [F.count("*").alias("n_rows"), *(end for metric in RANGE_METRICS for end in extremes(metric))]
-    blocks = materialized(stored.groupBy(*_BLOCK_FILE).agg(*summaries))
-    numbered = with_ranks(blocks, [], {"block_no": list(map(SortKey, _BLOCK_FILE))})
-    return numbered.select(F.col("block_no").cast("int"), *blocks.columns)
+    return stored.groupBy("file").agg(F.lit(load).alias("load"), *summaries)

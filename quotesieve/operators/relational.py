@@ -31,10 +31,10 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def split_by_range(df: DataFrame, column: str, n_shares: int) -> list[DataFrame]:
     """Divide all rows into shares of similar size, by consecutive ranges of a numeric column without nulls."""
-    return [df.where(test) for test in range_tests(df, column, n_shares)]
+    return [df.where(test) for test in _range_tests(df, column, n_shares)]
 
 
-def range_tests(df: DataFrame, column: str, n_shares: int) -> list[Column]:
+def _range_tests(df: DataFrame, column: str, n_shares: int) -> list[Column]:
     """The conditions of :func:`split_by_range`, at least one. Every value that is not null meets exactly one."""
     value, always = F.col(column), F.lit(True)
     if n_shares <= 1:

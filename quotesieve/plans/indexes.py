@@ -13,6 +13,8 @@ from quotesieve.indexes import screen_index
 from quotesieve.indexes.buckets import BucketedCells
 from quotesieve.indexes.quote_store import SAMPLED_SCREENS, QuoteStore
 from quotesieve.indexes.trigrams import TrigramIndex
+from quotesieve.operators.criteria import Screen
+from quotesieve.operators.relational import split_by_range
 from quotesieve.operators.saved_screens import saved_keywords, valid_screens
 from quotesieve.plans.inputs import read_cell_tables, read_report_rows
 from quotesieve.session import new_folder
@@ -40,7 +42,7 @@ def indexed_keyword_search(
 def screening_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the quotes and their ratios to ``quote_store``, in blocks that the saved screens can mostly skip."""
     store = QuoteStore(spark, output_dir or new_folder(spark, "store"))
-    _fill(store, spark, data_dir)
+    store.write(read_table(spark, data_dir, "daily_quotes"), _workload(spark, data_dir))
     return store.quotes().select("quote_id", "snapshot_date", "code", "block_no", *RANGE_METRICS)
 
 
@@ -48,11 +50,20 @@ def stored_range_screen(spark: SparkSession, data_dir: str, output_dir: str | No
     """Apply all saved ranges through an index of the screens, to just those blocks of the store that any needs."""
     store = QuoteStore(spark, output_dir or new_folder(spark, "store"))
     if not store.exists():
-        _fill(store, spark, data_dir)
-    saved = valid_screens(read_table(spark, data_dir, "saved_screens"))
-    bounded = [(screen_id, screen) for screen_id, screen in saved if screen.ranges(as_displayed=False)]
-    needed = store.candidates(screen.ranges(shown) for _, screen in bounded for shown in (True, False))
-    return screen_index.range_matches(needed, bounded)
+        store.write(read_table(spark, data_dir, "daily_quotes"), _workload(spark, data_dir))
+    return _range_matches(store, spark, data_dir)
+
+
+def growing_store_screen(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_loads: int = 3
+) -> DataFrame:
+    """Build ``quote_store`` from the earliest quotes, add the later ones load by load, and apply all saved ranges."""
+    store = QuoteStore(spark, output_dir or new_folder(spark, "store"))
+    first, *later = split_by_range(read_table(spark, data_dir, "daily_quotes"), "quote_id", n_loads)
+    store.write(first, _workload(spark, data_dir))
+    for number, quotes in enumerate(later, 1):
+        store.add(quotes, f"load-{number}")
+    return _range_matches(store, spark, data_dir)
 
 
 def indexed_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +79,13 @@ def bucketed_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None
     return cells.snapshot()
 
 
-def _fill(store: QuoteStore, spark: SparkSession, data_dir: str) -> None:
+def _workload(spark: SparkSession, data_dir: str) -> list[Screen]:
     bounded = read_optional_table(spark, data_dir, "saved_screens").where("size(bounds) > 0")
-    sampled = valid_screens(bounded.orderBy(F.xxhash64("screen_id")).limit(SAMPLED_SCREENS))
-    store.write(read_table(spark, data_dir, "daily_quotes"), [screen for _, screen in sampled])
+    return [screen for _, screen in valid_screens(bounded.orderBy(F.xxhash64("screen_id")).limit(SAMPLED_SCREENS))]
+
+
+def _range_matches(store: QuoteStore, spark: SparkSession, data_dir: str) -> DataFrame:
+    saved = valid_screens(read_table(spark, data_dir, "saved_screens"))
+    bounded = [(screen_id, screen) for screen_id, screen in saved if screen.ranges(as_displayed=False)]
+    needed = store.candidates(screen.ranges(shown) for _, screen in bounded for shown in (True, False))
+    return screen_index.range_matches(needed, bounded)

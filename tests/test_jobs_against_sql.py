@@ -60,6 +60,7 @@ SQL_OF = {
     indexes.report_search_index: indexes_sql.REPORT_GRAMS,
     indexes.indexed_keyword_search: screens_sql.KEYWORD_SEARCH,
     indexes.stored_range_screen: screens_sql.RANGE_SCREEN,
+    indexes.growing_store_screen: screens_sql.RANGE_SCREEN,
     indexes.indexed_match_counts: screens_sql.MATCH_COUNTS,
     indexes.bucketed_snapshot: snapshots_sql.SNAPSHOT_FROM_CELLS,
     history.flow_history_upsert: history_sql.FLOW_HISTORY,

@@ -2,10 +2,12 @@
 
 import math
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from quotesieve import cli
 from quotesieve.columns import RANGE_METRICS
 from quotesieve.indexes.quote_store import QuoteStore
 from quotesieve.operators.criteria import FLAGSHIP, Bound, Screen
@@ -16,8 +18,9 @@ from quotesieve.plans.shared_sql import QUOTES, each, finite
 from quotesieve.sources.tables import read_table
 from tests.support import awkward
 from tests.support.builders import quote
+from tests.support.crashes import SimulatedCrash
 from tests.support.plain_crawl import grouped
-from tests.support.tables import assert_same_rows, frame, tuples_of
+from tests.support.tables import assert_same_rows, frame, save_tables, tuples_of
 
 
 def rows_read(blocks, screens):
@@ -52,7 +55,7 @@ def test_a_screen_on_derived_ratios_opens_few_files(spark, sample_dir, tmp_path)
     by_ratios = Screen([Bound("debt_ratio", low=200), Bound("treasury_ratio", low=5)])
     unforeseen = Screen([Bound("price", 60_000), Bound("market_cap", 8_000), Bound("operating_profit", 700)])
     store.write(quotes, [FLAGSHIP, by_ratios])
-    n_files = len(list(Path(tmp_path).glob("*/quotes/*/*.parquet")))
+    n_files = len(list(Path(tmp_path).glob("*/*/quotes/*/*.parquet")))
     assert n_files == store.blocks().count() >= 64
     for screen in (by_ratios, FLAGSHIP, unforeseen):
         found, expected = store.screen(screen), tuples_of(passing_rows(quotes, screen), "quote_id")
@@ -86,3 +89,42 @@ def test_a_rewrite_replaces_the_store_even_by_nothing(spark, tmp_path):
     for listed in (["A", "B"], ["C"], []):
         store.write(frame(spark, "daily_quotes", [quote(code, per=None) for code in listed]))
         assert tuples_of(store.quotes(), "code") == tuples_of(store.screen(Screen()), "code") == list(zip(listed))
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_a_load_touches_no_stored_file_and_is_skipped_like_the_first(spark, tmp_path):
+    def quotes(name, n_quotes):
+        return frame(spark, "daily_quotes", [quote(f"{name}{n}", per=float(n % 50)) for n in range(n_quotes)])
+
+    def files():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "quote_store").rglob("*.parquet")}
+
+    store, cheap = QuoteStore(spark, str(tmp_path)), Screen([Bound("per", high=4)])
+    store.write(quotes("A", 1000), [cheap])
+    before = files()
+    store.add(quotes("B", 1000), "large")
+    store.add(quotes("C", 20), "small")
+    assert before.items() < files().items()
+    n_blocks = dict(tuples_of(store.blocks().groupBy("load").count()))
+    assert n_blocks["small"] == 1 and n_blocks["large"] >= 30
+    assert tuples_of(store.quotes().select("block_no").distinct()) == [(n + 1,) for n in range(sum(n_blocks.values()))]
+    found = store.screen(cheap)
+    assert found.count() == 205 and sum("/large/" in name for name in found.inputFiles()) <= 5
+
+    store.write(store.quotes(), [cheap])
+    assert tuples_of(store.blocks().groupBy("load").sum("n_rows")) == [("initial", 2020)]
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_a_load_that_is_repeated_or_fails_midway_doubles_and_loses_nothing(spark, tmp_path):
+    store, first = QuoteStore(spark, str(tmp_path)), frame(spark, "daily_quotes", [quote("A")])
+    with pytest.raises(FileNotFoundError):
+        store.add(first, "2024-05-07")
+    store.write(first)
+    with pytest.raises(ValueError, match="cannot name"):
+        store.add(first, "../elsewhere")
+    for code in ("B", "C"):
+        cli.main(["add-quotes", save_tables(tmp_path / code, daily_quotes=[quote(code)]), str(tmp_path), "2024-05-07"])
+    with patch.object(store, "_scan", side_effect=SimulatedCrash), pytest.raises(SimulatedCrash):
+        store.add(first, "2024-05-07")
+    assert tuples_of(store.quotes(), "code") == tuples_of(store.screen(Screen()), "code") == [("A",), ("C",)]
