@@ -9,6 +9,7 @@ from quotesieve.operators.archive import by_size, likely_to_count, parse_needed_
 from quotesieve.operators.relational import spread
 from quotesieve.operators.snapshot import ParsedCrawl
 from quotesieve.operators.treasury import decode_treasury_files
+from quotesieve.session import rows_per_task
 from quotesieve.sources.encoded_csv import read_csv_file, read_csv_folder
 from quotesieve.sources.split_csv import SPLIT_BYTES
 from quotesieve.sources.tables import read_checked_table, read_optional_table, read_table
@@ -27,10 +28,13 @@ def read_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_crawl(spark: SparkSession, data_dir: str, treasury: DataFrame) -> ParsedCrawl:
-    """The pages, parsed for a snapshot with the decoded ``treasury`` files. Of a large archive, just those needed."""
+    """The pages, parsed for a snapshot with the decoded ``treasury`` files.
+
+    Of a large archive just the needed ones are parsed. For a small one the jobs that find them would cost more.
+    """
     pages = read_table(spark, data_dir, "crawl_pages")
-    if (shared_out := spread(pages)) is not pages:
-        return ParsedCrawl(shared_out, treasury)
+    if pages.count() <= rows_per_task(spark):
+        return ParsedCrawl(read_current_pages(spark, data_dir), treasury)
     return ParsedCrawl(pages, treasury, parse=partial(parse_needed_pages, pick=by_size))
 
 

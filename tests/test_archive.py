@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotesieve.operators import archive
 from quotesieve.operators.bloom import BloomFilter
 from quotesieve.operators.listing_pages import listed_securities
-from quotesieve.plans import archives, extraction, snapshots
+from quotesieve.plans import archives, extraction, reports, snapshots
 from quotesieve.plans.inputs import read_current_pages
 from quotesieve.session import PAGES_PER_FILTER
 from tests.support import awkward, plain_crawl
@@ -81,6 +81,12 @@ def test_jobs_give_the_same_rows_when_a_large_archive_is_thinned_at_the_scan(spa
         assert_same_rows(job(spark, data_dir), getattr(plain_crawl, job.__name__)(tables))
 
 
+@pytest.mark.parametrize("job", [snapshots.market_snapshot, reports.publish_market_report])
+def test_jobs_give_the_same_rows_from_just_the_needed_pages(spark, tmp_path, job, small_tasks):
+    tables = awkward.tables()
+    assert_same_rows(job(spark, save_tables(tmp_path, **tables)), getattr(plain_crawl, job.__name__)(tables))
+
+
 def test_a_snapshot_parses_one_flow_page_of_each_listed_security_and_no_other(spark):
     pages = one_of_each_fate()
     stored = frame(spark, "crawl_pages", [row for row, _ in pages])
