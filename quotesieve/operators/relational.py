@@ -68,10 +68,11 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     return df.withColumn("_once", F.array(row)).select("*", F.inline_outer("_once")).drop("_once")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Share a scan out among all cores before costly per-row work, if it has too few splits to occupy them.
 
-    Markup compresses so well that a file of one split can mean much parsing. Large inputs are left alone.
+    Markup compresses so well that a file of one split can mean much parsing. Large inputs are left alone. If ``df``
+    is just some rows of a ``scan``, the splits of that decide.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores)
+    return df if 2 * (df if scan is None else scan).rdd.getNumPartitions() > cores else df.repartition(cores)
