@@ -14,7 +14,6 @@ from quotesieve.sources.split_csv import SPLIT_BYTES
 from quotesieve.sources.tables import read_table
 from quotesieve.streaming.job import StreamingJob
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _HOLDING = (
     "code string, line_no int, run_id bigint, started_at timestamp_ntz, treasury_shares double, "
     "issued_shares double, treasury_ratio double, file_name string"
@@ -39,12 +38,12 @@ class TreasuryIngest(StreamingJob):
     def sources(self, inbox: str, options: Mapping[str, int]) -> list[DataFrame]:
         # Spark never delivers a file without bytes, so those are looked for whenever the job starts.
         present = encoded_csv.scan_files(self.spark, inbox)
-        empty = encoded_csv.with_run_in_path(filesystem.scanned_files(present).subtract(present.select("path")))
+        with_bytes = present.select("path").hint("merge")
+        empty = encoded_csv.with_run_in_path(filesystem.scanned_files(present).join(with_bytes, "path", "left_anti"))
         unlogged = materialized(empty.join(self.set_aside.read(), "file_name", "left_anti"))
         if not unlogged.isEmpty():
             self.set_aside.update(unlogged.fillna({"problem": "empty"}))
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return [reader.options(recursiveFileLookup=True, **options).load(inbox)]
+        return [encoded_csv.stream_files(self.spark, inbox, **options)]
 
     def prepare(self, files: DataFrame) -> DataFrame:
         is_small = F.col("length") <= self._split_bytes
@@ -73,4 +72,5 @@ class TreasuryIngest(StreamingJob):
 def _of_newest_files(lines: DataFrame) -> DataFrame:
     dated = lines.withColumn("file", F.struct("started_at", "run_id", "file_name"))
     newest = dated.groupBy("code").agg(F.max("file").alias("file"))
-    return dated.join(newest, ["code", "file"], "left_semi").drop("file")
+    # Stored file names compress so well that Spark would take this row per code for small enough to broadcast.
+    return dated.join(newest.hint("merge"), ["code", "file"], "left_semi").drop("file")
