@@ -46,7 +46,8 @@ def extract_grid(pages: DataFrame, css_class: str, keys: Sequence[str] = ("page_
     those without such a table or without data rows give no rows.
     """
     content = markup.first_table_of_class(F.col("html"), css_class, with_spans=True)["content"]
-    tables = pages.select(*keys, content.alias("content")).distinct()
+    candidates = pages.where(markup.may_have_class(F.col("html"), css_class))
+    tables = candidates.select(*keys, content.alias("content")).distinct()
     parted = with_columns_once(tables, {"parts": F.coalesce(markup.parts(F.col("content")), F.array())})
     placed = parted.select(*keys, F.col("parts.text").alias("texts"), _placement(F.col("parts")).alias("grid"))
 

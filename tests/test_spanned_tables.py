@@ -4,7 +4,11 @@ import random
 from collections import defaultdict
 from itertools import product
 
+from pyspark.sql import functions as F
+
+from quotesieve.functions import markup
 from quotesieve.operators.spanned_tables import extract_grid
+from tests.support.sessions import plan_text
 from tests.support.tables import frame, rows_of
 
 # Each table with its headers and then its data rows. A star marks a copy, and a question mark an uncovered place.
@@ -77,3 +81,19 @@ def test_a_span_may_reach_over_very_many_rows(spark):
     html = "<table class=data><tr><th>a<th>b<tr><td rowspan=70000>x" + "<td>1<tr>" * 70_000 + "<td>y"
     (grid,) = grids_of(spark, [html])
     assert grid == ["a|b", "x|1", *["x*|1"] * 69_999, "y|?"]
+
+
+def test_pages_that_never_name_the_class_are_dropped_at_the_scan(spark, tmp_path):
+    pages = [f"<table class={name}><tr><th>a<tr><td>{text}" for name, text in [("data", 1), ("x", 2), ("x", "data")]]
+    frame(spark, "page_id int, html string", list(enumerate(pages))).write.parquet(path := str(tmp_path / "pages"))
+    grid = extract_grid(spark.read.parquet(path), "data")
+    assert "StringContains(html,data)" in plan_text(grid)
+    assert [(place["page_id"], place["cell_text"]) for place in rows_of(grid)] == [(0, "1")]
+
+
+def test_only_cells_with_a_span_carry_their_attributes_along(spark):
+    spanning = "<td class=n COLSPAN = 2>3<th title='>'/rowspan='2'>4"
+    html = f"""<table class=data><tr><th scope="col">a<tr><td class="n">1<td title='colspan=2'>2{spanning}<tr>"""
+    content = markup.first_table_of_class(F.lit(html), "data", with_spans=True)["content"]
+    assert spark.range(1).select(content).first()[0] == f"<tr><th>a<tr><td>1<td>2{spanning}<tr>"
+    assert grids_of(spark, [html]) == [["a||||", "1|2|3|3*|4", "?|?|?|?|4*"]]
