@@ -4,10 +4,14 @@ Spark cuts a table into its tags and cell texts. Where a cell lands depends on a
 walks through the spans alone and says which cell covers each place; the texts never leave the JVM.
 """
 
-from collections.abc import Iterable, Sequence
-from itertools import islice, takewhile
-from typing import NamedTuple
-
+import math
+import re
+from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +22,31 @@ from quotesieve.operators.relational import with_columns_once
 # Browsers let no cell span more columns.
 MOST_COLUMNS_SPANNED = 1000
 
-_INDEXES = pa.list_(pa.list_(pa.int32()))
+# A table's *shape* has one letter per part. Any other tag only ends a row group, and is a ``G``.
+_LETTERS = {"td": "d", "tr": "r", "/tr": "/", "th": "h", "thead": "H"}
+# A cell outside any row opens one.
+_GROUP_OR_ROW = re.compile("[HG]|(?=[rdh])r?(?P<cells>[dh]*)")
+_ROW_IN_HEAD = re.compile("H/*[rdh]")
+
 
+class _NumberLists:
+    """A growing column of lists of cell numbers, packed at four bytes a number. 0 stands for null."""
 
-class _Cell(NamedTuple):
-    number: int
-    is_heading: bool
-    rowspan: int
-    colspan: int
+    def __init__(self) -> None:
+        self._numbers, self._offsets = array("i"), array("i", [0])
 
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
 
-class _Row(NamedTuple):
-    group_no: int
-    in_head: bool
-    cells: list[_Cell]
+    def append(self, numbers: Iterable[int]) -> None:
+        self._numbers.extend(numbers)
+        self._offsets.append(len(self._numbers))
+
+    def grouped(self, offsets: Sequence[int]) -> pa.ListArray:
+        """The lists, gathered from each offset up to the next."""
+        numbers = np.asarray(self._numbers)
+        lists = pa.ListArray.from_arrays(np.asarray(self._offsets), pa.array(numbers, mask=numbers == 0))
+        return pa.ListArray.from_arrays(offsets, lists)
 
 
 def extract_grid(pages: DataFrame, css_class: str, keys: Sequence[str] = ("page_id",)) -> DataFrame:
@@ -53,64 +68,80 @@ def extract_grid(pages: DataFrame, css_class: str, keys: Sequence[str] = ("page_
 
     headers = "transform(grid.head, cells -> array_join(transform(cells, n -> nullif(texts[n - 1], '')), ' '))"
     places = """
-        transform(grid.body, (cells, row) -> transform(cells, (n, col) -> struct(
+        transform(grid.body, (cells, row) -> transform(headers, (header, col) -> struct(
             row + 1 as row_pos,
             col + 1 as col_pos,
-            nullif(headers[col], '') as header,
-            nullif(texts[abs(n) - 1], '') as cell_text,
-            n < 0 as is_copy)))"""
+            nullif(header, '') as header,
+            nullif(texts[abs(get(cells, col)) - 1], '') as cell_text,
+            get(cells, col) < 0 as is_copy)))"""
     return with_columns_once(placed, {"headers": F.expr(headers)}).selectExpr(*keys, f"inline(flatten({places}))")
 
 
 def _placement(parts: Column) -> Column:
     """The numbers of each column's header cells in ``head``, and of each data row's cells in ``body``."""
 
-    @F.arrow_udf("head array<array<int>>, body array<array<int>>")
-    def place(tags: pa.Array, rowspans: pa.Array, colspans: pa.Array) -> pa.Array:
-        flat = zip(*(column.flatten().to_numpy(zero_copy_only=False).tolist() for column in (tags, rowspans, colspans)))
-        grids = (_grid(_rows(islice(flat, n_parts))) for n_parts in tags.value_lengths().to_pylist())
-        return pa.array(grids, pa.struct({"head": _INDEXES, "body": _INDEXES}), size=len(tags))
-
-    return place(parts["tag"], parts["rowspan"], parts["colspan"])
-
-
-def _rows(parts: Iterable[tuple[str, int, int]]) -> list[_Row]:
-    """Sort a table's parts, which count from 1, into rows. A cell outside any row opens one."""
-    rows, group_no, in_head, is_row_open = [], 0, False, False
-    for number, (tag, rowspan, colspan) in enumerate(parts, 1):
-        if tag == "tr" or (tag in ("td", "th") and not is_row_open):
-            rows.append(_Row(group_no, in_head, []))
-        is_row_open = tag in ("tr", "td", "th")
-        if tag in ("td", "th"):
-            rows[-1].cells.append(_Cell(number, tag == "th", rowspan, min(max(colspan, 1), MOST_COLUMNS_SPANNED)))
-        elif tag not in ("tr", "/tr"):
-            group_no, in_head = group_no + 1, tag == "thead"
-    return rows
-
-
-def _grid(rows: list[_Row]) -> dict[str, list[list[int | None]]]:
-    lines = _covering_cells(rows)
-    width = max((max(line) + 1 for line in lines if line), default=0)
-    n_leading = len(list(takewhile(lambda row: row.cells and all(cell.is_heading for cell in row.cells), rows)))
-    heading = [index for index, row in enumerate(rows) if row.in_head] or range(min(max(n_leading, 1), len(rows)))
-    head = [{abs(lines[index][col]): None for index in heading if col in lines[index]} for col in range(width)]
-    body = (line for index, line in enumerate(lines) if index not in heading)
-    return {"head": list(map(list, head)), "body": [list(map(line.get, range(width))) for line in body]}
-
-
-def _covering_cells(rows: list[_Row]) -> list[dict[int, int]]:
-    """Per row, the number of the cell in each column; negative except at the cell's top left."""
-    lines, hanging, group_no = [], {}, None
-    for index, row in enumerate(rows):
-        hanging = {col: (n, end) for col, (n, end) in hanging.items() if end > index and row.group_no == group_no}
-        line, first, group_no = {col: -n for col, (n, _) in hanging.items()}, 0, row.group_no
-        for cell in row.cells:
-            while first in line:
+    def letter(tag: Column) -> Column:
+        return F.coalesce(*(F.when(tag == name, sign) for name, sign in _LETTERS.items()), F.lit("G"))
+
+    place = F.arrow_udf("head array<array<int>>, body array<array<int>>")(_grids)
+    return place(F.array_join(F.transform(parts["tag"], letter), ""), parts["rowspan"], parts["colspan"])
+
+
+def _grids(shapes: pa.Array, rowspans: pa.Array, colspans: pa.Array) -> pa.Array:
+    """Place the cells of a batch of tables. Of their data rows only the one in hand is held as Python objects."""
+    head, body, head_offsets, body_offsets = _NumberLists(), _NumberLists(), [0], [0]
+    for shape, *spans in zip(shapes, _views(rowspans), _views(colspans)):
+        header_cells, width = defaultdict(dict), 0
+        for is_header, line in _lines(shape.as_py(), *spans):
+            width = max(width, len(line))
+            if is_header:
+                for col, number in enumerate(line):
+                    header_cells[col][abs(number)] = None
+            else:
+                body.append(line)
+        for col in range(width):
+            head.append(filter(None, header_cells[col]))
+        head_offsets.append(len(head))
+        body_offsets.append(len(body))
+    return pa.StructArray.from_arrays([head.grouped(head_offsets), body.grouped(body_offsets)], ["head", "body"])
+
+
+def _views(lists: pa.ListArray) -> Iterator[memoryview]:
+    values = memoryview(lists.values.to_numpy())
+    return (values[start:end] for start, end in pairwise(lists.offsets.to_pylist()))
+
+
+def _lines(shape: str, rowspans: Sequence[int], colspans: Sequence[int]) -> Iterator[tuple[bool, list[int]]]:
+    """Per row, whether it is a header row, and the number of the cell in each column up to the last covered one.
+
+    Parts count from 1. A number is negative except at the cell's top left, and 0 where there is no cell.
+    """
+    has_head, in_head, is_first, is_leading, hanging = _ROW_IN_HEAD.search(shape), False, True, True, []
+    for index, found in enumerate(_GROUP_OR_ROW.finditer(shape)):
+        if (cells := found["cells"]) is None:
+            in_head, hanging = found[0] == "H", []
+            continue
+        line, first = [], 0
+        if hanging := [(col, number, end) for col, number, end in hanging if end > index]:
+            line = [0] * (max(hanging)[0] + 1)
+            for col, number, _ in hanging:
+                line[col] = -number
+        for part in range(*found.span("cells")):
+            number, rowspan, colspan = part + 1, rowspans[part], colspans[part]
+            while first < len(line) and line[first]:
+                first += 1
+            if rowspan == colspan == 1:
+                line[first : first + 1] = (number,)
                 first += 1
-            for col in range(first, first + cell.colspan):
-                if col not in line:
-                    line[col] = cell.number if col == first else -cell.number
-                    hanging[col] = cell.number, index + (cell.rowspan or len(rows))
-            first += cell.colspan
-        lines.append(line)
-    return lines
+                continue
+            beyond = first + min(max(colspan, 1), MOST_COLUMNS_SPANNED)
+            line += [0] * (beyond - len(line))
+            for col in range(first, beyond):
+                if not line[col]:
+                    line[col] = number if col == first else -number
+                    if rowspan != 1:
+                        hanging.append((col, number, index + (rowspan or math.inf)))
+            first = beyond
+        is_leading = is_leading and cells != "" and "d" not in cells
+        yield (in_head if has_head else is_leading or is_first), line
+        is_first = False

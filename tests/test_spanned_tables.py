@@ -1,9 +1,12 @@
 """Merged cells and headers of several rows, against grids written by hand. The tables are made up."""
 
 import random
+import tracemalloc
 from collections import defaultdict
+from functools import wraps
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotesieve.functions import markup
@@ -97,3 +100,26 @@ def test_only_cells_with_a_span_carry_their_attributes_along(spark):
     content = markup.first_table_of_class(F.lit(html), "data", with_spans=True)["content"]
     assert spark.range(1).select(content).first()[0] == f"<tr><th>a<tr><td>1<td>2{spanning}<tr>"
     assert grids_of(spark, [html]) == [["a||||", "1|2|3|3*|4", "?|?|?|?|4*"]]
+
+
+@pytest.mark.parametrize(("n_pages", "n_rows"), [(300, 40), (1, 12_000)])
+def test_placing_cells_takes_python_only_a_few_bytes_a_place(spark, monkeypatch, n_pages, n_rows):
+    peak_bytes, arrow_udf = spark.sparkContext.accumulator(0), F.arrow_udf
+
+    def traced(function):
+        @wraps(function)
+        def call(*columns):
+            # The first call pays for whatever is imported on first use.
+            function(*columns)
+            tracemalloc.start()
+            result = function(*columns)
+            peak_bytes.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+            return result
+
+        return call
+
+    monkeypatch.setattr(F, "arrow_udf", lambda data_type: lambda function: arrow_udf(data_type)(traced(function)))
+    html = "<table class=data><tr><th colspan=4>h<tr><td rowspan=0>x" + "<td>1<td colspan=2>2</tr>" * n_rows
+    assert grids_of(spark, [html] * n_pages) == [["h|h|h|h", "x|1|2|2*", *["x*|1|2|2*"] * (n_rows - 1)]] * n_pages
+    assert 0 < peak_bytes.value / (4 * n_rows * n_pages) < 16
