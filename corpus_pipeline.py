@@ -80,9 +80,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the checkpoint folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *cleaning, (_, pack) = STAGES
+    for _, stage in cleaning:
         docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    # Packing stores its own result.
+    return pack(spark, docs, sf_dir)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotesieve.llm.words import text_blocks
+from quotesieve.llm.words import release_freed_memory, text_blocks
 from quotesieve.operators.bloom import BloomFilter
 
 SCHEMAS = {
@@ -97,6 +97,7 @@ def with_measures(docs: DataFrame, measure: Callable[[pa.Array], Mapping[str, np
     @F.arrow_udf(fields)
     def measured(texts: pa.Array) -> pa.Array:
         blocks = [pa.record_batch(dict(measure(texts[block])), arrow_schema) for block in text_blocks(texts)]
+        release_freed_memory()
         return pa.concat_batches(blocks).to_struct_array()
 
     measures = measured(whole_text())

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from quotesieve.llm.word_cache import WordCache
-from quotesieve.llm.words import from_binary, to_binary
+from quotesieve.llm.words import from_binary, release_freed_memory, to_binary
 
 # Columns of token ids are binary: little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
@@ -128,14 +128,17 @@ class Encoder:
         return np.array(ids, ID_TYPE), np.array(bounds)
 
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
+def shared_encoder(
+    spark: SparkSession, tokenizer_path: str, remembered_bytes: int = _REMEMBERED_BYTES
+) -> Callable[[], Encoder]:
     """A function that gives a task its worker's encoder. Executors need no copy of the tokenizer's file."""
     # A worker keeps a broadcast value from task to task, and with it the words that the encoder has learnt.
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def encoder() -> Encoder:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
+            shared.value["encoder"] = Encoder(shared.value["definition"], remembered_bytes)
+            release_freed_memory()
         return shared.value["encoder"]
 
     return encoder

@@ -39,7 +39,7 @@ from quotesieve.llm.spans import covered_count
 from quotesieve.llm.words import bounds_of, sums, text_blocks
 from quotesieve.operators.bloom import BloomFilter
 from quotesieve.operators.components import component_roots
-from quotesieve.session import staged
+from quotesieve.session import small_batches, staged
 
 SETS_PER_BLOCK = 256
 _SHINGLES_PER_BLOCK = 500_000
@@ -80,15 +80,17 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
 def _components(docs: DataFrame, width: int, percent: int, sets_per_block: int) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles have at least one word, and the similarity lies in (0, 100]")
-    counted = staged(_counted(keyed_texts(docs), width, percent))
-    hopeful = staged(_profiles(docs, counted.where("is_hopeful"), width))
+    with small_batches(docs.sparkSession):
+        counted = staged(_counted(keyed_texts(docs), width, percent))
+        hopeful = staged(_profiles(docs, counted.where("is_hopeful"), width))
     # The ids are fixed by being written, so it does not matter that a retried task may number its rows anew.
     distinct = hopeful.drop("key").dropDuplicates(["fingerprint"]).withColumn("set_id", F.monotonically_increasing_id())
     sets = staged(_grouped(staged(distinct), percent, sets_per_block))
 
     to_anchors = sets.where("connected").select("set_id", F.col("anchor_id").alias("other"))
     in_blocks = _verified_links(sets, staged(_visits(sets, percent)), percent, sets_per_block)
-    roots = component_roots(to_anchors.union(in_blocks), "set_id", "other").withColumnRenamed("node", "set_id")
+    with small_batches(docs.sparkSession):
+        roots = component_roots(to_anchors.union(in_blocks), "set_id", "other").withColumnRenamed("node", "set_id")
 
     rooted = sets.join(roots, "set_id", "left").select("fingerprint", F.coalesce("root", "set_id").alias("root"))
     described = ["key", "size", "n_rows"]

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from quotesieve.llm.corpus import corpus_size, keyed_texts
 from quotesieve.llm.encoding import ENCODING_BLOCK_BYTES, shared_encoder
 from quotesieve.llm.words import bounds_of, owners, text_blocks, to_binary
+from quotesieve.session import small_batches, staged
 
 # A pool of this many tokens is packed by one task. Each pool wastes about one sequence.
 TOKENS_PER_POOL = 8_000_000
@@ -25,6 +26,9 @@ TOKENS_PER_POOL = 8_000_000
 _BYTES_PER_TOKEN = 2.5
 _TOKENS_PER_ROW = 32
 
+# Packing comes last, when earlier steps have filled the executors' heaps. A forgotten word is merely encoded again.
+_REMEMBERED_BYTES = 32 << 20
+
 _PIECES = "doc_id bigint, text_hash bigint, piece int, start bigint, length bigint, token_ids binary"
 
 
@@ -43,13 +47,14 @@ def pack_documents(
     document's ids before the piece, and ``offset`` those of its sequence. Pieces are dealt into pools by a hash, so
     neither a source nor a long document weighs on one task, and the result does not depend on the input's order.
     Where the ids themselves are not needed, ``content`` can name an expression on them to be shuffled in their place.
+    The pieces are packed at once and stored in the checkpoint folder.
 
     A null or empty text is the end id alone. Every row is packed, also if its id is null or the row is repeated.
     Other columns are ignored; no rows in, no rows out.
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, _REMEMBERED_BYTES)
     n_rows, n_bytes = corpus_size(docs)
     n_pools = max(1, math.ceil((n_bytes / _BYTES_PER_TOKEN + n_rows * _TOKENS_PER_ROW) / tokens_per_pool))
 
@@ -72,7 +77,8 @@ def pack_documents(
     pieces = texts.mapInArrow(cut, _PIECES).select("doc_id", "piece", "start", "length", content, lot)
     placed = StructType([*pieces.drop("lot").schema]).add("sequence_id", "long").add("offset", "long")
     pooled = pieces.withColumn("pool", F.pmod("lot", F.lit(n_pools)).cast("int"))
-    return pooled.repartitionById(n_pools, "pool").groupBy("pool").applyInArrow(pack, placed)
+    with small_batches(docs.sparkSession):
+        return staged(pooled.repartitionById(n_pools, "pool").groupBy("pool").applyInArrow(pack, placed))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

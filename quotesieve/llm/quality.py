@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotesieve.llm.corpus import agreed_labels, attach, keyed_texts, with_measures, without
 from quotesieve.llm.isolation_forest import IsolationForest, grow_forest
 from quotesieve.llm.words import Words, find_repeats, owners, rolling_hashes, split_words, sums, window_starts
-from quotesieve.session import staged
+from quotesieve.session import small_batches, staged
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -89,7 +89,8 @@ def _verdicts(docs: DataFrame, labels: DataFrame, rules: BaseRules, training_row
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = with_rule_statistics(keyed_texts(docs)).drop("text")
     measured = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
-    statistics = staged(measured.distinct())
+    with small_batches(docs.sparkSession):
+        statistics = staged(measured.distinct())
 
     passing = statistics.where("not base_failed").select("key", "key.doc_id", _ratios().alias("ratios"))
     labelled = staged(passing.join(agreed_labels(labels, "quality"), "doc_id"))

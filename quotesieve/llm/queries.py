@@ -23,7 +23,7 @@ from quotesieve.llm.token_counts import count_tokens, read_pieces
 from quotesieve.llm.token_shards import TokenStore, write_token_store
 from quotesieve.llm.toxicity import score_toxicity, train_toxicity_model
 from quotesieve.llm.warc import read_archives, write_archives
-from quotesieve.session import new_folder, overriding, staged
+from quotesieve.session import new_folder, small_batches, staged
 from quotesieve.sources.outputs import replacing
 
 
@@ -122,7 +122,7 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     counts = ["n_a", "n_b", "n_groups", "n_links"]
     aligned = align_tokens(_documents(spark, data_dir), *files, Derived("groups_sha256 string", _group_digests))
     # A batch is held several times over on its way to a worker, beside two tokenizers.
-    with overriding(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m"):
+    with small_batches(spark):
         linked = staged(aligned.select("doc_id", *counts, "groups_sha256", "links"))
         scored = staged(score_links(linked, link_counts(linked)))
     return scored.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")

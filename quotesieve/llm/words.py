@@ -3,6 +3,8 @@
 Sequences of unequal length are kept flat, with ``bounds``: sequence ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -52,6 +54,13 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sli
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def release_freed_memory() -> None:
+    """Hand back what this worker has freed. It serves later steps too, and its allocators would keep that for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def split_words(texts: pa.Array) -> Words:
     """The words of texts that are not null."""
     parts = pc.ascii_split_whitespace(texts)
