current_snapshot_refresh: build only the runs that can become current

Symptom: every run of a batch was parsed, shuffled and joined into a snapshot, although only each collector's newest run with rows is kept.
Evidence: 3 MB of input caused 22.8 MB of shuffle and 0.04 GB caused 141.6 MB, of which 74.5 MB were parsed listing pages.
Fix: pick each collector's newest run before its pages are parsed, and build earlier runs in a second pass only where that run has no rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1637 -> 990 s, shuffle 1.39 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.77 GB, longest task 85 -> 35 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6994 -> 3322 s, shuffle 8.61 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 4.61 GB, longest task 162 -> 66 s, peak JVM execution memory of a task 236 -> 235 MB; with hot keys, at 1 GB of input CPU 1350 -> 1089 s, shuffle 0.95 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.12 GB, longest task 63 -> 38 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -65,14 +65,29 @@ class CurrentSnapshots:
 
     def refresh(self, runs: DataFrame, pages: DataFrame, files: DataFrame) -> None:
         """Apply a batch of runs in one commit. A newer run replaces all of its collector's rows."""
-        arrived = materialized(snapshot_of_runs(runs, pages, files))
+        arrived = _contending_snapshots(runs, pages, files)
         stored_runs = _runs_in(self.snapshots.read(only=runs.select("collector")))
-        newest = first_per_key(
-            stored_runs.union(_runs_in(arrived)), ["collector"], [F.desc("started_at"), F.desc("run_id")]
-        )
+        newest = _newest(stored_runs.union(_runs_in(arrived)))
         replacing = newest.join(stored_runs, "run_id", "left_anti")
         self.snapshots.update(arrived.join(replacing, "run_id", "left_semi"))
 
 
+def _contending_snapshots(runs: DataFrame, pages: DataFrame, files: DataFrame) -> DataFrame:
+    """The snapshots of each collector's newest run and, only where that has no rows, of its earlier ones."""
+    newest = materialized(_newest(runs))
+    snapshots = materialized(snapshot_of_runs(materialized(runs.join(newest, "run_id", "left_semi")), pages, files))
+
+    without_rows = newest.join(_runs_in(snapshots), "run_id", "left_anti").selectExpr("collector as _unserved")
+    unserved = runs.join(without_rows, F.expr("collector <=> _unserved"), "left_semi")
+    earlier = materialized(runs.join(unserved.join(newest, "run_id", "left_anti"), "run_id", "left_semi"))
+    if earlier.isEmpty():
+        return snapshots
+    return snapshots.unionByName(materialized(snapshot_of_runs(earlier, pages, files)))
+
+
+def _newest(runs: DataFrame) -> DataFrame:
+    return first_per_key(runs, ["collector"], [F.desc("started_at"), F.desc("run_id")])
+
+
 def _runs_in(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("run_id", "collector", "started_at").distinct()
