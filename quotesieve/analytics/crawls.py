@@ -1,5 +1,7 @@
 """Checks on whole runs: how complete they are and how they differ from the run before."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from quotesieve.operators.listings import RUN_KEYS
 from quotesieve.operators.pages import DEFAULT_SITE, HTTP_OK, LISTING_PAGE_KEYS, SiteLayout, classify_pages
 from quotesieve.operators.ranking import SortKey, with_ranks
 from quotesieve.operators.relational import union_by_name
-from quotesieve.operators.snapshot import ParsedCrawl
+from quotesieve.operators.snapshot import ParsedCrawl, parse_all_pages
 from quotesieve.operators.treasury import decode_treasury_files, treasury_lines
 from quotesieve.session import materialized
 from quotesieve.sources import encoded_csv
@@ -50,7 +52,7 @@ def coverage(runs: DataFrame, pages: DataFrame, decoded_files: DataFrame) -> Dat
 
     ``n_lost`` counts the valuation rows that the snapshot drops for want of a partner.
     """
-    crawl = ParsedCrawl(pages, decoded_files)
+    crawl = ParsedCrawl(pages, decoded_files, parse=partial(parse_all_pages, any_flow_row=True))
     facts = union_by_name(
         [
             crawl.listings.selectExpr(
